@@ -1,0 +1,63 @@
+"""Size checks for everything that is collected or broadcast."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tillwise.sources.workspace import materialize
+
+MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 << 20
+
+# A lookup by id is narrowed to at most this many ranges, each within a block of 2**20 ids.
+MAX_ID_RANGES = 64
+ID_BLOCK_BITS = 20
+
+
+def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
+    """Collect a table of settings or model parameters, failing rather than cutting it short."""
+    rows = frame.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"more than {limit:,} {what}")
+    return rows
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Prepare the lookup side of a join.
+
+    It is broadcast if its measured size allows. Otherwise it is materialized, which leaves a
+    plain shuffle join whose hot keys adaptive execution can split.
+    """
+    head = frame.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+        return materialize(frame)
+    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+
+
+def rows_with_ids(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of a large stored table whose id is in ``ids``, a frame of one integer column.
+
+    Recent changes cluster in a few ranges of ids. Those ranges are pushed down to the scan, so
+    that Parquet statistics skip the rest of the table. ``ids`` is read twice.
+    """
+    (name,) = ids.columns
+    blocks = ids.dropna().groupBy(F.shiftright(name, ID_BLOCK_BITS))
+    spans = blocks.agg(F.min(name).alias("low"), F.max(name).alias("high"), F.count("*").alias("n"))
+    ranges = spans.limit(MAX_ID_RANGES + 1).collect()
+    if len(ranges) <= MAX_ID_RANGES:
+        tests = [f"{name} BETWEEN {span.low} AND {span.high}" for span in ranges]
+        table = table.where(" OR ".join(tests) or "false")
+        if sum(span.n for span in ranges) <= MAX_BROADCAST_ROWS:
+            ids = F.broadcast(ids)
+    return table.join(ids, name, "left_semi").select(table.columns)
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A table of settings or model parameters, built without starting Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

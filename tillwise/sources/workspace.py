@@ -1,0 +1,33 @@
+"""The shared folder that holds intermediate results, so that jobs survive lost executors."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get(SETTING, None)
+    if context.getCheckpointDir() is None:
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError(f"set {SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillwise-"))
+    return configured or context.getCheckpointDir()
+
+
+def output_folder(spark: SparkSession, requested: str | None) -> str:
+    """``requested``, or a new folder under the shared folder if the caller named none."""
+    return requested or f"{shared_folder(spark)}/tillwise-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into the shared folder, for results that are read several times."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
