@@ -41,7 +41,8 @@ class Basket:
         total = sum(price or 0 for _, price in self.lines)
         values = [self.items.total(), len(self.items), total, day, hour, day >= 6]
         counts = {f"item:{item}": n for item, n in self.items.items() if item != hidden}
-        return {name: int(100 * x) for name, x in (dict(zip(BASKET_COLUMNS, values)) | counts).items()}
+        features = dict(zip(BASKET_COLUMNS, values)) | counts
+        return {name: int(100 * value) for name, value in features.items()}
 
 
 def read_rows(data_dir: str, table: str) -> list[dict]:
@@ -103,7 +104,8 @@ class Dataset:
     def standardized(self, train: "Dataset") -> np.ndarray:
         """Scaled by the training rows, with a last column of ones."""
         is_constant = train.cents.min(axis=0) == train.cents.max(axis=0)
-        scaled = (self.cents - train.cents.mean(axis=0)) / np.where(is_constant, 100, train.cents.std(0))
+        scale = np.where(is_constant, 100, train.cents.std(axis=0))
+        scaled = (self.cents - train.cents.mean(axis=0)) / scale
         return np.column_stack([scaled, np.ones(len(scaled))])
 
 

@@ -39,9 +39,10 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9, margin: float =
         assert len(found) == len(wanted)
         for value, target in zip(found, wanted):
             if isinstance(value, float) and target is not None:
-                assert math.isclose(value, target, rel_tol=tolerance, abs_tol=margin), (found, wanted)
+                agrees = math.isclose(value, target, rel_tol=tolerance, abs_tol=margin)
             else:
-                assert value == target, (found, wanted)
+                agrees = value == target
+            assert agrees, (found, wanted)
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:

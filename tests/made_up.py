@@ -3,6 +3,7 @@
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import chain
 from pathlib import Path
 
 import pyarrow as pa
@@ -53,7 +54,15 @@ GOOD_RECORDS = {
     '9,,"' + 'ab"",' * 5000 + '",1': (9, None, 'ab",' * 5000, Decimal(1)),
 }
 BAD_RECORDS = {
-    "shape": [" ", "1,,Tea", "1,,Tea,4,50", '1,,"Tea,4', '1,,12" Pie,4', '1,,"Tea" ,4', "1,,Tea,4\n"],
+    "shape": [
+        " ",
+        "1,,Tea",
+        "1,,Tea,4,50",
+        '1,,"Tea,4',
+        '1,,12" Pie,4',
+        '1,,"Tea" ,4',
+        "1,,Tea,4\n",
+    ],
     "basket_id": [" 1,,Tea,4", "-1,,Tea,4", "1.0,,Tea,4", "١,,Tea,x", f"{'1' * 19},,Tea,4"],
     "ts": [
         "1,2023-02-29 10:00:00,Tea,4",
@@ -92,7 +101,8 @@ def lines_of(baskets: dict[int, tuple], prices: dict[str, int]) -> list[tuple]:
 
 def examples(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
     """Examples for the one candidate ``c`` from a few ``columns``; all other features are 0."""
-    given = small_frame(spark, ((n, *row) for n, row in enumerate(rows)), f"basket_id long, {columns}")
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    given = small_frame(spark, numbered, f"basket_id long, {columns}")
     defaults = {
         "candidates": "array('c')",
         "item_names": "CAST(array() AS array<string>)",
@@ -100,7 +110,8 @@ def examples(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
         **dict.fromkeys("cart_size distinct_products total_value".split(), "0"),
         **dict.fromkeys("day_of_week hour is_weekend".split(), "0"),
     }
-    return given.withColumns({n: F.expr(sql) for n, sql in defaults.items() if n not in given.columns})
+    missing = {name: F.expr(value) for name, value in defaults.items() if name not in given.columns}
+    return given.withColumns(missing)
 
 
 def odd_tables(seed: int = 1, baskets: int = 260) -> dict[str, list[tuple]]:
@@ -112,7 +123,8 @@ def odd_tables(seed: int = 1, baskets: int = 260) -> dict[str, list[tuple]]:
 
     def moment():
         days = rng.choice([*range(12), *range(22, 30)])
-        return rng.choice([SKIPPED_HOUR, datetime(2024, 3, 1) + timedelta(days, hours=rng.randrange(3))])
+        ordinary = datetime(2024, 3, 1) + timedelta(days, hours=rng.randrange(3))
+        return rng.choice([SKIPPED_HOUR, ordinary])
 
     def price():
         return sometimes(Decimal(rng.choice(["0", "-9.99", "4.5", "4.5", "4.51", "12", "12"])))
@@ -147,7 +159,8 @@ def odd_tables(seed: int = 1, baskets: int = 260) -> dict[str, list[tuple]]:
     feed = [(number, *row) for number, row in enumerate(with_hot(changes, lambda: message(6)))]
 
     def cart(number):
-        entries = [sometimes({"item": item, "price": price()}) for item in items() + ["Unseen"][: number % 2]]
+        names = items() + ["Unseen"] * (number % 2)
+        entries = [sometimes({"item": item, "price": price()}) for item in names]
         return number, sometimes(moment()), sometimes(entries)
 
     carts = [cart(number) for number in range(baskets // 3 + 1)]
@@ -168,7 +181,7 @@ def odd_tables(seed: int = 1, baskets: int = 260) -> dict[str, list[tuple]]:
 
     exports = [("big.csv", text) for text in (HEADER, *map(record, lines))]
     exports += [("Big.csv", text) for text in (HEADER, "", None, *list(GOOD_RECORDS)[:6] * 2)]
-    exports += [("damaged.csv", text) for texts in (*BAD_RECORDS.values(), GOOD_RECORDS) for text in texts]
+    exports += [("damaged.csv", text) for text in chain(*BAD_RECORDS.values(), GOOD_RECORDS)]
     exports += [("header only.csv", HEADER)]
 
     tables = {

@@ -32,7 +32,9 @@ def test_hit_rate_matrix_and_leaderboard(spark, odd_dir, tmp_path):
     rates["popularity"] = [row.hit_rate for row in baseline.orderBy("k").collect()]
 
     standings = sorted(rates, key=lambda name: -round(np.mean(rates[name]), 12))
-    expected = [(name, np.mean(rates[name]), rank, rank == 1) for rank, name in enumerate(standings, 1)]
+    expected = [
+        (name, np.mean(rates[name]), rank, rank == 1) for rank, name in enumerate(standings, 1)
+    ]
     assert_same_rows(families.ranker_leaderboard(spark, odd_dir, str(tmp_path)), expected)
     report = Table(spark, f"{tmp_path}/report").read()
     assert report.columns == ["k", "trials", *rates]
@@ -44,7 +46,8 @@ def test_leak_free_hit_rates(spark, odd_dir):
     for algorithm, scorer in brute_force.FAMILIES.items():
         ranks = np.array(brute_force.trial_ranks(odd_dir, scorer, leak_free=True))
         for k in KS:
-            expected.append((algorithm, k, len(ranks), int((ranks <= k).sum()), (ranks <= k).mean()))
+            hits = int((ranks <= k).sum())
+            expected.append((algorithm, k, len(ranks), hits, hits / len(ranks)))
     assert_same_rows(families.ranker_comparison_leak_free(spark, odd_dir), expected)
 
 

@@ -1,5 +1,7 @@
 """Gradient descent, Newton's method, and the attach and add-on jobs that are built on them."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from tests import brute_force, made_up
 from tests.brute_force import Dataset
 from tests.comparing import assert_same_rows, rows_of
-from tillwise.models import blocks, descent, logistic, newton
+from tillwise.models import descent, logistic, newton, training
 from tillwise.plans.attach import AttachStudy
 from tillwise.queries import ANCHOR, TARGET, addons, attach
 from tillwise.queries.datasets import read_holdout
@@ -28,6 +30,11 @@ def named(train: Dataset, weights: np.ndarray) -> list[tuple]:
     return list(zip([*train.names, "intercept"], weights.tolist()))
 
 
+def both_fits(train: Dataset) -> dict[str, np.ndarray]:
+    stepped, _ = brute_force.descend(train, 1000)
+    return {"gradient_descent": stepped, "converged": brute_force.converge(train)}
+
+
 def report_row(name: str, train: Dataset, test: Dataset, p: np.ndarray) -> tuple:
     y, guess = test.y, p >= 0.5
     right = int((guess & (y == 1)).sum())
@@ -45,7 +52,8 @@ def report_row(name: str, train: Dataset, test: Dataset, p: np.ndarray) -> tuple
     ],
 )
 def test_descent_on_a_worked_example(spark, epochs, expected, loss):
-    fitted = descent.fit(made_up.examples(spark, SIX_ROWS, SIX_COLUMNS), "c", epochs, with_losses=True)
+    examples = made_up.examples(spark, SIX_ROWS, SIX_COLUMNS)
+    fitted = descent.fit(examples, "c", epochs, with_losses=True)
     weights = dict(fitted.model.select("feature", "weight").collect())
     found = [weights.pop(name) for name in ("cart_size", "hour", "intercept")]
     assert found == pytest.approx(expected, abs=1e-6)
@@ -67,25 +75,27 @@ def test_a_single_class_is_predicted_with_certainty(spark, label):
     assert {row.weight for row in model.collect()} == {0.0, None}
     assert logistic.largest_weights(model).isEmpty()
     both = examples.withColumn("candidates", F.lit(["c", "unknown"]))
-    scored = logistic.score(model, both).select("candidate", "p").distinct()
+    scored = logistic.score(model, both, ["c", "unknown"]).select("candidate", "p").distinct()
     assert_same_rows(scored, [("c", float(label)), ("unknown", 0.0)], margin=0)
 
 
-def test_attach_job_equals_step_by_step_training(spark, data_dir, tmp_path):
-    train, test = cohort(data_dir)
+@pytest.mark.parametrize("leak_free", [False, True])
+def test_attach_job_equals_step_by_step_training(spark, data_dir, tmp_path, leak_free):
+    train, test = cohort(data_dir, leak_free=leak_free)
     stepped, losses = brute_force.descend(train, 1000)
     scores = {
         "gradient_descent": brute_force.sigmoid((test.standardized(train) * stepped).sum(axis=1)),
         "converged": brute_force.logistic_scores(train, test),
         "majority": np.full(len(test.y), train.y.mean()),
     }
-    report = attach.attach_report(spark, data_dir, str(tmp_path))
+    query = attach.attach_report_leak_free if leak_free else attach.attach_report
+    report = query(spark, data_dir, str(tmp_path))
     assert_same_rows(report, [report_row(name, train, test, p) for name, p in scores.items()])
 
     def stored(name):
         return Table(spark, f"{tmp_path}/{name}").read()
 
-    for name, weights in (("gradient_descent", stepped), ("converged", brute_force.converge(train))):
+    for name, weights in both_fits(train).items():
         found = stored(f"{name}_model").select("feature", "weight")
         assert_same_rows(found, named(train, weights), margin=1e-8)
     assert_same_rows(stored("loss_curve"), enumerate(losses, 1))
@@ -102,8 +112,12 @@ def test_gradient_descent_queries(spark, odd_dir):
     assert_same_rows(attach.attach_gd_loss_curve(spark, odd_dir), enumerate(losses, 1))
 
     p = brute_force.sigmoid(test.standardized(train) @ weights)
-    expected = zip(test.ids.tolist(), test.y.tolist(), p.tolist(), (p >= 0.5).astype(int).tolist())
+    guesses = (p >= 0.5).astype(int).tolist()
+    expected = zip(test.ids.tolist(), test.y.tolist(), p.tolist(), guesses)
     assert_same_rows(attach.attach_gd_scores(spark, odd_dir), expected)
+    cells = list(zip(test.y, guesses))
+    expected = [(y, guess, cells.count((y, guess))) for y in (0, 1) for guess in (0, 1)]
+    assert_same_rows(attach.attach_confusion(spark, odd_dir), expected)
 
     *features, intercept = named(train, weights)
     falling = sorted(features, key=lambda pair: (-round(pair[1], 9), pair[0]))
@@ -123,33 +137,31 @@ def test_mini_batches_equal_step_by_step_training(spark, data_dir):
     assert_same_rows(attach.attach_minibatch_model(spark, data_dir), expected, margin=1e-9)
 
 
-def test_a_thousand_steps_take_few_passes(spark, sample_dir, monkeypatch):
-    passes, total = [], blocks.TrainingSet.total
-    monkeypatch.setattr(
-        blocks.TrainingSet, "total", lambda *args, **named: passes.append(1) or total(*args, **named)
-    )
-    attach.attach_gd_weights(spark, sample_dir)
-    assert len(passes) < 25
+def test_a_thousand_steps_take_few_passes(spark, sample_dir):
+    total = training.TrainingSet.total
+    with patch.object(training.TrainingSet, "total", autospec=True, side_effect=total) as passes:
+        attach.attach_gd_weights(spark, sample_dir)
+    assert 0 < passes.call_count < 25
 
 
 def test_wide_models_and_many_tasks_give_the_same_weights(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(newton, "MAX_HESSIAN_BYTES", 0)
     monkeypatch.setattr(descent, "MAX_CURVATURE_BYTES", 0)
     study, (train, _) = AttachStudy(read_lines(spark, odd_dir), ANCHOR, TARGET), cohort(odd_dir)
-    converged = study.converge().select("feature", "weight")
+    converged = newton.fit(study.train).select("feature", "weight")
     assert_same_rows(converged, named(train, brute_force.converge(train)), margin=1e-6)
 
-    monkeypatch.setattr(blocks, "MIN_TASK_ROWS", 1)
-    monkeypatch.setattr(blocks, "MAX_COLLECTED_BYTES", 0)
-    stepped = study.descend(epochs=2, batches=3).model.select("feature", "weight")
+    monkeypatch.setattr(training, "MIN_TASK_ENTRIES", 1)
+    monkeypatch.setattr(training, "MAX_COLLECTED_BYTES", 0)
+    batches = descent.in_batches(study.train, 3)
+    stepped = descent.fit(batches, TARGET, epochs=2).model.select("feature", "weight")
     assert_same_rows(stepped, named(train, brute_force.descend(train, epochs=2, batches=3)[0]))
 
 
 def test_roc_curves_enclose_the_models_areas(spark, odd_dir):
     train, test = cohort(odd_dir)
     curves = attach.attach_roc_curves(spark, odd_dir).toPandas().sort_values("point_no")
-    fits = {"gradient_descent": brute_force.descend(train, 1000)[0], "converged": brute_force.converge(train)}
-    for name, weights in fits.items():
+    for name, weights in both_fits(train).items():
         curve = curves[curves.model == name]
         area = brute_force.pairwise_auc(test.y, (test.standardized(train) * weights).sum(axis=1))
         assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(area)
@@ -189,14 +201,17 @@ def test_addon_models_are_the_minimisers_and_score_from_storage(spark, data_dir,
         p = brute_force.logistic_scores(train, test).tolist()
         scores += zip(test.ids.tolist(), [candidate] * len(p), test.y.tolist(), p)
 
-    assert_same_rows(addons.addon_logistic_models(spark, data_dir, str(tmp_path)), models, margin=1e-7)
+    fitted = addons.addon_logistic_models(spark, data_dir, str(tmp_path))
+    assert_same_rows(fitted, models, margin=1e-7)
     stored = Table(spark, f"{tmp_path}/models").read()
-    assert_same_rows(logistic.score(stored, read_holdout(spark, data_dir).test), scores, 1e-5)
+    holdout = read_holdout(spark, data_dir)
+    assert_same_rows(logistic.score(stored, holdout.test, holdout.candidates), scores, 1e-5)
 
     top = addons.addon_top_coefficients(spark, data_dir).collect()
     for candidate in {row[0] for row in models if row[4]}:
-        weights = {row[1]: row[4] for row in models if row[0] == candidate and row[1] != "intercept"}
-        listed = sorted((row for row in top if row.candidate == candidate), key=lambda row: row.rank)
+        weights = {row[1]: row[4] for row in models if row[0] == candidate}
+        del weights["intercept"]
+        listed = sorted(row for row in top if row.candidate == candidate)
         sizes = sorted(map(abs, weights.values()), reverse=True)[:15]
         assert [abs(weights[row.feature]) for row in listed] == pytest.approx(sizes)
         assert all((row.direction == "raises") == (weights[row.feature] > 0) for row in listed)
@@ -209,13 +224,22 @@ def test_addon_models_are_the_minimisers_and_score_from_storage(spark, data_dir,
     ]
     assert_same_rows(addons.addon_top3(spark, data_dir), expected, 1e-5)
 
+    plain = next(b for b in test_baskets if b.items and not b.items.keys() & holdout.candidates)
+    items = " | ".join(sorted(plain.items))
+    expected = [(basket, items, *rest) for basket, *rest in expected if basket == plain.id]
+    assert_same_rows(addons.addon_example(spark, data_dir), expected, 1e-5)
+
 
-def test_addon_report(spark, data_dir, tmp_path):
-    ranks = brute_force.trial_ranks(data_dir, brute_force.logistic_scores, priced=False, with_hour=False)
+@pytest.mark.parametrize("leak_free", [False, True])
+def test_addon_report(spark, data_dir, tmp_path, leak_free):
+    query = addons.addon_report_leak_free if leak_free else addons.addon_report
+    ranks = brute_force.trial_ranks(
+        data_dir, brute_force.logistic_scores, priced=False, leak_free=leak_free, with_hour=False
+    )
     rates = {k: sum(rank <= k for rank in ranks) / len(ranks) for k in (1, 3, 5)}
     popularity = read_holdout(spark, data_dir).baselines(list(rates)).where("method = 'popularity'")
     baseline = {k: counts for _, k, *counts in rows_of(popularity)}
     expected = [(k, len(ranks), rate, rate / k, *baseline[k]) for k, rate in rates.items()]
-    assert_same_rows(addons.addon_report(spark, data_dir, str(tmp_path)), expected)
+    assert_same_rows(query(spark, data_dir, str(tmp_path)), expected)
     for name in ("models", "largest_weights", "example"):
         assert not Table(spark, f"{tmp_path}/{name}").read().isEmpty()

@@ -26,7 +26,7 @@ def layout(request, monkeypatch):
 
 def test_scores_equal_a_full_search(spark, data_dir, layout):
     expected = [
-        (candidate, basket, label, float(np.mean([y for *_, y in found])), found[-1][0] ** 0.5 / 100)
+        (candidate, basket, label, np.mean([y for *_, y in found]), found[-1][0] ** 0.5 / 100)
         for candidate, train, test in brute_force.candidate_datasets(data_dir)
         for basket, label, found in zip(
             test.ids.tolist(), test.y.tolist(), brute_force.neighbours(train, test)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force, made_up
 from tests.comparing import assert_same_rows
-from tillwise.models import blocks, boosting, growth, trees
+from tillwise.models import boosting, growth, training, trees
 from tillwise.queries import families
 from tillwise.queries.datasets import read_holdout
 from tillwise.sources.stored import Table
@@ -19,8 +19,8 @@ def expected_nodes(data_dir: str) -> list[tuple]:
     for candidate, train, _ in brute_force.candidate_datasets(data_dir):
         for node, (column, cut, members) in brute_force.grow_tree(train).items():
             split = (None, None) if column is None else (train.names[column], float(cut) / 100)
-            counts = len(members), int(train.y[members].sum())
-            rows.append((candidate, node, node.bit_length() - 1, *split, *counts, counts[1] / counts[0]))
+            counts = len(members), int(train.y[members].sum()), train.y[members].mean()
+            rows.append((candidate, node, node.bit_length() - 1, *split, *counts))
     return rows
 
 
@@ -29,14 +29,15 @@ def test_trees_and_their_scores(spark, data_dir):
     expected = []
     for candidate, train, test in brute_force.candidate_datasets(data_dir):
         tree = brute_force.grow_tree(train)
-        for basket, label, leaf in zip(test.ids.tolist(), test.y.tolist(), brute_force.leaves(tree, test)):
+        leaves = brute_force.leaves(tree, test)
+        for basket, label, leaf in zip(test.ids.tolist(), test.y.tolist(), leaves):
             expected.append((candidate, basket, label, leaf, train.y[tree[leaf][2]].mean()))
     assert_same_rows(families.tree_scores(spark, data_dir), expected)
 
 
 def test_splits_chosen_on_executors_are_the_same(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(growth, "MAX_COLLECTED_CELLS", 0)
-    monkeypatch.setattr(blocks, "MIN_TASK_ROWS", 100)
+    monkeypatch.setattr(training, "MIN_TASK_ENTRIES", 100)
     assert_same_rows(trees.fit(read_holdout(spark, odd_dir).train), expected_nodes(odd_dir), 0, 0)
 
 
@@ -55,12 +56,13 @@ def test_a_value_exactly_on_the_threshold_goes_left(spark):
     columns = "total_value decimal(28,2), label int"
     train = made_up.examples(spark, [(Decimal("0.1"), 0), (Decimal("0.7"), 1)] * 10, columns)
     probes = made_up.examples(spark, [(Decimal("0.40"), 0), (Decimal("0.41"), 0)], columns)
-    assert_same_rows(trees.score(trees.fit(train), probes).select("basket_id", "node"), [(0, 2), (1, 3)])
+    scored = trees.score(trees.fit(train), probes)
+    assert_same_rows(scored.select("basket_id", "node"), [(0, 2), (1, 3)])
 
 
 def test_binned_trees_cut_only_at_bin_edges_and_score_about_as_well(spark, sample_dir):
     holdout = read_holdout(spark, sample_dir)
-    model = trees.fit(holdout.train, value_bins=8)
+    model = trees.fit_binned(holdout.train, bins=8)
     assert 0 < model.where("feature = 'total_value'").select("threshold").distinct().count() < 8
     reached = trees.score(model, holdout.train).groupBy("candidate", "node").count()
     assert_same_rows(reached, model.where("feature IS NULL").select("candidate", "node", "n_rows"))
@@ -74,7 +76,7 @@ def test_binned_trees_cut_only_at_bin_edges_and_score_about_as_well(spark, sampl
 
 
 def test_boosting_and_scores_from_the_stored_trees(spark, data_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(blocks, "REWRITES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(training, "REWRITES_PER_CHECKPOINT", 2)
     errors, scores = [], []
     for candidate, train, test in brute_force.candidate_datasets(data_dir):
         kept = brute_force.boost(train)
@@ -88,12 +90,14 @@ def test_boosting_and_scores_from_the_stored_trees(spark, data_dir, tmp_path, mo
 
 
 def test_boosting_on_a_worked_example(spark):
-    examples = made_up.examples(spark, list(enumerate([1, 1, 0, 0, 0, 1], 1)), "hour int, label int")
+    rows = list(enumerate([1, 1, 0, 0, 0, 1], 1))
+    examples = made_up.examples(spark, rows, "hour int, label int")
     model = boosting.fit(examples, trees=2, depth=1)
-    roots = model.where("round_no > 0 AND node = 1").select("round_no", "threshold", "error", "alpha")
+    roots = model.where("feature IS NOT NULL").select("round_no", "threshold", "error", "alpha")
     assert_same_rows(roots, [(1, 2.5, 1 / 6, np.log(5)), (2, 5.5, 0.2, np.log(4))])
     expected = enumerate([0.537175] * 2 + [0.119203] * 3 + [0.462825])
-    assert_same_rows(boosting.score(model, examples).select("basket_id", "p"), expected, margin=1e-6)
+    scored = boosting.score(model, examples)
+    assert_same_rows(scored.select("basket_id", "p"), expected, margin=1e-6)
 
 
 @pytest.mark.parametrize(
@@ -110,4 +114,5 @@ def test_boosting_stops_early(spark, rows, kept, p):
     examples = made_up.examples(spark, rows, "hour int, label int")
     model = boosting.fit(examples)
     assert_same_rows(boosting.tree_errors(model), kept)
-    assert_same_rows(boosting.score(model, examples).select("basket_id", "p"), enumerate(p), margin=1e-6)
+    scored = boosting.score(model, examples)
+    assert_same_rows(scored.select("basket_id", "p"), enumerate(p), margin=1e-6)

@@ -71,13 +71,14 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, help=source)
         command.add_argument("--output", required=True, help="folder for the results")
         if name in ("run", "attach"):
-            command.add_argument("--anchor", default=ANCHOR, help="the item that defines the cohort")
+            command.add_argument("--anchor", default=ANCHOR, help="the item that baskets hold")
             command.add_argument("--target", default=TARGET, help="the item to predict")
         if name != "attach":
             listed = "add-ons in tie-break order; by default the input's addon_candidates table"
             command.add_argument("--candidates", nargs="+", help=listed)
         if name in RANKING_JOBS:
-            command.add_argument("--k", type=int, nargs="+", default=LIST_LENGTHS, help="list lengths")
+            lengths = "the numbers of suggestions to judge"
+            command.add_argument("--k", type=int, nargs="+", default=LIST_LENGTHS, help=lengths)
         if name != "run":
             leak = "leave the predicted item out of the basket totals too"
             command.add_argument("--leak-free", action="store_true", help=leak)

@@ -8,21 +8,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def day_of_week(ts: Column | str) -> Column:
+def day_of_week(ts: str) -> Column:
     """Monday is 1 and Sunday is 7."""
-    return F.weekday(ts) + 1
+    return F.expr(f"weekday({ts}) + 1")
 
 
-def is_weekend(ts: Column | str) -> Column:
+def is_weekend(ts: str) -> Column:
     """1 on Saturdays and Sundays; 0 on other days and when the time is unknown."""
-    return F.when(day_of_week(ts) >= 6, 1).otherwise(0)
+    return F.expr(f"if(weekday({ts}) >= 5, 1, 0)")
 
 
-def week_start(ts: Column | str) -> Column:
+def week_start(ts: str) -> Column:
     """The date of the Monday on or before ``ts``."""
-    return F.date_sub(F.to_date(ts), F.weekday(ts))
+    return F.expr(f"date_sub(date({ts}), weekday({ts}))")
 
 
-def hour_start(ts: Column | str) -> Column:
+def hour_start(ts: str) -> Column:
     """``ts`` cut down to the full hour."""
-    return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(ts))
+    return F.expr(f"CAST(date({ts}) AS timestamp_ntz) + make_dt_interval(0, hour({ts}))")

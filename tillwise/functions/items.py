@@ -1,5 +1,6 @@
 """Expressions over a basket's ``item_names`` and the arrays that run parallel to it."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 
 
 def name_list(names: Sequence[str]) -> Column:
-    """A literal array of names, which may be empty."""
-    return F.lit(list(names)).cast("array<string>")
+    """A constant array of names. It is handed over as one text, however long the list is."""
+    return F.from_json(F.lit(json.dumps(list(names))), "array<string>")
 
 
 def list_position(candidates: Sequence[str]) -> Column:
@@ -26,7 +27,6 @@ def absent(candidates: Sequence[str]) -> Column:
     return F.array_except(name_list(candidates), "item_names")
 
 
-def amount_of(item: Column, amounts: str) -> Column:
-    """The entry for ``item`` in ``item_counts`` or ``item_values``; 0 if the basket lacks it."""
-    index = F.array_position("item_names", item).cast("int") - 1
-    return F.coalesce(F.get(amounts, index), F.lit(0))
+def amount_of(item: str, amounts: str) -> Column:
+    """The entry of ``item_counts`` or ``item_values`` for the item in column ``item``, or 0."""
+    return F.expr(f"coalesce(get({amounts}, int(array_position(item_names, {item})) - 1), 0)")

@@ -1,5 +1,7 @@
 """Arithmetic for rates, probabilities and score comparison."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,11 @@ from pyspark.sql import functions as F
 PROBABILITY_MARGIN = 1e-10
 
 
+def number_list(numbers: Iterable[float]) -> Column:
+    """A constant array of finite doubles, handed over as one text however long it is."""
+    return F.expr(f"array({', '.join(f'{number}D' for number in numbers)})")
+
+
 def rate(part: Column | str, whole: Column | str) -> Column:
     """``part / whole``, or 0 when there is nothing to divide by."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

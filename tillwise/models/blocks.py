@@ -1,29 +1,14 @@
-"""Examples as NumPy blocks, for the models that read them many times.
+"""Batches of examples as NumPy arrays, for the models that compute inside Python tasks."""
 
-Iterative training is a series of Spark aggregations over one cached table of blocks. Each task
-turns its blocks into model-sized sums, Spark adds those up, and only the total is collected.
-"""
-
-import math
-import pickle
-from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Container, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillwise.operators.features import (
-    BASKET_FEATURES,
-    ITEM_PREFIX,
-    MAX_VOCABULARY,
-    feature_values,
-)
-from tillwise.operators.sizing import collect_bounded
-from tillwise.sources.workspace import materialize
+from tillwise.operators.features import BASKET_FEATURES, ITEM_PREFIX
 
 EXAMPLE_COLUMNS = ("candidates", "label", "item_names", "item_counts")
 
@@ -31,21 +16,14 @@ EXAMPLE_COLUMNS = ("candidates", "label", "item_names", "item_counts")
 BLOCK_CELLS = 1 << 22
 MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 512, 16_384
 
-# Below this many rows, starting a task costs more than the task saves.
-MIN_TASK_ROWS = 4_000
-
-# Partial sums are merged on executors until those that are left fit in this many bytes.
-MAX_COLLECTED_BYTES = 256 << 20
-
-# Every rewrite of the blocks lengthens their lineage; it is cut after this many.
-REWRITES_PER_CHECKPOINT = 8
-
 
 class Block(NamedTuple):
     """A few thousand examples, indexed by feature value.
 
-    A *bin* is one value of one feature, and bins are sorted by both. The examples in bin ``b``
-    are ``rows[starts[b]:starts[b + 1]]``. Absent items have no bin.
+    ``member`` has a mask of the examples for each of ``candidates``, and an example stands for
+    ``copies`` equal ones. A *bin* is one value of one feature, and bins are sorted by both. The
+    examples in bin ``b`` are ``rows[starts[b]:starts[b + 1]]``; absent items have no bin.
+    ``weights`` is where boosting keeps each candidate's row weights.
     """
 
     candidates: list[str]
@@ -58,7 +36,7 @@ class Block(NamedTuple):
     rows: np.ndarray
     weights: dict[str, np.ndarray]
 
-    def datasets(self, wanted) -> Iterator[tuple[str, np.ndarray]]:
+    def datasets(self, wanted: Container[str]) -> Iterator[tuple[str, np.ndarray]]:
         """Each ``wanted`` candidate that has examples here, with the mask of those examples."""
         return (pair for pair in zip(self.candidates, self.member) if pair[0] in wanted)
 
@@ -66,8 +44,8 @@ class Block(NamedTuple):
         """One feature's value for every example."""
         first, last = np.searchsorted(self.bin_feature, [feature, feature + 1])
         starts = self.starts[first : last + 1]
-        values = np.zeros(len(self.label))
-        values[self.rows[starts[0] : starts[-1]]] = self.bin_value[first:last].repeat(np.diff(starts))
+        values, holders = np.zeros(len(self.label)), self.rows[starts[0] : starts[-1]]
+        values[holders] = self.bin_value[first:last].repeat(np.diff(starts))
         return values
 
     def design(self) -> tuple[np.ndarray, np.ndarray]:
@@ -80,117 +58,42 @@ class Block(NamedTuple):
         return np.append(present, -1), matrix
 
 
-Sums = Iterable[tuple[Hashable, np.ndarray]]
-
-
-class TrainingSet:
-    """Examples merged where equal, packed into blocks and cached. Use it in a ``with`` block.
-
-    The merged examples are checkpointed, so a lost executor only costs repacking its blocks.
-    ``features`` are sorted by name; ``class_counts`` has each candidate's negatives and positives.
-    """
-
-    def __init__(self, examples: DataFrame, basket_features: Sequence[str] = BASKET_FEATURES):
-        equal = examples.groupBy(*EXAMPLE_COLUMNS, *basket_features)
-        self.rows = materialize(equal.agg(F.count("*").alias("copies")))
-        self.basket_features = basket_features
-
-        usage = feature_values(self.rows, [], basket_features).groupBy("feature").agg(
-            F.count("*").alias("n_rows"), F.approx_count_distinct("value").alias("n_values")
-        )
-        used = collect_bounded(usage, MAX_VOCABULARY, "features")
-        self.features = sorted(row.feature for row in used)
-        self.bin_count = sum(row.n_values for row in used)
-
-        row_count = max((row.n_rows for row in used), default=0)
-        cores = examples.sparkSession.sparkContext.defaultParallelism
-        self._tasks = self.rows.rdd.getNumPartitions()
-        spread = self.rows
-        if self._tasks < (worthwhile := min(cores, row_count // MIN_TASK_ROWS)):
-            self._tasks, spread = worthwhile, self.rows.repartition(worthwhile)
-        self._blocks = _pack(spread, self.features)
-
-    def __enter__(self) -> "TrainingSet":
-        self._blocks.persist()
-        self._rewrites = 0
-        self.class_counts = dict(sorted(self.total(_count_classes).items()))
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._blocks.unpersist()
-
-    def total(
-        self,
-        measure: Callable[[Block], Sums],
-        combine: Callable[[list[np.ndarray]], np.ndarray] = sum,
-        size: int = 1 << 16,
-    ) -> dict:
-        """One pass: ``combine`` by key the arrays that ``measure`` yields for the blocks.
-
-        ``size`` bounds the bytes of the result, and sets how many partial results meet at once.
-        """
-
-        def merged(pairs: Sums) -> Iterator[pa.RecordBatch]:
-            yield _encode(_combine_by_key(pairs, combine))
-
-        def measure_task(batches):
-            return merged(pair for block in _blocks(batches) for pair in measure(block))
-
-        def merge_task(batches):
-            return merged(pair for part in _decode(batches) for pair in part.items())
-
-        parts, count = self._blocks.mapInArrow(measure_task, self._blocks.schema), self._tasks
-        fan_in = max(MAX_COLLECTED_BYTES // max(size, 1 << 16), 2)
-        while count > fan_in:
-            count = math.ceil(count / fan_in)
-            parts = parts.repartition(count).mapInArrow(merge_task, self._blocks.schema)
-        collected = _decode(parts.toArrow().to_batches())
-        return _combine_by_key((pair for part in collected for pair in part.items()), combine)
-
-    def expand(self, rows_of: Callable[[Block], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-        """One pass whose output stays distributed, for sums that are too large to collect."""
-
-        def task(batches):
-            return (rows for block in _blocks(batches) for rows in rows_of(block))
-
-        return self._blocks.mapInArrow(task, schema)
-
-    def rewrite(self, change: Callable[[Block], Block]) -> None:
-        """Replace every cached block by ``change(block)``."""
+def read_blocks(
+    batches: Iterable[pa.RecordBatch], features: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, Block]]:
+    """Cut a task's examples into blocks, in which a feature is its place in ``features``."""
+    size = min(max(BLOCK_CELLS // max(len(features), 1), MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
+    for batch in batches:
+        for start in range(0, len(batch), size):
+            part = batch.slice(start, size)
+            yield part, _to_block(part, features)
 
-        def task(batches):
-            return (_encode(tuple(change(block))) for block in _blocks(batches))
 
-        previous = self._blocks
-        self._blocks = previous.mapInArrow(task, previous.schema)
-        self._rewrites += 1
-        if self._rewrites % REWRITES_PER_CHECKPOINT == 0:
-            self._blocks = materialize(self._blocks)
-        self._blocks.persist().count()
-        previous.unpersist()
+def block_columns(basket_features: Sequence[str], copies: str) -> list[str]:
+    """The expressions that select what :func:`read_blocks` needs from examples."""
+    numbers = [f"double({name}) AS {name}" for name in basket_features]
+    return [*EXAMPLE_COLUMNS, *numbers, f"double({copies}) AS copies"]
 
 
 def map_blocks(
     examples: DataFrame,
-    keep: Sequence[str],
+    keys: Sequence[str],
     features: Sequence[str],
     rows_of: Callable[[Block], Iterable[tuple[np.ndarray, dict]]],
-    outputs: dict[str, str],
+    outputs: str,
 ) -> DataFrame:
-    """Apply a model to examples where they lie, giving the ``keep`` columns and the ``outputs``.
+    """Apply a model to examples where they lie, giving their ``keys`` and the ``outputs``.
 
     ``rows_of`` yields positions of examples in the block, with the output columns for them.
     """
 
     def task(batches):
-        for batch in _slices(batches, features):
-            for positions, columns in rows_of(_to_block(batch, features)):
-                yield pa.record_batch({name: batch[name].take(positions) for name in keep} | columns)
+        for batch, block in read_blocks(batches, features):
+            for positions, columns in rows_of(block):
+                yield pa.record_batch({key: batch[key].take(positions) for key in keys} | columns)
 
-    added = (F.lit(None).cast(kind).alias(name) for name, kind in outputs.items())
-    inputs = dict.fromkeys([*keep, *EXAMPLE_COLUMNS, *BASKET_FEATURES])
-    rows = _as_doubles(examples.select(*inputs).withColumn("copies", F.lit(1)))
-    return rows.mapInArrow(task, examples.select(*keep, *added).schema)
+    rows = examples.selectExpr(*keys, *block_columns(BASKET_FEATURES, "1"))
+    return rows.mapInArrow(task, f"{rows.select(*keys).schema.toDDL()}, {outputs}")
 
 
 def score_blocks(
@@ -198,17 +101,18 @@ def score_blocks(
     keys: Sequence[str],
     features: Sequence[str],
     predict: Callable[[Block, str], dict[str, np.ndarray]],
-    outputs: dict[str, str],
+    outputs: str,
 ) -> DataFrame:
     """One row per example and candidate. ``predict`` scores a whole block for one candidate."""
 
     def rows_of(block: Block):
         for candidate, mask in zip(block.candidates, block.member):
             rows = np.flatnonzero(mask)
-            scores = {name: values[rows] for name, values in predict(block, candidate).items()}
-            yield rows, {"candidate": pa.repeat(candidate, len(rows)), **scores}
+            scores = {"label": block.label.astype(np.int32), **predict(block, candidate)}
+            chosen = {name: values[rows] for name, values in scores.items()}
+            yield rows, {"candidate": pa.repeat(candidate, len(rows)), **chosen}
 
-    return map_blocks(examples, [*keys, "label"], features, rows_of, {"candidate": "string", **outputs})
+    return map_blocks(examples, keys, features, rows_of, f"candidate string, label int, {outputs}")
 
 
 def owners(lists: pa.ListArray) -> np.ndarray:
@@ -216,25 +120,6 @@ def owners(lists: pa.ListArray) -> np.ndarray:
     return np.arange(len(lists)).repeat(lists.value_lengths().to_numpy())
 
 
-def _pack(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    def task(batches):
-        return (_encode(tuple(_to_block(part, features))) for part in _slices(batches, features))
-
-    # Examples of the same candidates end up side by side, so few rows of a block are masked out.
-    grouped = _as_doubles(rows).sortWithinPartitions("label", F.get("candidates", 0))
-    return grouped.mapInArrow(task, "content binary")
-
-
-def _as_doubles(rows: DataFrame) -> DataFrame:
-    numbers = [name for name in rows.columns if name in (*BASKET_FEATURES, "copies")]
-    return rows.withColumns({name: F.col(name).cast("double") for name in numbers})
-
-
-def _slices(batches: Iterable[pa.RecordBatch], features: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    size = min(max(BLOCK_CELLS // max(len(features), 1), MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
-    return (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size))
-
-
 def _to_block(batch: pa.RecordBatch, features: Sequence[str]) -> Block:
     size = len(batch)
     names = pc.binary_join_element_wise(ITEM_PREFIX, batch["item_names"].flatten().cast("utf8"), "")
@@ -266,29 +151,3 @@ def _to_block(batch: pa.RecordBatch, features: Sequence[str]) -> Block:
         rows=row.astype(np.uint16),
         weights={},
     )
-
-
-def _count_classes(block: Block) -> Sums:
-    for candidate, mask in zip(block.candidates, block.member):
-        yield candidate, np.bincount(block.label, block.copies * mask, minlength=2)
-
-
-def _combine_by_key(pairs: Sums, combine: Callable[[list[np.ndarray]], np.ndarray]) -> dict:
-    waiting = defaultdict(list)
-    for key, part in pairs:
-        waiting[key].append(part)
-        if len(waiting[key]) > 8:
-            waiting[key] = [combine(waiting[key])]
-    return {key: combine(parts) for key, parts in waiting.items()}
-
-
-def _encode(content: object) -> pa.RecordBatch:
-    return pa.record_batch({"content": [pickle.dumps(content, protocol=5)]})
-
-
-def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator:
-    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["content"])
-
-
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-    return (Block(*fields) for fields in _decode(batches))

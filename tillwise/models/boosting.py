@@ -6,15 +6,17 @@ long the list is. Its error follows from the tree's own leaf weights, without a
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache, partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.models.blocks import Block, TrainingSet, score_blocks
-from tillwise.models.growth import ColumnReader, Rules, Splits, Tree, gini, grow, route
+from tillwise.models.blocks import Block, score_blocks
+from tillwise.models.growth import ColumnReader, Grower, Splits, Tree, route
+from tillwise.models.histograms import Rules, gini
+from tillwise.models.training import Examples, TrainingSet, training_set
 from tillwise.models.trees import MAX_NODES, collect_trees
 from tillwise.operators.sizing import collect_bounded, small_frame
 
@@ -33,42 +35,28 @@ TREES_PER_REWRITE = 8
 Reweightings = dict[str, list[tuple[Splits, np.ndarray]]]
 
 
-def fit(examples: DataFrame, trees: int = 50, depth: int = 3, learning_rate: float = 1.0) -> DataFrame:
+def fit(
+    examples: Examples, trees: int = 50, depth: int = 3, learning_rate: float = 1.0
+) -> DataFrame:
     """Boost up to ``trees`` trees per candidate, and return one row per node of each kept tree.
 
     A node's ``vote`` is +1 for a purchase and -1 otherwise. Every candidate also has a row with
     ``round_no`` 0 for the case that no tree is kept. Its vote is the only class seen in training,
     or 0 if there were both.
     """
-    with TrainingSet(examples) as training:
+    with training_set(examples) as training:
         rows = [
             (name, 0, None, None, 1, None, None, bool(positives) - bool(negatives))
             for name, (negatives, positives) in training.class_counts.items()
         ]
-        recent = {name: [] for name, counts in training.class_counts.items() if counts.all()}
-        for round_no in range(1, trees + 1):
-            if any(len(changes) >= TREES_PER_REWRITE for changes in recent.values()):
-                training.rewrite(partial(_with_weights, recent))
-                recent = {name: [] for name in recent}
-            grown = grow(training, list(recent), Rules(gini, depth), partial(_weights, recent))
-            for name, tree in grown.items():
-                votes, error = _votes(tree)
-                if round(error, DECIMALS) >= 0.5:
-                    del recent[name]
-                    continue
-                alpha = learning_rate * math.log((1 - error) / error) if error else 1.0
-                for node, feature, threshold in tree.rows(training.features):
-                    rows.append((name, round_no, error, alpha, node, feature, threshold, votes[node]))
-                if error:
-                    recent[name].append((tree.splits, _factors(tree, votes, error, alpha)))
-                else:
-                    del recent[name]
-    return small_frame(examples.sparkSession, rows, MODEL_SCHEMA)
+        rows += _boost(training, trees, Rules(gini, depth), learning_rate)
+    return small_frame(training.spark, rows, MODEL_SCHEMA)
 
 
 def tree_errors(model: DataFrame) -> DataFrame:
     """The weighted ``error`` and the vote weight ``alpha`` of every kept tree."""
-    return model.where("round_no > 0 AND node = 1").select("candidate", "round_no", "error", "alpha")
+    roots = model.where("round_no > 0 AND node = 1")
+    return roots.select("candidate", "round_no", "error", "alpha")
 
 
 def score(model: DataFrame, examples: DataFrame, keys: Sequence[str] = ("basket_id",)) -> DataFrame:
@@ -88,15 +76,36 @@ def score(model: DataFrame, examples: DataFrame, keys: Sequence[str] = ("basket_
         margin = sum(says[route(splits, column, size)] for splits, says in ensemble)
         return {"p": 1 / (1 + np.exp(-2 * margin / sum(abs(says[1]) for _, says in ensemble)))}
 
-    return score_blocks(examples, keys, features, predict, {"p": "double"})
+    return score_blocks(examples, keys, features, predict, "p double")
+
+
+def _boost(training: TrainingSet, trees: int, rules: Rules, rate: float) -> Iterator[tuple]:
+    grower = Grower(training, rules)
+    # The candidates still being boosted, each with the reweightings not yet in the cached blocks.
+    recent = {name: [] for name, counts in training.class_counts.items() if counts.all()}
+    for round_no in range(1, trees + 1):
+        if any(len(changes) >= TREES_PER_REWRITE for changes in recent.values()):
+            training.rewrite(partial(_with_weights, recent))
+            recent = {name: [] for name in recent}
+        for name, tree in grower.grow(list(recent), partial(_weights, recent)).items():
+            votes, error = _votes(tree)
+            earlier = recent.pop(name)
+            if round(error, DECIMALS) >= 0.5:
+                continue
+            alpha = rate * math.log((1 - error) / error) if error else 1.0
+            for node, *split in tree.rows(training.features):
+                yield name, round_no, error, alpha, node, *split, votes[node]
+            if error:
+                recent[name] = [*earlier, (tree.splits, _factors(tree, votes, error, alpha))]
 
 
 def _votes(tree: Tree) -> tuple[dict[int, int], float]:
     """Every node's vote, and the share of the weight that the leaves get wrong."""
     weights = {node: totals[2:].tolist() for node, totals in tree.totals.items()}
-    buys = {node: round(pair[1] / (sum(pair) or 1), DECIMALS) > 0.5 for node, pair in weights.items()}
-    wrong = sum(weights[leaf][not buys[leaf]] for leaf in tree.leaves())
-    return {node: 1 if buy else -1 for node, buy in buys.items()}, wrong / sum(weights[1])
+    shares = {node: ones / (zeros + ones or 1) for node, (zeros, ones) in weights.items()}
+    votes = {node: 1 if round(share, DECIMALS) > 0.5 else -1 for node, share in shares.items()}
+    wrong = sum(weights[leaf][votes[leaf] < 0] for leaf in tree.leaves())
+    return votes, wrong / sum(weights[1])
 
 
 def _factors(tree: Tree, votes: dict[int, int], error: float, alpha: float) -> np.ndarray:
@@ -107,11 +116,12 @@ def _factors(tree: Tree, votes: dict[int, int], error: float, alpha: float) -> n
     return factors / (tree.totals[1][2:].sum() * (1 - error + error * math.exp(alpha)))
 
 
-def _weights(recent: Reweightings, block: Block, column: ColumnReader, candidate: str) -> np.ndarray:
+def _weights(
+    recent: Reweightings, block: Block, column: ColumnReader, candidate: str
+) -> np.ndarray:
     weights = block.weights.get(candidate, block.copies)
     for splits, factors in recent[candidate]:
-        leaves = route(splits, column, len(weights)).astype(np.intp)
-        weights = weights * factors[2 * leaves + block.label]
+        weights = weights * factors[2 * route(splits, column, len(weights)) + block.label]
     return weights
 
 

@@ -1,5 +1,6 @@
 """The work of one task in the neighbour join: one tile of examples against one of training rows."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -7,14 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tillwise.models.blocks import owners
-from tillwise.models.regions import (
-    VALUE_AXIS,
-    Regions,
-    boxes_within,
-    cut_space,
-    home_boxes,
-    squared_distances,
-)
+from tillwise.models.regions import VALUE_AXIS, Boxes, squared_distances
 from tillwise.operators.features import BASKET_FEATURES
 
 # ``squared + excess`` is the exact squared distance; ``excess`` is what a double cannot hold.
@@ -26,8 +20,8 @@ BOX_ROWS = 256
 COMPARISONS_AT_ONCE = 1 << 20
 
 # Doubles are exact up to these squared distances and counts; Python integers take over beyond.
-EXACT_SQUARES = 2.0**52
-EXACT_COUNTS = 1 << 23
+EXACT_SQUARES = 2.0**49
+EXACT_COUNTS = 1 << 17
 
 # Bounds are widened a little, so that rounding never hides a neighbour.
 MARGIN = 1 + 1e-9
@@ -37,7 +31,7 @@ class Search(NamedTuple):
     """What all tasks of one join share."""
 
     vocabulary: list[str]
-    cells: Regions
+    cells: Boxes
     k: int
     slack: float
 
@@ -120,12 +114,13 @@ def _nearest(
         for start in range(0, len(rows), size):
             compare(rows[start : start + size], members)
 
-    boxes = cut_space(vectors, BOX_ROWS)
-    contents = dict(boxes_within(boxes, vectors, np.zeros(len(vectors))))
-    homes = home_boxes(boxes, queries)
+    # As between cells, a query's own box comes first and bounds the search of the others.
+    boxes = Boxes(vectors, BOX_ROWS)
+    contents = dict(boxes.within(vectors, np.zeros(len(vectors))))
+    homes = boxes.containing(queries)
     for box in contents:
         visit(box, np.flatnonzero(homes == box))
-    for box, rows in boxes_within(boxes, queries, reach):
+    for box, rows in boxes.within(queries, reach):
         visit(box, rows[homes[rows] != box])
     return squared, chosen
 
@@ -149,8 +144,8 @@ def _kth(squared: np.ndarray, wants: np.ndarray) -> np.ndarray:
     return np.where(wants, squared[:, :, -1], 0).max(axis=1).astype(float)
 
 
-def _visits(cells: Regions, queries: np.ndarray, reach: np.ndarray, own: np.ndarray) -> pa.Array:
-    near = [(cell, rows[own[rows] != cell]) for cell, rows in boxes_within(cells, queries, reach)]
+def _visits(cells: Boxes, queries: np.ndarray, reach: np.ndarray, own: np.ndarray) -> pa.Array:
+    near = [(cell, rows[own[rows] != cell]) for cell, rows in cells.within(queries, reach)]
     row = np.concatenate([np.empty(0, np.intp), *(rows for _, rows in near)])
     cell = np.array([cell for cell, _ in near], np.int32).repeat([len(rows) for _, rows in near])
     return _lists(row, len(queries), pa.array(cell[np.argsort(row)]))
@@ -175,18 +170,13 @@ def _memberships(rows: pa.Table, candidates: pa.Array) -> np.ndarray:
     return _scatter(rows["candidates"], candidates, True)
 
 
-def _matrices(asking: pa.Table, points: pa.Table, vocabulary: list[str]) -> list[np.ndarray]:
+def _matrices(asking: pa.Table, points: pa.Table, vocabulary: list[str]) -> Iterator[np.ndarray]:
     """Both sides as dense vectors over the training items that occur in this tile."""
     sides = asking, points
     occurring = pa.concat_arrays([pc.list_flatten(side["item_names"]).unique() for side in sides])
     known = pa.array(vocabulary, occurring.type)
     items = known.filter(pc.is_in(known, occurring))
-    return [
-        np.column_stack(
-            [
-                *(side[name].to_numpy() for name in BASKET_FEATURES),
-                _scatter(side["item_names"], items, pc.list_flatten(side["item_counts"]).to_numpy()),
-            ]
-        )
-        for side in sides
-    ]
+    for side in sides:
+        units = pc.list_flatten(side["item_counts"]).to_numpy()
+        columns = (side[name].to_numpy() for name in BASKET_FEATURES)
+        yield np.column_stack([*columns, _scatter(side["item_names"], items, units)])

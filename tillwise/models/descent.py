@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import PROBABILITY_MARGIN
-from tillwise.models.blocks import Block, Sums, TrainingSet
-from tillwise.models.logistic import MODEL_SCHEMA, Scaling
-from tillwise.operators.features import fit_scalers
+from tillwise.models.blocks import Block
+from tillwise.models.logistic import MODEL_SCHEMA
+from tillwise.models.scaling import Scaling, fit_scalings
+from tillwise.models.training import Examples, Sums, TrainingSet, training_set
 from tillwise.operators.sizing import small_frame
 
 LOSS_SCHEMA = "iteration int, loss double"
@@ -32,10 +33,10 @@ TOLERANCE = 1e-11
 # Curvature says little about weights this far from the guess, so the replay stops there.
 MAX_DRIFT = 10.0
 
-# A pass measures curvature at up to 12 guesses, and at fewer to stay within the byte budget. A
-# model too wide for even 2 takes one plain step per pass.
-MAX_ANCHORS = 12
-MAX_CURVATURE_BYTES = 8 << 20
+# A pass measures curvature at 3 to 12 guesses, as many as fit in the target size. A model whose
+# curvature would exceed the maximum takes one plain step per pass instead.
+MIN_ANCHORS, MAX_ANCHORS = 3, 12
+TARGET_CURVATURE_BYTES, MAX_CURVATURE_BYTES = 3 << 20, 64 << 20
 MAX_LOOKAHEAD = 1000
 
 # Rows are taken in runs whose log-odds under all guesses fit in the processor's cache.
@@ -50,81 +51,103 @@ class Descent:
     losses: DataFrame
 
 
+def in_batches(examples: DataFrame, count: int) -> DataFrame:
+    """Deal examples into mini-batches by ``basket_id`` modulo ``count``, named in rising order."""
+    batch = F.expr(f"array(format_string('%010d', pmod(basket_id, {count})))")
+    return examples.withColumn("candidates", batch)
+
+
 def fit(
-    examples: DataFrame,
-    candidate: str,
+    examples: Examples,
+    name: str,
     epochs: int = 1000,
     learning_rate: float = 0.1,
     l2: float = 0.1,
-    batches: int = 1,
     with_losses: bool = False,
 ) -> Descent:
-    """Fit one model, named ``candidate``, to all ``examples``, starting from zero weights.
+    """Fit the model ``name`` to one candidate's examples, whole or :func:`in_batches`.
 
-    An epoch takes one step per non-empty batch, and a row's batch is its ``basket_id`` modulo
-    ``batches``. A step follows the batch's mean gradient plus ``l2 * w / m``, where ``m`` counts
-    all rows; the intercept is not penalised. There is no early stop.
+    Weights start at 0, and an epoch takes one step per batch. A step follows the batch's mean
+    gradient plus ``l2 * w / m``, where ``m`` counts all rows; the intercept is not penalised.
+    There is no early stop.
     """
-    spark = examples.sparkSession
-    batch = F.array(F.pmod("basket_id", F.lit(batches)).cast("string"))
     model, losses = [], []
-    with TrainingSet(examples.withColumn("candidates", batch)) as training:
-        if training.class_counts:
-            pooled = training.rows.withColumn("candidates", F.array(F.lit(candidate)))
-            scalers = fit_scalers(pooled, copies=F.col("copies"))
-            scaling = Scaling.collect(scalers, training.features)[candidate]
+    with training_set(examples) as training:
+        if batches := list(training.class_counts):
+            scaling = fit_scalings(training, dict.fromkeys(batches, name))[name]
             negatives, positives = sum(training.class_counts.values())
             rows = negatives + positives
             penalty = np.append(np.full(len(training.features), l2 / rows), 0)
 
-            schedule = np.tile(sorted(training.class_counts, key=int), epochs)
-            path = _walk(training, scaling, schedule, learning_rate, penalty)
-            model = scaling.model_rows(candidate, path[-1], positives / rows)
+            path = _walk(training, scaling, np.tile(batches, epochs), learning_rate, penalty)
+            model = scaling.model_rows(name, path[-1], positives / rows)
             if with_losses:
                 summed = training.total(partial(_losses, scaling.raw_weights(path[1:])))["loss"]
                 losses = enumerate((summed / rows + path[1:] ** 2 @ penalty / 2).tolist(), 1)
+    spark = training.spark
     return Descent(small_frame(spark, model, MODEL_SCHEMA), small_frame(spark, losses, LOSS_SCHEMA))
 
 
 def _walk(
     training: TrainingSet, scaling: Scaling, schedule: np.ndarray, rate: float, penalty: np.ndarray
 ) -> np.ndarray:
-    """The weights before the first step and after each one; ``schedule`` names each step's batch."""
+    """The weights before the first step and after each one. ``schedule`` has each step's batch."""
     sizes = {batch: counts.sum() for batch, counts in training.class_counts.items()}
-    anchor_bytes = 8 * len(sizes) * len(penalty) ** 2
-    anchor_count = min(MAX_ANCHORS, MAX_CURVATURE_BYTES // anchor_bytes)
-    lookahead = MAX_LOOKAHEAD if anchor_count > 1 else 1
+    anchor_bytes = 4 * len(sizes) * len(penalty) ** 2
+    anchor_count = min(max(TARGET_CURVATURE_BYTES // anchor_bytes, MIN_ANCHORS), MAX_ANCHORS)
+    lookahead = MAX_LOOKAHEAD if anchor_count * anchor_bytes <= MAX_CURVATURE_BYTES else 1
 
     path = np.zeros((len(schedule) + 1, len(penalty)))
     settled = 0
     while settled < len(schedule):
         batches = schedule[settled : settled + lookahead]
-        replay = path[settled : settled + len(batches) + 1]
-        guess = replay[:-1].copy()
-        # The first guess is settled and needs no anchor; the path bends most just after it.
-        anchors = np.unique(np.geomspace(2, len(batches), anchor_count).round().astype(int)) - 1
-        anchors = anchors if len(batches) > 1 else anchors[:0]
+        guess = path[settled : settled + len(batches)].copy()
+        anchors = _anchors(len(batches), anchor_count)
         measure = partial(_gradients, scaling.raw_weights(guess), batches, anchors)
         sums = training.total(measure, size=guess.nbytes + len(anchors) * anchor_bytes)
 
         gradients, curvatures = np.zeros_like(guess), {}
         for batch in set(batches):
-            gradients[batches == batch] = scaling.scaled_sums(sums[batch, "gradients"])
-            curvatures[batch] = scaling.scaled_products(sums[batch, "curvatures"])
-        nearest = np.searchsorted((anchors[:-1] + anchors[1:]) / 2, np.arange(len(batches)))
-        for step, batch in enumerate(batches):
-            drift = replay[step] - guess[step]
-            if np.abs(drift).max() > MAX_DRIFT:
-                replay[step + 1 :] = replay[step]
-                break
-            gradient = gradients[step] + (curvatures[batch][nearest[step]] @ drift if step else 0)
-            replay[step + 1] = replay[step] - rate * (gradient / sizes[batch] + penalty * replay[step])
-
+            rows = sizes[batch]
+            gradients[batches == batch] = scaling.scaled_sums(sums[batch, "gradients"]) / rows
+            curvatures[batch] = scaling.scaled_products(sums[batch, "curvatures"]) / rows
+        nearest = np.searchsorted((anchors[:-1] + anchors[1:]) / 2, np.arange(1, len(batches)))
+        corrections = [curvatures[batch][anchor] for batch, anchor in zip(batches[1:], nearest)]
+        replay = _replay(guess, gradients, corrections, rate, penalty)
+
+        path[settled : settled + len(replay)] = replay
         is_off = np.abs(replay[:-1] - guess).max(axis=1) > TOLERANCE
         settled += int(is_off.argmax()) if is_off.any() else len(batches)
     return path
 
 
+def _anchors(steps: int, count: int) -> np.ndarray:
+    """Where to measure curvature: densest just after the first guess, which is already exact."""
+    if steps == 1:
+        return np.empty(0, int)
+    return np.unique(np.geomspace(1, steps - 1, count).round().astype(int))
+
+
+def _replay(
+    guess: np.ndarray,
+    gradients: np.ndarray,
+    corrections: list[np.ndarray],
+    rate: float,
+    penalty: np.ndarray,
+) -> np.ndarray:
+    """Take the steps from the first guess; ``corrections`` are the curvatures for later ones."""
+    decay = 1 - rate * penalty
+    replay = np.empty((len(guess) + 1, len(penalty)))
+    replay[:2] = guess[0], decay * guess[0] - rate * gradients[0]
+    for step, curvature in enumerate(corrections, 1):
+        drift = replay[step] - guess[step]
+        if drift @ drift > MAX_DRIFT**2:
+            replay[step + 1 :] = replay[step]
+            break
+        replay[step + 1] = decay * replay[step] - rate * (gradients[step] + curvature @ drift)
+    return replay
+
+
 def _gradients(points: np.ndarray, batches: np.ndarray, anchors: np.ndarray, block: Block) -> Sums:
     """Sums of raw rows by ``p - label`` and by ``p * (1 - p)``, with ``2p - 1 = tanh(z / 2)``."""
     columns, matrix = block.design()
@@ -141,7 +164,7 @@ def _gradients(points: np.ndarray, batches: np.ndarray, anchors: np.ndarray, blo
         gradients[:, columns] = total
         yield (batch, "gradients"), gradients
 
-        curvatures = np.zeros((len(anchors), width, width))
+        curvatures = np.zeros((len(anchors), width, width), np.float32)
         for curvature, point in zip(curvatures, points[anchors][:, columns]):
             spread = np.sqrt(copies * (1 - np.tanh(rows @ point / 2) ** 2)) / 2
             np.multiply(rows, spread[:, None], out=weighted)

@@ -12,54 +12,31 @@ from functools import cache, partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tillwise.models.blocks import Block, Sums, TrainingSet
+from tillwise.models.blocks import Block
+from tillwise.models.histograms import COLUMNS, Rules, best_splits, merge
+from tillwise.models.training import Sums, TrainingSet
 
-# Gains this close to the best are tied; the first feature and lowest threshold then win.
-GAIN_TOLERANCE = 1e-12
+MAX_COLLECTED_CELLS = 600_000
 
-MAX_COLLECTED_CELLS = 500_000
-
-# A histogram is an array with these columns, sorted by the first two. ``slot`` is the node
-# number times the number of features, plus the feature.
-HISTOGRAM_COLUMNS = ("slot", "value", "rows0", "rows1", "weight0", "weight1")
+CHOICE_SCHEMA = (
+    "candidate string, node bigint, cells bigint, feature int, threshold double, "
+    "totals array<double>, left array<double>, right array<double>"
+)
 
 Splits = dict[int, tuple[int, float]]
+Frontier = dict[str, tuple[Splits, list[int]]]
 ColumnReader = Callable[[int], np.ndarray]
 Weigher = Callable[[Block, ColumnReader, str], np.ndarray]
 
 
-def entropy(negative: np.ndarray, positive: np.ndarray) -> np.ndarray:
-    """Entropy in bits, times the weight that it applies to."""
-
-    def bits(weight: np.ndarray) -> np.ndarray:
-        return weight * np.log2(np.where(weight > 0, weight, 1))
-
-    return bits(negative + positive) - bits(negative) - bits(positive)
-
-
-def gini(negative: np.ndarray, positive: np.ndarray) -> np.ndarray:
-    """Gini impurity, times the weight that it applies to."""
-    both = negative + positive
-    return 2 * negative * positive / np.where(both > 0, both, 1)
-
-
-@dataclass(frozen=True)
-class Rules:
-    """How far a tree may grow, and what its splits minimise."""
-
-    impurity: Callable[[np.ndarray, np.ndarray], np.ndarray]
-    max_depth: int
-    min_split: int = 2
-    min_leaf: int = 1
-
-
 @dataclass
 class Tree:
-    """The root is node 1; node ``i`` has the children ``2i`` (at most the threshold) and ``2i + 1``.
+    """The root is node 1, and node ``i`` sends values up to its threshold to ``2i``.
 
-    ``totals`` gives every node's rows and weights per label, ordered as in a histogram.
+    ``totals`` gives every node's rows of label 0 and 1, and then its weight of either label.
     """
 
     totals: dict[int, np.ndarray]
@@ -68,6 +45,11 @@ class Tree:
     def leaves(self) -> list[int]:
         return [node for node in self.totals if node not in self.splits]
 
+    def open_nodes(self, depth: int, min_split: int) -> list[int]:
+        """The nodes at ``depth`` that have both labels and enough rows to be split."""
+        rows = {node: totals[:2] for node, totals in self.totals.items() if node >> depth == 1}
+        return sorted(node for node in rows if rows[node].all() and rows[node].sum() >= min_split)
+
     def rows(self, features: list[str]) -> Iterator[tuple[int, str | None, float | None]]:
         """Each node with its feature's name and its threshold, which are ``None`` in leaves."""
         for node in sorted(self.totals):
@@ -80,81 +62,89 @@ def route(splits: Splits, column: ColumnReader, size: int) -> np.ndarray:
     nodes = np.ones(size, np.min_scalar_type(2 * max(splits, default=0) + 1))
     for node, (feature, threshold) in sorted(splits.items()):
         nodes += (nodes == node) * (nodes + (column(feature) > threshold))
-    return nodes
-
-
-def grow(
-    training: TrainingSet, candidates: list[str], rules: Rules, weigh: Weigher | None = None
-) -> dict[str, Tree]:
-    """Grow one tree per candidate. ``weigh`` gives the examples' weights, by default their counts."""
-    trees = {name: Tree({1: np.tile(training.class_counts[name], 2)}) for name in candidates}
-    for depth in range(rules.max_depth):
-        frontier = {
-            name: (tree.splits, nodes)
-            for name, tree in trees.items()
-            if (nodes := _open_nodes(tree, depth, rules))
-        }
-        if not frontier:
-            break
-        for choice in _choose_splits(training, frontier, rules, weigh):
-            tree, node = trees[choice["candidate"]], choice["node"]
-            tree.totals[node] = np.array(choice["totals"])
-            if choice["feature"] is not None:
-                tree.splits[node] = choice["feature"], choice["threshold"]
-                tree.totals[2 * node] = np.array(choice["left"])
-                tree.totals[2 * node + 1] = np.array(choice["right"])
-    return trees
-
-
-def _open_nodes(tree: Tree, depth: int, rules: Rules) -> list[int]:
-    return sorted(
-        node
-        for node, (negatives, positives, *_) in tree.totals.items()
-        if node >> depth == 1 and negatives and positives and negatives + positives >= rules.min_split
-    )
-
-
-def _choose_splits(
-    training: TrainingSet, frontier: dict, rules: Rules, weigh: Weigher | None
-) -> list[dict]:
-    width = len(training.features)
-    measure = partial(_histograms, frontier, width, weigh)
-    cells = training.bin_count * sum(len(nodes) for _, nodes in frontier.values())
-    if cells <= MAX_COLLECTED_CELLS:
-        histograms = training.total(measure, _merge, size=8 * len(HISTOGRAM_COLUMNS) * cells)
+    return nodes.astype(np.intp)
+
+
+class Grower:
+    """Grows trees by the same rules on one training set."""
+
+    def __init__(self, training: TrainingSet, rules: Rules):
+        self._training, self._rules = training, rules
+        self._width = len(training.features)
+        self._bin_count = self._count_bins()
+
+    def grow(self, candidates: list[str], weigh: Weigher | None = None) -> dict[str, Tree]:
+        """One tree per candidate. ``weigh`` gives the examples' weights; by default all are 1."""
+        counts = self._training.class_counts
+        trees = {name: Tree({1: np.tile(counts[name], 2)}) for name in candidates}
+        # No node's histogram has more cells than its parent's, which bounds each level's size.
+        cells = {(name, 0): self._bin_count for name in candidates}
+        for depth in range(self._rules.max_depth):
+            frontier = {
+                name: (tree.splits, nodes)
+                for name, tree in trees.items()
+                if (nodes := tree.open_nodes(depth, self._rules.min_split))
+            }
+            if not frontier:
+                break
+            bound = sum(cells[name, node // 2] for name in frontier for node in frontier[name][1])
+            for choice in self._choose(partial(_histograms, frontier, self._width, weigh), bound):
+                tree, node = trees[choice["candidate"]], choice["node"]
+                cells[choice["candidate"], node] = choice["cells"]
+                tree.totals[node] = np.array(choice["totals"])
+                if choice["feature"] is not None:
+                    tree.splits[node] = choice["feature"], choice["threshold"]
+                    tree.totals[2 * node] = np.array(choice["left"])
+                    tree.totals[2 * node + 1] = np.array(choice["right"])
+        return trees
+
+    def _count_bins(self) -> int:
+        """The number of distinct feature values, counted no further than it matters."""
+        enough = MAX_COLLECTED_CELLS + 1
+        found = self._training.total(
+            lambda block: [("bins", block.bin_feature + 1j * block.bin_value)],
+            lambda parts: np.unique(np.concatenate(parts))[:enough],
+            size=16 * enough,
+        )
+        return len(found.get("bins", ()))
+
+    def _choose(self, measure: Callable[[Block], Sums], cells: int) -> list[dict]:
+        if cells > MAX_COLLECTED_CELLS:
+            return self._choose_on_executors(measure)
+        summed = self._training.total(measure, merge, size=8 * len(COLUMNS) * cells)
         return [
-            choice
-            for candidate, histogram in histograms.items()
-            for choice in _best_splits(candidate, histogram, width, rules)
+            {"candidate": candidate, **split}
+            for candidate, histogram in summed.items()
+            for split in best_splits(histogram, self._width, self._rules)
         ]
 
-    def histogram_rows(block: Block) -> Iterator[pa.RecordBatch]:
-        for candidate, histogram in measure(block):
-            columns = dict(zip(HISTOGRAM_COLUMNS, histogram.T))
-            yield pa.record_batch({"candidate": pa.repeat(candidate, len(histogram)), **columns})
-
-    def choose(rows: pa.Table) -> pa.Table:
-        histogram = _merge([np.column_stack([rows[name] for name in HISTOGRAM_COLUMNS])])
-        choices = _best_splits(rows["candidate"][0].as_py(), histogram, width, rules)
-        return pa.Table.from_pylist(list(choices), choice_schema)
-
-    sides = [(name, pa.list_(pa.float64())) for name in ("totals", "left", "right")]
-    choice_schema = pa.schema(
-        [("candidate", "utf8"), ("node", "int64"), ("feature", "int64"), ("threshold", "f8"), *sides]
-    )
-    layout = ", ".join(["candidate string", *(f"{name} double" for name in HISTOGRAM_COLUMNS)])
-    chosen = (
-        training.expand(histogram_rows, layout)
-        .groupBy("candidate", "slot", "value")
-        .agg(*(F.sum(name).alias(name) for name in HISTOGRAM_COLUMNS[2:]))
-        .withColumn("node", F.floor(F.col("slot") / width))
-        .groupBy("candidate", "node")
-        .applyInArrow(choose, from_arrow_schema(choice_schema))
-    )
-    return chosen.toArrow().to_pylist()
-
-
-def _histograms(frontier: dict, width: int, weigh: Weigher | None, block: Block) -> Sums:
+    def _choose_on_executors(self, measure: Callable[[Block], Sums]) -> list[dict]:
+        width, rules, schema = self._width, self._rules, StructType.fromDDL(CHOICE_SCHEMA)
+
+        def cells_of(block: Block) -> Iterator[pa.RecordBatch]:
+            for candidate, histogram in measure(block):
+                named = {"candidate": pa.repeat(candidate, len(histogram))}
+                yield pa.record_batch(named | dict(zip(COLUMNS, histogram.T)))
+
+        def choose(cells: pa.Table) -> pa.Table:
+            named = {"candidate": cells["candidate"][0].as_py()}
+            histogram = merge([np.column_stack([cells[name] for name in COLUMNS])])
+            choices = [named | split for split in best_splits(histogram, width, rules)]
+            return pa.Table.from_pylist(choices, to_arrow_schema(schema))
+
+        layout = ", ".join(["candidate string", *(f"{name} double" for name in COLUMNS)])
+        chosen = (
+            self._training.expand(cells_of, layout)
+            .groupBy("candidate", "slot", "value")
+            .agg(*(F.sum(name).alias(name) for name in COLUMNS[2:]))
+            .withColumn("node", F.floor(F.col("slot") / width))
+            .groupBy("candidate", "node")
+            .applyInArrow(choose, schema)
+        )
+        return chosen.toArrow().to_pylist()
+
+
+def _histograms(frontier: Frontier, width: int, weigh: Weigher | None, block: Block) -> Sums:
     column = cache(block.column)
     bin_count, rows = len(block.bin_value), block.rows.astype(np.intp)
     bin_and_label = 2 * np.arange(bin_count).repeat(np.diff(block.starts)) + block.label[rows]
@@ -164,62 +154,15 @@ def _histograms(frontier: dict, width: int, weigh: Weigher | None, block: Block)
         # Open nodes are numbered from 1 here. Rows that are in none go to 0, which is dropped.
         number = np.zeros(2 * max(splits, default=0) + 2, np.intp)
         number[nodes] = np.arange(1, len(nodes) + 1)
-        place = number[route(splits, column, len(mask))] * mask
-        keys = (2 * bin_count * place)[rows] + bin_and_label
+        keys = (2 * bin_count * number[route(splits, column, len(mask))] * mask)[rows]
+        keys += bin_and_label
         size = 2 * bin_count * (len(nodes) + 1)
 
-        counts = np.bincount(keys, copies, size).reshape(-1, 2)[bin_count:]
-        weights = counts
+        counts = weights = np.bincount(keys, copies, size).reshape(-1, 2)[bin_count:]
         if weigh is not None:
             weights = np.bincount(keys, weigh(block, column, candidate)[rows], size)
             weights = weights.reshape(-1, 2)[bin_count:]
         cells = np.flatnonzero(counts[:, 0] + counts[:, 1] > 0)
         node, bins = np.divmod(cells, bin_count)
-        slot = np.array(nodes)[node] * width + block.bin_feature[bins]
-        yield candidate, np.column_stack([slot, block.bin_value[bins], counts[cells], weights[cells]])
-
-
-def _merge(histograms: list[np.ndarray]) -> np.ndarray:
-    cells = np.concatenate(histograms)
-    if not len(cells):
-        return cells
-    # Complex numbers sort by both parts at once, and a stable sort just merges sorted runs.
-    keys = cells[:, 0] + 1j * cells[:, 1]
-    order = np.argsort(keys, kind="stable")
-    cells, keys = cells.take(order, axis=0), keys[order]
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return np.column_stack([cells[starts, :2], np.add.reduceat(cells[:, 2:], starts)])
-
-
-def _best_splits(candidate: str, histogram: np.ndarray, width: int, rules: Rules) -> Iterator[dict]:
-    nodes, starts = np.unique(histogram[:, 0].astype(np.int64) // width, return_index=True)
-    for node, cells in zip(nodes.tolist(), np.split(histogram, starts[1:])):
-        feature = cells[:, 0].astype(np.int64) - node * width
-        split = _best_split(feature, cells[:, 1], cells[:, 2:], rules)
-        yield {"candidate": candidate, "node": node, **split}
-
-
-def _best_split(feature: np.ndarray, value: np.ndarray, sums: np.ndarray, rules: Rules) -> dict:
-    """Try a cut just below every value of one node; absent items are zeros, left of all cuts."""
-    # Extended precision keeps the sides of a cut exact enough to recognise tied gains.
-    before = np.zeros((len(sums) + 1, 4), np.longdouble)
-    np.cumsum(sums, axis=0, dtype=np.longdouble, out=before[1:])
-    ends = np.searchsorted(feature, feature, side="right")
-    # The first feature is a basket column, which covers every row of the node.
-    totals = before[ends[0]]
-    right = before[ends] - before[:-1]
-    left, right, totals = (totals - right).astype(float), right.astype(float), totals.astype(float)
-    left[:, 2:] = np.where(left[:, :2] > 0, np.maximum(left[:, 2:], 0), 0)
-
-    smaller_side = np.minimum(left[:, 0] + left[:, 1], right[:, 0] + right[:, 1])
-    if smaller_side.max() < rules.min_leaf:
-        return {"totals": totals, "feature": None}
-    impurity = rules.impurity(*left[:, 2:].T) + rules.impurity(*right[:, 2:].T)
-    impurity[smaller_side < rules.min_leaf] = np.inf
-    best = np.argmax(impurity <= impurity.min() + GAIN_TOLERANCE * totals[2:].sum())
-
-    below = value[best - 1] if feature[best - 1] == feature[best] else 0.0
-    # Values have at most two decimals, so rounding gives the midpoint of the exact decimals.
-    threshold = round(100 * (below + value[best])) / 200
-    sides = {"totals": totals, "left": left[best], "right": right[best]}
-    return {**sides, "feature": int(feature[best]), "threshold": threshold}
+        place = np.array(nodes)[node] * width + block.bin_feature[bins], block.bin_value[bins]
+        yield candidate, np.column_stack([*place, counts.take(cells, 0), weights.take(cells, 0)])

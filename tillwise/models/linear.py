@@ -6,33 +6,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.items import list_position
 from tillwise.operators.datasets import per_candidate
-from tillwise.operators.features import BASKET_FEATURES, INTERCEPT, active_features, feature_values
+from tillwise.operators.features import BASKET_FEATURES, INTERCEPT, feature_values
 from tillwise.operators.sizing import broadcast_if_small
 
 
 def log_odds(
-    examples: DataFrame, weights: DataFrame, keys: Sequence[str], on_off: bool = False
+    weights: DataFrame,
+    examples: DataFrame,
+    candidates: Sequence[str],
+    keys: Sequence[str],
+    on_off: bool = False,
 ) -> DataFrame:
     """``keys``, ``candidate``, ``label`` and ``log_odds``, which are -inf without a model.
 
-    Only the features that a basket has are joined to their weights. With ``on_off`` a feature
-    counts once if it is above zero. Any of ``keys`` that the weights have too, such as a week,
-    select among several sets of models.
+    Only the features that a basket has are joined, each to one row with its weights for all
+    ``candidates``. With ``on_off`` a feature counts once if it is above zero. Any of ``keys`` that
+    the weights have too, such as a week, select among several sets of models.
     """
+    match = [*(key for key in keys if key in weights.columns), "feature"]
+    index = (list_position(candidates) - 1).cast("int")
+
+    def for_all(aggregate: str) -> Column:
+        entries = ", ".join(aggregate.format(place) for place in range(len(candidates)))
+        return F.expr(f"CAST(array({entries}) AS array<double>)")
+
+    lookup = weights.withColumn("index", index).groupBy(*match).agg(
+        for_all("max(if(index = {}, weight, NULL))").alias("weights")
+    )
     rows = examples.repartition("basket_id").withColumn(INTERCEPT, F.lit(1))
-    kept, dense = [*keys, "candidates", "label"], [INTERCEPT, *BASKET_FEATURES]
+    example = [*keys, "candidates", "label"]
+    terms = feature_values(rows, example, [INTERCEPT, *BASKET_FEATURES])
     if on_off:
-        terms, term = active_features(rows, kept, dense), F.col("weight")
-    else:
-        terms, term = feature_values(rows, kept, dense), F.col("weight") * F.col("value")
-    match = [*(key for key in keys if key in weights.columns), "candidate", "feature"]
-    return (
-        per_candidate(terms)
-        .join(broadcast_if_small(weights), match, "left")
-        .groupBy(*keys, "candidate", "label")
-        .agg(F.coalesce(F.sum(term), F.lit(float("-inf"))).alias("log_odds"))
-    )
+        terms = terms.withColumn("value", F.expr("double(value > 0)"))
+    sums = terms.join(broadcast_if_small(lookup, width=len(candidates)), match, "left")
+    sums = sums.groupBy(*example).agg(for_all("sum(value * weights[{}])").alias("sums"))
+    odds = F.coalesce(F.get("sums", index), F.lit(float("-inf")))
+    return per_candidate(sums).select(*keys, "candidate", "label", odds.alias("log_odds"))

@@ -6,79 +6,35 @@ the intercept is null and the rate itself is the probability. :mod:`tillwise.mod
 :mod:`tillwise.models.descent` fit such models.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import in_steps, sigmoid
 from tillwise.models.linear import log_odds
 from tillwise.operators.features import INTERCEPT
-from tillwise.operators.sizing import collect_bounded
 
 MODEL_SCHEMA = (
     "candidate string, feature string, mean double, scale double, weight double, train_rate double"
 )
 MAX_LOG_ODDS = 500.0
-MAX_WEIGHTS = 5_000_000
 
 
-class Scaling:
-    """One candidate's standardisation, applied to weights and sums instead of to rows.
-
-    Rows can then stay raw, sparse and shared between candidates. Vectors have one entry per
-    feature and the intercept last; constant and foreign features get a factor of 0.
-    """
-
-    def __init__(self, scalers: Sequence[Row], features: Sequence[str]):
-        place = {feature: index for index, feature in enumerate(features)}
-        self._scalers = {place[row.feature]: row for row in scalers}
-        self._mean = np.zeros(len(features) + 1)
-        self._factor = np.append(np.zeros(len(features)), 1.0)
-        for index, row in self._scalers.items():
-            self._mean[index] = row.mean
-            self._factor[index] = 0.0 if row.is_constant else 1 / row.scale
-
-    @classmethod
-    def collect(cls, scalers: DataFrame, features: Sequence[str]) -> dict[str, "Scaling"]:
-        """Each candidate's scaling, from the output of ``fit_scalers``."""
-        grouped = defaultdict(list)
-        for row in collect_bounded(scalers, MAX_WEIGHTS, "model weights"):
-            grouped[row.candidate].append(row)
-        return {candidate: cls(rows, features) for candidate, rows in grouped.items()}
-
-    def raw_weights(self, weights: np.ndarray) -> np.ndarray:
-        """Weights that give raw rows the log-odds that ``weights`` give standardised ones."""
-        raw = weights * self._factor
-        raw[..., -1] -= raw @ self._mean
-        return raw
-
-    def scaled_sums(self, sums: np.ndarray) -> np.ndarray:
-        """Turn weighted sums of raw rows into the same sums of standardised rows."""
-        return (sums - sums[..., -1:] * self._mean) * self._factor
-
-    def scaled_products(self, products: np.ndarray) -> np.ndarray:
-        """The same for weighted sums of each row's outer product with itself."""
-        return self.scaled_sums(self.scaled_sums(products).swapaxes(-1, -2))
-
-    def model_rows(self, candidate: str, weights: np.ndarray | None, rate: float) -> Iterator[tuple]:
-        """The rows of the model table; no ``weights`` means that there was nothing to fit."""
-        values = [0.0] * (len(self._mean) - 1) + [None] if weights is None else weights.tolist()
-        for index, row in sorted(self._scalers.items()):
-            yield candidate, row.feature, row.mean, row.scale, values[index], rate
-        yield candidate, INTERCEPT, None, None, values[-1], rate
-
-
-def score(model: DataFrame, examples: DataFrame, keys: Sequence[str] = ("basket_id",)) -> DataFrame:
+def score(
+    model: DataFrame,
+    examples: DataFrame,
+    candidates: Sequence[str],
+    keys: Sequence[str] = ("basket_id",),
+) -> DataFrame:
     """The probability ``p`` of every example and candidate; 0 for a candidate without a model."""
     slope = F.col("weight") / F.col("scale")
     shift = F.sum(slope * F.col("mean")).over(Window.partitionBy("candidate"))
     certainty = (F.col("train_rate") - 0.5) * float("inf")
     intercept = F.coalesce(F.col("weight") - shift, certainty)
     raw = F.when(F.col("feature") == INTERCEPT, intercept).otherwise(slope)
-    scored = log_odds(examples, model.select("candidate", "feature", raw.alias("weight")), keys)
+    weights = model.select("candidate", "feature", raw.alias("weight"))
+    scored = log_odds(weights, examples, candidates, keys)
 
     odds = F.col("log_odds")
     is_extreme = (F.abs(odds) > MAX_LOG_ODDS) & (F.abs(odds) < float("inf"))

@@ -34,7 +34,7 @@ def update(
     added: DataFrame,
     basket_features: Sequence[str] = FEATURES_WITHOUT_HOUR,
 ) -> DataFrame:
-    """The model as if it had been trained without the ``removed`` examples and with the ``added``."""
+    """The model as if trained without the ``removed`` examples and with the ``added``."""
     signed = removed.withColumn("sign", F.lit(-1)).unionByName(added.withColumn("sign", F.lit(1)))
     changes = count_features(signed, basket_features, copies=F.col("sign"))
     return from_counts(sum_counts(model.select(changes.columns).unionByName(changes)))
@@ -60,8 +60,8 @@ def from_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Complete the counts to a model, dropping the items and candidates that have no examples."""
     model = Window.partitionBy(*by, "candidate")
     sized = counts.withColumns({"n0": F.max("on0").over(model), "n1": F.max("on1").over(model)})
-    seen = ~F.col("feature").startswith(ITEM_PREFIX) | F.expr("on0 + on1 > 0")
-    return sized.where(seen & F.expr("n0 + n1 > 0")).select(
+    seen = sized.where(f"if(startswith(feature, '{ITEM_PREFIX}'), on0 + on1, n0 + n1) > 0")
+    return seen.selectExpr(
         *by,
         "candidate",
         "feature",
@@ -69,29 +69,36 @@ def from_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "n1",
         "on0",
         "on1",
-        F.expr("n1 / (n0 + n1)").alias("prior"),
-        F.expr("(on0 + 1) / (n0 + 2)").alias("theta0"),
-        F.expr("(on1 + 1) / (n1 + 2)").alias("theta1"),
+        "n1 / (n0 + n1) AS prior",
+        "(on0 + 1) / (n0 + 2) AS theta0",
+        "(on1 + 1) / (n1 + 2) AS theta1",
     )
 
 
 def weights(model: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The model as log-odds: the intercept has every feature off, and a weight turns one on."""
-    off = F.expr("ln((n1 - on1 + 1) / (n1 + 2)) - ln((n0 - on0 + 1) / (n0 + 2))")
-    prior = F.expr("CASE WHEN n1 = 0 THEN -double('inf') WHEN n0 = 0 THEN double('inf') END")
-    intercept = F.coalesce(
-        prior, F.log(F.try_divide("n1", "n0")) + F.sum(off).over(Window.partitionBy(*by, "candidate"))
+    odds = model.selectExpr(
+        "*",
+        "ln(theta1 / theta0) AS if_on",
+        "ln((n1 - on1 + 1) / (n1 + 2)) - ln((n0 - on0 + 1) / (n0 + 2)) AS if_off",
+        "CASE 0 WHEN n1 THEN double('-inf') WHEN n0 THEN double('inf') ELSE ln(n1 / n0) END"
+        " AS prior_odds",
     )
-    own = F.struct("feature", (F.expr("ln(theta1) - ln(theta0)") - off).alias("weight"))
-    shared = F.struct(F.lit(INTERCEPT).alias("feature"), F.col(INTERCEPT).alias("weight"))
-    terms = F.when(F.col("feature") == ALWAYS_ON, F.array(own, shared)).otherwise(F.array(own))
-    return model.withColumn(INTERCEPT, intercept).select(*by, "candidate", F.inline(terms))
+    all_off = F.sum("if_off").over(Window.partitionBy(*by, "candidate"))
+    intercept = f"if(feature = '{ALWAYS_ON}', '{INTERCEPT}', NULL), prior_odds + all_off"
+    terms = f"stack(2, feature, if_on - if_off, {intercept}) AS (feature, weight)"
+    return odds.withColumn("all_off", all_off).selectExpr(*by, "candidate", terms).dropna()
 
 
-def score(model: DataFrame, examples: DataFrame, keys: Sequence[str] = ("basket_id",)) -> DataFrame:
+def score(
+    model: DataFrame,
+    examples: DataFrame,
+    candidates: Sequence[str],
+    keys: Sequence[str] = ("basket_id",),
+) -> DataFrame:
     """The posterior ``p``, worked out in log space so that it survives tiny likelihoods."""
     by = [key for key in keys if key in model.columns]
-    odds = log_odds(examples, weights(model, by), keys, on_off=True)
+    odds = log_odds(weights(model, by), examples, candidates, keys, on_off=True)
     return odds.withColumn("p", sigmoid(F.col("log_odds"))).drop("log_odds")
 
 

@@ -16,14 +16,13 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.models.cell_search import FOUND_TYPE, Search, search_cell
-from tillwise.models.regions import CENTS, Regions, cut_space, home_boxes
+from tillwise.models.regions import CENTS, Boxes
 from tillwise.operators.features import BASKET_FEATURES, item_vocabulary
-from tillwise.sources.workspace import materialize
+from tillwise.sources.workspace import materialize, materialize_all
 
 NEIGHBOURS = 3
 VECTOR_COLUMNS = ("candidates", "item_names", "item_counts", *BASKET_FEATURES)
@@ -33,6 +32,7 @@ TILE_CELLS = 1 << 24
 MIN_CELL_ROWS = 2_000
 MAX_CELLS = 1 << 17
 SAMPLES_PER_CELL = 32
+MIN_SAMPLES = 4_000
 
 
 def score(
@@ -65,16 +65,17 @@ def _ranked(
     """Exactly k rows per example and candidate, with nulls where neighbours are lacking."""
     copy_no = F.row_number().over(Window.partitionBy(*VECTOR_COLUMNS).orderBy("basket_id"))
     distinct = _vectors(train, ["basket_id"]).withColumn("copy_no", copy_no)
-    points = materialize(distinct.where(F.col("copy_no") <= k).drop("copy_no"))
+    kept = distinct.where(F.col("copy_no") <= k).drop("copy_no")
+    points, asking = materialize_all(kept, _vectors(examples, keys))
 
     vocabulary = item_vocabulary(points)
     tile_rows = max(TILE_CELLS // (len(vocabulary) + len(BASKET_FEATURES)), 2 * MIN_CELL_ROWS)
-    regions = _plan_cells(points, tile_rows // 2)
-    points = materialize(points.withColumn("cell", _cell(regions)))
-    search = partial(_search_cells, points, Search(vocabulary, regions, k, slack), tile_rows)
+    cells = _plan_cells(points, tile_rows // 2)
+    cell = _cell(cells)
+    start = {"cell": cell, "bound": F.lit(math.inf), "is_home": F.lit(True)}
+    points, asking = materialize_all(points.withColumn("cell", cell), asking.withColumns(start))
 
-    start = {"cell": _cell(regions), "bound": F.lit(math.inf), "is_home": F.lit(True)}
-    asking = materialize(_vectors(examples, keys).withColumns(start))
+    search = partial(_search_cells, points, Search(vocabulary, cells, k, slack), tile_rows)
     at_home = materialize(search(asking))
     visitors = at_home.withColumn("cell", F.explode("visits")).withColumn("is_home", F.lit(False))
     found = at_home.unionByName(search(visitors.select(asking.columns)))
@@ -98,28 +99,28 @@ def _vectors(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn("total_value", (F.col("total_value") * CENTS).cast("bigint"))
 
 
-def _plan_cells(points: DataFrame, cell_rows: int) -> Regions:
+def _plan_cells(points: DataFrame, cell_rows: int) -> Boxes:
     """Cut the basket columns at the medians of a sample whose size is bounded by the cell count."""
-    count = points.count()
-    to_fill_cores = min(4 * points.sparkSession.sparkContext.defaultParallelism, count / MIN_CELL_ROWS)
-    cells = min(max(count / cell_rows, to_fill_cores), MAX_CELLS)
-    if cells <= 1:
-        return 0
-    share = min(max(cells * SAMPLES_PER_CELL, 10_000) / count, 1.0)
+    count = max(points.count(), 1)
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    cells = min(max(count / cell_rows, min(4 * cores, count / MIN_CELL_ROWS)), MAX_CELLS)
+    share = min(max(cells * SAMPLES_PER_CELL, MIN_SAMPLES) / count, 1.0)
     sample = points.select(*BASKET_FEATURES).sample(share, seed=0).toArrow()
-    return cut_space(np.column_stack(sample.columns), len(sample) / cells)
+    return Boxes(np.column_stack(sample.columns), len(sample) / cells)
 
 
-def _cell(regions: Regions) -> Column:
+def _cell(cells: Boxes) -> Column:
     @F.pandas_udf("int")
     def locate(columns: pd.DataFrame) -> pd.Series:
-        return pd.Series(home_boxes(regions, columns.to_numpy(np.int64)))
+        return pd.Series(cells.containing(columns.to_numpy(np.int64)))
 
     return locate(F.struct(*BASKET_FEATURES))
 
 
-def _search_cells(points: DataFrame, search: Search, tile_rows: int, asking: DataFrame) -> DataFrame:
-    """Search each asking row in its ``cell``, adding what it ``found`` and its further ``visits``."""
+def _search_cells(
+    points: DataFrame, search: Search, tile_rows: int, asking: DataFrame
+) -> DataFrame:
+    """Search each asking row in its ``cell``, adding what it ``found`` and further ``visits``."""
 
     def pieces(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
@@ -127,10 +128,10 @@ def _search_cells(points: DataFrame, search: Search, tile_rows: int, asking: Dat
     def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
         """Give each row one piece of its own side, and a copy for every piece of the other."""
         # Both sides may stem from one table; fresh aliases let the cogroup tell them apart.
-        return rows.join(grid, "cell").select(
-            *(F.col(name).alias(name) for name in rows.columns),
-            F.pmod(F.xxhash64("basket_id"), f"{own}s").alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
+        return rows.join(grid, "cell").selectExpr(
+            *(f"{name} AS {name}" for name in rows.columns),
+            f"pmod(xxhash64(basket_id), {own}s) AS {own}",
+            f"explode(sequence(0, {other}s - 1)) AS {other}",
         )
 
     # The grid has one row per cell, and the number of cells is bounded.

@@ -2,25 +2,32 @@
 
 Each model minimises its summed log loss plus ``l2`` times half the sum of its squared weights;
 the intercept is free. Basket totals are nearly sums of the item counts, which makes first-order
-methods crawl. Newton's method does not mind, and needs one pass over the data per step.
+methods crawl. Newton's method does not mind. Each of its steps takes one pass over the data to
+find a direction and a cheaper one to choose how far to go.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillwise.models.blocks import Block, Sums, TrainingSet
-from tillwise.models.logistic import MODEL_SCHEMA, Scaling
-from tillwise.operators.features import BASKET_FEATURES, fit_scalers
+from tillwise.models.blocks import Block
+from tillwise.models.logistic import MODEL_SCHEMA
+from tillwise.models.scaling import Scaling, fit_scalings
+from tillwise.models.training import Examples, Sums, TrainingSet, training_set
+from tillwise.operators.features import BASKET_FEATURES
 from tillwise.operators.sizing import small_frame
 
 MAX_STEPS = 200
+
+# A step is the last if it moves no weight this far, on the standardised scale or the raw one.
 STEP_TOLERANCE = 1e-5
 
+# The multiples of a Newton step that are tried. Nearly separable classes call for long ones.
+STEP_LENGTHS = np.array([1, 1.4, 2, 3, 5, 0.6, 0.3, 0.1, 1e-2, 1e-3, 1e-5])
+
 # Changes of the loss below this share of it are lost in rounding.
 LOSS_NOISE = 1e-13
 
@@ -30,39 +37,30 @@ MAX_HESSIAN_BYTES = 32 << 20
 
 @dataclass
 class _Search:
-    """Where one model stands: its best weights so far, and the step that it is trying."""
+    """One model's objective, and the best weights found for it so far."""
 
     scaling: Scaling
     penalty: np.ndarray
     weights: np.ndarray
-    step: np.ndarray | float = 0.0
-    loss: float = np.inf
-    slope: float = 0.0
 
-    def accept(self, data_loss: float) -> bool:
-        """Take the step if it lowers the loss; otherwise shorten it by a parabola's minimum."""
-        tried = self.weights + self.step
-        loss = data_loss + self.penalty @ tried**2 / 2
-        if loss <= self.loss * (1 + LOSS_NOISE):
-            self.weights, self.loss = tried, loss
-            return True
-        shrink = max(-self.slope / (2 * (loss - self.loss - self.slope)), 0.1)
-        self.step, self.slope = self.step * shrink, self.slope * shrink
-        return False
+    def line(self, direction: np.ndarray) -> np.ndarray:
+        """The weights and a direction from them, both for raw rows."""
+        return self.scaling.raw_weights(np.stack([self.weights, direction]))
 
-    def is_settled(self) -> bool:
-        return np.abs(self.step).max() < STEP_TOLERANCE or -self.slope < self.loss * LOSS_NOISE
+    def advance(self, step: np.ndarray, data_losses: np.ndarray) -> None:
+        """Move by the multiple of ``step`` that has the lowest penalised loss."""
+        options = self.weights + STEP_LENGTHS[:, None] * step
+        self.weights = options[np.argmin(data_losses + options**2 @ self.penalty / 2)]
 
 
 def fit(
-    examples: DataFrame,
+    examples: Examples,
     l2: float | Mapping[str, float] = 1.0,
     basket_features: Sequence[str] = BASKET_FEATURES,
 ) -> DataFrame:
     """Fit a scaler and a model per candidate. ``l2`` is one strength, or one per candidate."""
-    with TrainingSet(examples, basket_features) as training:
-        scalers = fit_scalers(training.rows, basket_features, F.col("copies"))
-        scalings = Scaling.collect(scalers, training.features)
+    with training_set(examples, basket_features) as training:
+        scalings = fit_scalings(training, {name: name for name in training.class_counts})
         zeros = np.zeros(len(training.features))
         searches = {
             candidate: _Search(
@@ -79,41 +77,51 @@ def fit(
         for name, counts in training.class_counts.items()
         for row in scalings[name].model_rows(name, fitted.get(name), counts[1] / counts.sum())
     )
-    return small_frame(examples.sparkSession, rows, MODEL_SCHEMA)
+    return small_frame(training.spark, rows, MODEL_SCHEMA)
 
 
 def _minimise(training: TrainingSet, searches: dict[str, _Search]) -> dict[str, np.ndarray]:
-    vector_bytes = 8 * (len(training.features) + 1) * len(searches)
-    hessian_bytes = vector_bytes * (len(training.features) + 1)
-    direct = hessian_bytes <= MAX_HESSIAN_BYTES
-    fitted = {}
+    fitted, running = {}, dict(searches)
     for _ in range(MAX_STEPS):
-        running = {name: search for name, search in searches.items() if name not in fitted}
-        if not running:
+        steps = {}
+        for name, step, is_negligible in _newton_steps(training, running) if running else ():
+            if is_negligible:
+                fitted[name] = searches[name].weights + step
+            else:
+                steps[name] = step
+        if not steps:
             return fitted
-        points = {name: s.scaling.raw_weights(s.weights + s.step) for name, s in running.items()}
-        measure = partial(_derivatives, points, direct)
-        sums = training.total(measure, size=hessian_bytes if direct else vector_bytes)
-
-        moved = {name: s for name, s in running.items() if s.accept(sums[name, "loss"])}
-        gradients = {
-            name: s.scaling.scaled_sums(sums[name, "gradient"]) + s.penalty * s.weights
-            for name, s in moved.items()
-        }
-        if direct:
-            steps = {n: _solve(s, sums[n, "hessian"], gradients[n]) for n, s in moved.items()}
-        else:
-            steps = _conjugate_gradients(training, moved, gradients, vector_bytes)
-        for name, search in moved.items():
-            search.step, search.slope = steps[name], gradients[name] @ steps[name]
-            if search.is_settled():
-                fitted[name] = search.weights + search.step
+        running = {name: searches[name] for name in steps}
+        lines = {name: search.line(steps[name]) for name, search in running.items()}
+        for name, losses in training.total(partial(_losses_along, lines)).items():
+            running[name].advance(steps[name], losses)
     raise ArithmeticError(f"no convergence in {MAX_STEPS} steps for {sorted(running)}")
 
 
-def _solve(search: _Search, raw_hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
-    hessian = search.scaling.scaled_products(raw_hessian) + np.diag(search.penalty)
-    return -np.linalg.solve(hessian, gradient)
+def _newton_steps(
+    training: TrainingSet, searches: dict[str, _Search]
+) -> Iterator[tuple[str, np.ndarray, bool]]:
+    """Each model's step, and whether it is so small that the model has converged."""
+    vector_bytes = 8 * (len(training.features) + 1) * len(searches)
+    hessian_bytes = vector_bytes * (len(training.features) + 1)
+    direct = hessian_bytes <= MAX_HESSIAN_BYTES
+    points = {name: search.scaling.raw_weights(search.weights) for name, search in searches.items()}
+    measure = partial(_derivatives, points, direct)
+    sums = training.total(measure, size=hessian_bytes if direct else vector_bytes)
+
+    gradients, steps = {}, {}
+    for name, search in searches.items():
+        scaling, penalty = search.scaling, search.penalty
+        gradients[name] = scaling.scaled_sums(sums[name, "gradient"]) + penalty * search.weights
+        if direct:
+            hessian = scaling.scaled_products(sums[name, "hessian"]) + np.diag(penalty)
+            steps[name] = -np.linalg.solve(hessian, gradients[name])
+    if not direct:
+        steps = _conjugate_gradients(training, searches, gradients, vector_bytes)
+    for name, step in steps.items():
+        is_noise = -gradients[name] @ step < sums[name, "loss"] * LOSS_NOISE
+        length = np.abs(step * np.maximum(searches[name].scaling.factor, 1)).max()
+        yield name, step, is_noise or length < STEP_TOLERANCE
 
 
 def _conjugate_gradients(
@@ -124,11 +132,8 @@ def _conjugate_gradients(
     residuals = {name: -gradient for name, gradient in gradients.items()}
     directions = {name: residual for name, residual in residuals.items() if residual.any()}
     while directions:
-        vectors = {
-            name: searches[name].scaling.raw_weights(np.stack([searches[name].weights, direction]))
-            for name, direction in directions.items()
-        }
-        for name, raw in training.total(partial(_curvature, vectors), size=size).items():
+        lines = {name: searches[name].line(direction) for name, direction in directions.items()}
+        for name, raw in training.total(partial(_curvature, lines), size=size).items():
             search, direction, before = searches[name], directions.pop(name), residuals[name]
             product = search.scaling.scaled_sums(raw) + search.penalty * direction
             length = before @ before / (direction @ product)
@@ -145,7 +150,7 @@ def _derivatives(points: dict[str, np.ndarray], with_hessian: bool, block: Block
     for name, mask in block.datasets(points):
         width, copies = len(points[name]), block.copies * mask
         against = sign * (matrix @ points[name][columns])
-        losses = np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
+        losses = _log_loss(against)
         p_wrong, p_right = np.exp(against - losses), np.exp(-losses)
         yield (name, "loss"), copies @ losses
         gradient = np.zeros(width)
@@ -159,11 +164,24 @@ def _derivatives(points: dict[str, np.ndarray], with_hessian: bool, block: Block
             yield (name, "hessian"), hessian
 
 
-def _curvature(vectors: dict[str, np.ndarray], block: Block) -> Sums:
+def _losses_along(lines: dict[str, np.ndarray], block: Block) -> Sums:
+    columns, matrix = block.design()
+    for name, mask in block.datasets(lines):
+        start, change = (lines[name][:, columns] @ matrix.T * (1 - 2 * block.label))[:, mask]
+        copies = block.copies[mask]
+        yield name, np.array([copies @ _log_loss(start + t * change) for t in STEP_LENGTHS])
+
+
+def _curvature(lines: dict[str, np.ndarray], block: Block) -> Sums:
     columns, matrix = block.design()
-    for name, mask in block.datasets(vectors):
-        odds, change = vectors[name][:, columns] @ matrix.T
+    for name, mask in block.datasets(lines):
+        odds, change = lines[name][:, columns] @ matrix.T
         decay = np.exp(-np.abs(odds))
-        product = np.zeros(vectors[name].shape[1])
+        product = np.zeros(lines[name].shape[1])
         product[columns] = (block.copies * mask * change * decay / (1 + decay) ** 2) @ matrix
         yield name, product
+
+
+def _log_loss(against: np.ndarray) -> np.ndarray:
+    """The loss of rows whose log-odds against their own label are given."""
+    return np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))

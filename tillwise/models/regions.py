@@ -4,7 +4,6 @@ Vectors are whole numbers: the basket columns, with the value in cents, then any
 Squared distances are in squared cents, so they are whole numbers too and compare exactly.
 """
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,65 +14,69 @@ VALUE_AXIS = BASKET_FEATURES.index("total_value")
 CENTS = 100
 MAX_DEPTH = 64
 
-# An inner node is (axis, cut, lower, upper), where lower holds values up to the cut; a box is
-# just its number.
-Regions = tuple | int
 
+class Boxes:
+    """Space halved along its widest axis until no box holds more than ``size`` of ``vectors``.
 
-def cut_space(vectors: np.ndarray, size: float) -> Regions:
-    """Halve the space along its widest axis until no box holds more than ``size`` vectors."""
-    numbers = itertools.count()
-    units = np.where(np.arange(vectors.shape[1]) == VALUE_AXIS, 1, CENTS)
-
-    def cut(rows: np.ndarray, depth: int) -> Regions:
-        if len(rows) <= size or depth == MAX_DEPTH:
-            return next(numbers)
-        axis = int(np.argmax(vectors[rows[:: 1 + len(rows) // 1024]].std(axis=0) * units))
-        values = vectors[rows, axis]
-        if values.min() == values.max():
-            return next(numbers)
-        middle = int(min(np.sort(values)[len(values) // 2], values.max() - 1))
-        is_low = values <= middle
-        return axis, middle, cut(rows[is_low], depth + 1), cut(rows[~is_low], depth + 1)
-
-    return cut(np.arange(len(vectors)), 0)
-
-
-def boxes_within(
-    regions: Regions, vectors: np.ndarray, reach: np.ndarray
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each box, with the vectors whose squared distance to it is at most their ``reach``.
-
-    The caller may lower ``reach`` between boxes to skip more of the later ones.
+    Boxes are numbered from 0, the whole space. A box that is cut has the halves ``lower``, with
+    the values up to the cut, and ``lower + 1``; the others have ``lower`` 0.
     """
 
-    def descend(node: Regions, rows: np.ndarray, gaps: dict[int, np.ndarray]):
-        is_near = sum(gaps.values()) <= reach[rows]
-        rows, gaps = rows[is_near], {axis: gap[is_near] for axis, gap in gaps.items()}
-        if len(rows) and isinstance(node, int):
-            yield node, rows
-        elif len(rows):
-            axis, cut, lower, upper = node
-            above = vectors[rows, axis] - cut
-            for child, outside in ((lower, above), (upper, 1 - above)):
-                gap = (np.maximum(outside, 0.0) * (1 if axis == VALUE_AXIS else CENTS)) ** 2
-                yield from descend(child, rows, {**gaps, axis: np.maximum(gap, gaps.get(axis, 0))})
-
-    return descend(regions, np.arange(len(vectors)), {})
-
-
-def home_boxes(regions: Regions, vectors: np.ndarray) -> np.ndarray:
-    """The box that each vector lies in."""
-    homes = np.zeros(len(vectors), np.int32)
-    for box, rows in boxes_within(regions, vectors, np.zeros(len(vectors))):
-        homes[rows] = box
-    return homes
+    def __init__(self, vectors: np.ndarray, size: float):
+        self._units = np.where(np.arange(vectors.shape[1]) == VALUE_AXIS, 1.0, CENTS)
+        boxes, waiting = [(0, 0, 0)], [(0, np.arange(len(vectors)), 0)]
+        while waiting:
+            box, rows, depth = waiting.pop()
+            if len(rows) <= size or depth == MAX_DEPTH:
+                continue
+            axis = np.argmax(vectors[rows[:: 1 + len(rows) // 256]].std(axis=0) * self._units)
+            values = vectors[rows, axis]
+            cut = min(np.sort(values)[len(values) // 2], values.max() - 1)
+            if cut >= values.min():
+                boxes[box] = axis, cut, len(boxes)
+                for half in (rows[values <= cut], rows[values > cut]):
+                    waiting.append((len(boxes), half, depth + 1))
+                    boxes.append((0, 0, 0))
+        self._axis, self._cut, self._lower = np.array(boxes).T
+
+    def containing(self, vectors: np.ndarray) -> np.ndarray:
+        """The uncut box that each vector lies in."""
+        box, rows = np.zeros(len(vectors), np.int64), np.arange(len(vectors))
+        while (lower := self._lower[box]).any():
+            is_above = vectors[rows, self._axis[box]] > self._cut[box]
+            box = np.where(lower > 0, lower + is_above, box)
+        return box
+
+    def within(self, vectors: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each uncut box, with the vectors whose squared distance to it is within their ``reach``.
+
+        The caller may lower ``reach`` between boxes to skip more of the later ones.
+        """
+        waiting = [(0, np.arange(len(vectors)), {})]
+        while waiting:
+            box, rows, gaps = waiting.pop()
+            is_near = sum(gaps.values()) <= reach[rows]
+            rows, gaps = rows[is_near], {axis: gap[is_near] for axis, gap in gaps.items()}
+            axis, lower = self._axis[box], self._lower[box]
+            if len(rows) and not lower:
+                yield box, rows
+            elif len(rows):
+                above = vectors[rows, axis] - self._cut[box]
+                for half, outside in ((lower, above), (lower + 1, 1 - above)):
+                    gap = (np.maximum(outside, 0) * self._units[axis]) ** 2
+                    waiting.append((half, rows, {**gaps, axis: np.maximum(gap, gaps.get(axis, 0))}))
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray, number: type = float) -> np.ndarray:
-    """All squared distances between two small sets of vectors, computed with ``number``."""
+    """All squared distances between two small sets of vectors, computed with ``number``.
+
+    Counts go through a matrix product. Values are subtracted first, as their squares are large.
+    """
     left, right = left.astype(number), right.astype(number)
-    gaps = left[:, VALUE_AXIS, None] - right[:, VALUE_AXIS]
+    squared = left[:, VALUE_AXIS, None] - right[:, VALUE_AXIS].copy()
+    squared *= squared
     left[:, VALUE_AXIS] = right[:, VALUE_AXIS] = 0
-    others = (left * left).sum(axis=1)[:, None] + (right * right).sum(axis=1) - 2 * left @ right.T
-    return gaps * gaps + others * CENTS**2
+    squared += left @ (right.T * (-2 * CENTS**2))
+    squared += np.vecdot(left, left)[:, None] * CENTS**2
+    squared += np.vecdot(right, right) * CENTS**2
+    return squared

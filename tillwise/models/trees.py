@@ -4,7 +4,6 @@ Ranking needs the rates. MLlib's classifier merges sibling leaves that favour th
 which for a rarely bought add-on is nearly all of them.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import cache
@@ -14,8 +13,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillwise.models.blocks import Block, TrainingSet, score_blocks
-from tillwise.models.growth import Rules, Splits, entropy, grow, route
+from tillwise.functions.numeric import number_list
+from tillwise.models.blocks import Block, score_blocks
+from tillwise.models.growth import Grower, Splits, route
+from tillwise.models.histograms import Rules, entropy
+from tillwise.models.training import Examples, training_set
 from tillwise.operators.sizing import collect_bounded, small_frame
 
 MODEL_SCHEMA = (
@@ -26,33 +28,37 @@ RULES = Rules(entropy, max_depth=10, min_split=20, min_leaf=10)
 MAX_NODES = 2_000_000
 
 
-def fit(examples: DataFrame, rules: Rules = RULES, value_bins: int | None = None) -> DataFrame:
-    """Grow a tree per candidate, and return one row per node.
-
-    Thresholds are exact midpoints. With ``value_bins``, ``total_value`` may only be cut at that
-    many quantiles, which bounds the work per level however many different totals there are;
-    ``examples`` is then read twice.
-    """
-    edges = _value_edges(examples, value_bins) if value_bins else []
-    if edges:
-        binner = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="raw", outputCol="total_value")
-        examples = binner.transform(examples.withColumnRenamed("total_value", "raw"))
-    with TrainingSet(examples) as training:
-        trees = grow(training, list(training.class_counts), rules)
-
+def fit(examples: Examples, rules: Rules = RULES) -> DataFrame:
+    """Grow a tree per candidate, with exact midpoints as thresholds; one row per node."""
+    with training_set(examples) as training:
+        trees = Grower(training, rules).grow(list(training.class_counts))
     rows = []
     for candidate, tree in trees.items():
-        for node, feature, threshold in tree.rows(training.features):
-            if edges and feature == "total_value":
-                threshold = edges[math.floor(threshold)]
+        for node, *split in tree.rows(training.features):
             size, positives = int(tree.totals[node][:2].sum()), int(tree.totals[node][1])
             depth = node.bit_length() - 1
-            rows.append((candidate, node, depth, feature, threshold, size, positives, positives / size))
-    return small_frame(examples.sparkSession, rows, MODEL_SCHEMA)
+            rows.append((candidate, node, depth, *split, size, positives, positives / size))
+    return small_frame(training.spark, rows, MODEL_SCHEMA)
+
+
+def fit_binned(examples: DataFrame, bins: int, rules: Rules = RULES) -> DataFrame:
+    """The same, but ``total_value`` may only be cut at the edges of ``bins`` quantile bins.
+
+    That bounds the work per level however many different totals there are. The thresholds are
+    amounts of money as usual, so scoring needs no bins. ``examples`` is read twice.
+    """
+    cuts = examples.approxQuantile("total_value", [i / bins for i in range(1, bins)], 0.1 / bins)
+    # Edges lie half a cent above the quantiles, so that no total falls on one.
+    edges = sorted({(round(200 * cut) + 1) / 200 for cut in cuts or [0]})
+    binner = Bucketizer(splits=[-np.inf, *edges, np.inf], inputCol="raw", outputCol="total_value")
+    model = fit(binner.transform(examples.withColumnRenamed("total_value", "raw")), rules)
+    edge = F.get(number_list(edges), F.col("threshold").cast("int"))
+    threshold = F.when(F.col("feature") == "total_value", edge).otherwise(F.col("threshold"))
+    return model.withColumn("threshold", threshold)
 
 
 def score(model: DataFrame, examples: DataFrame, keys: Sequence[str] = ("basket_id",)) -> DataFrame:
-    """Each example's leaf ``node`` and its rate ``p``; null and 0 for a candidate without a tree."""
+    """Each example's leaf ``node`` and its rate ``p``; null and 0 where there is no tree."""
     features, trees = collect_trees(model, "p", ["candidate"])
 
     def predict(block: Block, candidate: str) -> dict[str, np.ndarray]:
@@ -63,7 +69,7 @@ def score(model: DataFrame, examples: DataFrame, keys: Sequence[str] = ("basket_
         leaves = route(splits, cache(block.column), size)
         return {"node": leaves.astype(np.int32), "p": rates[leaves]}
 
-    scored = score_blocks(examples, keys, features, predict, {"node": "int", "p": "double"})
+    scored = score_blocks(examples, keys, features, predict, "node int, p double")
     return scored.withColumn("node", F.nullifzero("node"))
 
 
@@ -84,10 +90,3 @@ def collect_trees(
         splits = {row.node: (place[row.feature], row.threshold) for row in rows if row.feature}
         trees[name] = splits, values
     return features, trees
-
-
-def _value_edges(examples: DataFrame, bins: int) -> list[float]:
-    """Bin edges half a cent above the quantiles, so that no total lies on one."""
-    shares = [i / bins for i in range(1, bins)]
-    cuts = examples.approxQuantile("total_value", shares, 0.1 / bins)
-    return sorted({(round(200 * cut) + 1) / 200 for cut in cuts})

@@ -25,7 +25,7 @@ from tillwise.operators.features import (
     active_features,
 )
 from tillwise.operators.ranking import SCORE_DECIMALS, best_first, by_expected_value, top_k
-from tillwise.operators.sizing import small_frame
+from tillwise.operators.sizing import broadcast_if_small, small_frame
 
 # Up to this many products the weights travel with each task; a longer menu is scored by a join.
 MAX_MATRIX_MENU = 700
@@ -54,8 +54,8 @@ def fit(baskets: DataFrame, menu: Sequence[str]) -> DataFrame:
     withdrawn = active_features(single, ["candidate"], FEATURES_WITHOUT_HOUR).withColumns(
         {"on0": F.lit(0), "on1": F.lit(-1)}
     )
-    others = F.col("feature") != F.concat(F.lit(ITEM_PREFIX), "candidate")
-    return naive_bayes.from_counts(naive_bayes.sum_counts(counts.unionByName(withdrawn).where(others)))
+    others = counts.unionByName(withdrawn).where(f"feature != '{ITEM_PREFIX}' || candidate")
+    return naive_bayes.from_counts(naive_bayes.sum_counts(others))
 
 
 def suggest(
@@ -63,8 +63,8 @@ def suggest(
 ) -> DataFrame:
     """The ``k`` products of highest expected value that each basket lacks; ties in menu order."""
     if len(menu) > MAX_MATRIX_MENU:
-        scored = by_expected_value(naive_bayes.score(model, offer_examples(baskets, menu)), prices)
-        ranked = top_k(scored, best_first(menu), k)
+        scored = naive_bayes.score(model, offer_examples(baskets, menu), menu)
+        ranked = top_k(by_expected_value(scored, broadcast_if_small(prices)), best_first(menu), k)
         return ranked.select("basket_id", "rank", "candidate", "p", "score")
 
     features = [*(ITEM_PREFIX + item for item in menu), *FEATURES_WITHOUT_HOUR]
@@ -95,5 +95,5 @@ def suggest(
                 "score": p[rows, best] * price[best],
             }
 
-    outputs = {"rank": "int", "candidate": "string", "p": "double", "score": "double"}
+    outputs = "rank int, candidate string, p double, score double"
     return map_blocks(offer_examples(baskets, []), ["basket_id"], features, rows_of, outputs)

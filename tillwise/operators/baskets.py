@@ -25,20 +25,22 @@ SUMMARY_COLUMNS = (
     "is_weekend",
 )
 
+_TIMED_LINE_NO = "if(ts IS NULL, NULL, line_no)"
+
 
 def in_baskets(lines: DataFrame) -> DataFrame:
     """The lines that belong to a basket."""
-    return lines.where(F.col("basket_id").isNotNull())
+    return lines.where("basket_id IS NOT NULL")
 
 
-def money_sum(amount: Column | str) -> Column:
+def money_sum(amount: str) -> Column:
     """The exact sum of the known amounts, 0 if there are none."""
-    return F.zeroifnull(F.sum(amount)).cast(MONEY)
+    return F.expr(f"CAST(coalesce(sum({amount}), 0) AS {MONEY})")
 
 
 def receipt_time() -> Column:
     """A basket's time: that of its first line that has one, which need not be the earliest."""
-    return F.min_by("ts", _timed_line_no())
+    return F.expr(f"min_by(ts, {_TIMED_LINE_NO})")
 
 
 def with_calendar(baskets: DataFrame) -> DataFrame:
@@ -81,22 +83,19 @@ def assemble_baskets(lines: DataFrame) -> DataFrame:
 
 def extend_baskets(baskets: DataFrame, lines: DataFrame) -> DataFrame:
     """Assembled ``baskets`` with further ``lines`` added, as if all had come at once."""
-    itemised = F.aggregate("item_values", F.lit(0).cast(MONEY), lambda a, b: (a + b).cast(MONEY))
-    unnamed = F.struct(
-        F.lit(None).cast("string").alias("item_names"),
-        F.lit(0).cast("bigint").alias("item_counts"),
-        (F.col("total_value") - itemised).cast(MONEY).alias("item_values"),
-    )
-    entries = F.array_append(F.arrays_zip("item_names", "item_counts", "item_values"), unnamed)
-    parts = baskets.select(
-        "basket_id", "ts", "ts_line_no", F.inline(entries).alias("item", "units", "value")
+    itemised = baskets.selectExpr(
+        "basket_id",
+        "inline(arrays_zip(item_names, item_counts, item_values)) AS (item, units, value)",
     )
+    unnamed_value = f"aggregate(item_values, total_value, (a, b) -> CAST(a - b AS {MONEY}))"
+    rest = baskets.selectExpr("basket_id", "ts", "ts_line_no", f"{unnamed_value} AS value")
+    parts = itemised.unionByName(rest, allowMissingColumns=True)
     return _combine(parts.unionByName(_line_parts(lines)))
 
 
 def with_items(baskets: DataFrame) -> DataFrame:
     """The baskets that hold at least one item; the others have nothing for a model to read."""
-    return baskets.where(F.size("item_names") > 0)
+    return baskets.where("size(item_names) > 0")
 
 
 def cart_baskets(carts: DataFrame) -> DataFrame:
@@ -124,38 +123,30 @@ def baskets_lacking(lines: DataFrame, items: Sequence[str]) -> DataFrame:
     return counts.where("listed_lines = 0").drop("listed_lines")
 
 
-def _timed_line_no() -> Column:
-    return F.when(F.col("ts").isNotNull(), F.col("line_no"))
-
-
 def _line_parts(lines: DataFrame) -> DataFrame:
-    return in_baskets(lines).select(
-        "basket_id",
-        "ts",
-        _timed_line_no().alias("ts_line_no"),
-        "item",
-        F.lit(1).alias("units"),
-        F.col("price").alias("value"),
+    return in_baskets(lines).selectExpr(
+        "basket_id", "ts", f"{_TIMED_LINE_NO} AS ts_line_no", "item", "1 AS units", "price AS value"
     )
 
 
 def _combine(parts: DataFrame) -> DataFrame:
-    first_time = F.min_by("ts", "ts_line_no").alias("ts"), F.min("ts_line_no").alias("ts_line_no")
+    first_time = F.expr("min_by(ts, ts_line_no) AS ts"), F.expr("min(ts_line_no) AS ts_line_no")
     per_item = parts.groupBy("basket_id", "item").agg(
-        F.sum("units").alias("units"), money_sum("value").alias("value"), *first_time
+        F.expr("sum(units) AS units"), money_sum("value").alias("value"), *first_time
     )
-    named = F.col("item").isNotNull()
-    entries = F.collect_list(F.when(named, F.struct("item", "units", "value")))
-    per_basket = per_item.groupBy("basket_id").agg(
-        F.sort_array(entries).alias("entries"),
-        F.sum(F.when(named, F.col("units")).otherwise(0)).alias("cart_size"),
-        F.count("item").alias("distinct_products"),
+    # A basket is down to one row per item, each in another task, so nothing is left to combine
+    # before this shuffle.
+    per_basket = per_item.repartition("basket_id").groupBy("basket_id").agg(
+        F.expr("collect_list(if(item IS NULL, NULL, struct(item, units, value))) AS entries"),
+        F.expr("sum(if(item IS NULL, 0, units)) AS cart_size"),
+        F.expr("count(item) AS distinct_products"),
         money_sum("value").alias("total_value"),
         *first_time,
     )
-    content = {
-        "item_names": F.col("entries.item"),
-        "item_counts": F.col("entries.units"),
-        "item_values": F.col("entries.value"),
-    }
-    return with_calendar(per_basket.withColumns(content).drop("entries"))
+    itemised = per_basket.withColumn("entries", F.sort_array("entries")).selectExpr(
+        "* EXCEPT (entries)",
+        "entries.item AS item_names",
+        "entries.units AS item_counts",
+        "entries.value AS item_values",
+    )
+    return with_calendar(itemised)

@@ -22,25 +22,23 @@ from tillwise.operators.sizing import small_frame
 TOTALS = ("cart_size", "distinct_products", "total_value")
 
 
-def hide_item(baskets: DataFrame, item: Column, leak_free: bool) -> DataFrame:
-    """Label each basket by whether it holds ``item``, then take the item out of its features.
+def hide_item(baskets: DataFrame, item: str, leak_free: bool) -> DataFrame:
+    """Label each basket by whether it holds the item in column ``item``, then take that out.
 
-    A null ``item`` hides nothing. Unknown calendar values become 0.
+    A null item hides nothing. Unknown calendar values become 0, and what no model reads is dropped.
     """
-    place = F.zeroifnull(F.array_position("item_names", item))
-    located = baskets.withColumn("_index", place - 1)
+    place = f"int(array_position(item_names, {item}))"
     changes = {
-        "label": (F.col("_index") >= 0).cast("int"),
-        "day_of_week": F.zeroifnull("day_of_week"),
-        "hour": F.zeroifnull("hour"),
-        **{name: _without_entry(name) for name in ("item_names", "item_counts", "item_values")},
+        "label": F.expr(f"if({place} > 0, 1, 0)"),
+        **{name: F.expr(f"coalesce({name}, 0)") for name in ("day_of_week", "hour")},
+        **{name: _without_entry(name, place) for name in ("item_names", "item_counts")},
         **(totals_without(item) if leak_free else {}),
     }
-    return located.withColumns(changes).drop("_index")
+    return baskets.withColumns(changes).drop("item_values", "ts", "ts_line_no")
 
 
-def totals_without(item: Column) -> dict[str, Column]:
-    """The three basket totals as they would be without the lines of ``item``."""
+def totals_without(item: str) -> dict[str, Column]:
+    """The three basket totals as they would be without the lines of the item in column ``item``."""
     units = amount_of(item, "item_counts")
     return {
         "cart_size": F.col("cart_size") - units,
@@ -50,25 +48,39 @@ def totals_without(item: Column) -> dict[str, Column]:
 
 
 def attach_examples(
-    baskets: DataFrame, anchor: Column | str, target: Column | str, leak_free: bool = False
+    baskets: DataFrame, anchor: str, target: str, leak_free: bool = False
 ) -> DataFrame:
     """The baskets that hold ``anchor``, as examples for predicting ``target``."""
     cohort = baskets.where(F.array_contains("item_names", anchor))
-    examples = hide_item(cohort, F.lit(target), leak_free)
-    return examples.withColumn("candidates", F.array(F.lit(target)))
+    examples = hide_item(cohort.withColumn("_hidden", F.lit(target)), "_hidden", leak_free)
+    return examples.withColumn("candidates", F.array("_hidden")).drop("_hidden")
+
+
+def pair_cohorts(baskets: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Each basket once for every (anchor, target) whose anchor it holds.
+
+    Adds the ``pair``'s place in the list, ``anchor_item``, ``target_item`` and the ``label``.
+    """
+    anchors, targets = (name_list([pair[side] for pair in pairs]) for side in (0, 1))
+    return (
+        baskets.select("*", F.posexplode(anchors).alias("pair", "anchor_item"))
+        .where("array_contains(item_names, anchor_item)")
+        .withColumn("target_item", F.get(targets, "pair"))
+        .withColumn("label", F.expr("int(array_contains(item_names, target_item))"))
+    )
 
 
 def candidate_examples(
     baskets: DataFrame, candidates: Sequence[str], leak_free: bool = False
 ) -> DataFrame:
     """Examples for every candidate, from the baskets that hold some item besides it."""
-    hidden = F.col("_hidden")
-    views = baskets.withColumn("_hidden", F.explode(F.array_append(held(candidates), None)))
-    views = views.withColumn(
-        "candidates", F.when(hidden.isNull(), absent(candidates)).otherwise(F.array(hidden))
+    served = F.coalesce(F.expr("if(_hidden IS NULL, NULL, array(_hidden))"), absent(candidates))
+    views = (
+        baskets.withColumn("_hidden", F.explode(F.array_append(held(candidates), None)))
+        .where("distinct_products > int(_hidden IS NOT NULL)")
+        .withColumn("candidates", served)
     )
-    others = views.where(F.col("distinct_products") > hidden.isNotNull().cast("int"))
-    return hide_item(others, hidden, leak_free).drop("_hidden")
+    return hide_item(views, "_hidden", leak_free).drop("_hidden")
 
 
 def offer_examples(baskets: DataFrame, candidates: Sequence[str]) -> DataFrame:
@@ -84,12 +96,13 @@ def per_candidate(examples: DataFrame) -> DataFrame:
 
 def holdout_baskets(baskets: DataFrame, candidates: Sequence[str]) -> DataFrame:
     """One row per trial: a basket, and a candidate in it (``held_out``) that is not alone there."""
-    return baskets.where("distinct_products > 1").withColumn("held_out", F.explode(held(candidates)))
+    mixed = baskets.where("distinct_products > 1")
+    return mixed.withColumn("held_out", F.explode(held(candidates)))
 
 
 def describe_trials(baskets: DataFrame, candidates: Sequence[str]) -> DataFrame:
     """The trials, with the lines that each removes and leaves and the candidates that it ranks."""
-    removed = amount_of(F.col("held_out"), "item_counts")
+    removed = amount_of("held_out", "item_counts")
     return holdout_baskets(baskets, candidates).select(
         "basket_id",
         "held_out",
@@ -101,7 +114,7 @@ def describe_trials(baskets: DataFrame, candidates: Sequence[str]) -> DataFrame:
 
 def trial_examples(baskets: DataFrame, candidates: Sequence[str]) -> DataFrame:
     """One example per trial, as a till would see the basket before ``held_out`` is rung up."""
-    reduced = hide_item(holdout_baskets(baskets, candidates), F.col("held_out"), leak_free=True)
+    reduced = hide_item(holdout_baskets(baskets, candidates), "held_out", leak_free=True)
     return offer_examples(reduced, candidates)
 
 
@@ -110,11 +123,10 @@ def leak_correlations(baskets: DataFrame, candidates: Sequence[str]) -> DataFram
 
     ``remainder`` is the part of ``cart_size`` that the item counts do not explain.
     """
-    candidate = F.col("candidate")
-    units = amount_of(candidate, "item_counts")
+    units = amount_of("candidate", "item_counts")
     variants = {
         "corr_standard": {**{name: F.col(name) for name in TOTALS}, "remainder": units},
-        "corr_leak_free": {**totals_without(candidate), "remainder": F.lit(0)},
+        "corr_leak_free": {**totals_without("candidate"), "remainder": F.lit(0)},
     }
     rows = (
         baskets.withColumn("candidate", F.explode(name_list(candidates)))
@@ -146,10 +158,9 @@ def leak_correlations(baskets: DataFrame, candidates: Sequence[str]) -> DataFram
     return listed.join(found, "candidate", "left").select("candidate", F.inline(F.array(*measures)))
 
 
-def _without_entry(array: str) -> Column:
-    index = F.col("_index").cast("int")
-    rest = F.concat(F.slice(array, 1, index), F.slice(array, index + 2, F.size(array)))
-    return F.when(index >= 0, rest).otherwise(F.col(array))
+def _without_entry(array: str, place: str) -> Column:
+    rest = f"slice({array}, 1, {place} - 1) || slice({array}, {place} + 1, size({array}))"
+    return F.expr(f"if({place} > 0, {rest}, {array})")
 
 
 def _correlation(x: str, y: str) -> Column:

@@ -5,14 +5,15 @@ named ``item:<name>`` so that an item called ``hour`` cannot be mistaken for the
 Counts stay sparse; absent items are zeros that are accounted for without being written out.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.items import name_list
 from tillwise.operators.datasets import per_candidate
-from tillwise.operators.sizing import broadcast_if_small, collect_bounded
+from tillwise.operators.sizing import broadcast_if_small, collect_bounded, spread
 
 BASKET_FEATURES = (
     "cart_size",
@@ -34,16 +35,15 @@ def feature_values(
     rows: DataFrame, keep: Sequence[str], basket_features: Sequence[str] = BASKET_FEATURES
 ) -> DataFrame:
     """One ``(feature, value)`` row per basket column and per item held, beside ``keep``."""
-    names = F.concat(name_list(basket_features), "item_names")
-    values = F.concat(
-        F.array(*(F.col(name).cast("double") for name in basket_features)),
-        F.col("item_counts").cast("array<double>"),
-    )
-    arrays = rows.select(*keep, names.alias("_names"), values.alias("_values"))
-    entries = arrays.select(*keep, "_values", F.posexplode("_names").alias("_index", "_name"))
-    prefix = F.when(F.col("_index") < len(basket_features), "").otherwise(ITEM_PREFIX)
-    return entries.select(
-        *keep, F.concat(prefix, "_name").alias("feature"), F.get("_values", "_index").alias("value")
+    # Items are at their index in the item arrays, and basket columns at the negative ones.
+    places = list(enumerate(basket_features, -len(basket_features)))
+    names = " ".join(f"WHEN {place} THEN '{name}'" for place, name in places)
+    values = " ".join(f"WHEN {place} THEN double({name})" for place, name in places)
+    entries = f"explode(sequence({-len(places)}, size(item_names) - 1)) AS _place"
+    return rows.selectExpr("*", entries).selectExpr(
+        *keep,
+        f"CASE _place {names} ELSE '{ITEM_PREFIX}' || item_names[_place] END AS feature",
+        f"CASE _place {values} ELSE double(item_counts[_place]) END AS value",
     )
 
 
@@ -54,10 +54,15 @@ def active_features(
     return feature_values(rows, keep, basket_features).where("value > 0").drop("value")
 
 
+def item_frequencies(rows: DataFrame) -> Counter[str]:
+    """For each distinct name in ``item_names``, the number of rows that have it."""
+    items = rows.selectExpr("explode(item_names) AS item").groupBy("item").count()
+    return Counter(dict(sorted(collect_bounded(items, MAX_VOCABULARY, "distinct items"))))
+
+
 def item_vocabulary(rows: DataFrame) -> list[str]:
     """The distinct names in ``item_names``, sorted by code point."""
-    items = rows.select(F.explode("item_names")).distinct()
-    return sorted(name for (name,) in collect_bounded(items, MAX_VOCABULARY, "distinct items"))
+    return sorted(item_frequencies(rows))
 
 
 def count_columns(baskets: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
@@ -81,56 +86,57 @@ def align_counts(train: DataFrame, examples: DataFrame) -> DataFrame:
     layouts = per_candidate(seen).groupBy("candidate").agg(
         F.sort_array(F.collect_set("item")).alias("vocabulary")
     )
-    rows = per_candidate(examples.withColumn("held", F.map_from_arrays("item_names", "item_counts")))
-    vocabulary = F.coalesce("vocabulary", name_list([]))
-    unseen = F.map_filter("held", lambda item, _: ~F.array_contains(vocabulary, item))
-    layout = {
-        "counts": F.transform(vocabulary, lambda item: F.coalesce(F.col("held")[item], F.lit(0))),
-        "dropped_lines": F.aggregate(F.map_values(unseen), F.expr("0L"), lambda a, b: a + b),
-    }
-    joined = rows.join(broadcast_if_small(layouts), "candidate", "left")
-    return joined.withColumns(layout).drop("held", "vocabulary")
-
-
-def fit_scalers(
-    train: DataFrame,
-    basket_features: Sequence[str] = BASKET_FEATURES,
-    copies: Column | int = 1,
-) -> DataFrame:
-    """Each candidate's features with ``n_rows``, ``mean``, ``scale`` and ``is_constant``.
+    entries = """zip_with(item_names, item_counts,
+        (item, units) -> struct(int(array_position(vocabulary, item)) AS place, units AS units))"""
+    # Items and vocabulary have the same order, so the counts are runs of zeros between entries.
+    counts = """aggregate(filter(entries, entry -> entry.place > 0), array_repeat(0L, 0),
+        (done, entry) ->
+            done || array_repeat(0L, entry.place - size(done) - 1) || array(entry.units),
+        done -> done || array_repeat(0L, size(vocabulary) - size(done)))"""
+    dropped = "aggregate(entries, 0L, (n, entry) -> n + if(entry.place = 0, entry.units, 0))"
+    return (
+        per_candidate(spread(examples))
+        .join(broadcast_if_small(layouts), "candidate", "left")
+        .withColumn("vocabulary", F.coalesce("vocabulary", name_list([])))
+        .withColumn("entries", F.expr(entries))
+        .withColumns({"counts": F.expr(counts), "dropped_lines": F.expr(dropped)})
+        .drop("vocabulary", "entries")
+    )
+
+
+def fit_scalers(train: DataFrame, basket_features: Sequence[str] = BASKET_FEATURES) -> DataFrame:
+    """Each candidate's features with ``n_rows``, ``mean`` and ``scale``.
 
     ``scale`` is the population standard deviation, zeros included, or 1 for a constant feature.
-    ``copies`` says how many equal examples a row stands for.
+    Examples that serve the same candidates are summed up once, and those groups are then pooled.
     """
-    counted = train.withColumn("copies", F.lit(copies))
-    values = feature_values(counted, ["candidates", "copies"], basket_features)
-    shared = values.groupBy("candidates", "feature").agg(
-        F.sum("copies").alias("n"),
-        F.expr("sum(copies * value)").alias("total"),
-        F.expr("sum(copies * value * value)").alias("squares"),
+    values = feature_values(train, ["candidates"], basket_features)
+    groups = values.groupBy("candidates", "feature").agg(
+        F.count("*").alias("n"),
+        F.avg("value").alias("centre"),
+        F.var_pop("value").alias("variance"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
-    sums = per_candidate(shared).groupBy("candidate", "feature").agg(
-        *(F.sum(name).alias(name) for name in ("n", "total", "squares")),
-        F.min("low").alias("low"),
-        F.max("high").alias("high"),
+    feature = "OVER (PARTITION BY candidate, feature)"
+    pooled = (
+        per_candidate(groups)
+        .selectExpr("*", f"sum(n) {feature} AS holders", f"sum(n * centre) {feature} AS total")
+        .groupBy("candidate", "feature", "holders", "total")
+        .agg(
+            F.expr("sum(n * (variance + pow(centre - total / holders, 2))) AS squares"),
+            F.expr("min(low) = max(high) AS is_uniform"),
+        )
     )
     # Basket columns have a value in every row, so the largest count is the number of rows.
-    sums = sums.withColumn("n_rows", F.max("n").over(Window.partitionBy("candidate")))
-
-    n_rows = F.col("n_rows")
-    mean = F.col("total") / n_rows
-    spread = F.col("high") - F.when(F.col("n") < n_rows, 0).otherwise(F.col("low"))
-    # The two extreme rows alone cause this much variance, which keeps rounding from reaching 0.
-    variance = F.greatest(F.col("squares") / n_rows - mean * mean, spread * spread / (2 * n_rows))
-    return sums.select(
+    sized = pooled.withColumn("n_rows", F.max("holders").over(Window.partitionBy("candidate")))
+    with_zeros = "squares + total / holders * total / n_rows * (n_rows - holders)"
+    return sized.selectExpr(
         "candidate",
         "feature",
         "n_rows",
-        F.when(spread == 0, F.col("high")).otherwise(mean).alias("mean"),
-        F.when(spread == 0, 1.0).otherwise(F.sqrt(variance)).alias("scale"),
-        (spread == 0).alias("is_constant"),
+        "total / n_rows AS mean",
+        f"if(is_uniform AND holders = n_rows, 1, sqrt(({with_zeros}) / n_rows)) AS scale",
     )
 
 
@@ -141,7 +147,7 @@ def standardize(examples: DataFrame, scalers: DataFrame) -> DataFrame:
         F.concat(name_list(BASKET_FEATURES), items),
         F.concat(F.array(*BASKET_FEATURES).cast("array<double>"), "item_counts"),
     )
-    rows = per_candidate(examples.select("basket_id", "candidates", values.alias("values")))
+    rows = per_candidate(spread(examples).select("basket_id", "candidates", values.alias("values")))
     raw = F.coalesce(F.try_element_at("values", "feature"), F.lit(0.0))
     return rows.join(broadcast_if_small(scalers), "candidate").select(
         "candidate",

@@ -31,7 +31,7 @@ def hit_rates(
     by = [] if groups is None else [name for name in groups.columns if name in trials.columns]
     totals = trials.groupBy(*by).agg(
         F.sum(copies).alias("trials"),
-        F.array(*(F.sum(F.when(rank <= k, copies)) for k in ks)).cast("array<bigint>").alias("hits"),
+        F.array(*(F.sum(F.when(rank <= k, copies)) for k in ks)).alias("hits"),
         F.try_divide(F.sum(rank * copies), F.sum(F.when(rank > 0, copies))).alias("mean_rank"),
     )
     if groups is not None:

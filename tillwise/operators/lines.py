@@ -36,7 +36,7 @@ def cohort_lines(lines: DataFrame, anchor: str) -> DataFrame:
         .where("held")
         .select("basket_id", F.explode("salts").alias("salt"))
     )
-    return salted.join(cohort, ["basket_id", "salt"], "left_semi").select(lines.columns)
+    return salted.join(cohort.hint("merge"), cohort.columns, "left_semi").select(lines.columns)
 
 
 def item_sales(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.numeric import in_steps, rate
+from tillwise.functions.numeric import in_steps, number_list, rate
 from tillwise.operators.ordering import running_totals, with_falling_bands, with_following
 from tillwise.sources.workspace import materialize
 
@@ -86,10 +86,10 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def estimate_roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``approx_auc`` from a quantile sketch per class, so that no score is shuffled or sorted."""
-    shares = ", ".join(f"{(i + 0.5) / AUC_QUANTILES}D" for i in range(AUC_QUANTILES))
+    shares = number_list((i + 0.5) / AUC_QUANTILES for i in range(AUC_QUANTILES))
     sketches = scored.groupBy(*by, "label").agg(
         F.count("*").alias("n"),
-        F.percentile_approx("p", F.expr(f"array({shares})"), AUC_ACCURACY).alias("quantiles"),
+        F.percentile_approx("p", shares, AUC_ACCURACY).alias("quantiles"),
     )
     quantiles = sketches.select(*by, "label", "n", F.explode("quantiles").alias("p"))
     steps = quantiles.groupBy(*by, "p").agg(

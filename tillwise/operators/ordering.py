@@ -6,15 +6,15 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.operators.sizing import partition_count
+
 BAND = "_band"
 MAX_BANDS = 1 << 16
 
 
 def band_count(frame: DataFrame) -> int:
     """Enough bands to spread a table evenly over the session's shuffle partitions."""
-    spark = frame.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(4 * max(partitions, spark.sparkContext.defaultParallelism), MAX_BANDS)
+    return min(4 * partition_count(frame), MAX_BANDS)
 
 
 def with_falling_bands(frame: DataFrame, column: str) -> DataFrame:
@@ -49,7 +49,8 @@ def running_totals(
         *(F.zeroifnull(F.sum(name).over(earlier_bands)).alias(name) for name in amounts),
         *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
     )
-    return banded.join(starts, keys).withColumns(
+    # The join and the window have the same keys, so the rows are shuffled once for both.
+    return banded.join(starts.hint("shuffle_hash"), keys).withColumns(
         {name: F.col(name) + F.sum(value).over(so_far) for name, value in amounts.items()}
     )
 
@@ -62,7 +63,8 @@ def with_following(
     heads = banded.groupBy(*keys).agg(F.min_by(value, position).alias(name))
     next_heads = heads.withColumn(name, F.lead(name).over(Window.partitionBy(*by).orderBy(BAND)))
     within_band = F.lead(value).over(Window.partitionBy(*keys).orderBy(position))
-    return banded.join(next_heads, keys).withColumn(name, F.coalesce(within_band, name))
+    joined = banded.join(next_heads.hint("shuffle_hash"), keys)
+    return joined.withColumn(name, F.coalesce(within_band, name))
 
 
 def latest(frame: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import week_start
+from tillwise.functions.numeric import number_list
 from tillwise.operators.baskets import MONEY, in_baskets, receipt_time
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
@@ -86,7 +87,7 @@ def quality_findings(lines: DataFrame) -> DataFrame:
 def basket_percentiles(baskets: DataFrame) -> DataFrame:
     """Approximate percentiles 1 to 99 of basket size and value; every cut is a real value."""
     measures = ["cart_size", "distinct_products", "total_value"]
-    shares = F.lit([pct / 100 for pct in range(1, 100)])
+    shares = number_list(pct / 100 for pct in range(1, 100))
     sketches = baskets.agg(
         F.count("*").alias("n_baskets"),
         *(

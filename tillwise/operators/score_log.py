@@ -34,8 +34,8 @@ def current_scores(log: DataFrame) -> DataFrame:
 
 def with_outcomes(scores: DataFrame, baskets: DataFrame) -> DataFrame:
     """Keep the scores of known baskets, and add their columns and the ``label``."""
-    bought = F.array_contains("item_names", F.col("candidate"))
-    return scores.join(baskets, "basket_id").withColumn("label", bought.cast("int"))
+    bought = F.expr("int(array_contains(item_names, candidate))")
+    return scores.join(baskets.hint("merge"), "basket_id").withColumn("label", bought)
 
 
 def judged_scores(log: DataFrame, lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Size checks for everything that is collected or broadcast."""
+"""Sizing partitions, and checking the size of everything that is collected or broadcast."""
 
 from collections.abc import Iterable, Sequence
 
@@ -18,6 +18,21 @@ MAX_ID_RANGES = 64
 ID_BLOCK_BITS = 20
 
 
+def partition_count(frame: DataFrame) -> int:
+    """The number of shuffle partitions, or of cores if there are more of those."""
+    spark = frame.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def spread(baskets: DataFrame) -> DataFrame:
+    """Use all partitions for rows that are about to grow a hundredfold.
+
+    Adaptive execution would size the tasks by their small input.
+    """
+    return baskets.repartition(partition_count(baskets), F.xxhash64("basket_id"))
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table of settings or model parameters, failing rather than cutting it short."""
     rows = frame.limit(limit + 1).collect()
@@ -26,34 +41,42 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Prepare the lookup side of a join.
+def broadcast_if_small(frame: DataFrame, width: int = 1) -> DataFrame:
+    """Prepare the lookup side of a join; a row that holds arrays counts as ``width`` rows.
 
     It is broadcast if its measured size allows. Otherwise it is materialized, which leaves a
     plain shuffle join whose hot keys adaptive execution can split.
     """
-    head = frame.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+    limit = MAX_BROADCAST_ROWS // max(width, 1)
+    head = frame.limit(limit + 1).toArrow()
+    if head.num_rows > limit or head.nbytes > MAX_BROADCAST_BYTES:
         return materialize(frame)
     return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
 
 
-def rows_with_ids(table: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of a large stored table whose id is in ``ids``, a frame of one integer column.
+class IdFilter:
+    """Narrows large stored tables to the ids in a frame of one integer column.
 
     Recent changes cluster in a few ranges of ids. Those ranges are pushed down to the scan, so
-    that Parquet statistics skip the rest of the table. ``ids`` is read twice.
+    that Parquet statistics skip the rest of the table.
     """
-    (name,) = ids.columns
-    blocks = ids.dropna().groupBy(F.shiftright(name, ID_BLOCK_BITS))
-    spans = blocks.agg(F.min(name).alias("low"), F.max(name).alias("high"), F.count("*").alias("n"))
-    ranges = spans.limit(MAX_ID_RANGES + 1).collect()
-    if len(ranges) <= MAX_ID_RANGES:
-        tests = [f"{name} BETWEEN {span.low} AND {span.high}" for span in ranges]
-        table = table.where(" OR ".join(tests) or "false")
-        if sum(span.n for span in ranges) <= MAX_BROADCAST_ROWS:
-            ids = F.broadcast(ids)
-    return table.join(ids, name, "left_semi").select(table.columns)
+
+    def __init__(self, ids: DataFrame):
+        (self.column,) = ids.columns
+        self._ids, self._in_range = materialize(ids.dropna().distinct()), "true"
+        blocks = self._ids.groupBy(F.shiftright(self.column, ID_BLOCK_BITS))
+        spans = blocks.agg(F.min(self.column), F.max(self.column), F.count("*"))
+        ranges = spans.limit(MAX_ID_RANGES + 1).collect()
+        if len(ranges) <= MAX_ID_RANGES:
+            tests = [f"{self.column} BETWEEN {low} AND {high}" for _, low, high, _ in ranges]
+            self._in_range = " OR ".join(tests) or "false"
+            if sum(count for *_, count in ranges) <= MAX_BROADCAST_ROWS:
+                self._ids = F.broadcast(self._ids)
+
+    def apply(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` that have one of the ids."""
+        matching = table.where(self._in_range).join(self._ids, self.column, "left_semi")
+        return matching.select(table.columns)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

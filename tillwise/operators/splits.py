@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.draws import SEED, TEST_PERCENT, draw, draw_number, is_test, side
 from tillwise.operators.ordering import BAND, band_count, running_totals
+from tillwise.sources.workspace import materialize
 
 
 def with_split(frame: DataFrame, test_percent: int = TEST_PERCENT, seed: int = SEED) -> DataFrame:
@@ -75,7 +76,8 @@ def _count_in_draw_order(
     baskets: DataFrame, by: Sequence[str], counters: Mapping[str, Column], seed: int
 ) -> DataFrame:
     # Draws are uniform, so equal ranges of them make bands of equal size without sampling.
-    banded = baskets.withColumn(BAND, F.shiftright(draw_number(seed) * band_count(baskets), 32))
+    band = F.shiftright(draw_number(seed) * band_count(baskets), 32)
+    banded = materialize(baskets.withColumn(BAND, band))
     return running_totals(banded, by, [draw(seed), "basket_id"], counters)
 
 

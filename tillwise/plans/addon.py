@@ -23,14 +23,14 @@ def recommend(
     model: DataFrame, baskets: DataFrame, candidates: Sequence[str], k: int = SUGGESTIONS
 ) -> DataFrame:
     """The ``k`` add-ons that each basket lacks and is most likely to take."""
-    scored = by_probability(logistic.score(model, offer_examples(baskets, candidates)))
+    scored = by_probability(logistic.score(model, offer_examples(baskets, candidates), candidates))
     return top_k(scored, best_first(candidates), k).select("basket_id", "rank", "candidate", "p")
 
 
 def evaluate(model: DataFrame, holdout: Holdout, ks: Sequence[int] = LIST_LENGTHS) -> DataFrame:
     """Per k: the models' hit rate and precision, beside the popularity baseline."""
-    scored = by_probability(logistic.score(model, holdout.trials, holdout.trial_keys))
-    rates = hit_rates(holdout.trial_ranks(scored), ks)
+    scored = logistic.score(model, holdout.trials, holdout.candidates, holdout.trial_keys)
+    rates = hit_rates(holdout.trial_ranks(by_probability(scored)), ks)
     popularity = holdout.baselines(ks).where("method = 'popularity'").select(
         "k", *(F.col(name).alias(f"popularity_{name}") for name in ("trials", "hits", "hit_rate"))
     )
@@ -44,7 +44,7 @@ def run(
     ks: Sequence[int] = LIST_LENGTHS,
     leak_free: bool = False,
 ) -> DataFrame:
-    """Train, store the models with their largest weights and an example, and return the ``report``."""
+    """Train and store the models, their largest weights and an example; return the ``report``."""
     holdout = Holdout.of(lines, candidates, leak_free).materialized("test_baskets")
     model = train(holdout)
     basket = holdout.first_plain_basket

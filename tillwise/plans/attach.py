@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 from tillwise.functions.items import name_list
 from tillwise.functions.numeric import log_loss
 from tillwise.models import descent, logistic, majority, newton
+from tillwise.models.training import training_set
 from tillwise.operators import metrics
 from tillwise.operators.baskets import assemble_baskets, in_baskets
-from tillwise.operators.datasets import attach_examples
+from tillwise.operators.datasets import attach_examples, hide_item, pair_cohorts
 from tillwise.operators.features import fit_scalers, standardize
 from tillwise.operators.lines import keep_items
 from tillwise.operators.sizing import small_frame
-from tillwise.operators.splits import held_out_side, label_balance, train_side, with_stratified_split
+from tillwise.operators.splits import (
+    held_out_side,
+    label_balance,
+    train_side,
+    with_stratified_split,
+)
 from tillwise.session import side_by_side
 from tillwise.sources.stored import store, store_all
 from tillwise.sources.workspace import materialize
@@ -28,7 +34,8 @@ def split_cohort(lines: DataFrame, anchor: str, target: str) -> DataFrame:
     """``label`` and ``split`` of the anchor's baskets, read from the two items' lines alone."""
     item = F.col("item")
     baskets = in_baskets(keep_items(lines, [anchor, target])).groupBy("basket_id").agg(
-        F.bool_or(item == anchor).alias("held"), F.bool_or(item == target).cast("int").alias("label")
+        F.bool_or(item == anchor).alias("held"),
+        F.bool_or(item == target).cast("int").alias("label"),
     )
     return with_stratified_split(baskets.where("held").drop("held"))
 
@@ -44,12 +51,14 @@ class AttachStudy:
 
     @property
     def examples(self) -> DataFrame:
-        return attach_examples(assemble_baskets(self.lines), self.anchor, self.target, self.leak_free)
+        baskets = assemble_baskets(self.lines)
+        return attach_examples(baskets, self.anchor, self.target, self.leak_free)
 
     @cached_property
     def split(self) -> DataFrame:
         """The examples with their side, computed once."""
-        return materialize(with_stratified_split(materialize(self.examples)))
+        sides = split_cohort(self.lines, self.anchor, self.target).select("basket_id", "split")
+        return materialize(self.examples.join(sides.hint("merge"), "basket_id"))
 
     @property
     def train(self) -> DataFrame:
@@ -59,36 +68,26 @@ class AttachStudy:
     def test(self) -> DataFrame:
         return held_out_side(self.split)
 
-    def standardized(self, folder: str) -> dict[str, DataFrame]:
-        """Store the training rows' ``scalers``, and scale ``train`` and ``test`` with them."""
+    def standardize_test(self, folder: str) -> DataFrame:
+        """Store the ``scalers`` and the ``scaled_train`` rows, and scale the test rows alike."""
         scalers = store(fit_scalers(self.train), f"{folder}/scalers")
-        return {"train": standardize(self.train, scalers), "test": standardize(self.test, scalers)}
-
-    def descend(self, **settings) -> descent.Descent:
-        """Fit by gradient descent; ``settings`` are those of :func:`tillwise.models.descent.fit`."""
-        return descent.fit(self.train, self.target, **settings)
-
-    def converge(self) -> DataFrame:
-        """Fit the L2-penalised model to convergence."""
-        return newton.fit(self.train)
+        store(standardize(self.train, scalers), f"{folder}/scaled_train")
+        return standardize(self.test, scalers)
 
     def fit_both(self, with_losses: bool = False) -> tuple[descent.Descent, DataFrame]:
-        """Both of the above, at the same time."""
-        train = self.train
-        fitted = side_by_side(
-            {
-                "stepped": lambda: descent.fit(train, self.target, with_losses=with_losses),
-                "converged": lambda: newton.fit(train),
-            }
-        )
-        return fitted["stepped"], fitted["converged"]
+        """Fit by gradient descent and to convergence, at the same time and from one cache."""
+        with training_set(self.train) as training:
+            stepped, converged = side_by_side(
+                lambda: descent.fit(training, self.target, with_losses=with_losses),
+                lambda: newton.fit(training),
+            )
+        return stepped, converged
 
     def predictions(self, **models: DataFrame) -> DataFrame:
         """``p`` and ``prediction`` for every test basket and named ``model``, in one pass."""
-        first, *others = (rows.withColumn("candidate", F.lit(name)) for name, rows in models.items())
-        for other in others:
-            first = first.unionByName(other)
-        scored = logistic.score(first, self.test.withColumn("candidates", name_list(models)))
+        named = (rows.withColumn("candidate", F.lit(name)) for name, rows in models.items())
+        examples = self.test.withColumn("candidates", name_list(models))
+        scored = logistic.score(reduce(DataFrame.unionByName, named), examples, list(models))
         return metrics.with_prediction(scored.withColumnRenamed("candidate", "model"))
 
 
@@ -126,11 +125,12 @@ def sweep_penalty(
     study = AttachStudy(lines, anchor, target, leak_free=True)
     examples = study.split.withColumn("candidates", name_list(strengths))
     model = newton.fit(train_side(examples), strengths)
-    scored = materialize(logistic.score(model, examples, ["basket_id", "split"]))
+    scored = materialize(logistic.score(model, examples, list(strengths), ["basket_id", "split"]))
 
     loss = log_loss(F.col("label"), F.col("p"))
     losses = scored.groupBy("candidate").agg(
-        *(F.avg(F.when(F.col("split") == side, loss)).alias(f"{side}_loss") for side in ("train", "test"))
+        F.avg(F.when(F.col("split") == "train", loss)).alias("train_loss"),
+        F.avg(F.when(F.col("split") == "test", loss)).alias("test_loss"),
     )
     areas = metrics.roc_auc(held_out_side(scored), ["candidate"])
     return losses.dropna(subset="train_loss").join(areas, "candidate", "left").select(
@@ -144,38 +144,33 @@ def study_pairs(lines: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
     Baskets are assembled once, and the models of all pairs are fitted in the same passes.
     """
     pairs = [(anchor, target) for anchor, target in pairs if anchor != target]
-    anchors, targets = (name_list([pair[side] for pair in pairs]) for side in (0, 1))
-    anchor, target = F.col("anchor"), F.get(targets, "pair")
-    cohorts = (
-        assemble_baskets(lines)
-        .select("*", F.posexplode(anchors).alias("pair", "anchor"))
-        .where(F.array_contains("item_names", anchor))
-        .withColumn("label", F.array_contains("item_names", target).cast("int"))
-    )
-    split = materialize(with_stratified_split(materialize(cohorts), ["pair"]))
+    cohorts = materialize(pair_cohorts(assemble_baskets(lines), pairs))
+    split = materialize(with_stratified_split(cohorts, ["pair"]))
+    variants = {
+        f"{number} {leak_free}": (number, *pair, leak_free)
+        for number, pair in enumerate(pairs)
+        for leak_free in (False, True)
+    }
 
-    def variant(leak_free: bool) -> DataFrame:
+    def examples_of(leak_free: bool) -> DataFrame:
         name = F.concat_ws(" ", "pair", F.lit(str(leak_free)))
-        return attach_examples(split, anchor, target, leak_free).withColumn("candidates", F.array(name))
+        return hide_item(split, "target_item", leak_free).withColumn("candidates", F.array(name))
 
-    examples = variant(False).unionByName(variant(True))
-    scored = logistic.score(newton.fit(train_side(examples)), held_out_side(examples))
+    examples = examples_of(False).unionByName(examples_of(True))
+    models = newton.fit(train_side(examples))
+    scored = logistic.score(models, held_out_side(examples), list(variants))
     sizes = split.groupBy("pair").agg(
-        F.expr("count_if(split = 'train')").alias("n_train"),
-        F.expr("count_if(split = 'test')").alias("n_test"),
-        F.expr("count_if(split = 'test' AND label = 1)").alias("n_test_positive"),
+        F.expr("count_if(split = 'train') AS n_train"),
+        F.expr("count_if(split = 'test') AS n_test"),
+        F.expr("count_if(split = 'test' AND label = 1) AS n_test_positive"),
     )
-    variants = small_frame(
+    listed = small_frame(
         lines.sparkSession,
-        (
-            (f"{number} {leak_free}", number, *pair, leak_free)
-            for number, pair in enumerate(pairs)
-            for leak_free in (False, True)
-        ),
+        ((name, *variant) for name, variant in variants.items()),
         "candidate string, pair int, anchor_item string, target_item string, leak_free boolean",
     )
     return (
-        variants.join(sizes, "pair", "left")
+        listed.join(sizes, "pair", "left")
         .fillna(0)
         .join(metrics.roc_auc(scored, ["candidate"]), "candidate", "left")
         .select("anchor_item", "target_item", "leak_free", *sizes.columns[1:], "roc_auc")

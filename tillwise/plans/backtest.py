@@ -36,15 +36,9 @@ def run(lines: DataFrame, candidates: Sequence[str], ks: Sequence[int] = LIST_LE
     earlier_counts = _before_each_week(counts, weeks, ["candidate", "feature"], ["on0", "on1"])
     models = naive_bayes.from_counts(earlier_counts, [WEEK])
 
-    sales = item_sales(in_baskets(keep_items(lines, candidates)), ["basket_id"])
-    weekly_sales = sales.join(baskets.select("basket_id", WEEK), "basket_id").groupBy(WEEK, "item").agg(
-        F.sum("revenue").alias("revenue"), F.sum("n_priced").alias("n_priced")
-    )
-    prices = with_mean_price(_before_each_week(weekly_sales, weeks, ["item"], ["revenue", "n_priced"]))
-
     buyers = candidate_examples(baskets.where(F.size(held(candidates)) > 0), candidates)
-    scored = naive_bayes.score(models, buyers, ["basket_id", WEEK])
-    valued = by_expected_value(scored, broadcast_if_small(prices), [WEEK])
+    scored = naive_bayes.score(models, buyers, candidates, ["basket_id", WEEK])
+    valued = by_expected_value(scored, _earlier_prices(lines, baskets, candidates, weeks), [WEEK])
     history = small_frame(
         lines.sparkSession,
         zip(weeks, accumulate(size for _, size in sizes)),
@@ -54,6 +48,20 @@ def run(lines: DataFrame, candidates: Sequence[str], ks: Sequence[int] = LIST_LE
     return rates.select(WEEK, "k", "n_train", "trials", "hits", "hit_rate")
 
 
+def _earlier_prices(
+    lines: DataFrame, baskets: DataFrame, candidates: Sequence[str], weeks: Sequence[date]
+) -> DataFrame:
+    """For each week, the candidates' mean prices in the baskets of earlier weeks."""
+    amounts = ["revenue", "n_priced"]
+    sales = (
+        item_sales(in_baskets(keep_items(lines, candidates)), ["basket_id"])
+        .join(baskets.select("basket_id", WEEK).hint("merge"), "basket_id")
+        .groupBy(WEEK, "item")
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+    )
+    return broadcast_if_small(with_mean_price(_before_each_week(sales, weeks, ["item"], amounts)))
+
+
 def _before_each_week(
     weekly: DataFrame, weeks: Sequence[date], key: Sequence[str], amounts: Sequence[str]
 ) -> DataFrame:

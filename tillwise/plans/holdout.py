@@ -1,4 +1,4 @@
-"""What every ranking job starts from: baskets split for training and testing, and the add-on list."""
+"""What every ranking job starts from: training and test baskets, and the add-on list."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -13,8 +13,7 @@ from tillwise.operators.datasets import candidate_examples, offer_examples, tria
 from tillwise.operators.hits import fixed_list_hit_rates
 from tillwise.operators.lines import item_sales, keep_items
 from tillwise.operators.ranking import best_first, candidate_prices, held_out_ranks, rank_by_sales
-from tillwise.session import side_by_side
-from tillwise.sources.workspace import materialize
+from tillwise.sources.workspace import materialize_all
 
 
 @dataclass(frozen=True)
@@ -50,8 +49,8 @@ class Holdout:
 
     def materialized(self, *names: str) -> "Holdout":
         """A copy with the named frames computed once, for jobs that read them several times."""
-        steps = {name: lambda name=name: materialize(getattr(self, name)) for name in names}
-        return replace(self, **side_by_side(steps))
+        frames = materialize_all(*(getattr(self, name) for name in names))
+        return replace(self, **dict(zip(names, frames)))
 
     @property
     def train(self) -> DataFrame:

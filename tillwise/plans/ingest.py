@@ -27,7 +27,8 @@ def load(exports: DataFrame, folder: str) -> DataFrame:
     for fault in refused.toLocalIterator():
         log.error("refused %s: %d bad records, the first is record %d (%s)", *fault)
 
-    accepted = exports.join(broadcast_if_small(refused.select("file_name")), "file_name", "left_anti")
+    names = broadcast_if_small(refused.select("file_name"))
+    accepted = exports.join(names, "file_name", "left_anti")
     lines = good_records(accepted).select("record_no", "file_name", *TYPED_COLUMNS)
     return store(lines, f"{folder}/lines")
 
@@ -43,7 +44,7 @@ def bad_records(exports: DataFrame) -> DataFrame:
 
 
 def file_report(exports: DataFrame) -> DataFrame:
-    """Per file: whether a load would take it, its records by verdict, and what the good ones span."""
+    """Per file: whether a load would take it, its records by verdict, and what they span."""
     verdict = F.col("verdict")
     good_id, good_ts = (F.when(verdict == "good", F.col(name)) for name in ("basket_id", "ts"))
     report = parse_records(exports).groupBy("file_name").agg(
@@ -52,5 +53,5 @@ def file_report(exports: DataFrame) -> DataFrame:
         F.min(good_ts).alias("first_ts"),
         F.max(good_ts).alias("last_ts"),
     )
-    status = F.expr("CASE WHEN n_bad > 0 THEN 'refused' WHEN n_good = 0 THEN 'empty' ELSE 'loaded' END")
-    return report.select("file_name", status.alias("status"), *report.columns[1:])
+    status = "CASE WHEN n_bad > 0 THEN 'refused' WHEN n_good = 0 THEN 'empty' ELSE 'loaded' END"
+    return report.selectExpr("file_name", f"{status} AS status", *report.columns[1:])

@@ -5,7 +5,13 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.baskets import SUMMARY_COLUMNS, assemble_baskets, in_baskets, summarize_baskets, with_items
+from tillwise.operators.baskets import (
+    SUMMARY_COLUMNS,
+    assemble_baskets,
+    in_baskets,
+    summarize_baskets,
+    with_items,
+)
 from tillwise.operators.features import BASKET_FEATURES, count_columns, item_vocabulary
 from tillwise.operators.sizing import small_frame
 from tillwise.sources.stored import store, store_all
@@ -24,14 +30,14 @@ def store_features(lines: DataFrame, folder: str) -> DataFrame:
     columns = ["basket_id", "item_names", "item_counts", *SUMMARY_COLUMNS]
     features = store(baskets.select(columns), f"{folder}/features")
 
-    entries = features.select(F.posexplode("item_names").alias("place", "item"))
-    n_baskets, n_items = entries.agg(F.count_if(F.col("place") == 0), F.count_distinct("item")).first()
+    entries = features.selectExpr("posexplode(item_names) AS (place, item)")
+    n_baskets, n_items = entries.selectExpr("count_if(place = 0)", "count(DISTINCT item)").first()
     log.info("stored %d baskets with %d features", n_baskets, n_items + len(BASKET_FEATURES))
     return features
 
 
 def store_count_matrix(lines: DataFrame, folder: str) -> DataFrame:
-    """Replace the dense table ``matrix``, and ``matrix_columns``, which names each column's item."""
+    """Replace the dense table ``matrix`` and its legend of items, ``matrix_columns``."""
     named = in_baskets(lines).dropna(subset="item")
     vocabulary = item_vocabulary(named.select(F.array("item").alias("item_names")))
     matrix = count_columns(assemble_baskets(named), vocabulary)

@@ -6,29 +6,20 @@ feed, or a refresh, therefore changes nothing.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.models import naive_bayes
-from tillwise.operators.baskets import SUMMARY_COLUMNS, in_baskets, summarize_baskets
+from tillwise.operators.baskets import SUMMARY_COLUMNS, summarize_baskets
 from tillwise.operators.ordering import latest
-from tillwise.operators.sizing import rows_with_ids
+from tillwise.operators.sizing import IdFilter
 from tillwise.plans.holdout import Holdout
 from tillwise.sources.stored import Table
 from tillwise.sources.tables import LINE_COLUMNS
 from tillwise.sources.workspace import materialize
 
 
-class Touched(NamedTuple):
-    """The baskets that changed between two versions, and all their lines in either."""
-
-    basket_ids: DataFrame
-    before: DataFrame
-    after: DataFrame
-
-
 class LineStore:
     """A stored copy of the receipt lines that follows an at-least-once change feed.
 
@@ -48,9 +39,9 @@ class LineStore:
             store.table.replace(lines.selectExpr(*LINE_COLUMNS, *untouched))
         return store
 
-    def lines(self, version: int | None = None) -> DataFrame:
+    def lines(self, version: int | None = None, only: IdFilter | None = None) -> DataFrame:
         """The lines in force, with the ``feed_no`` applied to each; null if it is untouched."""
-        return self.table.read(version).where(~F.col("voided")).select(*LINE_COLUMNS, "feed_no")
+        return self.table.read(version, only).where("NOT voided").select(*LINE_COLUMNS, "feed_no")
 
     def messages(self, since: int = 0) -> DataFrame:
         """The deciding message of every line that the feed changed after version ``since``."""
@@ -58,28 +49,35 @@ class LineStore:
 
     def merge(self, feed: DataFrame) -> None:
         """Apply each line's highest message, unless that or a higher one was applied before."""
-        applied = self.messages().selectExpr("line_no AS known_line", "feed_no AS known_feed")
-        is_stale = F.expr("line_no = known_line AND feed_no <= known_feed")
-        fresh = latest(feed, ["line_no"], "feed_no").join(applied, is_stale, "left_anti")
-        merged_in = F.lit(self.table.version + 1).alias("merged_in")
-        self.table.upsert(fresh.select(*LINE_COLUMNS, "feed_no", "voided", merged_in))
+        fresh = materialize(latest(feed, ["line_no"], "feed_no"))
+        if self.table.version > 1:
+            named = self.table.read(only=IdFilter(fresh.select("line_no"))).where("merged_in > 0")
+            applied = named.selectExpr("line_no AS known_line", "feed_no AS known_feed")
+            is_stale = F.expr("line_no = known_line AND feed_no <= known_feed")
+            fresh = materialize(fresh.join(applied, is_stale, "left_anti"))
+        if not fresh.isEmpty():
+            merged_in = F.lit(self.table.version + 1).alias("merged_in")
+            self.table.upsert(fresh.select(*LINE_COLUMNS, "feed_no", "voided", merged_in))
 
     def outcomes(self) -> DataFrame:
         """What the feed has done to each line that it names, compared with the first version."""
         messages = materialize(self.messages())
-        existing = rows_with_ids(self.lines(1), messages.select("line_no"))
+        existing = self.lines(1, IdFilter(messages.select("line_no")))
         known = messages.join(existing.selectExpr("line_no", "true AS existed"), "line_no", "left")
-        outcome = "if(voided, if(existed, 'deleted', 'ignored'), if(existed, 'replaced', 'inserted'))"
-        content = (F.when(~F.col("voided"), F.col(name)).alias(name) for name in LINE_COLUMNS[1:])
-        return known.select("line_no", "feed_no", F.expr(outcome).alias("outcome"), *content)
-
-    def touched_since(self, version: int) -> Touched:
+        return known.selectExpr(
+            "line_no",
+            "feed_no",
+            """if(voided, if(existed, 'deleted', 'ignored'), if(existed, 'replaced', 'inserted'))
+                AS outcome""",
+            *(f"if(voided, NULL, {name}) AS {name}" for name in LINE_COLUMNS[1:]),
+        )
+
+    def touched_since(self, version: int) -> IdFilter:
         """The baskets that gained, lost or changed a line; a line that moves touches two."""
-        messages, before = materialize(self.messages(version)), self.lines(version)
-        left = rows_with_ids(before, messages.select("line_no")).select("basket_id")
-        entered = messages.where(~F.col("voided")).select("basket_id")
-        ids = materialize(in_baskets(left.union(entered)).distinct())
-        return Touched(ids, rows_with_ids(before, ids), rows_with_ids(self.lines(), ids))
+        messages = materialize(self.messages(version))
+        left = self.lines(version, IdFilter(messages.select("line_no")))
+        entered = messages.where("NOT voided")
+        return IdFilter(left.select("basket_id").union(entered.select("basket_id")))
 
 
 def build_baskets(store: LineStore, path: str) -> Table:
@@ -93,23 +91,15 @@ def build_baskets(store: LineStore, path: str) -> Table:
 def refresh_baskets(store: LineStore, baskets: Table) -> DataFrame:
     """Rebuild the touched baskets, write those that differ, and return each one's ``change``."""
     touched = store.touched_since(baskets.progress)
-
-    def versions(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("basket_id", F.struct(*SUMMARY_COLUMNS).alias(name))
-
-    change = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END"
-    changes = materialize(
-        versions(summarize_baskets(touched.after), "new")
-        .join(versions(rows_with_ids(baskets.read(), touched.basket_ids), "old"), "basket_id", "full")
-        .where("old IS DISTINCT FROM new")
-        .withColumn("change", F.expr(change))
-    )
-    baskets.upsert(
-        changes.where("new IS NOT NULL").select("basket_id", "new.*"),
-        deleted=changes.where("new IS NULL"),
-        progress=store.table.version,
-    )
-    return changes.select("basket_id", "change")
+    summary = f"struct({', '.join(SUMMARY_COLUMNS)})"
+    old = baskets.read(only=touched).selectExpr("basket_id", f"{summary} AS old")
+    new = summarize_baskets(store.lines(only=touched)).selectExpr("basket_id", f"{summary} AS new")
+    changes = materialize(old.join(new, "basket_id", "full").where("old IS DISTINCT FROM new"))
+    if baskets.progress < store.table.version:
+        rebuilt = changes.where("new IS NOT NULL").select("basket_id", "new.*")
+        baskets.upsert(rebuilt, changes.where("new IS NULL"), progress=store.table.version)
+    change = "if(old IS NULL, 'inserted', if(new IS NULL, 'deleted', 'updated')) AS change"
+    return changes.selectExpr("basket_id", change)
 
 
 def build_bayes_model(store: LineStore, candidates: Sequence[str], path: str) -> Table:
@@ -123,6 +113,10 @@ def build_bayes_model(store: LineStore, candidates: Sequence[str], path: str) ->
 
 def refresh_bayes_model(store: LineStore, candidates: Sequence[str], model: Table) -> DataFrame:
     """Write a new version of the model: touched baskets out as they were, and in as they are."""
-    touched = store.touched_since(model.progress)
-    removed, added = (Holdout.of(lines, candidates).train for lines in (touched.before, touched.after))
-    return model.replace(naive_bayes.update(model.read(), removed, added), store.table.version)
+    trained_on, newest = model.progress, store.table.version
+    if trained_on == newest:
+        return model.read()
+    touched = store.touched_since(trained_on)
+    removed = Holdout.of(store.lines(trained_on, touched), candidates).train
+    added = Holdout.of(store.lines(newest, touched), candidates).train
+    return model.replace(naive_bayes.update(model.read(), removed, added), progress=newest)

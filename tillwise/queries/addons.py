@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.models import logistic
 from tillwise.plans import addon
+from tillwise.plans.holdout import with_basket_items
 from tillwise.queries.datasets import read_holdout
 from tillwise.sources.stored import store
 from tillwise.sources.tables import read_candidates, read_lines
-from tillwise.sources.workspace import output_folder
+from tillwise.sources.workspace import materialize, output_folder
 
 
 def addon_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -16,6 +17,14 @@ def addon_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return addon.run(lines, candidates, output_folder(spark, output_dir))
 
 
+def addon_report_leak_free(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The add-on job as it would do at a till, where the held-out add-on leaves no trace."""
+    lines, candidates = read_lines(spark, data_dir), read_candidates(spark, data_dir)
+    return addon.run(lines, candidates, output_folder(spark, output_dir), leak_free=True)
+
+
 def addon_logistic_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -33,3 +42,11 @@ def addon_top3(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three add-ons that each test basket is most likely to take."""
     holdout = read_holdout(spark, data_dir)
     return addon.recommend(addon.train(holdout), holdout.test_baskets, holdout.candidates)
+
+
+def addon_example(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A spot check: one test basket that took no add-on, with its three likeliest."""
+    holdout = read_holdout(spark, data_dir)
+    basket = materialize(holdout.first_plain_basket)
+    suggestions = addon.recommend(addon.train(holdout), basket, holdout.candidates)
+    return with_basket_items(suggestions, basket)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.models import logistic, majority
+from tillwise.models import descent, logistic, majority, newton
 from tillwise.operators import metrics, splits
 from tillwise.operators.features import BASKET_FEATURES
 from tillwise.plans import attach
@@ -16,6 +16,14 @@ def attach_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return attach.run(read_lines(spark, data_dir), ANCHOR, TARGET, output_folder(spark, output_dir))
 
 
+def attach_report_leak_free(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The same job on basket totals without the target: how well it can really be predicted."""
+    folder = output_folder(spark, output_dir)
+    return attach.run(read_lines(spark, data_dir), ANCHOR, TARGET, folder, leak_free=True)
+
+
 def attach_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anchor's baskets, labelled, without the target's own count."""
     examples = _study(spark, data_dir).examples
@@ -43,39 +51,46 @@ def attach_scaled_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The test baskets, standardised with the stored means and scales of the training baskets."""
-    scaled = _study(spark, data_dir).standardized(output_folder(spark, output_dir))
-    return scaled["test"].drop("candidate")
+    scaled = _study(spark, data_dir).standardize_test(output_folder(spark, output_dir))
+    return scaled.drop("candidate")
 
 
 def attach_gd_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights after 1,000 full-batch gradient steps."""
-    return _study(spark, data_dir).descend().model.select("feature", "weight")
+    return descent.fit(_study(spark, data_dir).train, TARGET).model.select("feature", "weight")
 
 
 def attach_gd_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training loss after each of those steps."""
-    return _study(spark, data_dir).descend(with_losses=True).losses
+    return descent.fit(_study(spark, data_dir).train, TARGET, with_losses=True).losses
 
 
 def attach_gd_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gradient-descent model's probability and class for each test basket."""
     study = _study(spark, data_dir)
-    return study.predictions(gradient_descent=study.descend().model).drop("model")
+    return study.predictions(stepped=descent.fit(study.train, TARGET).model).drop("model")
+
+
+def attach_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gradient-descent model's test baskets, counted by real and predicted class."""
+    return metrics.confusion_counts(attach_gd_scores(spark, data_dir))
 
 
 def attach_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that raise and lower the chance of the target most."""
-    return logistic.explain(_study(spark, data_dir).descend().model).drop("candidate")
+    model = descent.fit(_study(spark, data_dir).train, TARGET).model
+    return logistic.explain(model).drop("candidate")
 
 
 def attach_minibatch_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights after 100 epochs over ten mini-batches."""
-    return _study(spark, data_dir).descend(epochs=100, batches=10).model.select("feature", "weight")
+    batches = descent.in_batches(_study(spark, data_dir).train, 10)
+    return descent.fit(batches, TARGET, epochs=100).model.select("feature", "weight")
 
 
 def attach_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the L2-penalised model at convergence."""
-    return _study(spark, data_dir).converge().select("feature", "weight")
+    return newton.fit(_study(spark, data_dir).train).select("feature", "weight")
 
 
 def attach_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from tillwise.queries.receipts_sql import BASKET_TABLE
 from tillwise.queries.upsell_sql import BAYES_MODEL
 
 DECIDING_MESSAGES = """
-SELECT * FROM line_feed QUALIFY row_number() OVER (PARTITION BY line_no ORDER BY feed_no DESC) = 1"""
+SELECT * FROM line_feed
+QUALIFY row_number() OVER (PARTITION BY line_no ORDER BY feed_no DESC) = 1"""
 
 LINE_FEED_MERGE = f"""
 SELECT line_no, basket_id, ts, item, price, feed_no FROM ({DECIDING_MESSAGES}) WHERE NOT voided

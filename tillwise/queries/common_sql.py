@@ -51,7 +51,8 @@ datasets AS (
            coalesce(b.day_of_week, 0) AS day_of_week, coalesce(b.hour, 0) AS hour, b.is_weekend
     FROM baskets b JOIN sides s USING (basket_id)
     JOIN (
-        SELECT DISTINCT basket_id, candidate FROM contents JOIN addon_candidates ON item <> candidate
+        SELECT DISTINCT basket_id, candidate
+        FROM contents JOIN addon_candidates ON item <> candidate
     ) c USING (basket_id)
     LEFT JOIN contents own ON own.basket_id = b.basket_id AND own.item = c.candidate
 )"""

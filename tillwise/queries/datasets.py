@@ -68,7 +68,7 @@ def binary_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each add-on's feature list and standardisation, from its training rows only."""
     train = read_holdout(spark, data_dir).train
-    return features.fit_scalers(train, features.FEATURES_WITHOUT_HOUR).drop("is_constant")
+    return features.fit_scalers(train, features.FEATURES_WITHOUT_HOUR)
 
 
 def aligned_test_counts(spark: SparkSession, data_dir: str) -> DataFrame:

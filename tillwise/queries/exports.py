@@ -1,4 +1,4 @@
-"""Queries on the tills' CSV exports. ``data_dir`` holds the files, or the table that they landed in."""
+"""Queries on the tills' CSV exports: files in ``data_dir``, or the table that they landed in."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -51,6 +51,11 @@ def lines_without_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.drop_items(read_lines(spark, data_dir), read_candidates(spark, data_dir))
 
 
+def candidate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The other lines: every unit sold of a listed add-on."""
+    return lines.keep_items(read_lines(spark, data_dir), read_candidates(spark, data_dir))
+
+
 def anchor_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every basket that holds the anchor dish."""
     return lines.cohort_lines(read_lines(spark, data_dir), ANCHOR)
@@ -66,9 +71,12 @@ def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return prepare.store_features(read_lines(spark, data_dir), output_folder(spark, output_dir))
 
 
-def item_count_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def item_count_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the dense basket-by-item matrix, and return its rows as arrays."""
-    matrix = prepare.store_count_matrix(read_lines(spark, data_dir), output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    matrix = prepare.store_count_matrix(read_lines(spark, data_dir), folder)
     counts = F.expr(f"array({', '.join(matrix.columns[1:])})").cast("array<bigint>")
     return matrix.select("basket_id", counts.alias("counts"))
 

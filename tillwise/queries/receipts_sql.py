@@ -56,6 +56,8 @@ FROM shares GROUP BY ALL"""
 LINES_WITHOUT_CANDIDATES = """
 SELECT * FROM receipt_lines ANTI JOIN addon_candidates ON item = candidate"""
 
+CANDIDATE_LINES = "SELECT * FROM receipt_lines SEMI JOIN addon_candidates ON item = candidate"
+
 ANCHOR_COHORT = f"""
 SELECT * FROM receipt_lines
 WHERE basket_id IN (SELECT basket_id FROM receipt_lines WHERE item = '{ANCHOR}')"""
@@ -64,7 +66,8 @@ BASKET_TABLE = f"WITH {BASKETS} SELECT * FROM baskets"
 
 FEATURE_TABLE = f"""WITH {BASKETS}
 SELECT * FROM (
-    SELECT basket_id, list(item ORDER BY item) AS item_names, list(units ORDER BY item) AS item_counts
+    SELECT basket_id, list(item ORDER BY item) AS item_names,
+           list(units ORDER BY item) AS item_counts
     FROM contents GROUP BY ALL
 ) JOIN baskets USING (basket_id)"""
 

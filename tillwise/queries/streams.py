@@ -25,7 +25,9 @@ def stream_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     return spark.read.schema(good_records(exports).schema).parquet(f"{folder}/lines")
 
 
-def stream_line_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_line_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep stored lines current from the change feed, and report what became of each line in it."""
     folder = output_folder(spark, output_dir)
     store = LineStore.starting_from(read_lines(spark, data_dir), f"{folder}/lines")
@@ -33,7 +35,9 @@ def stream_line_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     return store.outcomes()
 
 
-def stream_basket_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_basket_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Assemble baskets from arriving lines, updating a basket whenever a late line comes."""
     folder = output_folder(spark, output_dir)
     _track_baskets(spark, data_dir, folder)
@@ -50,7 +54,9 @@ def stream_hourly_attach_rate(
     return Table(spark, f"{folder}/hours").read()
 
 
-def stream_bayes_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_bayes_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train the naive Bayes model continuously as lines arrive."""
     folder = output_folder(spark, output_dir)
     model = baskets.bayes_model(read_candidates(spark, data_dir), f"{folder}/model")
@@ -62,12 +68,15 @@ def stream_candidate_rankings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the add-ons' popularity and revenue ranks and mean prices current."""
-    folder, arriving = output_folder(spark, output_dir), stream_table(spark, data_dir, "receipt_lines")
+    folder = output_folder(spark, output_dir)
+    arriving = stream_table(spark, data_dir, "receipt_lines")
     offers.rank_candidates(arriving, read_candidates(spark, data_dir), folder).awaitTermination()
     return Table(spark, f"{folder}/rankings").read()
 
 
-def stream_cart_upsell(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_cart_upsell(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Answer arriving carts from the stored model and prices, once per cart despite retries."""
     folder, carts = output_folder(spark, output_dir), stream_table(spark, data_dir, "open_carts")
     if not Upseller.is_saved(spark, folder):
@@ -80,7 +89,8 @@ def stream_score_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Compare deployed models' arriving probabilities with the receipts, day by day."""
-    folder, scores = output_folder(spark, output_dir), stream_table(spark, data_dir, "outside_scores")
+    folder = output_folder(spark, output_dir)
+    scores = stream_table(spark, data_dir, "outside_scores")
     monitor.monitor_scores(scores, read_lines(spark, data_dir), folder).awaitTermination()
     return Table(spark, f"{folder}/days").read().drop("total_prob")
 

@@ -31,7 +31,7 @@ def bayes_model(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase probability of every test basket and add-on."""
     holdout = read_holdout(spark, data_dir)
-    scored = naive_bayes.score(naive_bayes.fit(holdout.train), holdout.test)
+    scored = naive_bayes.score(naive_bayes.fit(holdout.train), holdout.test, holdout.candidates)
     return scored.select("candidate", "basket_id", "label", "p")
 
 

@@ -134,7 +134,9 @@ rivals AS (FROM valued), {_TRIAL_RANKS}
 SELECT k, {HIT_COUNTS} FROM lengths LEFT JOIN trial_ranks ON true GROUP BY k"""
 
 WEEKLY_RETRAIN_BACKTEST = f"""WITH {BASKETS}, {datasets()},
-dated AS (SELECT basket_id, date_trunc('week', ts)::DATE AS sold_in FROM baskets WHERE ts IS NOT NULL),
+dated AS (
+    SELECT basket_id, date_trunc('week', ts)::DATE AS sold_in FROM baskets WHERE ts IS NOT NULL
+),
 history AS (
     SELECT week_start, basket_id
     FROM (SELECT DISTINCT sold_in AS week_start FROM dated) JOIN dated ON sold_in < week_start
@@ -148,8 +150,9 @@ test AS (SELECT *, sold_in AS week_start FROM datasets JOIN dated USING (basket_
 {bayes_model("train", "week_start, candidate")},
 {bayes_scores("test", "basket_id", "week_start, candidate")}, {_VALUED}, {_RIVALS}, {_TRIAL_RANKS}
 SELECT week_start, k, n_train, {HIT_COUNTS}
-FROM (SELECT week_start, count(*) AS n_train, unnest([1, 3, 5]) AS k FROM history GROUP BY week_start)
-LEFT JOIN trial_ranks USING (week_start) GROUP BY week_start, k, n_train"""
+FROM (
+    SELECT week_start, count(*) AS n_train, unnest([1, 3, 5]) AS k FROM history GROUP BY week_start
+) LEFT JOIN trial_ranks USING (week_start) GROUP BY week_start, k, n_train"""
 
 POPULARITY_RANKING = f"WITH {BASKETS}, {_BASELINES} SELECT * FROM popularity"
 

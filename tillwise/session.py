@@ -26,12 +26,9 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def side_by_side(steps: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
+def side_by_side(*steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at the same time, so that their Spark jobs share the cluster."""
     spark = SparkSession.active()
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(step))
-            for name, step in steps.items()
-        }
-    return {name: future.result() for name, future in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in running]

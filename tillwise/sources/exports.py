@@ -74,7 +74,7 @@ def parse_records(exports: DataFrame) -> DataFrame:
 
     typed, reason = {}, F.when(F.col("_fields").isNull(), "shape")
     for index, field in enumerate(FIELDS):
-        typed[field.column] = text = _unquoted(F.get("_fields", index))
+        typed[field.column] = text = _unquoted(f"_fields[{index}]")
         if field.pattern:
             value = F.when(text.rlike(rf"\A{field.pattern}\z"), text.try_cast(field.type))
             typed[field.column] = value
@@ -106,17 +106,19 @@ def read_csv_lines(
 
 
 def _text_columns() -> list[Column]:
-    return [F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("raw_line")]
+    # Spark reports file names as they are written in a URI.
+    file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
+    return [file_name, F.col("value").alias("raw_line")]
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+def _unquoted(field: str) -> Column:
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return F.expr(f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')""")
 
 
 def _numbered(files: DataFrame, columns: list[Column], name: str) -> DataFrame:
     """Number rows in reading order. Files stay splittable: each split counts on from the last."""
-    split = [F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_at")]
+    split = F.expr("_metadata.file_path AS _path"), F.expr("_metadata.file_block_start AS _at")
     rows = materialize(files.select(*columns, *split, F.monotonically_increasing_id().alias("_id")))
     splits = rows.groupBy("_path", "_at").agg(F.count("*").alias("n"), F.max("_id").alias("last"))
     shift = F.sum("n").over(Window.orderBy("_path", "_at")) - F.col("last")

@@ -11,7 +11,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._name = path
+        self.name = path
         self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -41,7 +41,7 @@ class Location:
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
-            raise FileExistsError(f"{self._name} was created by another writer")
+            raise FileExistsError(f"{self.name} was created by another writer")
 
     def _java(self, class_name: str):
         return getattr(self._spark._jvm, class_name)

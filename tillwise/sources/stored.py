@@ -10,19 +10,21 @@ import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwise.operators.ordering import latest
+from tillwise.operators.sizing import IdFilter
 from tillwise.session import side_by_side
 from tillwise.sources.files import Location
 
-# Upserts are kept beside the full copy of the table and are folded together at this number.
-MAX_CHANGE_SETS = 16
+# Appended parts and upserted change sets are folded together when there are this many.
+MAX_FOLDERS = 16
 
 
 class Table:
-    """A stored table. ``key`` names its unique, non-null columns and is needed for upserts."""
+    """A stored table. ``key`` names its unique, non-null columns; the first write fixes it."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
         self.spark = spark
@@ -48,20 +50,18 @@ class Table:
     def exists(self) -> bool:
         return self._manifest_file(1).exists()
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of one version, by default the newest. Later writes do not affect them."""
-        return self._rows(self._manifest(version))
+    def read(self, version: int | None = None, only: IdFilter | None = None) -> DataFrame:
+        """The rows of one version, by default the newest; later writes do not affect them.
+
+        ``only`` narrows the stored files to some ids before any upserts are applied to them.
+        """
+        return self._rows(self._manifest(version), only)
 
     def replace(self, rows: DataFrame, progress: int = -1) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""
-        manifest = {
-            "schema": rows.schema.jsonValue(),
-            "key": self.key,
-            "parts": [self._write(rows)],
-            "changes": [],
-            "progress": progress,
-        }
-        self._manifest_file(self.version + 1).create_json(manifest)
+        manifest = {"version": self.version, "schema": rows.schema.jsonValue(), "key": self.key}
+        manifest.update(parts=[self._write(rows, self.key)], changes=[])
+        self._commit(manifest, progress)
         return self._rows(manifest)
 
     def append(self, rows: DataFrame, progress: int = -1) -> None:
@@ -69,63 +69,77 @@ class Table:
         if not self.exists():
             self.replace(rows, progress)
             return
-        version = self.version
-        manifest = self._manifest(version)
-        manifest["parts"].append(self._write(rows))
-        self._manifest_file(version + 1).create_json({**manifest, "progress": progress})
+        manifest = self._manifest()
+        manifest["parts"].append(self._write(rows, manifest["key"]))
+        if len(manifest["parts"]) >= MAX_FOLDERS:
+            self._fold_parts(manifest)
+        self._commit(manifest, progress)
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, progress: int = -1) -> None:
         """Insert or replace ``rows`` and remove the ``deleted`` keys, writing only those."""
-        if not self.key:
-            raise ValueError(f"{self.path} needs a key to take upserts")
         if not self.exists():
             self.replace(rows, progress)
             return
-        version = self.version
-        manifest = self._manifest(version)
+        manifest = self._manifest()
+        if not (key := manifest["key"]):
+            raise ValueError(f"{self.path} has no key, so it cannot take upserts")
         changes = rows.withColumn("_deleted", F.lit(False))
         if deleted is not None:
-            removals = deleted.select(*self.key, F.lit(True).alias("_deleted"))
+            removals = deleted.select(*key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        manifest["changes"].append(self._write(changes.withColumn("_version", F.lit(version))))
-        manifest.update(key=self.key, progress=progress)
-        if len(manifest["changes"]) >= MAX_CHANGE_SETS:
-            manifest = self._folded(manifest)
-        self._manifest_file(version + 1).create_json(manifest)
-
-    def _folded(self, manifest: dict) -> dict:
-        """Merge the change sets into one, or into the full copy once they rival it in size."""
-        if 2 * self._size(manifest["changes"]) < self._size(manifest["parts"]):
-            return {**manifest, "changes": [self._write(self._net_changes(manifest))]}
-        return {**manifest, "parts": [self._write(self._rows(manifest))], "changes": []}
-
-    def _rows(self, manifest: dict) -> DataFrame:
-        rows = self._scan(manifest["parts"], StructType.fromJson(manifest["schema"]))
+        changes = changes.withColumn("_version", F.lit(manifest["version"]))
+        manifest["changes"].append(self._write(changes, key))
+        if len(manifest["changes"]) >= MAX_FOLDERS:
+            self._fold_changes(manifest)
+        self._commit(manifest, progress)
+
+    def _fold_parts(self, manifest: dict) -> None:
+        """Merge the smaller half of the parts into one."""
+        parts, half = sorted(manifest["parts"], key=self._size), len(manifest["parts"]) // 2 + 1
+        merged = self._rows({**manifest, "parts": parts[:half], "changes": []})
+        manifest["parts"] = [*parts[half:], self._write(merged, manifest["key"])]
+
+    def _fold_changes(self, manifest: dict) -> None:
+        """Merge the change sets into one, or into the parts once they rival those in size."""
+        changed, stored = (sum(map(self._size, manifest[kind])) for kind in ("changes", "parts"))
+        if 2 * changed < stored:
+            manifest["changes"] = [self._write(self._net_changes(manifest), manifest["key"])]
+        else:
+            manifest.update(parts=[self._write(self._rows(manifest), manifest["key"])], changes=[])
+
+    def _rows(self, manifest: dict, only: IdFilter | None = None) -> DataFrame:
+        rows = self._scan(manifest["parts"], StructType.fromJson(manifest["schema"]), only)
         if not manifest["changes"]:
             return rows
-        changes = self._net_changes(manifest)
+        # An id outside the key can itself be changed, so the changes cannot be narrowed up front.
+        by_key = only if only and only.column in manifest["key"] else None
+        changes = self._net_changes(manifest, by_key)
+        written = changes.where("NOT _deleted").select(rows.columns)
         untouched = rows.join(changes, manifest["key"], "left_anti").select(rows.columns)
-        return untouched.unionByName(changes.where(~F.col("_deleted")).select(rows.columns))
+        return untouched.unionByName(only.apply(written) if only and not by_key else written)
 
-    def _net_changes(self, manifest: dict) -> DataFrame:
+    def _net_changes(self, manifest: dict, only: IdFilter | None = None) -> DataFrame:
         schema = StructType.fromJson(manifest["schema"])
         schema.add("_deleted", "boolean").add("_version", "integer")
-        changes = self._scan(manifest["changes"], schema)
-        if len(manifest["changes"]) == 1:
-            return changes
-        age = F.row_number().over(Window.partitionBy(manifest["key"]).orderBy(F.desc("_version")))
-        return changes.withColumn("_age", age).where("_age = 1").drop("_age")
+        changes = self._scan(manifest["changes"], schema, only)
+        return latest(changes, manifest["key"], "_version") if manifest["changes"][1:] else changes
 
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+    def _scan(self, folders: list[str], schema: StructType, only: IdFilter | None) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+        return only.apply(rows) if only else rows
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, key: list[str]) -> str:
+        """Write a new folder. Files sorted by key let a lookup skip most of their pages."""
         folder = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        (rows.sortWithinPartitions(key) if key else rows).write.parquet(f"{self.path}/{folder}")
         return folder
 
-    def _size(self, folders: list[str]) -> int:
-        return sum(Location(self.spark, f"{self.path}/{name}").size() for name in folders)
+    def _size(self, folder: str) -> int:
+        return Location(self.spark, f"{self.path}/{folder}").size()
+
+    def _commit(self, manifest: dict, progress: int) -> None:
+        successor = {**manifest, "version": manifest["version"] + 1, "progress": progress}
+        self._manifest_file(successor["version"]).create_json(successor)
 
     def _manifest(self, version: int | None = None) -> dict:
         file = self._manifest_file(version or self.version)
@@ -143,6 +157,6 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 def store_all(results: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Store each result as the table of that name under ``folder``."""
-    writes = {name: partial(store, rows, f"{folder}/{name}") for name, rows in results.items()}
-    return side_by_side(writes)
+    """Store each result as the table of that name under ``folder``, all at the same time."""
+    writes = (partial(store, rows, f"{folder}/{name}") for name, rows in results.items())
+    return dict(zip(results, side_by_side(*writes)))

@@ -1,12 +1,18 @@
 """The shared folder that holds intermediate results, so that jobs survive lost executors."""
 
 import tempfile
+import threading
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.session import side_by_side
+
 SETTING = "spark.checkpoint.dir"
 
+_choosing = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -15,10 +21,11 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     configured = spark.conf.get(SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError(f"set {SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillwise-"))
+    with _choosing:
+        if context.getCheckpointDir() is None:
+            if not configured and not context.master.startswith("local"):
+                raise RuntimeError(f"set {SETTING} to a folder that all executors can reach")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillwise-"))
     return configured or context.getCheckpointDir()
 
 
@@ -31,3 +38,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, for results that are read several times."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize several frames at the same time."""
+    return side_by_side(*(partial(materialize, frame) for frame in frames))

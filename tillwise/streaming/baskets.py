@@ -12,11 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions.calendar import hour_start
 from tillwise.functions.draws import is_test
-from tillwise.functions.items import name_list
 from tillwise.models import naive_bayes
 from tillwise.operators.baskets import assemble_baskets, extend_baskets
-from tillwise.operators.datasets import candidate_examples
-from tillwise.operators.sizing import rows_with_ids
+from tillwise.operators.datasets import candidate_examples, pair_cohorts
+from tillwise.operators.sizing import IdFilter
 from tillwise.sources.stored import Table
 from tillwise.sources.workspace import materialize
 from tillwise.streaming.deliveries import add_to_totals, for_each_delivery, signed
@@ -38,8 +37,7 @@ def track_baskets(
         if baskets.progress >= delivery_no:
             return
         if baskets.exists():
-            ids = materialize(delivery.select("basket_id").distinct())
-            before = materialize(rows_with_ids(baskets.read(), ids))
+            before = materialize(baskets.read(only=IdFilter(delivery.select("basket_id"))))
             after = extend_baskets(before, delivery)
         else:
             after = assemble_baskets(delivery)
@@ -57,15 +55,12 @@ def hourly_attach_rates(pairs: Sequence[tuple[str, str]], path: str) -> Follower
     """Keep, per (anchor, target) and hour, how many baskets hold the anchor and how many both."""
 
     def follow(before: DataFrame, after: DataFrame, delivery_no: int) -> None:
-        listed = F.arrays_zip(*(name_list([pair[side] for pair in pairs]) for side in (0, 1)))
-        has_target = F.array_contains("item_names", F.col("target_item")).cast("int")
-        changes = (
-            signed(before, after)
-            .dropna(subset="ts")
-            .select("*", F.inline(listed).alias("anchor_item", "target_item"))
-            .where(F.array_contains("item_names", F.col("anchor_item")))
-            .withColumn("hour_start", hour_start("ts"))
-            .withColumns({"n_anchor": F.col("sign"), "n_both": F.col("sign") * has_target})
+        changes = pair_cohorts(signed(before, after).dropna(subset="ts"), pairs).withColumns(
+            {
+                "hour_start": hour_start("ts"),
+                "n_anchor": F.col("sign"),
+                "n_both": F.expr("sign * label"),
+            }
         )
         hours = Table(after.sparkSession, path, key=["anchor_item", "target_item", "hour_start"])
         rate = {"attach_rate": F.col("n_both") / F.col("n_anchor")}
@@ -81,8 +76,11 @@ def bayes_model(candidates: Sequence[str], path: str) -> Follower:
         table = Table(after.sparkSession, path)
         if table.progress >= delivery_no:
             return
-        old, new = (candidate_examples(rows.where(~is_test()), candidates) for rows in (before, after))
-        model = naive_bayes.update(table.read(), old, new) if table.exists() else naive_bayes.fit(new)
-        table.replace(model, delivery_no)
+        removed = candidate_examples(before.where(~is_test()), candidates)
+        added = candidate_examples(after.where(~is_test()), candidates)
+        if table.exists():
+            table.replace(naive_bayes.update(table.read(), removed, added), delivery_no)
+        else:
+            table.replace(naive_bayes.fit(added), delivery_no)
 
     return follow

@@ -53,7 +53,8 @@ def add_to_totals(
         stored = table.read().join(totals, table.key, "left_semi")
         totals = summed(totals.unionByName(stored.select(totals.columns)))
     is_left = F.col(amounts[0]) > 0
-    table.upsert(totals.where(is_left).withColumns(dict(derived)), totals.where(~is_left), delivery_no)
+    kept = totals.where(is_left).withColumns(dict(derived))
+    table.upsert(kept, deleted=totals.where(~is_left), progress=delivery_no)
 
 
 def signed(before: DataFrame, after: DataFrame) -> DataFrame:

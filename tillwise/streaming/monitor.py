@@ -8,7 +8,7 @@ from tillwise.operators.baskets import item_sets
 from tillwise.operators.metrics import with_prediction
 from tillwise.operators.ordering import latest
 from tillwise.operators.score_log import SCORE_KEY, current_scores, with_outcomes
-from tillwise.operators.sizing import rows_with_ids
+from tillwise.operators.sizing import IdFilter
 from tillwise.sources.stored import Table
 from tillwise.sources.workspace import materialize
 from tillwise.streaming.deliveries import add_to_totals, for_each_delivery, signed
@@ -33,13 +33,13 @@ def monitor_scores(
         if in_force.progress >= delivery_no:
             return
         arrived = materialize(current_scores(delivery))
-        ids = arrived.select("basket_id")
-        after = with_outcomes(arrived, rows_with_ids(receipts.read(), ids)).select(
+        baskets = IdFilter(arrived.select("basket_id"))
+        after = with_outcomes(arrived, receipts.read(only=baskets)).select(
             *SCORE_KEY, "score_no", "p", "label", F.to_date("ts").alias("day")
         )
         before = after.limit(0)
         if in_force.exists():
-            nearby = rows_with_ids(in_force.read(), ids)
+            nearby = in_force.read(only=baskets)
             before = materialize(nearby.join(arrived, list(SCORE_KEY), "left_semi"))
             after = latest(before.unionByName(after), SCORE_KEY, "score_no")
         after = materialize(after)
@@ -58,4 +58,5 @@ def _update_days(days: Table, changes: DataFrame, delivery_no: int) -> None:
         "total_prob": F.expr("sign * p").cast("decimal(38,22)"),
     }
     mean = {"mean_prob": F.col("total_prob").cast("double") / F.col("n")}
-    add_to_totals(days, with_prediction(changes).withColumns(amounts), list(amounts), mean, delivery_no)
+    counted = with_prediction(changes).withColumns(amounts)
+    add_to_totals(days, counted, list(amounts), mean, delivery_no)

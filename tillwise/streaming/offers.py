@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.operators.lines import item_sales, keep_items
 from tillwise.operators.ordering import latest
 from tillwise.operators.ranking import rank_by_sales
-from tillwise.operators.sizing import rows_with_ids
+from tillwise.operators.sizing import IdFilter
 from tillwise.plans.upsell import Upseller
 from tillwise.sources.stored import Table
 from tillwise.sources.workspace import materialize
@@ -35,10 +35,10 @@ def answer_carts(
     """Append each cart's rows to the table ``suggestions``, unless it was answered before."""
 
     def answer(delivery: DataFrame, delivery_no: int) -> None:
-        suggestions = Table(carts.sparkSession, f"{folder}/suggestions")
+        suggestions = Table(carts.sparkSession, f"{folder}/suggestions", key=["cart_id", "rank"])
         if suggestions.exists():
             asked = materialize(latest(delivery, ["cart_id"], "ts"))
-            answered = rows_with_ids(suggestions.read().select("cart_id"), asked.select("cart_id"))
+            answered = suggestions.read(only=IdFilter(asked.select("cart_id")))
             delivery = asked.join(answered, "cart_id", "left_anti")
         suggestions.append(upseller.suggest_for_carts(delivery), delivery_no)
 
