@@ -144,6 +144,21 @@ def test_a_thousand_steps_take_few_passes(spark, sample_dir):
     assert 0 < passes.call_count < 25
 
 
+def test_one_enormous_basket_does_not_stall_convergence(spark):
+    # A weak penalty stands in for a great many rows.
+    rng, l2 = np.random.default_rng(0), 1e-12
+    x = rng.integers(0, 6, (300, 3))
+    y = (rng.random(300) < brute_force.sigmoid(x @ [-1.0, 0.5, -0.2] + 1)).astype(int)
+    x, y = np.vstack([x, [10**6, 10**5, 10**5]]), np.append(y, 1)
+    columns = "cart_size long, distinct_products long, total_value long, label int"
+    examples = made_up.examples(spark, np.column_stack([x, y]).tolist(), columns)
+    with patch.object(newton, "_newton_steps", side_effect=newton._newton_steps) as steps:
+        model = newton.fit(examples, l2)
+    assert steps.call_count < 20
+    p = np.array([row.p for row in sorted(logistic.score(model, examples, ["c"]).collect())])
+    assert np.abs((p - y) @ x).max() < 1e-3
+
+
 def test_wide_models_and_many_tasks_give_the_same_weights(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(newton, "MAX_HESSIAN_BYTES", 0)
     monkeypatch.setattr(descent, "MAX_CURVATURE_BYTES", 0)

@@ -89,6 +89,19 @@ def test_boosting_and_scores_from_the_stored_trees(spark, data_dir, tmp_path, mo
     assert_same_rows(scored.select("candidate", "basket_id", "label", "p"), scores)
 
 
+def test_boosting_survives_the_loss_of_everything_cached(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(boosting, "TREES_PER_REWRITE", 1)
+    examples, rewrite = read_holdout(spark, odd_dir).train, training.TrainingSet.rewrite
+    undisturbed = boosting.fit(examples, trees=3)
+
+    def rewrite_and_lose(self, change):
+        rewrite(self, change)
+        spark.catalog.clearCache()
+
+    monkeypatch.setattr(training.TrainingSet, "rewrite", rewrite_and_lose)
+    assert_same_rows(boosting.fit(examples, trees=3), undisturbed)
+
+
 def test_boosting_on_a_worked_example(spark):
     rows = list(enumerate([1, 1, 0, 0, 0, 1], 1))
     examples = made_up.examples(spark, rows, "hour int, label int")

@@ -26,7 +26,8 @@ MAX_STEPS = 200
 STEP_TOLERANCE = 1e-5
 
 # The multiples of a Newton step that are tried. Nearly separable classes call for long ones.
-STEP_LENGTHS = np.array([1, 1.4, 2, 3, 5, 0.6, 0.3, 0.1, 1e-2, 1e-3, 1e-5])
+STEP_LENGTHS = np.array([0, 0.01, 0.1, 0.3, 0.6, 1, 1.4, 2, 3, 5])
+MAX_REFINEMENTS = 20
 
 # Changes of the loss below this share of it are lost in rounding.
 LOSS_NOISE = 1e-13
@@ -47,10 +48,9 @@ class _Search:
         """The weights and a direction from them, both for raw rows."""
         return self.scaling.raw_weights(np.stack([self.weights, direction]))
 
-    def advance(self, step: np.ndarray, data_losses: np.ndarray) -> None:
-        """Move by the multiple of ``step`` that has the lowest penalised loss."""
-        options = self.weights + STEP_LENGTHS[:, None] * step
-        self.weights = options[np.argmin(data_losses + options**2 @ self.penalty / 2)]
+    def penalties(self, step: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The penalty after each multiple of ``step``."""
+        return (self.weights + lengths[:, None] * step) ** 2 @ self.penalty / 2
 
 
 def fit(
@@ -92,9 +92,8 @@ def _minimise(training: TrainingSet, searches: dict[str, _Search]) -> dict[str,
         if not steps:
             return fitted
         running = {name: searches[name] for name in steps}
-        lines = {name: search.line(steps[name]) for name, search in running.items()}
-        for name, losses in training.total(partial(_losses_along, lines)).items():
-            running[name].advance(steps[name], losses)
+        for name, length in _step_lengths(training, running, steps).items():
+            running[name].weights += length * steps[name]
     raise ArithmeticError(f"no convergence in {MAX_STEPS} steps for {sorted(running)}")
 
 
@@ -124,6 +123,29 @@ def _newton_steps(
         yield name, step, is_noise or length < STEP_TOLERANCE
 
 
+def _step_lengths(
+    training: TrainingSet, searches: dict[str, _Search], steps: dict[str, np.ndarray]
+) -> dict[str, float]:
+    """The multiple of each step that has the lowest loss.
+
+    A step that falls short has run into an outlying basket, whose curvature shows only close up.
+    The search then closes in on that point, so that the next step takes the basket into account.
+    """
+    grids, best = dict.fromkeys(steps, STEP_LENGTHS), {}
+    for _ in range(MAX_REFINEMENTS):
+        lines = {name: searches[name].line(steps[name]) for name in grids}
+        for name, losses in training.total(partial(_losses_along, lines, grids)).items():
+            grid = grids.pop(name)
+            losses = losses + searches[name].penalties(steps[name], grid)
+            at = int(losses.argmin())
+            best[name], around = grid[at], [max(at - 1, 0), min(at + 1, len(grid) - 1)]
+            if best[name] == 0 or (best[name] < 0.6 and losses[around].max() > losses[at] + 1):
+                grids[name] = np.linspace(*grid[around], len(grid))
+        if not grids:
+            break
+    return best
+
+
 def _conjugate_gradients(
     training: TrainingSet, searches: dict[str, _Search], gradients: dict[str, np.ndarray], size: int
 ) -> dict[str, np.ndarray]:
@@ -164,12 +186,12 @@ def _derivatives(points: dict[str, np.ndarray], with_hessian: bool, block: Block
             yield (name, "hessian"), hessian
 
 
-def _losses_along(lines: dict[str, np.ndarray], block: Block) -> Sums:
+def _losses_along(lines: dict[str, np.ndarray], grids: dict[str, np.ndarray], block: Block) -> Sums:
     columns, matrix = block.design()
     for name, mask in block.datasets(lines):
         start, change = (lines[name][:, columns] @ matrix.T * (1 - 2 * block.label))[:, mask]
         copies = block.copies[mask]
-        yield name, np.array([copies @ _log_loss(start + t * change) for t in STEP_LENGTHS])
+        yield name, np.array([copies @ _log_loss(start + t * change) for t in grids[name]])
 
 
 def _curvature(lines: dict[str, np.ndarray], block: Block) -> Sums:

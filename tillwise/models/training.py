@@ -21,8 +21,8 @@ from tillwise.models.blocks import EXAMPLE_COLUMNS, Block, block_columns, read_b
 from tillwise.operators.features import BASKET_FEATURES, ITEM_PREFIX, item_frequencies
 from tillwise.sources.workspace import materialize
 
-# Below this many item entries, starting a task costs more than the task saves.
-MIN_TASK_ENTRIES = 12_000
+# Tasks are sized by their item entries. Below the minimum, a task costs more than it saves.
+MIN_TASK_ENTRIES, MAX_TASK_ENTRIES = 12_000, 8_000_000
 
 # Examples are ordered by their rarest item, of which this many are told apart.
 COMMON_ITEMS = 64
@@ -50,11 +50,7 @@ class TrainingSet:
         self.spark = rows.sparkSession
         frequencies = item_frequencies(rows)
         self.features = sorted([*basket_features, *(ITEM_PREFIX + item for item in frequencies)])
-
-        cores = self.spark.sparkContext.defaultParallelism
-        self._tasks = rows.rdd.getNumPartitions()
-        if self._tasks < (worthwhile := min(cores, frequencies.total() // MIN_TASK_ENTRIES)):
-            self._tasks, rows = worthwhile, rows.repartition(worthwhile)
+        rows, self._tasks = _resized(rows, frequencies.total())
 
         # With like examples side by side, a block has few masked rows and few distinct items.
         common = name_list([item for item, _ in frequencies.most_common(COMMON_ITEMS)][::-1])
@@ -145,6 +141,18 @@ def training_set(
             training._packed.unpersist()
 
 
+def _resized(rows: DataFrame, entries: int) -> tuple[DataFrame, int]:
+    """The rows in a number of partitions that suits many short passes, and that number."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    wanted = max(min(cores, entries // MIN_TASK_ENTRIES), entries // MAX_TASK_ENTRIES, 1)
+    present = rows.rdd.getNumPartitions()
+    if present < wanted:
+        return rows.repartition(wanted), wanted
+    if present > 2 * wanted:
+        return rows.coalesce(wanted), wanted
+    return rows, present
+
+
 def _pack(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     def task(batches):
         return (_encode(tuple(block)) for _, block in read_blocks(batches, features))

@@ -30,14 +30,13 @@ FIELDS = (
     Field("id_bon", "basket_id", "bigint", r"\d{1,18}"),
     Field("data_bon", "ts", "timestamp_ntz", r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"),
     Field("retail_product_name", "item", "string", None),
-    Field("SalePriceWithVAT", "price", "decimal(18,2)", r"-?\d{1,16}(\.\d\d?)?"),
+    Field("SalePriceWithVAT", "price", "decimal(18,2)", r"-?\d{1,16}(?:\.\d\d?)?"),
 )
 HEADER = ",".join(field.heading for field in FIELDS)
 TYPED_COLUMNS = tuple(field.column for field in FIELDS)
 
 # An RFC 4180 field is quoted, with its own quotes doubled, or has no quote, comma or line break.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
-_RECORD = r"\A" + ",".join([f"(?:{_FIELD})"] * len(FIELDS)) + r"\z"
+_ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 
 _LANDED = "till_exports"
 _CSV_FILES = {"pathGlobFilter": "*.{csv,csv.gz}"}
@@ -65,25 +64,31 @@ def parse_records(exports: DataFrame) -> DataFrame:
     """Add the typed columns, a ``verdict`` (skipped, good or bad) and a bad record's ``reason``.
 
     Blank lines and headers are skipped. Quoting is removed, nothing is trimmed, and an empty
-    field is null. The reason is ``shape``, or else the first column that is not valid.
+    field is null. The reason is ``shape``, or else the first column that is not valid. The typed
+    columns mean something in good records only.
     """
-    raw = F.col("raw_line")
-    pieces = F.regexp_extract_all(F.concat(raw, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    # As a generator's output the split is computed once, not again for each filter on it.
-    split = exports.withColumn("_fields", F.explode(F.array(F.when(raw.rlike(_RECORD), pieces))))
-
-    typed, reason = {}, F.when(F.col("_fields").isNull(), "shape")
-    for index, field in enumerate(FIELDS):
-        typed[field.column] = text = _unquoted(f"_fields[{index}]")
-        if field.pattern:
-            value = F.when(text.rlike(rf"\A{field.pattern}\z"), text.try_cast(field.type))
-            typed[field.column] = value
-            reason = reason.when(text.isNotNull() & F.col(field.column).isNull(), field.column)
+    raw, texts = F.col("raw_line"), _field_texts()
+    typed = {field.column: texts[field.column].try_cast(field.type) for field in FIELDS}
+    forms = [
+        f'(?:{field.pattern}|"{field.pattern}"|""|)' if field.pattern else _ANY_FIELD
+        for field in FIELDS
+    ]
+
+    def has_fields(patterns: list[str], then: str) -> Column:
+        return raw.rlike(r"\A" + ",".join(patterns) + then)
 
     is_skipped = raw.isNull() | raw.isin("", HEADER)
+    is_real_time = texts["ts"].isNull() | typed["ts"].isNotNull()
+    # A good record costs one match. Only the others are examined further.
+    reason = (
+        F.when(is_skipped | (has_fields(forms, r"\z") & is_real_time), None)
+        .when(~has_fields([_ANY_FIELD] * len(FIELDS), r"\z"), "shape")
+        .when(~has_fields(forms[:1], ","), "basket_id")
+        .when(~(has_fields(forms[:2], ",") & is_real_time), "ts")
+        .otherwise("price")
+    )
     verdict = F.when(is_skipped, "skipped").when(F.col("reason").isNull(), "good").otherwise("bad")
-    checked = split.withColumns(typed).withColumn("reason", F.when(~is_skipped, reason))
-    return checked.withColumn("verdict", verdict).drop("_fields")
+    return exports.withColumns({**typed, "reason": reason}).withColumn("verdict", verdict)
 
 
 def read_csv_lines(
@@ -111,6 +116,19 @@ def _text_columns() -> list[Column]:
     return [file_name, F.col("value").alias("raw_line")]
 
 
+def _field_texts() -> dict[str, Column]:
+    """The unquoted fields of a good record, in which only the item can hold commas."""
+    head, tail = "substring_index(raw_line, ',', 2)", "substring_index(raw_line, ',', -1)"
+    between = f"length(raw_line) - length({head}) - length({tail}) - 2"
+    fields = {
+        "basket_id": "substring_index(raw_line, ',', 1)",
+        "ts": f"substring_index({head}, ',', -1)",
+        "item": f"substr(raw_line, length({head}) + 2, {between})",
+        "price": tail,
+    }
+    return {column: _unquoted(field) for column, field in fields.items()}
+
+
 def _unquoted(field: str) -> Column:
     inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
     return F.expr(f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')""")
