@@ -1,16 +1,15 @@
 """Thirteen baskets whose every figure can be checked by hand, and data with a planted signal."""
 
 import random
-from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.comparing import assert_same_rows
 from tillwise.models import naive_bayes, neighbours, newton
 from tillwise.operators import metrics
-from tillwise.operators.baskets import assemble_baskets
 from tillwise.operators.hits import hit_rates
 from tillwise.operators.ranking import by_expected_value, by_probability
 from tillwise.plans import addon, upsell
@@ -44,14 +43,7 @@ def holdout(spark) -> Holdout:
         for number, (time, items) in BASKETS.items()
     }
     lines = made_up.frame(spark, "receipt_lines", made_up.lines_of(baskets, PRICES))
-    train, test = lines.where("basket_id <= 8"), lines.where("basket_id > 8")
-    return replace(
-        Holdout.of(lines, DIPS),
-        train_lines=train,
-        test_lines=test,
-        train_baskets=assemble_baskets(train),
-        test_baskets=assemble_baskets(test),
-    )
+    return Holdout.of(lines, DIPS, held_out=F.col("basket_id") > 8)
 
 
 def per_dip(table: dict[int, tuple]) -> list[tuple]:

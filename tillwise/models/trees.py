@@ -19,6 +19,7 @@ from tillwise.models.growth import Grower, Splits, route
 from tillwise.models.histograms import Rules, entropy
 from tillwise.models.training import Examples, training_set
 from tillwise.operators.sizing import collect_bounded, small_frame
+from tillwise.sources.workspace import materialize
 
 MODEL_SCHEMA = (
     "candidate string, node int, depth int, feature string, threshold double, "
@@ -45,8 +46,9 @@ def fit_binned(examples: DataFrame, bins: int, rules: Rules = RULES) -> DataFram
     """The same, but ``total_value`` may only be cut at the edges of ``bins`` quantile bins.
 
     That bounds the work per level however many different totals there are. The thresholds are
-    amounts of money as usual, so scoring needs no bins. ``examples`` is read twice.
+    amounts of money as usual, so scoring needs no bins.
     """
+    examples = materialize(examples)
     cuts = examples.approxQuantile("total_value", [i / bins for i in range(1, bins)], 0.1 / bins)
     # Edges lie half a cent above the quantiles, so that no total falls on one.
     edges = sorted({(round(200 * cut) + 1) / 200 for cut in cuts or [0]})

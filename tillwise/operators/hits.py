@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.items import name_list
 from tillwise.functions.numeric import in_steps, rate
-from tillwise.operators.lines import keep_items
 from tillwise.operators.ranking import SCORE_DECIMALS
 from tillwise.operators.sizing import small_frame
 
@@ -50,19 +49,13 @@ def hit_rates(
 
 
 def fixed_list_hit_rates(
-    ranking: DataFrame,
-    test_lines: DataFrame,
-    candidates: Sequence[str],
-    ks: Sequence[int] = LIST_LENGTHS,
+    ranking: DataFrame, purchases: DataFrame, ks: Sequence[int] = LIST_LENGTHS
 ) -> DataFrame:
     """Hit rates of the ``popularity`` and ``revenue`` lists of :func:`rank_by_sales`.
 
-    Every distinct purchase of a candidate is a trial, even in a basket that holds nothing else,
+    Each of a candidate's ``purchases`` is a trial, even in a basket that holds nothing else,
     so these rates rest on more trials than a model's.
     """
-    purchases = keep_items(test_lines, candidates).groupBy(F.col("item").alias("candidate")).agg(
-        F.count_distinct("basket_id").alias("purchases")
-    )
     methods = ("popularity", "revenue")
     ranks = [F.col(f"{method}_rank").alias(method) for method in methods]
     trials = ranking.join(purchases, "candidate").unpivot("purchases", ranks, "method", "rank")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.baskets import in_baskets, money_sum
@@ -39,16 +39,23 @@ def cohort_lines(lines: DataFrame, anchor: str) -> DataFrame:
     return salted.join(cohort.hint("merge"), cohort.columns, "left_semi").select(lines.columns)
 
 
-def item_sales(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Units, revenue and mean price of each item. It works on streams as well."""
-    sales = lines.where(F.col("item").isNotNull()).groupBy(*by, "item").agg(
+def item_sales(lines: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
+    """Units, revenue, mean price and any ``extra`` aggregates per item. It works on streams too."""
+    sales = lines.where("item IS NOT NULL").groupBy(*by, "item").agg(
         F.count("*").alias("n_lines"),
         F.count("price").alias("n_priced"),
         money_sum("price").alias("revenue"),
+        *extra,
     )
     return with_mean_price(sales)
 
 
+def sales_by_side(lines: DataFrame, held_out: Column) -> DataFrame:
+    """Item sales by ``is_test``, with ``purchases``: the test baskets that hold the item."""
+    purchases = F.expr("count(DISTINCT if(is_test, basket_id, NULL)) AS purchases")
+    return item_sales(lines.withColumn("is_test", held_out), ["is_test"], [purchases])
+
+
 def with_mean_price(sales: DataFrame) -> DataFrame:
     """Add ``mean_price``, which is null for an item that never had a price."""
     return sales.withColumn("mean_price", F.try_divide(F.col("revenue").cast("double"), "n_priced"))

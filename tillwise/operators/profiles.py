@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import week_start
 from tillwise.functions.numeric import number_list
-from tillwise.operators.baskets import MONEY, in_baskets, receipt_time
+from tillwise.operators.baskets import MONEY, receipt_time
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -60,28 +60,36 @@ def sketch_daily_profile(lines: DataFrame) -> DataFrame:
 
 def quality_findings(lines: DataFrame) -> DataFrame:
     """Count the gaps and oddities that basket jobs pass over: one ``(finding, n)`` row each."""
-    line_checks = {
-        "line_without_basket": "basket_id IS NULL",
-        "line_without_ts": "ts IS NULL",
-        "line_without_item": "item IS NULL",
-        "line_without_price": "price IS NULL",
-        "line_negative_price": "price < 0",
+    # Lines without a basket form one more group, which counts toward the line findings only.
+    groups = lines.groupBy("basket_id").agg(
+        F.count("*").alias("n_lines"),
+        F.count("ts").alias("n_timed"),
+        F.count("item").alias("n_named"),
+        F.count("price").alias("n_priced"),
+        F.count_if(F.col("price") < 0).alias("n_negative"),
+        F.min("ts").alias("earliest"),
+        F.max("ts").alias("latest"),
+        receipt_time().alias("ts"),
+    )
+    line_counts = {
+        "line_without_basket": "if(basket_id IS NULL, n_lines, 0)",
+        "line_without_ts": "n_lines - n_timed",
+        "line_without_item": "n_lines - n_named",
+        "line_without_price": "n_lines - n_priced",
+        "line_negative_price": "n_negative",
     }
-    basket_checks = {
-        "basket_without_ts": "earliest IS NULL",
+    basket_tests = {
+        "basket_without_ts": "n_timed = 0",
         "basket_without_item": "n_named = 0",
         "basket_without_price": "n_priced = 0",
         "basket_mixed_ts": "earliest < latest",
         "basket_first_not_earliest": "earliest < ts",
     }
-    baskets = in_baskets(lines).groupBy("basket_id").agg(
-        F.count("item").alias("n_named"),
-        F.count("price").alias("n_priced"),
-        F.min("ts").alias("earliest"),
-        F.max("ts").alias("latest"),
-        receipt_time().alias("ts"),
+    counts = groups.selectExpr(
+        *(f"coalesce(sum({count}), 0) AS {name}" for name, count in line_counts.items()),
+        *(f"count(if({test}, basket_id, NULL)) AS {name}" for name, test in basket_tests.items()),
     )
-    return _count_findings(lines, line_checks).unionByName(_count_findings(baskets, basket_checks))
+    return counts.unpivot([], counts.columns, "finding", "n")
 
 
 def basket_percentiles(baskets: DataFrame) -> DataFrame:
@@ -133,8 +141,3 @@ def weekly_mix_drift(lines: DataFrame) -> DataFrame:
             F.least(F.sum(F.greatest(gain, F.lit(0.0))), F.lit(1.0)).alias("drift"),
         )
     )
-
-
-def _count_findings(rows: DataFrame, checks: dict[str, str]) -> DataFrame:
-    counts = rows.agg(*(F.count_if(F.expr(test)).alias(name) for name, test in checks.items()))
-    return counts.unpivot([], list(checks), "finding", "n")

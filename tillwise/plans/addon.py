@@ -11,6 +11,7 @@ from tillwise.operators.features import FEATURES_WITHOUT_HOUR
 from tillwise.operators.hits import LIST_LENGTHS, hit_rates
 from tillwise.operators.ranking import SUGGESTIONS, best_first, by_probability, top_k
 from tillwise.plans.holdout import Holdout, with_basket_items
+from tillwise.session import side_by_side
 from tillwise.sources.stored import store_all
 
 
@@ -45,8 +46,8 @@ def run(
     leak_free: bool = False,
 ) -> DataFrame:
     """Train and store the models, their largest weights and an example; return the ``report``."""
-    holdout = Holdout.of(lines, candidates, leak_free).materialized("test_baskets")
-    model = train(holdout)
+    split = Holdout.of(lines, candidates, leak_free)
+    model, holdout = side_by_side(lambda: train(split), split.prepare_tests)
     basket = holdout.first_plain_basket
     results = {
         "report": evaluate(model, holdout, ks),

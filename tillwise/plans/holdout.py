@@ -3,16 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.draws import SEED, TEST_PERCENT, is_test
+from tillwise.functions.draws import is_test
 from tillwise.functions.items import held
 from tillwise.operators.baskets import assemble_baskets, with_items
 from tillwise.operators.datasets import candidate_examples, offer_examples, trial_examples
 from tillwise.operators.hits import fixed_list_hit_rates
-from tillwise.operators.lines import item_sales, keep_items
-from tillwise.operators.ranking import best_first, candidate_prices, held_out_ranks, rank_by_sales
+from tillwise.operators.lines import keep_items, sales_by_side, with_mean_price
+from tillwise.operators.ranking import best_first, held_out_ranks, rank_by_sales
 from tillwise.sources.workspace import materialize_all
 
 
@@ -20,15 +20,15 @@ from tillwise.sources.workspace import materialize_all
 class Holdout:
     """Both sides of the basket split, and the views of them that models and baselines need.
 
+    ``sales`` has the candidates' sales on either side and outside any basket.
+
     With ``leak_free``, training totals leave out the candidate being learned, and a trial's basket
     really loses the held-out item. Without it, holding out only makes the item eligible again.
     """
 
     candidates: Sequence[str]
     leak_free: bool
-    prices: DataFrame
-    train_lines: DataFrame
-    test_lines: DataFrame
+    sales: DataFrame
     train_baskets: DataFrame
     test_baskets: DataFrame
 
@@ -38,19 +38,29 @@ class Holdout:
         lines: DataFrame,
         candidates: Sequence[str],
         leak_free: bool = False,
-        test_percent: int = TEST_PERCENT,
-        seed: int = SEED,
+        held_out: Column | None = None,
     ) -> "Holdout":
-        """Split the lines before assembling them, so that each is shuffled for one side only."""
-        held_out = is_test(test_percent, seed)
-        sides = lines.where(~held_out), lines.where(held_out)
-        prices = candidate_prices(lines, candidates)
-        return cls(candidates, leak_free, prices, *sides, *map(assemble_baskets, sides))
+        """Split the lines before assembling them, so that each is shuffled for one side only.
+
+        ``held_out`` tells the test baskets by their id; by default they are a drawn fifth.
+        """
+        held_out = is_test() if held_out is None else held_out
+        sales = sales_by_side(keep_items(lines, candidates), held_out)
+        train, test = (assemble_baskets(lines.where(side)) for side in (~held_out, held_out))
+        return cls(candidates, leak_free, sales, train, test)
 
-    def materialized(self, *names: str) -> "Holdout":
-        """A copy with the named frames computed once, for jobs that read them several times."""
-        frames = materialize_all(*(getattr(self, name) for name in names))
-        return replace(self, **dict(zip(names, frames)))
+    def prepare_tests(self) -> "Holdout":
+        """A copy with the sales and test baskets computed, for jobs that read them repeatedly."""
+        sales, test_baskets = materialize_all(self.sales, self.test_baskets)
+        return replace(self, sales=sales, test_baskets=test_baskets)
+
+    @property
+    def prices(self) -> DataFrame:
+        """``mean_price`` over all lines: at most one row per candidate, so it is broadcast."""
+        totals = self.sales.groupBy("item").agg(
+            F.sum("revenue").alias("revenue"), F.sum("n_priced").alias("n_priced")
+        )
+        return F.broadcast(with_mean_price(totals).select("item", "mean_price"))
 
     @property
     def train(self) -> DataFrame:
@@ -89,12 +99,12 @@ class Holdout:
     @property
     def sales_ranking(self) -> DataFrame:
         """The candidates ranked by their units and by their revenue in training baskets."""
-        sales = item_sales(keep_items(self.train_lines, self.candidates))
-        return rank_by_sales(sales, self.candidates)
+        return rank_by_sales(self.sales.where("NOT is_test"), self.candidates)
 
     def baselines(self, ks: Sequence[int]) -> DataFrame:
         """Hit rates of the popularity and revenue lists."""
-        return fixed_list_hit_rates(self.sales_ranking, self.test_lines, self.candidates, ks)
+        purchases = self.sales.where("is_test").selectExpr("item AS candidate", "purchases")
+        return fixed_list_hit_rates(self.sales_ranking, purchases, ks)
 
     def trial_ranks(self, scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The held-out candidate's ``rank`` in each trial, from :attr:`trials` with a ``score``."""
