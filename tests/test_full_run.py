@@ -63,6 +63,8 @@ def test_a_stopped_run_resumes_and_reports_every_stage(spark, export_folder, tmp
     ]
     assert_same_rows(summary, expected)
     assert_same_rows(run(), expected)
+    with pytest.raises(ValueError, match="other settings"):
+        full_run.run(spark, str(export_folder), output, made_up.DIPS, ANCHOR, TARGET)
 
 
 def test_command_line(spark, odd_dir, export_folder, tmp_path, capsys):

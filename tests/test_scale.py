@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tillwise.models import whole_menu
+from tillwise.models import linear, whole_menu
 from tillwise.operators import cooccurrence, ordering, sizing
 from tillwise.operators.baskets import assemble_baskets, extend_baskets
 from tillwise.operators.splits import with_stratified_split
@@ -46,6 +46,7 @@ def test_results_are_the_same_when_nothing_is_small(spark, odd_dir, settings, mo
     monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(sizing, "MAX_ID_RANGES", 1)
     monkeypatch.setattr(whole_menu, "MAX_MATRIX_MENU", 0)
+    monkeypatch.setattr(linear, "PANEL_SIZE", 3)
     monkeypatch.setattr(cooccurrence, "MAX_MATRIX_WIDTH", 4)
     assert_matches_sql(upsell.upsell_top3(spark, odd_dir), upsell_sql.UPSELL_TOP3, odd_dir)
     menu = upsell.whole_menu_upsell(spark, odd_dir)

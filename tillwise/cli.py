@@ -14,7 +14,7 @@ from tillwise.queries.catalog import all_queries
 from tillwise.session import start_session
 from tillwise.sources.exports import read_csv_lines
 from tillwise.sources.stored import store
-from tillwise.sources.tables import read_candidates, read_lines
+from tillwise.sources.tables import has_table, read_candidates, read_lines
 
 RANKING_JOBS = {"addon": addon, "upsell": upsell, "compare": comparison}
 SHOWN_ROWS = 40
@@ -44,13 +44,21 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         lines = _lines(spark, source)
         return attach.run(lines, options.anchor, options.target, output, options.leak_free)
 
-    candidates = list(dict.fromkeys(options.candidates or read_candidates(spark, source)))
+    candidates = _candidates(spark, source, options.candidates)
     if options.command == "run":
         return full_run.run(spark, source, output, candidates, options.anchor, options.target)
     job = RANKING_JOBS[options.command]
     return job.run(_lines(spark, source), candidates, output, options.k, options.leak_free)
 
 
+def _candidates(spark: SparkSession, source: str, named: list[str] | None) -> list[str]:
+    if named:
+        return list(dict.fromkeys(named))
+    if not has_table(spark, source, "addon_candidates"):
+        raise SystemExit(f"tillwise: {source} has no addon_candidates table; pass --candidates")
+    return read_candidates(spark, source)
+
+
 def _lines(spark: SparkSession, source: str) -> DataFrame:
     return read_csv_lines(spark, source) if source.endswith(".csv") else read_lines(spark, source)
 

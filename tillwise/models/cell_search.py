@@ -1,6 +1,7 @@
-"""The work of one task in the neighbour join: one tile of examples against one of training rows."""
+"""The work of one task in the neighbour join: a lane of examples against a tile of points."""
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -36,92 +37,99 @@ class Search(NamedTuple):
     slack: float
 
 
-def search_cell(search: Search, asking: pa.Table, points: pa.Table) -> pa.Table:
-    """Add each asking row's nearest points per candidate, its new bound and its further visits."""
-    points = points.sort_by("basket_id")
-    candidates = pc.list_flatten(asking["candidates"]).unique()
-    wants, offers = _memberships(asking, candidates), _memberships(points, candidates)
-    queries, vectors = _matrices(asking, points, search.vocabulary)
-    given = asking["bound"].to_numpy()
+class _Side(NamedTuple):
+    """Rows as dense vectors, and for each row and candidate whether the row takes part."""
 
-    squared, chosen = _nearest(search, queries, wants, given, vectors, offers, float)
-    excess = np.zeros_like(squared)
-    is_far = ((squared >= EXACT_SQUARES) & (squared < np.inf)).any(axis=(1, 2))
-    is_far |= np.delete(queries, VALUE_AXIS, axis=1).max(axis=1) >= EXACT_COUNTS
-    if is_far.any():
-        far = queries[is_far], wants[is_far], given[is_far]
-        exact, chosen[is_far] = _nearest(search, *far, vectors, offers, object)
-        squared[is_far] = exact
-        exact[exact == np.inf] = 0
-        excess[is_far] = np.frompyfunc(lambda value: value - int(float(value)), 1, 1)(exact)
+    vectors: np.ndarray
+    serves: np.ndarray
+
+
+def search_cell(search: Search, lane: pa.Table, tile: pa.Table) -> pa.Table:
+    """Add to each row of the lane its nearest rows of the tile, its new bound and its visits."""
+    tile = tile.sort_by("basket_id")
+    candidates = pc.list_flatten(lane["candidates"]).unique()
+    queries, points = _sides((lane, tile), candidates, search.vocabulary)
+    bound, is_home = lane["bound"].to_numpy(), lane["is_home"].to_numpy()
+    squared, excess, chosen = _nearest_exactly(search, queries, points, bound)
 
-    is_home = asking["is_home"].to_numpy()
     # At home, places without a neighbour are kept as nulls, so that no example goes missing.
-    kept = wants[:, :, None] & ((squared < np.inf) | is_home[:, None, None])
+    kept = queries.serves[:, :, None] & ((squared < np.inf) | is_home[:, None, None])
     row, candidate, _ = np.nonzero(kept)
     neighbour = pa.array(chosen[kept], mask=squared[kept] == np.inf)
     found = {
         "candidate": candidates.take(candidate),
         "squared": squared[kept],
         "excess": excess[kept],
-        "neighbour_id": points["basket_id"].combine_chunks().take(neighbour),
-        "neighbour_label": points["label"].combine_chunks().take(neighbour),
+        "neighbour_id": tile["basket_id"].combine_chunks().take(neighbour),
+        "neighbour_label": tile["label"].combine_chunks().take(neighbour),
     }
-    bound = np.minimum(given, _kth(squared, wants))
-    travels = is_home & (asking["tile"].to_numpy() == 0)
+
+    # A row meets all tiles of its home cell, but only the first sends it on to other cells.
+    bound = np.minimum(bound, _kth(squared, queries.serves))
+    travels = is_home & (lane["tile"].to_numpy() == 0)
     reach = np.where(travels, bound * MARGIN / search.slack**2, -1)
+    visits = _visits(search.cells, queries.vectors, reach, lane["cell"].to_numpy())
     return (
-        asking.set_column(asking.column_names.index("bound"), "bound", pa.array(bound))
+        lane.set_column(lane.column_names.index("bound"), "bound", pa.array(bound))
         .drop_columns(["tile", "lane"])
-        .append_column("visits", _visits(search.cells, queries, reach, asking["cell"].to_numpy()))
-        .append_column("found", _lists(row, len(queries), pa.record_batch(found).to_struct_array()))
+        .append_column("visits", visits)
+        .append_column("found", _lists(row, len(lane), pa.record_batch(found).to_struct_array()))
     )
 
 
+def _nearest_exactly(
+    search: Search, queries: _Side, points: _Side, bound: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Search with doubles, and again with Python integers for the outliers that need it."""
+    squared, chosen = _nearest(search, queries, points, bound, float)
+    excess = np.zeros_like(squared)
+    is_far = ((squared >= EXACT_SQUARES) & (squared < np.inf)).any(axis=(1, 2))
+    is_far |= np.delete(queries.vectors, VALUE_AXIS, axis=1).max(axis=1) >= EXACT_COUNTS
+    if is_far.any():
+        outliers = _Side(queries.vectors[is_far], queries.serves[is_far])
+        exact, chosen[is_far] = _nearest(search, outliers, points, bound[is_far], object)
+        squared[is_far] = exact
+        exact[exact == np.inf] = 0
+        excess[is_far] = np.frompyfunc(lambda value: value - int(float(value)), 1, 1)(exact)
+    return squared, excess, chosen
+
+
 def _nearest(
-    search: Search,
-    queries: np.ndarray,
-    wants: np.ndarray,
-    bound: np.ndarray,
-    vectors: np.ndarray,
-    offers: np.ndarray,
-    number: type,
+    search: Search, queries: _Side, points: _Side, bound: np.ndarray, number: type
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Squared distances and positions of the best vectors, by query, candidate and rank."""
-    squared = np.full((*wants.shape, search.k), np.inf, number)
+    """Squared distances and positions of the best points, by query, candidate and rank."""
+    squared = np.full((*queries.serves.shape, search.k), np.inf, number)
     chosen = np.zeros(squared.shape, np.intp)
+    if not squared.size or not len(points.vectors):
+        return squared, chosen
     limit = bound * MARGIN
     reach = limit / search.slack**2
 
     def compare(rows: np.ndarray, members: np.ndarray) -> None:
-        distances = squared_distances(queries[rows], vectors[members], number)
+        distances = squared_distances(queries.vectors[rows], points.vectors[members], number)
         is_close = distances <= limit[rows, None]
         has_close, is_needed = is_close.any(axis=1), is_close.any(axis=0)
         if not has_close.any():
             return
         rows, members = rows[has_close], members[is_needed]
-        row, candidate = np.nonzero(wants[rows])
+        row, candidate = np.nonzero(queries.serves[rows])
         options = distances[has_close][:, is_needed][row]
-        options[~offers[members].T[candidate]] = np.inf
+        options[~points.serves[members].T[candidate]] = np.inf
         entry = rows[row], candidate
         squared[entry], chosen[entry] = _keep_best(squared[entry], chosen[entry], options, members)
-        limit[rows] = np.minimum(limit[rows], _kth(squared[rows], wants[rows]) * MARGIN)
+        limit[rows] = np.minimum(limit[rows], _kth(squared[rows], queries.serves[rows]) * MARGIN)
         reach[rows] = limit[rows] / search.slack**2
 
-    def visit(box: int, rows: np.ndarray) -> None:
-        members = contents.get(box, rows[:0])
-        size = max(COMPARISONS_AT_ONCE // max(len(members) * wants.shape[1], 1), 1)
-        for start in range(0, len(rows), size):
-            compare(rows[start : start + size], members)
-
     # As between cells, a query's own box comes first and bounds the search of the others.
-    boxes = Boxes(vectors, BOX_ROWS)
-    contents = dict(boxes.within(vectors, np.zeros(len(vectors))))
-    homes = boxes.containing(queries)
-    for box in contents:
-        visit(box, np.flatnonzero(homes == box))
-    for box, rows in boxes.within(queries, reach):
-        visit(box, rows[homes[rows] != box])
+    boxes = Boxes(points.vectors, BOX_ROWS)
+    contents = dict(boxes.within(points.vectors, np.zeros(len(points.vectors))))
+    homes = boxes.containing(queries.vectors)
+    at_home = ((box, np.flatnonzero(homes == box)) for box in contents)
+    away = ((box, rows[homes[rows] != box]) for box, rows in boxes.within(queries.vectors, reach))
+    for box, rows in chain(at_home, away):
+        size = max(COMPARISONS_AT_ONCE // points.serves[contents[box]].size, 1)
+        for start in range(0, len(rows), size):
+            compare(rows[start : start + size], contents[box])
     return squared, chosen
 
 
@@ -166,17 +174,15 @@ def _scatter(lists: pa.ChunkedArray, names: pa.Array, values: np.ndarray | bool)
     return matrix[:, :-1]
 
 
-def _memberships(rows: pa.Table, candidates: pa.Array) -> np.ndarray:
-    return _scatter(rows["candidates"], candidates, True)
-
-
-def _matrices(asking: pa.Table, points: pa.Table, vocabulary: list[str]) -> Iterator[np.ndarray]:
-    """Both sides as dense vectors over the training items that occur in this tile."""
-    sides = asking, points
-    occurring = pa.concat_arrays([pc.list_flatten(side["item_names"]).unique() for side in sides])
+def _sides(
+    tables: tuple[pa.Table, ...], candidates: pa.Array, vocabulary: list[str]
+) -> Iterator[_Side]:
+    """The tables over the same columns: the basket's, and the training items that occur here."""
+    occurring = pa.concat_arrays([pc.list_flatten(rows["item_names"]).unique() for rows in tables])
     known = pa.array(vocabulary, occurring.type)
     items = known.filter(pc.is_in(known, occurring))
-    for side in sides:
-        units = pc.list_flatten(side["item_counts"]).to_numpy()
-        columns = (side[name].to_numpy() for name in BASKET_FEATURES)
-        yield np.column_stack([*columns, _scatter(side["item_names"], items, units)])
+    for rows in tables:
+        units = pc.list_flatten(rows["item_counts"]).to_numpy()
+        columns = (rows[name].to_numpy() for name in BASKET_FEATURES)
+        vectors = np.column_stack([*columns, _scatter(rows["item_names"], items, units)])
+        yield _Side(vectors, _scatter(rows["candidates"], candidates, True))

@@ -9,11 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.items import list_position
+from tillwise.functions.items import list_position, name_list
 from tillwise.operators.datasets import per_candidate
 from tillwise.operators.features import BASKET_FEATURES, INTERCEPT, feature_values
 from tillwise.operators.sizing import broadcast_if_small
 
+# One joined row carries the weights of a panel of up to this many candidates.
+PANEL_SIZE = 16
+
 
 def log_odds(
     weights: DataFrame,
@@ -24,26 +27,45 @@ def log_odds(
 ) -> DataFrame:
     """``keys``, ``candidate``, ``label`` and ``log_odds``, which are -inf without a model.
 
-    Only the features that a basket has are joined, each to one row with its weights for all
-    ``candidates``. With ``on_off`` a feature counts once if it is above zero. Any of ``keys`` that
-    the weights have too, such as a week, select among several sets of models.
+    Only the features that a basket has are joined to their weights. With ``on_off`` a feature
+    counts once if it is above zero. Any of ``keys`` that the weights have too, such as a week,
+    select among several sets of models.
     """
-    match = [*(key for key in keys if key in weights.columns), "feature"]
+    size = max(min(len(candidates), PANEL_SIZE), 1)
     index = (list_position(candidates) - 1).cast("int")
+    match = [*(key for key in keys if key in weights.columns), "feature"]
+    example = [*keys, "candidates", "label"]
+    rows = examples.repartition("basket_id").withColumn(INTERCEPT, F.lit(1))
+    if len(candidates) > size:
+        rows = _in_panels(rows, candidates, size)
+        weights = weights.withColumn("panel", F.floor(index / size))
+        match, example = [*match, "panel"], [*example, "panel"]
 
-    def for_all(aggregate: str) -> Column:
-        entries = ", ".join(aggregate.format(place) for place in range(len(candidates)))
-        return F.expr(f"CAST(array({entries}) AS array<double>)")
-
-    lookup = weights.withColumn("index", index).groupBy(*match).agg(
-        for_all("max(if(index = {}, weight, NULL))").alias("weights")
+    lookup = weights.withColumn("seat", index % size).groupBy(*match).agg(
+        _per_seat("max(if(seat = {}, weight, NULL))", size).alias("weights")
     )
-    rows = examples.repartition("basket_id").withColumn(INTERCEPT, F.lit(1))
-    example = [*keys, "candidates", "label"]
     terms = feature_values(rows, example, [INTERCEPT, *BASKET_FEATURES])
     if on_off:
         terms = terms.withColumn("value", F.expr("double(value > 0)"))
-    sums = terms.join(broadcast_if_small(lookup, width=len(candidates)), match, "left")
-    sums = sums.groupBy(*example).agg(for_all("sum(value * weights[{}])").alias("sums"))
-    odds = F.coalesce(F.get("sums", index), F.lit(float("-inf")))
+    sums = (
+        terms.join(broadcast_if_small(lookup, width=size), match, "left")
+        .groupBy(*example)
+        .agg(_per_seat("sum(value * weights[{}])", size).alias("sums"))
+    )
+    odds = F.coalesce(F.get("sums", index % size), F.lit(float("-inf")))
     return per_candidate(sums).select(*keys, "candidate", "label", odds.alias("log_odds"))
+
+
+def _in_panels(examples: DataFrame, candidates: Sequence[str], size: int) -> DataFrame:
+    """One row per example and ``panel``, with the example's candidates in that panel."""
+    members = F.slice(name_list(candidates), F.col("panel") * size + 1, size)
+    return (
+        examples.withColumn("panel", F.expr(f"explode(sequence(0, {len(candidates) // size}))"))
+        .withColumn("candidates", F.array_intersect("candidates", members))
+        .where("size(candidates) > 0")
+    )
+
+
+def _per_seat(aggregate: str, size: int) -> Column:
+    """An array of the aggregate for each seat of a panel."""
+    return F.expr(f"array({', '.join(aggregate.format(seat) for seat in range(size))})")

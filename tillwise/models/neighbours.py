@@ -16,12 +16,14 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillwise.models.cell_search import FOUND_TYPE, Search, search_cell
 from tillwise.models.regions import CENTS, Boxes
 from tillwise.operators.features import BASKET_FEATURES, item_vocabulary
+from tillwise.operators.sizing import partition_count
 from tillwise.sources.workspace import materialize, materialize_all
 
 NEIGHBOURS = 3
@@ -120,30 +122,34 @@ def _cell(cells: Boxes) -> Column:
 def _search_cells(
     points: DataFrame, search: Search, tile_rows: int, asking: DataFrame
 ) -> DataFrame:
-    """Search each asking row in its ``cell``, adding what it ``found`` and further ``visits``."""
+    """Search each asking row in its ``cell``, adding what it ``found`` and further ``visits``.
 
-    def pieces(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
+    A cell's points are divided into tiles and its asking rows into lanes, and every tile meets
+    every lane. Unless the cell is crowded there is one of each.
+    """
+
+    def pieces(rows: DataFrame, size: int, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
 
-    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
-        """Give each row one piece of its own side, and a copy for every piece of the other."""
+    lanes, tiles = pieces(asking, tile_rows // 4, "lanes"), pieces(points, tile_rows, "tiles")
+    # The grid has one row per cell, and the number of cells is bounded.
+    sizes = lanes.join(tiles, "cell", "left").fillna(1).toArrow()
+    grid = F.broadcast(asking.sparkSession.createDataFrame(sizes))
+    meetings = int(np.dot(sizes["lanes"], sizes["tiles"]))
+    tasks, place = min(max(meetings, 1), 4 * partition_count(asking)), ["cell", "tile", "lane"]
+
+    def grouped(rows: DataFrame, own: str, other: str) -> GroupedData:
         # Both sides may stem from one table; fresh aliases let the cogroup tell them apart.
-        return rows.join(grid, "cell").selectExpr(
+        dealt = rows.join(grid, "cell").selectExpr(
             *(f"{name} AS {name}" for name in rows.columns),
             f"pmod(xxhash64(basket_id), {own}s) AS {own}",
             f"explode(sequence(0, {other}s - 1)) AS {other}",
         )
+        return dealt.repartition(tasks, *place).groupBy(*place)
+
+    def task(lane: pa.Table, tile: pa.Table) -> pa.Table:
+        return search_cell(search, lane, tile)
 
-    # The grid has one row per cell, and the number of cells is bounded.
-    sizes = pieces(asking, "lanes").join(pieces(points, "tiles"), "cell", "left").fillna(1)
-    grid = F.broadcast(asking.sparkSession.createDataFrame(sizes.toArrow(), sizes.schema))
     added = {"visits": F.lit(None).cast("array<int>"), "found": F.lit(None).cast(FOUND_TYPE)}
-    place = ["cell", "tile", "lane"]
-    return (
-        spread(asking, "lane", "tile")
-        .groupBy(*place)
-        .cogroup(spread(points, "tile", "lane").groupBy(*place))
-        .applyInArrow(
-            lambda left, right: search_cell(search, left, right), asking.withColumns(added).schema
-        )
-    )
+    both = grouped(asking, "lane", "tile").cogroup(grouped(points, "tile", "lane"))
+    return both.applyInArrow(task, asking.withColumns(added).schema)

@@ -5,10 +5,12 @@ multiply the data by the size of the menu. Training therefore starts from how of
 share a basket, and scoring keeps only each basket's best suggestions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ from tillwise.operators.ranking import SCORE_DECIMALS, best_first, by_expected_v
 from tillwise.operators.sizing import broadcast_if_small, small_frame
 
 # Up to this many products the weights travel with each task; a longer menu is scored by a join.
-MAX_MATRIX_MENU = 700
+MAX_MATRIX_MENU = 1500
 
 
 def fit(baskets: DataFrame, menu: Sequence[str]) -> DataFrame:
@@ -67,33 +69,43 @@ def suggest(
         ranked = top_k(by_expected_value(scored, broadcast_if_small(prices)), best_first(menu), k)
         return ranked.select("basket_id", "rank", "candidate", "p", "score")
 
+    # Products come first, so a feature's place is also that product's place in the menu.
     features = [*(ITEM_PREFIX + item for item in menu), *FEATURES_WITHOUT_HOUR]
-    place = {feature: index for index, feature in enumerate([*features, INTERCEPT])}
-    weights = np.zeros((len(place), len(menu)))
-    weights[-1] = -np.inf
-    for candidate, feature, weight in naive_bayes.weights(model).collect():
-        weights[place[feature], place[ITEM_PREFIX + candidate]] = weight
-    known = dict(prices.where(F.col("item").isin(list(menu))).dropna().collect())
+    known = dict(prices.where(F.array_contains(name_list(menu), F.col("item"))).dropna().collect())
     price = np.array([known.get(item, 1.0) for item in menu])
+    best = partial(_best_products, _weight_matrix(model, features, menu), price, menu, k)
+    outputs = "rank int, candidate string, p double, score double"
+    return map_blocks(offer_examples(baskets, []), ["basket_id"], features, best, outputs)
 
-    def rows_of(block: Block):
-        columns, matrix = block.design()
-        columns, is_on = columns[:-1], matrix[:, :-1] > 0
-        with np.errstate(over="ignore"):
-            p = 1 / (1 + np.exp(-(is_on @ weights[columns] + weights[-1])))
-        steps = np.rint(p * price * 10.0**SCORE_DECIMALS)
-        row, column = np.nonzero(is_on & (columns < len(menu)))
-        steps[row, columns[column]] = -np.inf
-        for rank in range(1, min(k, len(menu)) + 1):
-            rows = np.flatnonzero(steps.max(axis=1) > -np.inf)
-            best = steps.argmax(axis=1)[rows]
-            steps[rows, best] = -np.inf
-            yield rows, {
-                "rank": np.full(len(rows), rank, np.int32),
-                "candidate": pa.array(menu).take(best),
-                "p": p[rows, best],
-                "score": p[rows, best] * price[best],
-            }
 
-    outputs = "rank int, candidate string, p double, score double"
-    return map_blocks(offer_examples(baskets, []), ["basket_id"], features, rows_of, outputs)
+def _weight_matrix(model: DataFrame, features: Sequence[str], menu: Sequence[str]) -> np.ndarray:
+    """A row per feature and one for the intercept, and a column per product."""
+    weights = naive_bayes.weights(model).toArrow()
+    rows = pc.index_in(weights["feature"], pa.array([*features, INTERCEPT]))
+    columns = pc.index_in(weights["candidate"], pa.array(menu, pa.utf8()))
+    matrix = np.zeros((len(features) + 1, len(menu)))
+    matrix[-1] = -np.inf
+    matrix[rows.to_numpy(), columns.to_numpy()] = weights["weight"]
+    return matrix
+
+
+def _best_products(
+    weights: np.ndarray, price: np.ndarray, menu: Sequence[str], k: int, block: Block
+) -> Iterator[tuple[np.ndarray, dict]]:
+    columns, matrix = block.design()
+    columns, is_on = columns[:-1], matrix[:, :-1] > 0
+    with np.errstate(over="ignore"):
+        p = 1 / (1 + np.exp(-(is_on @ weights[columns] + weights[-1])))
+    merit = np.rint(p * price * 10.0**SCORE_DECIMALS)
+    holder, held = np.nonzero(is_on & (columns < len(menu)))
+    merit[holder, columns[held]] = -np.inf
+    for rank in range(1, min(k, len(menu)) + 1):
+        rows = np.flatnonzero(merit.max(axis=1) > -np.inf)
+        best = merit.argmax(axis=1)[rows]
+        merit[rows, best] = -np.inf
+        yield rows, {
+            "rank": np.full(len(rows), rank, np.int32),
+            "candidate": pa.array(menu).take(best),
+            "p": p[rows, best],
+            "score": p[rows, best] * price[best],
+        }

@@ -41,6 +41,13 @@ def run(
     target: str,
 ) -> DataFrame:
     """Run the stages that have not finished, and return one summary row for each of the seven."""
+    settings = {
+        "input_folder": input_folder.rstrip("/"),
+        "candidates": list(candidates),
+        "anchor": anchor,
+        "target": target,
+    }
+    _claim(spark, output_folder, settings)
 
     def lines() -> DataFrame:
         loaded = Table(spark, f"{output_folder}/1_load/lines").read()
@@ -74,6 +81,15 @@ def run(
     return small_frame(spark, summary, SUMMARY_SCHEMA)
 
 
+def _claim(spark: SparkSession, folder: str, settings: dict) -> None:
+    """Tie the folder to one run, so that a restart never mixes results of different settings."""
+    record = Location(spark, f"{folder}/settings.json")
+    if not record.exists():
+        record.create_json(settings)
+    elif (earlier := record.read_json()) != settings:
+        raise ValueError(f"{folder} holds a run with other settings: {earlier}")
+
+
 def _finish(spark: SparkSession, stage: Stage, folder: str) -> dict:
     record = Location(spark, f"{folder}/finished.json")
     if record.exists():

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.sizing import broadcast_if_small
-from tillwise.sources.files import Location
-from tillwise.sources.tables import read_table, stream_table, table_path
+from tillwise.sources.tables import has_table, read_table, stream_table
 from tillwise.sources.workspace import materialize
 
 
@@ -48,14 +47,14 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     If the folder has the table ``till_exports``, into which such files were landed line by line,
     that is read instead.
     """
-    if Location(spark, table_path(folder, _LANDED)).exists():
+    if has_table(spark, folder, _LANDED):
         return read_table(spark, folder, _LANDED)
     return _numbered(spark.read.text(folder, **_CSV_FILES), _text_columns(), "record_no")
 
 
 def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The same records as a stream, without numbers; files added to the folder are deliveries."""
-    if Location(spark, table_path(folder, _LANDED)).exists():
+    if has_table(spark, folder, _LANDED):
         return stream_table(spark, folder, _LANDED).drop("record_no")
     return spark.readStream.text(folder, **_CSV_FILES).select(*_text_columns())
 
