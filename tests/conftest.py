@@ -3,6 +3,7 @@ import os
 import pytest
 
 from tests import made_up
+from tillwise.queries import ANCHOR, TARGET
 from tillwise.session import start_session
 
 
@@ -60,6 +61,15 @@ def empty_dir(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), settings)
 
 
+@pytest.fixture(scope="session")
+def untrained_dir(tmp_path_factory) -> str:
+    """One basket on each side, which leaves the target without a single training row."""
+    baskets = {1: (None, [TARGET]), 7: (made_up.SKIPPED_HOUR, [ANCHOR, TARGET])}
+    lines = made_up.lines_of(baskets, {ANCHOR: 20, TARGET: 3})
+    tables = {**made_up.odd_tables(), "receipt_lines": lines}
+    return made_up.write_tables(tmp_path_factory.mktemp("untrained"), tables)
+
+
 @pytest.fixture(scope="session", params=["sample_dir", "odd_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)

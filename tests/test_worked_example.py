@@ -10,6 +10,7 @@ from tests import made_up
 from tests.comparing import assert_same_rows
 from tillwise.models import naive_bayes, neighbours, newton
 from tillwise.operators import metrics
+from tillwise.operators.features import count_columns
 from tillwise.operators.hits import hit_rates
 from tillwise.operators.ranking import by_expected_value, by_probability
 from tillwise.plans import addon, upsell
@@ -51,6 +52,11 @@ def per_dip(table: dict[int, tuple]) -> list[tuple]:
     return [(basket, dip, float(p)) for basket, dip, p in cells if p is not None]
 
 
+def test_count_columns_for_chosen_items(holdout):
+    matrix = count_columns(holdout.train_baskets.where("basket_id < 4"), ["cola", "aioli"])
+    assert_same_rows(matrix, [(1, 0, 1), (2, 0, 2), (3, 1, 0)])
+
+
 def test_naive_bayes(holdout):
     model = naive_bayes.fit(holdout.train)
     sizes = model.select("candidate", "n0", "n1").distinct()

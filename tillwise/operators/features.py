@@ -30,6 +30,10 @@ INTERCEPT = "intercept"
 # Layouts with one position per item keep the list of names in memory.
 MAX_VOCABULARY = 1_000_000
 
+# Each item's units and its place in the column ``vocabulary``, from 1; 0 if it is not there.
+_PLACED_ITEMS = """zip_with(item_names, item_counts,
+    (item, units) -> struct(int(array_position(vocabulary, item)) AS place, units AS units))"""
+
 
 def feature_values(
     rows: DataFrame, keep: Sequence[str], basket_features: Sequence[str] = BASKET_FEATURES
@@ -68,10 +72,11 @@ def item_vocabulary(rows: DataFrame) -> list[str]:
 def count_columns(baskets: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     """The dense count matrix, in which column ``item_<i>`` counts ``vocabulary[i]``.
 
-    Columns are numbered because item names may differ only in case, or be empty.
+    Columns are numbered because item names may differ only in case, or be empty. Items
+    outside the vocabulary are left out.
     """
-    places = F.transform("item_names", lambda item: F.array_position(name_list(vocabulary), item))
-    sparse = baskets.select("basket_id", F.map_from_arrays(places, "item_counts").alias("counts"))
+    counts = f"map_from_entries(filter({_PLACED_ITEMS}, entry -> entry.place > 0)) AS counts"
+    sparse = baskets.withColumn("vocabulary", name_list(vocabulary)).selectExpr("basket_id", counts)
     columns = (f"coalesce(counts[{i + 1}], 0) AS item_{i}" for i in range(len(vocabulary)))
     return sparse.selectExpr("basket_id", *columns)
 
@@ -86,8 +91,6 @@ def align_counts(train: DataFrame, examples: DataFrame) -> DataFrame:
     layouts = per_candidate(seen).groupBy("candidate").agg(
         F.sort_array(F.collect_set("item")).alias("vocabulary")
     )
-    entries = """zip_with(item_names, item_counts,
-        (item, units) -> struct(int(array_position(vocabulary, item)) AS place, units AS units))"""
     # Items and vocabulary have the same order, so the counts are runs of zeros between entries.
     counts = """aggregate(filter(entries, entry -> entry.place > 0), array_repeat(0L, 0),
         (done, entry) ->
@@ -98,7 +101,7 @@ def align_counts(train: DataFrame, examples: DataFrame) -> DataFrame:
         per_candidate(spread(examples))
         .join(broadcast_if_small(layouts), "candidate", "left")
         .withColumn("vocabulary", F.coalesce("vocabulary", name_list([])))
-        .withColumn("entries", F.expr(entries))
+        .withColumn("entries", F.expr(_PLACED_ITEMS))
         .withColumns({"counts": F.expr(counts), "dropped_lines": F.expr(dropped)})
         .drop("vocabulary", "entries")
     )

@@ -84,9 +84,13 @@ class AttachStudy:
         return stepped, converged
 
     def predictions(self, **models: DataFrame) -> DataFrame:
-        """``p`` and ``prediction`` for every test basket and named ``model``, in one pass."""
+        """``p`` and ``prediction`` for every test basket and named ``model``, in one pass.
+
+        There are none if there was nothing to train on.
+        """
         named = (rows.withColumn("candidate", F.lit(name)) for name, rows in models.items())
-        examples = self.test.withColumn("candidates", name_list(models))
+        test = self.test.limit(0) if self.train.isEmpty() else self.test
+        examples = test.withColumn("candidates", name_list(models))
         scored = logistic.score(reduce(DataFrame.unionByName, named), examples, list(models))
         return metrics.with_prediction(scored.withColumnRenamed("candidate", "model"))
 
@@ -180,14 +184,12 @@ def study_pairs(lines: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
 def _compare(study: AttachStudy, predicted: DataFrame) -> DataFrame:
     baseline = metrics.with_prediction(majority.score(study.train, study.test))
     everything = predicted.unionByName(baseline.withColumn("model", F.lit("majority")))
-    n_train = study.train.count()
     return (
         metrics.classification_metrics(everything, ["model"])
         .join(metrics.roc_auc(predicted, ["model"]), "model", "left")
-        .where(F.lit(n_train > 0))
         .select(
             "model",
-            F.lit(n_train).cast("bigint").alias("n_train"),
+            F.lit(study.train.count()).cast("bigint").alias("n_train"),
             F.col("n").alias("n_test"),
             "accuracy",
             "precision",
