@@ -7,7 +7,9 @@
 4. It is then sent only to the other cells within that bound, and the best k of all win.
 
 The cuts come from a sample, but they only balance the work and never change the result. Crowded
-cells are tiled on both sides, so no task receives more than a bounded number of rows.
+cells are tiled on both sides, so no task receives more than a bounded number of rows. The work of an
+exact search still grows faster than the data, because unusual baskets have distant neighbours;
+``slack`` trades a bounded error for less of it.
 """
 
 import math
@@ -38,10 +40,14 @@ MIN_SAMPLES = 4_000
 
 
 def score(
-    train: DataFrame, examples: DataFrame, keys: Sequence[str] = ("basket_id",), k: int = NEIGHBOURS
+    train: DataFrame,
+    examples: DataFrame,
+    keys: Sequence[str] = ("basket_id",),
+    k: int = NEIGHBOURS,
+    slack: float = 1.0,
 ) -> DataFrame:
-    """``p``, the share of buyers among the neighbours, and ``last_distance`` to the farthest."""
-    return _ranked(train, examples, keys, k, 1.0).groupBy(*keys, "candidate", "label").agg(
+    """``p``, the share of buyers among the :func:`nearest`, and ``last_distance`` to the k-th."""
+    return _ranked(train, examples, keys, k, slack).groupBy(*keys, "candidate", "label").agg(
         F.zeroifnull(F.avg("neighbour_label")).alias("p"), F.max("distance").alias("last_distance")
     )
 
