@@ -11,8 +11,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.sizing import small_frame
 from tillwise.queries import ANCHOR, TARGET
+from tillwise.sizing import small_frame
 from tillwise.sources.exports import HEADER
 from tillwise.sources.tables import SCHEMAS
 

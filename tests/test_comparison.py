@@ -5,9 +5,9 @@ import numpy as np
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tillwise.operators.hits import leaderboard
-from tillwise.operators.sizing import small_frame
 from tillwise.queries import families
 from tillwise.queries.datasets import read_holdout
+from tillwise.sizing import small_frame
 from tillwise.sources.stored import Table
 
 KS = (1, 3, 5)

@@ -8,10 +8,10 @@ import pytest
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tillwise.operators import metrics
-from tillwise.operators.sizing import small_frame
 from tillwise.queries import outside, receipts
 from tillwise.queries.outside_sql import JUDGED
 from tillwise.queries.receipts_sql import BASKET_TABLE
+from tillwise.sizing import small_frame
 
 TIED_SCORES = [(1, 0.9), (1, 0.8), (0, 0.8), (1, 0.5), (0, 0.5), (0, 0.3), (1, 0.2), (0, 0.1)]
 

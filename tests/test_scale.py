@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tillwise import sizing
 from tillwise.models import linear, whole_menu
-from tillwise.operators import cooccurrence, ordering, sizing
+from tillwise.operators import cooccurrence, ordering
 from tillwise.operators.baskets import assemble_baskets, extend_baskets
 from tillwise.operators.splits import with_stratified_split
 from tillwise.queries import changes, changes_sql, receipts, receipts_sql, upsell, upsell_sql

@@ -9,10 +9,11 @@ from pyspark.errors import SparkRuntimeException
 
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
-from tillwise.operators.sizing import IdFilter, small_frame
+from tillwise import workspace
 from tillwise.plans import refresh
 from tillwise.queries import changes, changes_sql, receipts, receipts_sql, upsell_sql
-from tillwise.sources import stored, workspace
+from tillwise.sizing import IdFilter, small_frame
+from tillwise.sources import stored
 from tillwise.sources.stored import Table
 from tillwise.sources.tables import read_lines, read_table
 
@@ -28,6 +29,9 @@ def test_a_failed_write_leaves_the_earlier_version(spark, tmp_path):
     table.replace(spark.range(5), progress=7)
     assert (table.version, table.progress, table.read().count()) == (2, 7, 5)
     assert table.read(version=1).count() == 3
+    unused = table.unused_folders()
+    assert (len(unused), len(table.unused_folders(keep_versions=2))) == (2, 1)
+    assert not any(folder in file for folder in unused for file in table.read().inputFiles())
 
 
 @pytest.mark.parametrize("size", [10, 20_000], ids=["changes rival the table", "changes are small"])

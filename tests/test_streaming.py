@@ -9,6 +9,9 @@ from tillwise.plans.refresh import LineStore
 from tillwise.queries import changes_sql, streams, streams_sql
 from tillwise.sources.exports import HEADER
 from tillwise.sources.files import Location
+from tillwise.sources.stored import Table
+from tillwise.sources.tables import read_attach_pairs, stream_table
+from tillwise.streaming import baskets
 
 # Each query with the table that it streams, and the tables that it writes for a delivery.
 STREAMS = {
@@ -58,6 +61,26 @@ def test_shuffled_deliveries_with_a_crash_after_every_write(spark, odd_dir, tmp_
         assert_matches_sql(merged, changes_sql.LINE_FEED_MERGE, odd_dir)
 
 
+def test_one_polling_stream_feeds_several_followers(spark, odd_dir, tmp_path):
+    rows = made_up.odd_tables()["receipt_lines"]
+    for delivery in range(2):
+        path = tmp_path / "receipt_lines.parquet" / f"{delivery}.parquet"
+        made_up.write_table(path, "receipt_lines", rows[delivery::2])
+    followers = [
+        baskets.hourly_attach_rates(read_attach_pairs(spark, odd_dir), f"{tmp_path}/hours"),
+        baskets.bayes_model(made_up.CANDIDATES, f"{tmp_path}/model"),
+    ]
+    lines = stream_table(spark, str(tmp_path), "receipt_lines", files_per_delivery=1)
+    query = baskets.track_baskets(lines, str(tmp_path), "1 second", followers)
+    query.processAllAvailable()
+    query.stop()
+
+    hours, model = Table(spark, f"{tmp_path}/hours"), Table(spark, f"{tmp_path}/model")
+    assert hours.version == model.version == 2
+    assert_matches_sql(hours.read(), streams_sql.STREAM_HOURLY_ATTACH_RATE, odd_dir)
+    assert_matches_sql(model.read(), streams_sql.STREAM_BAYES_MODEL, odd_dir)
+
+
 def test_csv_files_are_loaded_as_they_arrive(spark, tmp_path):
     source, output = tmp_path / "in", str(tmp_path / "out")
     source.mkdir()

@@ -18,7 +18,7 @@ from tillwise.models.growth import ColumnReader, Grower, Splits, Tree, route
 from tillwise.models.histograms import Rules, gini
 from tillwise.models.training import Examples, TrainingSet, training_set
 from tillwise.models.trees import MAX_NODES, collect_trees
-from tillwise.operators.sizing import collect_bounded, small_frame
+from tillwise.sizing import collect_bounded, small_frame
 
 MODEL_SCHEMA = (
     "candidate string, round_no int, error double, alpha double, "

@@ -23,7 +23,7 @@ from tillwise.models.blocks import Block
 from tillwise.models.logistic import MODEL_SCHEMA
 from tillwise.models.scaling import Scaling, fit_scalings
 from tillwise.models.training import Examples, Sums, TrainingSet, training_set
-from tillwise.operators.sizing import small_frame
+from tillwise.sizing import small_frame
 
 LOSS_SCHEMA = "iteration int, loss double"
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.items import list_position, name_list
 from tillwise.operators.datasets import per_candidate
 from tillwise.operators.features import BASKET_FEATURES, INTERCEPT, feature_values
-from tillwise.operators.sizing import broadcast_if_small
+from tillwise.sizing import broadcast_if_small
 
 # One joined row carries the weights of a panel of up to this many candidates.
 PANEL_SIZE = 16

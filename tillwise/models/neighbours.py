@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from tillwise.models.cell_search import FOUND_TYPE, Search, search_cell
 from tillwise.models.regions import CENTS, Boxes
 from tillwise.operators.features import BASKET_FEATURES, item_vocabulary
-from tillwise.operators.sizing import partition_count
-from tillwise.sources.workspace import materialize, materialize_all
+from tillwise.sizing import partition_count
+from tillwise.workspace import materialize, materialize_all
 
 NEIGHBOURS = 3
 VECTOR_COLUMNS = ("candidates", "item_names", "item_counts", *BASKET_FEATURES)

@@ -18,7 +18,7 @@ from tillwise.models.logistic import MODEL_SCHEMA
 from tillwise.models.scaling import Scaling, fit_scalings
 from tillwise.models.training import Examples, Sums, TrainingSet, training_set
 from tillwise.operators.features import BASKET_FEATURES
-from tillwise.operators.sizing import small_frame
+from tillwise.sizing import small_frame
 
 MAX_STEPS = 200
 

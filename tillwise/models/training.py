@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.items import name_list
 from tillwise.models.blocks import EXAMPLE_COLUMNS, Block, block_columns, read_blocks
 from tillwise.operators.features import BASKET_FEATURES, ITEM_PREFIX, item_frequencies
-from tillwise.sources.workspace import materialize
+from tillwise.workspace import materialize
 
 # Tasks are sized by their item entries. Below the minimum, a task costs more than it saves.
 MIN_TASK_ENTRIES, MAX_TASK_ENTRIES = 12_000, 8_000_000

@@ -18,8 +18,8 @@ from tillwise.models.blocks import Block, score_blocks
 from tillwise.models.growth import Grower, Splits, route
 from tillwise.models.histograms import Rules, entropy
 from tillwise.models.training import Examples, training_set
-from tillwise.operators.sizing import collect_bounded, small_frame
-from tillwise.sources.workspace import materialize
+from tillwise.sizing import collect_bounded, small_frame
+from tillwise.workspace import materialize
 
 MODEL_SCHEMA = (
     "candidate string, node int, depth int, feature string, threshold double, "

@@ -27,7 +27,7 @@ from tillwise.operators.features import (
     active_features,
 )
 from tillwise.operators.ranking import SCORE_DECIMALS, best_first, by_expected_value, top_k
-from tillwise.operators.sizing import broadcast_if_small, small_frame
+from tillwise.sizing import broadcast_if_small, small_frame
 
 # Up to this many products the weights travel with each task; a longer menu is scored by a join.
 MAX_MATRIX_MENU = 1500

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.items import absent, amount_of, held, name_list
 from tillwise.operators.baskets import MONEY, with_items
-from tillwise.operators.sizing import small_frame
+from tillwise.sizing import small_frame
 
 TOTALS = ("cart_size", "distinct_products", "total_value")
 

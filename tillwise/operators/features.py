@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.items import name_list
 from tillwise.operators.datasets import per_candidate
-from tillwise.operators.sizing import broadcast_if_small, collect_bounded, spread
+from tillwise.sizing import broadcast_if_small, collect_bounded, spread
 
 BASKET_FEATURES = (
     "cart_size",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.items import name_list
 from tillwise.functions.numeric import in_steps, rate
 from tillwise.operators.ranking import SCORE_DECIMALS
-from tillwise.operators.sizing import small_frame
+from tillwise.sizing import small_frame
 
 LIST_LENGTHS = (1, 3, 5)
 

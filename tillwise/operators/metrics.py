@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import in_steps, number_list, rate
 from tillwise.operators.ordering import running_totals, with_falling_bands, with_following
-from tillwise.sources.workspace import materialize
+from tillwise.workspace import materialize
 
 # Each class is summed up by 500 quantiles that are off by at most one rank in 10,000, which
 # puts the estimated area within 0.0022 of the true one.

@@ -6,7 +6,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.sizing import partition_count
+from tillwise.sizing import partition_count
 
 BAND = "_band"
 MAX_BANDS = 1 << 16

@@ -14,7 +14,7 @@ from tillwise.functions.items import list_position
 from tillwise.functions.numeric import in_steps
 from tillwise.operators.baskets import MONEY
 from tillwise.operators.lines import item_sales, keep_items
-from tillwise.operators.sizing import small_frame
+from tillwise.sizing import small_frame
 
 SUGGESTIONS = 3
 SCORE_DECIMALS = 12

@@ -17,7 +17,7 @@ from tillwise.operators.ranking import (
     held_out_ranks,
     top_k,
 )
-from tillwise.sources.workspace import materialize
+from tillwise.workspace import materialize
 
 SCORE_KEY = ("basket_id", "scorer", "candidate")
 

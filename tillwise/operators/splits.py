@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.draws import SEED, TEST_PERCENT, draw, draw_number, is_test, side
 from tillwise.operators.ordering import BAND, band_count, running_totals
-from tillwise.sources.workspace import materialize
+from tillwise.workspace import materialize
 
 
 def with_split(frame: DataFrame, test_percent: int = TEST_PERCENT, seed: int = SEED) -> DataFrame:

@@ -16,7 +16,6 @@ from tillwise.operators.baskets import assemble_baskets, in_baskets
 from tillwise.operators.datasets import attach_examples, hide_item, pair_cohorts
 from tillwise.operators.features import fit_scalers, standardize
 from tillwise.operators.lines import keep_items
-from tillwise.operators.sizing import small_frame
 from tillwise.operators.splits import (
     held_out_side,
     label_balance,
@@ -24,8 +23,9 @@ from tillwise.operators.splits import (
     with_stratified_split,
 )
 from tillwise.session import side_by_side
+from tillwise.sizing import small_frame
 from tillwise.sources.stored import store, store_all
-from tillwise.sources.workspace import materialize
+from tillwise.workspace import materialize
 
 PENALTIES = (1, 10, 100, 1000, 10_000)
 

@@ -18,8 +18,8 @@ from tillwise.operators.datasets import candidate_examples
 from tillwise.operators.hits import LIST_LENGTHS, hit_rates
 from tillwise.operators.lines import item_sales, keep_items, with_mean_price
 from tillwise.operators.ranking import best_first, by_expected_value, held_out_ranks
-from tillwise.operators.sizing import broadcast_if_small, collect_bounded, small_frame
-from tillwise.sources.workspace import materialize
+from tillwise.sizing import broadcast_if_small, collect_bounded, small_frame
+from tillwise.workspace import materialize
 
 WEEK = "week_start"
 MAX_WEEKS = 50_000

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.profiles import profile_lines
-from tillwise.operators.sizing import small_frame
 from tillwise.plans import addon, attach, ingest, prepare, upsell
+from tillwise.sizing import small_frame
 from tillwise.sources.exports import read_exports
 from tillwise.sources.files import Location
 from tillwise.sources.stored import Table, store

@@ -13,7 +13,7 @@ from tillwise.operators.datasets import candidate_examples, offer_examples, tria
 from tillwise.operators.hits import fixed_list_hit_rates
 from tillwise.operators.lines import keep_items, sales_by_side, with_mean_price
 from tillwise.operators.ranking import best_first, held_out_ranks, rank_by_sales
-from tillwise.sources.workspace import materialize_all
+from tillwise.workspace import materialize_all
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.sizing import broadcast_if_small
+from tillwise.sizing import broadcast_if_small
 from tillwise.sources.exports import TYPED_COLUMNS, parse_records
 from tillwise.sources.stored import store
 

@@ -13,7 +13,7 @@ from tillwise.operators.baskets import (
     with_items,
 )
 from tillwise.operators.features import BASKET_FEATURES, count_columns, item_vocabulary
-from tillwise.operators.sizing import small_frame
+from tillwise.sizing import small_frame
 from tillwise.sources.stored import store, store_all
 
 log = logging.getLogger(__name__)

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tillwise.models import naive_bayes
 from tillwise.operators.baskets import SUMMARY_COLUMNS, summarize_baskets
 from tillwise.operators.ordering import latest
-from tillwise.operators.sizing import IdFilter
 from tillwise.plans.holdout import Holdout
+from tillwise.sizing import IdFilter
 from tillwise.sources.stored import Table
 from tillwise.sources.tables import LINE_COLUMNS
-from tillwise.sources.workspace import materialize
+from tillwise.workspace import materialize
 
 
 class LineStore:

@@ -8,7 +8,7 @@ from tillwise.plans.holdout import with_basket_items
 from tillwise.queries.datasets import read_holdout
 from tillwise.sources.stored import store
 from tillwise.sources.tables import read_candidates, read_lines
-from tillwise.sources.workspace import materialize, output_folder
+from tillwise.workspace import materialize, output_folder
 
 
 def addon_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

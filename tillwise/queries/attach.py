@@ -8,7 +8,7 @@ from tillwise.operators.features import BASKET_FEATURES
 from tillwise.plans import attach
 from tillwise.queries import ANCHOR, TARGET
 from tillwise.sources.tables import read_attach_pairs, read_lines
-from tillwise.sources.workspace import materialize, output_folder
+from tillwise.workspace import materialize, output_folder
 
 
 def attach_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

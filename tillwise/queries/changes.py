@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.plans import refresh
 from tillwise.plans.refresh import LineStore
 from tillwise.sources.tables import read_candidates, read_lines, read_table
-from tillwise.sources.workspace import output_folder
+from tillwise.workspace import output_folder
 
 
 def line_feed_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

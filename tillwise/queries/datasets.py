@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.items import absent
 from tillwise.operators import datasets, features, splits
 from tillwise.operators.baskets import assemble_baskets, in_baskets, item_sets, with_items
-from tillwise.operators.sizing import broadcast_if_small
 from tillwise.plans.holdout import Holdout
+from tillwise.sizing import broadcast_if_small
 from tillwise.sources.tables import read_candidates, read_lines, read_table
 
 

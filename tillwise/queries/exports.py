@@ -8,7 +8,7 @@ from tillwise.queries import ANCHOR, TARGET
 from tillwise.sources.exports import read_exports
 from tillwise.sources.stored import store
 from tillwise.sources.tables import read_candidates
-from tillwise.sources.workspace import output_folder
+from tillwise.workspace import output_folder
 
 
 def csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

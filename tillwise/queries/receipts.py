@@ -9,7 +9,7 @@ from tillwise.operators import baskets, cooccurrence, lines, profiles
 from tillwise.plans import prepare
 from tillwise.queries import ANCHOR, TARGET
 from tillwise.sources.tables import read_candidates, read_lines
-from tillwise.sources.workspace import output_folder
+from tillwise.workspace import output_folder
 
 log = logging.getLogger(__name__)
 

@@ -13,8 +13,8 @@ from tillwise.queries.datasets import read_holdout
 from tillwise.sources.exports import stream_exports
 from tillwise.sources.stored import Table
 from tillwise.sources.tables import read_attach_pairs, read_candidates, read_lines, stream_table
-from tillwise.sources.workspace import output_folder
 from tillwise.streaming import baskets, lines, monitor, offers
+from tillwise.workspace import output_folder
 
 
 def stream_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

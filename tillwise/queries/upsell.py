@@ -6,14 +6,14 @@ from tillwise.models import naive_bayes
 from tillwise.operators.hits import hit_rates
 from tillwise.operators.metrics import calibration_bands
 from tillwise.operators.ranking import slot_exposure
-from tillwise.operators.sizing import small_frame
 from tillwise.plans import backtest, upsell
 from tillwise.plans.holdout import with_basket_items
 from tillwise.plans.upsell import Upseller
 from tillwise.queries.datasets import read_holdout
+from tillwise.sizing import small_frame
 from tillwise.sources.stored import store
 from tillwise.sources.tables import read_candidates, read_lines, read_table
-from tillwise.sources.workspace import materialize, output_folder
+from tillwise.workspace import materialize, output_folder
 
 
 def upsell_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,9 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.sizing import broadcast_if_small
+from tillwise.sizing import broadcast_if_small
 from tillwise.sources.tables import has_table, read_table, stream_table
-from tillwise.sources.workspace import materialize
+from tillwise.workspace import materialize
 
 
 class Field(NamedTuple):

@@ -21,6 +21,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
+    def children(self) -> list[str]:
+        """The names of what lies directly in this folder."""
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+
     def size(self) -> int:
         """Bytes stored in or under this location."""
         return self._fs.getContentSummary(self._path).getLength()

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.operators.ordering import latest
-from tillwise.operators.sizing import IdFilter
 from tillwise.session import side_by_side
+from tillwise.sizing import IdFilter
 from tillwise.sources.files import Location
 
 # Appended parts and upserted change sets are folded together when there are this many.
@@ -93,6 +93,13 @@ class Table:
             self._fold_changes(manifest)
         self._commit(manifest, progress)
 
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders that the newest versions do not need, to be expired while no job writes."""
+        kept = map(self._manifest, range(self.version, 0, -1)[:keep_versions])
+        used = {folder for manifest in kept for folder in manifest["parts"] + manifest["changes"]}
+        written = (f"data/{name}" for name in Location(self.spark, f"{self.path}/data").children())
+        return [f"{self.path}/{folder}" for folder in written if folder not in used]
+
     def _fold_parts(self, manifest: dict) -> None:
         """Merge the smaller half of the parts into one."""
         parts, half = sorted(manifest["parts"], key=self._size), len(manifest["parts"]) // 2 + 1

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators.sizing import collect_bounded
+from tillwise.sizing import collect_bounded
 from tillwise.sources.files import Location
 
 LINE_COLUMNS = ("line_no", "basket_id", "ts", "item", "price")

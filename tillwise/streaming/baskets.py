@@ -15,10 +15,10 @@ from tillwise.functions.draws import is_test
 from tillwise.models import naive_bayes
 from tillwise.operators.baskets import assemble_baskets, extend_baskets
 from tillwise.operators.datasets import candidate_examples, pair_cohorts
-from tillwise.operators.sizing import IdFilter
+from tillwise.sizing import IdFilter
 from tillwise.sources.stored import Table
-from tillwise.sources.workspace import materialize
 from tillwise.streaming.deliveries import add_to_totals, for_each_delivery, signed
+from tillwise.workspace import materialize
 
 Follower = Callable[[DataFrame, DataFrame, int], None]
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwise.sources.stored import Table
-from tillwise.sources.workspace import materialize
+from tillwise.workspace import materialize
 
 
 def writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:

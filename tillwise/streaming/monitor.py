@@ -8,10 +8,10 @@ from tillwise.operators.baskets import item_sets
 from tillwise.operators.metrics import with_prediction
 from tillwise.operators.ordering import latest
 from tillwise.operators.score_log import SCORE_KEY, current_scores, with_outcomes
-from tillwise.operators.sizing import IdFilter
+from tillwise.sizing import IdFilter
 from tillwise.sources.stored import Table
-from tillwise.sources.workspace import materialize
 from tillwise.streaming.deliveries import add_to_totals, for_each_delivery, signed
+from tillwise.workspace import materialize
 
 
 def monitor_scores(

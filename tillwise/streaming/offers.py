@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.operators.lines import item_sales, keep_items
 from tillwise.operators.ordering import latest
 from tillwise.operators.ranking import rank_by_sales
-from tillwise.operators.sizing import IdFilter
 from tillwise.plans.upsell import Upseller
+from tillwise.sizing import IdFilter
 from tillwise.sources.stored import Table
-from tillwise.sources.workspace import materialize
 from tillwise.streaming.deliveries import for_each_delivery, writer
+from tillwise.workspace import materialize
 
 
 def rank_candidates(
