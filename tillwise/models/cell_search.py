@@ -100,7 +100,7 @@ def _nearest(
     """Squared distances and positions of the best points, by query, candidate and rank."""
     squared = np.full((*queries.serves.shape, search.k), np.inf, number)
     chosen = np.zeros(squared.shape, np.intp)
-    if not squared.size or not len(points.vectors):
+    if not len(points.vectors):
         return squared, chosen
     limit = bound * MARGIN
     reach = limit / search.slack**2

@@ -7,9 +7,10 @@
 4. It is then sent only to the other cells within that bound, and the best k of all win.
 
 The cuts come from a sample, but they only balance the work and never change the result. Crowded
-cells are tiled on both sides, so no task receives more than a bounded number of rows. The work of an
-exact search still grows faster than the data, because unusual baskets have distant neighbours;
-``slack`` trades a bounded error for less of it.
+cells are tiled on both sides, so no task receives more than a bounded number of rows.
+
+The work of an exact search grows faster than the data, because unusual baskets have distant
+neighbours. ``slack`` trades a bounded error for less of it.
 """
 
 import math
@@ -21,6 +22,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillwise.models.cell_search import FOUND_TYPE, Search, search_cell
 from tillwise.models.regions import CENTS, Boxes
@@ -153,9 +155,12 @@ def _search_cells(
         )
         return dealt.repartition(tasks, *place).groupBy(*place)
 
+    added = {"visits": F.lit(None).cast("array<int>"), "found": F.lit(None).cast(FOUND_TYPE)}
+    schema = asking.withColumns(added).schema
+    nothing = to_arrow_schema(schema).empty_table()
+
     def task(lane: pa.Table, tile: pa.Table) -> pa.Table:
-        return search_cell(search, lane, tile)
+        return search_cell(search, lane, tile) if len(lane) else nothing
 
-    added = {"visits": F.lit(None).cast("array<int>"), "found": F.lit(None).cast(FOUND_TYPE)}
     both = grouped(asking, "lane", "tile").cogroup(grouped(points, "tile", "lane"))
-    return both.applyInArrow(task, asking.withColumns(added).schema)
+    return both.applyInArrow(task, schema)
