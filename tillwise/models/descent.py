@@ -8,7 +8,7 @@ A step per Spark job would read the data a thousand times. Here one pass serves
    replayed ones. The replay is the next guess.
 
 Where a replay reproduces its guess, its gradients needed no correction, so it is the plain
-step-by-step path. Every pass settles at least one more step, and about a dozen settle them all.
+step-by-step path. Every pass settles at least one more step, and a dozen usually settle all.
 """
 
 from dataclasses import dataclass
@@ -37,7 +37,12 @@ MAX_DRIFT = 10.0
 # curvature would exceed the maximum takes one plain step per pass instead.
 MIN_ANCHORS, MAX_ANCHORS = 3, 12
 TARGET_CURVATURE_BYTES, MAX_CURVATURE_BYTES = 3 << 20, 64 << 20
+
+# A smooth path is settled within the first passes. One that an outlying basket keeps jolting is
+# not, and later passes then look ahead only a few times as far as they tend to get.
 MAX_LOOKAHEAD = 1000
+HOPEFUL_PASSES = 12
+LOOKAHEAD_FACTOR = 10
 
 # Rows are taken in runs whose log-odds under all guesses fit in the processor's cache.
 RUN_CELLS = 1 << 17
@@ -98,9 +103,10 @@ def _walk(
     lookahead = MAX_LOOKAHEAD if anchor_count * anchor_bytes <= MAX_CURVATURE_BYTES else 1
 
     path = np.zeros((len(schedule) + 1, len(penalty)))
-    settled = 0
+    settled = passes = 0
     while settled < len(schedule):
-        batches = schedule[settled : settled + lookahead]
+        promising = LOOKAHEAD_FACTOR * settled // passes if passes >= HOPEFUL_PASSES else lookahead
+        batches = schedule[settled : settled + min(promising, lookahead)]
         guess = path[settled : settled + len(batches)].copy()
         anchors = _anchors(len(batches), anchor_count)
         measure = partial(_gradients, scaling.raw_weights(guess), batches, anchors)
@@ -118,6 +124,7 @@ def _walk(
         path[settled : settled + len(replay)] = replay
         is_off = np.abs(replay[:-1] - guess).max(axis=1) > TOLERANCE
         settled += int(is_off.argmax()) if is_off.any() else len(batches)
+        passes += 1
     return path
 
 
