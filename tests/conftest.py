@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
             "spark.buffer.pageSize": "1000k",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving shows up any step that treats receipt times as zoned.
             "spark.sql.session.timeZone": "America/New_York",

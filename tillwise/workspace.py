@@ -1,6 +1,6 @@
 """The shared folder that holds intermediate results, so that jobs survive lost executors."""
 
-import tempfile
+import os
 import threading
 import uuid
 from functools import partial
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.session import side_by_side
 
 SETTING = "spark.checkpoint.dir"
+FALLBACK_VARIABLE = "TILLWISE_SHARED_DIR"
 
 _choosing = threading.Lock()
 
@@ -17,16 +18,18 @@ _choosing = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Where that is unset, the context's checkpoint folder or ``$TILLWISE_SHARED_DIR`` stands in. The
+    library never picks a folder itself, because it cannot know which ones the executors share.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(SETTING, None)
     with _choosing:
-        if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
-                raise RuntimeError(f"set {SETTING} to a folder that all executors can reach")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillwise-"))
-    return configured or context.getCheckpointDir()
+        current = context.getCheckpointDir()
+        folder = spark.conf.get(SETTING, None) or current or os.environ.get(FALLBACK_VARIABLE)
+        if not folder:
+            raise RuntimeError(f"set {SETTING} to a folder that all executors can reach")
+        if current is None:
+            context.setCheckpointDir(folder)
+    return folder
 
 
 def output_folder(spark: SparkSession, requested: str | None) -> str:
