@@ -51,7 +51,12 @@ def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Spans of about ``limit`` bytes of a text column, or elements of a list column."""
+    """Spans of about ``limit`` bytes of a text column, or elements of a list column.
+
+    A column of structs is measured by its first field.
+    """
+    if pa.types.is_struct(column.type):
+        column = column.field(0)
     measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
     return spans(measure(column).fill_null(0).to_numpy() + 1, limit)
 
@@ -111,3 +116,14 @@ def annotate(
     once, packed = described.asNondeterministic(), spare_name()
     added = {name: F.col(packed)[name] for name in layout.struct.names}
     return frame.withColumn(packed, once(source)).withColumns(added).drop(packed)
+
+
+def keep_where(
+    docs: DataFrame, judge: Callable[[DataFrame], DataFrame], verdict: Column
+) -> DataFrame:
+    """The rows whose ``text`` passes ``verdict``, a test of the columns that ``judge`` adds.
+
+    The rows keep their own columns, also those named like the added ones.
+    """
+    packed = docs.select("text", F.struct("*").alias("row"))
+    return judge(packed).where(verdict).select("row.*")

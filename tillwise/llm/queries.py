@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import decontamination, language, pieces, quality, sharding, token_files
+from tillwise.llm import (
+    decontamination,
+    language,
+    main_text,
+    near_duplicates,
+    pieces,
+    quality,
+    sharding,
+    token_files,
+    top_k,
+    warc,
+)
 from tillwise.llm.files import tokenizer_file
 from tillwise.sources.tables import table_path
 from tillwise.workspace import output_folder
@@ -37,9 +48,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out, "lang_pred", "score")
 
 
-def token_file_contents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def token_file_contents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the documents as coded token ids, and describe each one as it is read back."""
-    folder = output_folder(spark, output)
+    folder = output_folder(spark, output_dir)
     token_files.write(read(spark, data_dir, "documents"), folder, tokenizer_file(BYTE_VOCABULARY))
     return token_files.read(spark, folder, with_ids=False)
 
@@ -57,6 +70,12 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without the site's template and other furniture."""
+    extracted = main_text.extract(read(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of each document, and whether its label was held out of training."""
     docs = read(spark, data_dir, "documents")
@@ -64,12 +83,31 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _fold(5).eqNullSafe(0).alias("held_out"), "score", "predicted")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest integer inner product."""
+    embeddings = read(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", top_k.quantize(F.col("embedding")).alias("vector"))
+    return top_k.search(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, named by its smallest id."""
+    return near_duplicates.classify(read(spark, data_dir, "documents")).select("doc_id", "class_id")
+
+
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of each document, and whether they decode to its text."""
     encoded = pieces.encode(read(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL))
     return encoded.select("doc_id", "ids", "n_tokens", "round_trip")
 
 
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive the pages as WARC, then look up every URL and describe the records read back."""
+    pages, folder = read(spark, data_dir, "pages"), output_folder(spark, output_dir)
+    warc.write(pages, folder)
+    return warc.fetch(pages, folder, with_html=False).drop("url")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the shard that its id places it in."""
     return sharding.place(read(spark, data_dir, "documents"), ["doc_id"], sharding.numbered(SHARDS))
