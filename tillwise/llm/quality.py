@@ -100,7 +100,7 @@ def fit(
     ratios, weights = np.zeros((2, 1 << FEATURE_BITS), np.float32)
     used, _ = from_lists(solved["features"])
     ratios[used], weights[used] = from_lists(solved["ratios"])[0], from_lists(solved["weights"])[0]
-    return QualityModel(ratios, weights, solved["bias"][0].as_py())
+    return QualityModel(ratios, weights, float(solved["bias"].to_numpy().sum()))
 
 
 def score(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
