@@ -2,37 +2,49 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.sizing import broadcast_if_small
-from tillwise.sources.exports import TYPED_COLUMNS, parse_records
+from tillwise.sources.exports import (
+    TYPED_COLUMNS,
+    ignored_files,
+    numbered,
+    parse_records,
+    read_exports,
+)
 from tillwise.sources.stored import store
 
 log = logging.getLogger(__name__)
 
+NAMES_IN_LOG = 5
 
-def load(exports: DataFrame, folder: str) -> DataFrame:
+
+def load(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Store the typed records of the faultless files as ``lines``, replacing an earlier load.
 
-    A file with a bad record loads nothing. It is logged as an error and listed in
-    ``refused_files``, so that it can be repaired and the load repeated.
+    A file with a bad record loads nothing. It is listed in ``refused_files``, so that it can be
+    repaired and the load repeated, and one error in the log sums those up. Each record is parsed
+    once.
     """
-    faults = bad_records(exports).groupBy("file_name").agg(
+    report_ignored(spark, source, folder)
+    records = numbered(parse_records(read_exports(spark, source)).drop("raw_line"))
+    faults = records.where("verdict = 'bad'").groupBy("file_name").agg(
         F.count("*").alias("n_bad"),
         F.min("record_no").alias("first_record_no"),
         F.min_by("reason", "record_no").alias("first_reason"),
     )
-    refused = store(faults, f"{folder}/refused_files")
-    for fault in refused.toLocalIterator():
-        log.error("refused %s: %d bad records, the first is record %d (%s)", *fault)
-
-    names = broadcast_if_small(refused.select("file_name"))
-    accepted = exports.join(names, "file_name", "left_anti")
-    lines = good_records(accepted).select("record_no", "file_name", *TYPED_COLUMNS)
+    refused = _report(faults, "refused", logging.ERROR, folder).select("file_name")
+    accepted = records.join(broadcast_if_small(refused), "file_name", "left_anti")
+    lines = accepted.where("verdict = 'good'").select("record_no", "file_name", *TYPED_COLUMNS)
     return store(lines, f"{folder}/lines")
 
 
+def report_ignored(spark: SparkSession, source: str, folder: str) -> None:
+    """List the files in ``source`` that are no CSV exports in ``ignored_files``, with a warning."""
+    _report(ignored_files(spark, source), "ignored", logging.WARNING, folder)
+
+
 def good_records(exports: DataFrame) -> DataFrame:
     """The valid records, typed. Equal records all stay, because repeats mean quantity."""
     return parse_records(exports).where("verdict = 'good'").drop("raw_line", "reason", "verdict")
@@ -43,7 +55,14 @@ def bad_records(exports: DataFrame) -> DataFrame:
     return parse_records(exports).where("verdict = 'bad'").select(*exports.columns, "reason")
 
 
-def file_report(exports: DataFrame) -> DataFrame:
+def numbered_bad_records(exports: DataFrame) -> DataFrame:
+    """The same with their ``record_no``. Only their own text is kept while records are counted."""
+    is_bad = F.col("reason").isNotNull()
+    records = parse_records(exports).select(*exports.columns, "reason")
+    return numbered(records.withColumn("raw_line", F.when(is_bad, F.col("raw_line")))).where(is_bad)
+
+
+def file_report(exports: DataFrame, ignored: DataFrame) -> DataFrame:
     """Per file: whether a load would take it, its records by verdict, and what they span."""
     verdict = F.col("verdict")
     good_id, good_ts = (F.when(verdict == "good", F.col(name)) for name in ("basket_id", "ts"))
@@ -54,4 +73,14 @@ def file_report(exports: DataFrame) -> DataFrame:
         F.max(good_ts).alias("last_ts"),
     )
     status = "CASE WHEN n_bad > 0 THEN 'refused' WHEN n_good = 0 THEN 'empty' ELSE 'loaded' END"
-    return report.selectExpr("file_name", f"{status} AS status", *report.columns[1:])
+    read = report.selectExpr("file_name", f"{status} AS status", *report.columns[1:])
+    unread = ignored.withColumn("status", F.lit("ignored"))
+    return read.unionByName(unread, allowMissingColumns=True).fillna(0)
+
+
+def _report(files: DataFrame, outcome: str, level: int, folder: str) -> DataFrame:
+    stored = store(files, path := f"{folder}/{outcome}_files")
+    if first := stored.select("file_name").orderBy("file_name").take(NAMES_IN_LOG):
+        names = ", ".join(name for (name,) in first)
+        log.log(level, "%s %s (%d in all, listed in %s)", outcome, names, stored.count(), path)
+    return stored

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.plans import full_run as stages
 from tillwise.plans import ingest
 from tillwise.queries import ANCHOR, TARGET
-from tillwise.sources.exports import read_exports
+from tillwise.sources.exports import ignored_files, read_exports
 from tillwise.sources.stored import store
 from tillwise.sources.tables import read_candidates
 from tillwise.workspace import output_folder
@@ -13,19 +13,18 @@ from tillwise.workspace import output_folder
 
 def csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the exports into a typed line table, refusing every file with a malformed record."""
-    lines = ingest.load(read_exports(spark, data_dir), output_folder(spark, output_dir))
-    return lines.drop("record_no")
+    return ingest.load(spark, data_dir, output_folder(spark, output_dir)).drop("record_no")
 
 
 def csv_bad_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine each malformed record with its reason, so that its file can be repaired."""
-    bad = ingest.bad_records(read_exports(spark, data_dir))
+    bad = ingest.numbered_bad_records(read_exports(spark, data_dir))
     return store(bad, f"{output_folder(spark, output_dir)}/quarantine")
 
 
 def csv_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and profile each file, to see what a load would take and refuse."""
-    return ingest.file_report(read_exports(spark, data_dir))
+    return ingest.file_report(read_exports(spark, data_dir), ignored_files(spark, data_dir))
 
 
 def full_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

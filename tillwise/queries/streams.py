@@ -6,7 +6,7 @@ Run again with the same ``output_dir``, they take up only the files that were ad
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.baskets import SUMMARY_COLUMNS
-from tillwise.plans.ingest import good_records
+from tillwise.plans.ingest import good_records, report_ignored
 from tillwise.plans.refresh import LineStore
 from tillwise.plans.upsell import Upseller
 from tillwise.queries.datasets import read_holdout
@@ -22,6 +22,7 @@ def stream_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder, exports = output_folder(spark, output_dir), stream_exports(spark, data_dir)
     for query in lines.load_exports(exports, folder):
         query.awaitTermination()
+    report_ignored(spark, data_dir, folder)
     return spark.read.schema(good_records(exports).schema).parquet(f"{folder}/lines")
 
 

@@ -1,8 +1,12 @@
 """The tills' CSV exports.
 
-Exports are read as ``(record_no, file_name, raw_line)``, one record per line of text, and are
-validated against the declared fields below. Spark's own CSV parser is lenient about stray quotes
-and number formats, so it cannot tell a damaged record from a good one.
+Exports are read as ``file_name`` and ``raw_line``, one record per line of text, and are validated
+against the declared fields below. Spark's own CSV parser is lenient about stray quotes and number
+formats, so it cannot tell a damaged record from a good one.
+
+An export is any file in or below the input folder whose name ends in ``.csv`` or ``.csv.gz``, in
+any case. It is known by its path within that folder. As everywhere in Spark, files of no bytes and
+names that start with a dot or an underscore are not data.
 """
 
 from collections.abc import Mapping
@@ -11,7 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.sizing import broadcast_if_small
+from tillwise.sizing import broadcast_if_small, small_frame
+from tillwise.sources.files import Location
 from tillwise.sources.tables import has_table, read_table, stream_table
 from tillwise.workspace import materialize
 
@@ -37,26 +42,62 @@ TYPED_COLUMNS = tuple(field.column for field in FIELDS)
 # An RFC 4180 field is quoted, with its own quotes doubled, or has no quote, comma or line break.
 _ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 
+# What other programs may write for each type, such that reading it loses and invents nothing.
+_EXACT_FORMS = {
+    "bigint": r"[+-]?\d+",
+    "timestamp_ntz": r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6}0*)?)?",
+    "decimal(18,2)": r"[+-]?\d*(?:\.\d{0,2}0*)?",
+}
+
 _LANDED = "till_exports"
-_CSV_FILES = {"pathGlobFilter": "*.{csv,csv.gz}"}
+_ALL_FILES = {"recursiveFileLookup": True}
+_CSV_FILES = {**_ALL_FILES, "pathGlobFilter": "*.[cC][sS][vV]{,.[gG][zZ]}"}
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the CSV files in ``folder``, numbered in the order of names and lines.
+    """The records of the exports in ``folder``, with what :func:`numbered` needs to number them.
 
     If the folder has the table ``till_exports``, into which such files were landed line by line,
     that is read instead.
     """
     if has_table(spark, folder, _LANDED):
         return read_table(spark, folder, _LANDED)
-    return _numbered(spark.read.text(folder, **_CSV_FILES), _text_columns(), "record_no")
+    return spark.read.text(folder, **_CSV_FILES).select(*_text_columns(spark, folder), *_place())
 
 
 def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The same records as a stream, without numbers; files added to the folder are deliveries."""
     if has_table(spark, folder, _LANDED):
         return stream_table(spark, folder, _LANDED).drop("record_no")
-    return spark.readStream.text(folder, **_CSV_FILES).select(*_text_columns())
+    return spark.readStream.text(folder, **_CSV_FILES).select(*_text_columns(spark, folder))
+
+
+def ignored_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of each file in a folder of exports that is none. No content is read."""
+    if has_table(spark, folder, _LANDED):
+        return small_frame(spark, [], "file_name string")
+    found, taken = (
+        spark.read.load(folder, "binaryFile", **options).select(_file_name(spark, folder))
+        for options in (_ALL_FILES, _CSV_FILES)
+    )
+    return found.subtract(taken)
+
+
+def numbered(records: DataFrame, name: str = "record_no") -> DataFrame:
+    """Materialize all records of some files, numbered in the order of file names and lines.
+
+    Files stay splittable: each split counts on from the last. Drop the raw text first if it is not
+    needed any more.
+    """
+    rows = materialize(records)
+    if name in rows.columns:
+        return rows
+    split = ["file_name", "_at"]
+    sizes = rows.groupBy(split).agg(F.count("*").alias("n"), F.max("_id").alias("last"))
+    shift = F.sum("n").over(Window.orderBy(split)) - F.col("last")
+    shifts = broadcast_if_small(sizes.select(*split, shift.alias("_shift")))
+    number = (F.col("_id") + F.col("_shift")).alias(name)
+    return rows.join(shifts, split).select(number, *rows.drop("_at", "_id").columns)
 
 
 def parse_records(exports: DataFrame) -> DataFrame:
@@ -91,28 +132,59 @@ def parse_records(exports: DataFrame) -> DataFrame:
 
 
 def read_csv_lines(
-    spark: SparkSession, path: str, headings: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    headings: Mapping[str, str] | None = None,
+    text_ids: bool = False,
+    line_breaks: bool = False,
 ) -> DataFrame:
-    """Receipt lines from any CSV with a header, in file order; other columns are ignored.
+    """Receipt lines from any CSV files with a header; other columns are ignored.
 
-    ``headings`` maps our column names to the file's where they differ from the tills'. A value
-    that cannot be read as its type fails the job.
+    ``headings`` maps our column names to the files' where they differ from the tills'. Lines are
+    numbered in file order unless it names a ``line_no``. ``text_ids`` keeps ``basket_id`` as text.
+    ``line_breaks`` allows them in quoted fields, but then one task has to read a whole file.
+
+    An empty field is null, quoted or not. A value that its type cannot hold exactly, such as a
+    price of 4.505, a time with a zone or a date without a time, fails the job.
     """
-    text = spark.read.csv(path, header=True, escape='"', mode="FAILFAST", enforceSchema=False)
-    columns = []
-    for field in FIELDS:
-        heading = (headings or {}).get(field.column, field.heading)
-        written = F.col("`{}`".format(heading.replace("`", "``")))
-        complaint = F.raise_error(F.concat(F.lit(f"malformed {field.column}: "), written))
-        value = F.coalesce(written.try_cast(field.type), F.when(written.isNotNull(), complaint))
-        columns.append(value.alias(field.column))
-    return _numbered(text, columns, "line_no")
+    rules = {"escape": '"', "mode": "FAILFAST", "enforceSchema": False, "multiLine": line_breaks}
+    text = spark.read.csv(path, header=True, **rules, **_ALL_FILES)
+    headings = {field.column: field.heading for field in FIELDS} | dict(headings or {})
+    types = {"line_no": "bigint"} | {field.column: field.type for field in FIELDS}
+    types |= {"basket_id": "string"} if text_ids else {}
+    columns = [_exactly(headings[name], name, types[name]) for name in types if name in headings]
+    if "line_no" in headings:
+        return text.select(columns)
+    placed = text.select(*columns, _file_name(spark, path), *_place())
+    return numbered(placed, "line_no").drop("file_name")
+
+
+def _exactly(heading: str, column: str, kind: str) -> Column:
+    written = F.col("`{}`".format(heading.replace("`", "``")))
+    if kind == "string":
+        return written.alias(column)
+    value = F.when(written.rlike(rf"\A *{_EXACT_FORMS[kind]} *\z"), written.try_cast(kind))
+    complaint = F.raise_error(F.concat(F.lit(f"malformed {column}: "), written))
+    return F.coalesce(value, F.when(written.isNotNull(), complaint)).alias(column)
+
+
+def _text_columns(spark: SparkSession, folder: str) -> list[Column]:
+    return [_file_name(spark, folder), F.col("value").alias("raw_line")]
 
 
-def _text_columns() -> list[Column]:
-    # Spark reports file names as they are written in a URI.
-    file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
-    return [file_name, F.col("value").alias("raw_line")]
+def _file_name(spark: SparkSession, folder: str) -> Column:
+    """A file's path within ``folder``, or its whole path if that is a file or a pattern."""
+    # Spark reports paths as they are written in a URI.
+    uri = F.regexp_replace("_metadata.file_path", "^[^/]*(?://[^/]*)?", "")
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    root = Location(spark, folder).absolute_path().rstrip("/") + "/"
+    relative = F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1)))
+    return relative.otherwise(path).alias("file_name")
+
+
+def _place() -> list[Column]:
+    split = F.col("_metadata.file_block_start").alias("_at")
+    return [split, F.monotonically_increasing_id().alias("_id")]
 
 
 def _field_texts() -> dict[str, Column]:
@@ -131,14 +203,3 @@ def _field_texts() -> dict[str, Column]:
 def _unquoted(field: str) -> Column:
     inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
     return F.expr(f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')""")
-
-
-def _numbered(files: DataFrame, columns: list[Column], name: str) -> DataFrame:
-    """Number rows in reading order. Files stay splittable: each split counts on from the last."""
-    split = F.expr("_metadata.file_path AS _path"), F.expr("_metadata.file_block_start AS _at")
-    rows = materialize(files.select(*columns, *split, F.monotonically_increasing_id().alias("_id")))
-    splits = rows.groupBy("_path", "_at").agg(F.count("*").alias("n"), F.max("_id").alias("last"))
-    shift = F.sum("n").over(Window.orderBy("_path", "_at")) - F.col("last")
-    shifts = broadcast_if_small(splits.select("_path", "_at", shift.alias("_shift")))
-    number = (F.col("_id") + F.col("_shift")).alias(name)
-    return rows.join(shifts, ["_path", "_at"]).select(number, *rows.columns[: len(columns)])

@@ -21,6 +21,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
+    def absolute_path(self) -> str:
+        """The path from the root of its file system, without scheme and host."""
+        return self._fs.makeQualified(self._path).toUri().getPath()
+
     def children(self) -> list[str]:
         """The names of what lies directly in this folder."""
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
