@@ -1,5 +1,6 @@
 """Stored tables, the shared folder, and the jobs that follow the change feed."""
 
+import logging
 import random
 from pathlib import Path
 from types import SimpleNamespace
@@ -38,7 +39,7 @@ def test_a_failed_write_leaves_the_earlier_version(spark, tmp_path):
 def test_upserts_and_deletions_survive_folding(spark, tmp_path, monkeypatch, size):
     monkeypatch.setattr(stored, "MAX_FOLDERS", 3)
     rng, expected = random.Random(5), {key: key for key in range(size)}
-    table = Table(spark, str(tmp_path), key=["id"])
+    table = Table(spark, str(tmp_path), key=["id"], lookups=["id", "value"])
     table.replace(spark.range(size).selectExpr("id", "id AS value"))
     for _ in range(6):
         keys = rng.sample(range(14), 7)
@@ -61,8 +62,26 @@ def test_appends_are_folded_into_few_folders(spark, tmp_path, monkeypatch):
     assert len({Path(file).parent for file in table.read().inputFiles()}) < 4
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=id)
+def test_a_lookup_in_many_blocks_of_ids_opens_no_other_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "ROWS_PER_FILE", 100)
+    rows = spark.range(6000).selectExpr("shiftleft(id, 21) AS id", "-shiftleft(id, 21) AS other")
+    table = Table(spark, str(tmp_path), key=["id"], lookups=["id", "other"])
+    wanted = table.replace(rows).where("shiftright(id, 21) % 1000 < 250")
+    needed = {file for (file,) in wanted.select("_metadata.file_name").collect()}
+    assert wanted.count() == 1500 and len(needed) < len(table.read().inputFiles()) / 3
+
+    for column in table.lookups:
+        found = table.read(only=IdFilter(wanted.select(column)))
+        assert {Path(file).name for file in found.inputFiles()} == needed
+        assert_same_rows(found, wanted)
+    nothing = table.read(only=IdFilter(spark.range(1, 9)))
+    assert nothing.inputFiles() == [] and nothing.isEmpty()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local[2]"])
+def test_a_session_must_name_its_shared_folder(master, monkeypatch):
+    monkeypatch.delenv(workspace.FALLBACK_VARIABLE, raising=False)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=id)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
@@ -77,6 +96,15 @@ def test_matrix_columns_map_back_to_exact_item_names(spark, odd_dir, tmp_path):
     assert_same_rows(sold, [(item, int(totals[column])) for column, item in legend])
 
 
+def test_the_columns_and_the_size_of_the_features_are_reported(spark, odd_dir, caplog):
+    with caplog.at_level(logging.INFO, "tillwise"):
+        receipts.receipt_preview(spark, odd_dir)
+        baskets = receipts.feature_table(spark, odd_dir).collect()
+    items = {item for basket in baskets for item in basket.item_names}
+    assert "columns line_no, basket_id, ts, item, price" in caplog.text
+    assert f"stored {len(baskets)} baskets with {len(items) + 6} features" in caplog.text
+
+
 def test_a_feed_in_overlapping_pieces_out_of_order_equals_a_rebuild(spark, odd_dir, tmp_path):
     store = refresh.LineStore.starting_from(read_lines(spark, odd_dir), f"{tmp_path}/lines")
     baskets = refresh.build_baskets(store, f"{tmp_path}/baskets")
@@ -102,8 +130,7 @@ def test_applying_the_same_feed_again_changes_nothing(spark, odd_dir, tmp_path):
 
     assert_same_rows(*twice(changes.line_feed_merge))
     assert_same_rows(*twice(changes.bayes_model_refresh))
-    first, second = twice(changes.basket_table_refresh)
-    assert_same_rows(first.drop("change"), second.drop("change"))
-    assert second.where("change != 'unchanged'").isEmpty()
+    for refreshed in twice(changes.basket_table_refresh):
+        assert_matches_sql(refreshed, changes_sql.BASKET_TABLE_REFRESH, odd_dir)
     assert Table(spark, f"{tmp_path}/basket_table_refresh/baskets").version == 2
     assert Table(spark, f"{tmp_path}/bayes_model_refresh/model").version == 2

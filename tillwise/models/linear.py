@@ -48,7 +48,7 @@ def log_odds(
     if on_off:
         terms = terms.withColumn("value", F.expr("double(value > 0)"))
     sums = (
-        terms.join(broadcast_if_small(lookup, width=size), match, "left")
+        terms.join(broadcast_if_small(lookup), match, "left")
         .groupBy(*example)
         .agg(_per_seat("sum(value * weights[{}])", size).alias("sums"))
     )

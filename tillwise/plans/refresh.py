@@ -28,7 +28,8 @@ class LineStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, key=["line_no"])
+        self.table = Table(spark, path, key=["line_no"], lookups=["line_no", "basket_id"])
+        self._touched: dict[tuple[int, int], IdFilter] = {}
 
     @classmethod
     def starting_from(cls, lines: DataFrame, path: str) -> "LineStore":
@@ -74,32 +75,45 @@ class LineStore:
 
     def touched_since(self, version: int) -> IdFilter:
         """The baskets that gained, lost or changed a line; a line that moves touches two."""
-        messages = materialize(self.messages(version))
-        left = self.lines(version, IdFilter(messages.select("line_no")))
-        entered = messages.where("NOT voided")
-        return IdFilter(left.select("basket_id").union(entered.select("basket_id")))
+        if (span := (version, self.table.version)) not in self._touched:
+            messages = materialize(self.messages(version))
+            left = self.lines(version, IdFilter(messages.select("line_no"))).select("basket_id")
+            entered = messages.where("NOT voided").select("basket_id")
+            self._touched[span] = IdFilter(left.union(entered))
+        return self._touched[span]
 
 
 def build_baskets(store: LineStore, path: str) -> Table:
     """The basket table at ``path``, which is built from the store if it does not exist yet."""
-    table = Table(store.table.spark, path, key=["basket_id"])
+    table = Table(store.table.spark, path, key=["basket_id"], lookups=["basket_id"])
     if not table.exists():
         table.replace(summarize_baskets(store.lines()), progress=store.table.version)
     return table
 
 
-def refresh_baskets(store: LineStore, baskets: Table) -> DataFrame:
-    """Rebuild the touched baskets, write those that differ, and return each one's ``change``."""
-    touched = store.touched_since(baskets.progress)
-    summary = f"struct({', '.join(SUMMARY_COLUMNS)})"
-    old = baskets.read(only=touched).selectExpr("basket_id", f"{summary} AS old")
-    new = summarize_baskets(store.lines(only=touched)).selectExpr("basket_id", f"{summary} AS new")
-    changes = materialize(old.join(new, "basket_id", "full").where("old IS DISTINCT FROM new"))
+def refresh_baskets(store: LineStore, baskets: Table) -> None:
+    """Rebuild the touched baskets, and write or delete those that differ."""
     if baskets.progress < store.table.version:
-        rebuilt = changes.where("new IS NOT NULL").select("basket_id", "new.*")
-        baskets.upsert(rebuilt, changes.where("new IS NULL"), progress=store.table.version)
-    change = "if(old IS NULL, 'inserted', if(new IS NULL, 'deleted', 'updated')) AS change"
-    return changes.selectExpr("basket_id", change)
+        touched = store.touched_since(baskets.progress)
+        rebuilt = summarize_baskets(store.lines(only=touched))
+        changes = materialize(_differences(baskets.read(only=touched), rebuilt))
+        written = changes.where("new IS NOT NULL").select("basket_id", "new.*")
+        baskets.upsert(written, changes.where("new IS NULL"), progress=store.table.version)
+
+
+def with_changes(store: LineStore, baskets: Table) -> DataFrame:
+    """The refreshed baskets, each with its ``change`` since the first version of their table."""
+    touched = store.touched_since(1)
+    changes = _differences(baskets.read(1, touched), baskets.read(only=touched))
+    named = changes.selectExpr("basket_id", "if(old IS NULL, 'inserted', 'updated') AS change")
+    return baskets.read().join(named, "basket_id", "left").fillna("unchanged", "change")
+
+
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    summary = f"struct({', '.join(SUMMARY_COLUMNS)})"
+    old = before.selectExpr("basket_id", f"{summary} AS old")
+    new = after.selectExpr("basket_id", f"{summary} AS new")
+    return old.join(new, "basket_id", "full").where("old IS DISTINCT FROM new")
 
 
 def build_bayes_model(store: LineStore, candidates: Sequence[str], path: str) -> Table:

@@ -23,8 +23,8 @@ def basket_table_refresh(
     store = _line_store(spark, data_dir, folder)
     baskets = refresh.build_baskets(store, f"{folder}/baskets")
     store.merge(read_table(spark, data_dir, "line_feed"))
-    changes = refresh.refresh_baskets(store, baskets)
-    return baskets.read().join(changes, "basket_id", "left").fillna("unchanged", "change")
+    refresh.refresh_baskets(store, baskets)
+    return refresh.with_changes(store, baskets)
 
 
 def bayes_model_refresh(

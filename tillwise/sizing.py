@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,10 +13,6 @@ from tillwise.workspace import materialize
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 32 << 20
 
-# A lookup by id is narrowed to at most this many ranges, each within a block of 2**20 ids.
-MAX_ID_RANGES = 64
-ID_BLOCK_BITS = 20
-
 
 def partition_count(frame: DataFrame) -> int:
     """The number of shuffle partitions, or of cores if there are more of those."""
@@ -41,42 +37,35 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def broadcast_if_small(frame: DataFrame, width: int = 1) -> DataFrame:
-    """Prepare the lookup side of a join; a row that holds arrays counts as ``width`` rows.
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Prepare the lookup side of a join: compute it once and measure it on the executors.
 
-    It is broadcast if its measured size allows. Otherwise it is materialized, which leaves a
-    plain shuffle join whose hot keys adaptive execution can split.
+    It is broadcast if its size allows. Otherwise that leaves a plain shuffle join, whose hot keys
+    adaptive execution can split.
     """
-    limit = MAX_BROADCAST_ROWS // max(width, 1)
-    head = frame.limit(limit + 1).toArrow()
-    if head.num_rows > limit or head.nbytes > MAX_BROADCAST_BYTES:
-        return materialize(frame)
-    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+    stored = materialize(frame)
+    return F.broadcast(stored) if stored.agg(_is_small()).first()[0] else stored
 
 
-class IdFilter:
-    """Narrows large stored tables to the ids in a frame of one integer column.
+def _is_small() -> Column:
+    size = F.zeroifnull(F.sum(F.octet_length(F.struct("*").cast("string"))))
+    return (F.count("*") <= MAX_BROADCAST_ROWS) & (size <= MAX_BROADCAST_BYTES)
 
-    Recent changes cluster in a few ranges of ids. Those ranges are pushed down to the scan, so
-    that Parquet statistics skip the rest of the table.
-    """
+
+class IdFilter:
+    """Narrows large tables to the ``ids`` in a frame of one column, broadcast if they are few."""
 
     def __init__(self, ids: DataFrame):
         (self.column,) = ids.columns
-        self._ids, self._in_range = materialize(ids.dropna().distinct()), "true"
-        blocks = self._ids.groupBy(F.shiftright(self.column, ID_BLOCK_BITS))
-        spans = blocks.agg(F.min(self.column), F.max(self.column), F.count("*"))
-        ranges = spans.limit(MAX_ID_RANGES + 1).collect()
-        if len(ranges) <= MAX_ID_RANGES:
-            tests = [f"{self.column} BETWEEN {low} AND {high}" for _, low, high, _ in ranges]
-            self._in_range = " OR ".join(tests) or "false"
-            if sum(count for *_, count in ranges) <= MAX_BROADCAST_ROWS:
-                self._ids = F.broadcast(self._ids)
+        distinct = materialize(ids.dropna().distinct())
+        span = F.min(self.column), F.max(self.column)
+        self.is_small, self._low, self._high = distinct.agg(_is_small(), *span).first()
+        self.ids = F.broadcast(distinct) if self.is_small else distinct
 
     def apply(self, table: DataFrame) -> DataFrame:
-        """The rows of ``table`` that have one of the ids."""
-        matching = table.where(self._in_range).join(self._ids, self.column, "left_semi")
-        return matching.select(table.columns)
+        """The rows of ``table`` that have one of the ids. Their span is pushed down to the scan."""
+        near = table.where(F.col(self.column).between(self._low, self._high))
+        return near.join(self.ids, self.column, "left_semi").select(table.columns)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

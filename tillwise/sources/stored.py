@@ -17,19 +17,30 @@ from pyspark.sql.types import StructType
 from tillwise.operators.ordering import latest
 from tillwise.session import side_by_side
 from tillwise.sizing import IdFilter
+from tillwise.sources import file_index
 from tillwise.sources.files import Location
 
 # Appended parts and upserted change sets are folded together when there are this many.
 MAX_FOLDERS = 16
 
+# A lookup reads whole files, so they are kept small.
+ROWS_PER_FILE = 1_000_000
+
 
 class Table:
-    """A stored table. ``key`` names its unique, non-null columns; the first write fixes it."""
+    """A stored table, whose first write fixes its ``key`` and ``lookups``.
+
+    ``key`` names its unique, non-null columns. ``lookups`` names the integer columns by which parts
+    of it will be read; they are indexed, and rows are clustered by the first.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), lookups: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.lookups = list(lookups)
 
     @property
     def version(self) -> int:
@@ -53,14 +64,16 @@ class Table:
     def read(self, version: int | None = None, only: IdFilter | None = None) -> DataFrame:
         """The rows of one version, by default the newest; later writes do not affect them.
 
-        ``only`` narrows the stored files to some ids before any upserts are applied to them.
+        ``only`` narrows the rows to some ids before any upserts are applied to them. If its column
+        is one of ``lookups``, files without those ids are not opened.
         """
         return self._rows(self._manifest(version), only)
 
     def replace(self, rows: DataFrame, progress: int = -1) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""
         manifest = {"version": self.version, "schema": rows.schema.jsonValue(), "key": self.key}
-        manifest.update(parts=[self._write(rows, self.key)], changes=[])
+        manifest.update(lookups=self.lookups, changes=[])
+        manifest["parts"] = [self._write(rows, manifest)]
         self._commit(manifest, progress)
         return self._rows(manifest)
 
@@ -70,7 +83,7 @@ class Table:
             self.replace(rows, progress)
             return
         manifest = self._manifest()
-        manifest["parts"].append(self._write(rows, manifest["key"]))
+        manifest["parts"].append(self._write(rows, manifest))
         if len(manifest["parts"]) >= MAX_FOLDERS:
             self._fold_parts(manifest)
         self._commit(manifest, progress)
@@ -88,11 +101,19 @@ class Table:
             removals = deleted.select(*key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         changes = changes.withColumn("_version", F.lit(manifest["version"]))
-        manifest["changes"].append(self._write(changes, key))
+        manifest["changes"].append(self._write(changes, manifest))
         if len(manifest["changes"]) >= MAX_FOLDERS:
             self._fold_changes(manifest)
         self._commit(manifest, progress)
 
+    def live_folders(self) -> dict[str, list[str]]:
+        """The newest version's ``parts`` and ``changes``.
+
+        Without changes, any Parquet reader gets the table's rows from the parts.
+        """
+        manifest, kinds = self._manifest(), ("parts", "changes")
+        return {kind: [f"{self.path}/{folder}" for folder in manifest[kind]] for kind in kinds}
+
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """The folders that the newest versions do not need, to be expired while no job writes."""
         kept = map(self._manifest, range(self.version, 0, -1)[:keep_versions])
@@ -104,18 +125,18 @@ class Table:
         """Merge the smaller half of the parts into one."""
         parts, half = sorted(manifest["parts"], key=self._size), len(manifest["parts"]) // 2 + 1
         merged = self._rows({**manifest, "parts": parts[:half], "changes": []})
-        manifest["parts"] = [*parts[half:], self._write(merged, manifest["key"])]
+        manifest["parts"] = [*parts[half:], self._write(merged, manifest)]
 
     def _fold_changes(self, manifest: dict) -> None:
         """Merge the change sets into one, or into the parts once they rival those in size."""
         changed, stored = (sum(map(self._size, manifest[kind])) for kind in ("changes", "parts"))
         if 2 * changed < stored:
-            manifest["changes"] = [self._write(self._net_changes(manifest), manifest["key"])]
+            manifest["changes"] = [self._write(self._net_changes(manifest), manifest)]
         else:
-            manifest.update(parts=[self._write(self._rows(manifest), manifest["key"])], changes=[])
+            manifest.update(parts=[self._write(self._rows(manifest), manifest)], changes=[])
 
     def _rows(self, manifest: dict, only: IdFilter | None = None) -> DataFrame:
-        rows = self._scan(manifest["parts"], StructType.fromJson(manifest["schema"]), only)
+        rows = self._scan(manifest, "parts", only)
         if not manifest["changes"]:
             return rows
         # An id outside the key can itself be changed, so the changes cannot be narrowed up front.
@@ -126,19 +147,29 @@ class Table:
         return untouched.unionByName(only.apply(written) if only and not by_key else written)
 
     def _net_changes(self, manifest: dict, only: IdFilter | None = None) -> DataFrame:
-        schema = StructType.fromJson(manifest["schema"])
-        schema.add("_deleted", "boolean").add("_version", "integer")
-        changes = self._scan(manifest["changes"], schema, only)
+        changes = self._scan(manifest, "changes", only)
         return latest(changes, manifest["key"], "_version") if manifest["changes"][1:] else changes
 
-    def _scan(self, folders: list[str], schema: StructType, only: IdFilter | None) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+    def _scan(self, manifest: dict, kind: str, only: IdFilter | None) -> DataFrame:
+        schema = StructType.fromJson(manifest["schema"])
+        if kind == "changes":
+            schema.add("_deleted", "boolean").add("_version", "integer")
+        if only and only.column in manifest.get("lookups", ()):
+            paths = file_index.files(self.spark, self.path, manifest[kind], only)
+        else:
+            paths = [f"{self.path}/{folder}" for folder in manifest[kind]]
+        rows = self.spark.read.schema(schema).parquet(*paths)
         return only.apply(rows) if only else rows
 
-    def _write(self, rows: DataFrame, key: list[str]) -> str:
-        """Write a new folder. Files sorted by key let a lookup skip most of their pages."""
-        folder = f"data/{uuid.uuid4().hex}"
-        (rows.sortWithinPartitions(key) if key else rows).write.parquet(f"{self.path}/{folder}")
+    def _write(self, rows: DataFrame, manifest: dict) -> str:
+        """Write a new folder, sorted by key within each file, and the index of its lookups."""
+        folder, key, lookups = f"data/{uuid.uuid4().hex}", manifest["key"], manifest.get("lookups")
+        rows = file_index.clustered(rows, lookups[0]) if lookups else rows
+        rows = rows.sortWithinPartitions(key) if key else rows
+        rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{self.path}/{folder}")
+        if lookups:
+            written = self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}")
+            file_index.write(written, self.path, folder, lookups)
         return folder
 
     def _size(self, folder: str) -> int:

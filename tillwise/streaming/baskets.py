@@ -31,9 +31,9 @@ def track_baskets(
     Each of ``followers`` is first called with those baskets before and after, and the delivery's
     number, so one stream and one basket table can feed them all.
     """
+    baskets = Table(lines.sparkSession, f"{folder}/baskets", ["basket_id"], lookups=["basket_id"])
 
     def absorb(delivery: DataFrame, delivery_no: int) -> None:
-        baskets = Table(lines.sparkSession, f"{folder}/baskets", key=["basket_id"])
         if baskets.progress >= delivery_no:
             return
         if baskets.exists():

@@ -1,7 +1,8 @@
 """What the streaming jobs share: starting a stream, and applying each delivery exactly once.
 
 No line is ever too late, so there are no watermarks. History lives in stored tables rather than
-in executor state, and a delivery reads and writes only the keys that it touches.
+in executor state. A delivery opens only the files that may hold its keys, and writes only those
+keys.
 
 Spark replays an interrupted delivery under the same number. Every table records the last number
 that it took, and tables derived from a change are written before the table that holds the state.

@@ -23,8 +23,8 @@ def monitor_scores(
     a rescore can take back exactly what its predecessor contributed.
     """
     spark = lines.sparkSession
-    receipts = Table(spark, f"{folder}/receipts", key=["basket_id"])
-    in_force = Table(spark, f"{folder}/scores", key=SCORE_KEY)
+    receipts = Table(spark, f"{folder}/receipts", key=["basket_id"], lookups=["basket_id"])
+    in_force = Table(spark, f"{folder}/scores", key=SCORE_KEY, lookups=["basket_id"])
     days = Table(spark, f"{folder}/days", key=["scorer", "day"])
     if not receipts.exists():
         receipts.replace(item_sets(lines).dropna(subset="ts"))

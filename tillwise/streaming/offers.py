@@ -33,9 +33,10 @@ def answer_carts(
     carts: DataFrame, upseller: Upseller, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each cart's rows to the table ``suggestions``, unless it was answered before."""
+    path = f"{folder}/suggestions"
+    suggestions = Table(carts.sparkSession, path, key=["cart_id", "rank"], lookups=["cart_id"])
 
     def answer(delivery: DataFrame, delivery_no: int) -> None:
-        suggestions = Table(carts.sparkSession, f"{folder}/suggestions", key=["cart_id", "rank"])
         if suggestions.exists():
             asked = materialize(latest(delivery, ["cart_id"], "ts"))
             answered = suggestions.read(only=IdFilter(asked.select("cart_id")))
