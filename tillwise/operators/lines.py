@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.baskets import in_baskets, money_sum
+from tillwise.sizing import IdFilter
 
 # Lines are salted by their stretch of load order: 2**14 lines to a stretch, 1,024 salts in turn.
 STRETCH_BITS = 14
@@ -22,21 +23,29 @@ def drop_items(lines: DataFrame, items: Sequence[str]) -> DataFrame:
     return lines.where(F.col("item").isNull() | ~F.col("item").isin(list(items)))
 
 
-def cohort_lines(lines: DataFrame, anchor: str) -> DataFrame:
-    """Every line of every basket that holds ``anchor``.
+def cohort_lines(lines: DataFrame, *anchors: str) -> DataFrame:
+    """Every line of every basket that holds one of ``anchors``."""
+    return lines_of(lines, keep_items(lines, anchors))
 
-    The join is salted by load order. An ordinary basket has one salt, so nothing is copied for
-    it, while a huge one is spread over many tasks.
+
+def lines_of(lines: DataFrame, baskets: DataFrame) -> DataFrame:
+    """The lines whose ``basket_id`` occurs in ``baskets``.
+
+    If the ids are too many to broadcast, the join is salted by load order. An ordinary basket has
+    one salt, so nothing is copied for it, while a huge one is spread over many tasks.
     """
+    wanted = IdFilter(baskets.select("basket_id"))
+    if wanted.is_small:
+        return wanted.apply(lines)
     salt = F.pmod(F.shiftright("line_no", STRETCH_BITS), F.lit(SALTS))
     salted = in_baskets(lines).withColumn("salt", salt)
-    cohort = (
+    salts = (
         salted.groupBy("basket_id")
-        .agg(F.bool_or(F.col("item") == anchor).alias("held"), F.collect_set("salt").alias("salts"))
-        .where("held")
+        .agg(F.collect_set("salt").alias("salts"))
+        .join(wanted.ids, "basket_id")
         .select("basket_id", F.explode("salts").alias("salt"))
     )
-    return salted.join(cohort.hint("merge"), cohort.columns, "left_semi").select(lines.columns)
+    return salted.join(salts, salts.columns, "left_semi").select(lines.columns)
 
 
 def item_sales(lines: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:

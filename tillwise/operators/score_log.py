@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.items import held
 from tillwise.operators.baskets import item_sets, with_items
 from tillwise.operators.hits import LIST_LENGTHS, hit_rates
+from tillwise.operators.lines import lines_of
 from tillwise.operators.ranking import (
     SUGGESTIONS,
     best_first,
@@ -35,12 +36,12 @@ def current_scores(log: DataFrame) -> DataFrame:
 def with_outcomes(scores: DataFrame, baskets: DataFrame) -> DataFrame:
     """Keep the scores of known baskets, and add their columns and the ``label``."""
     bought = F.expr("int(array_contains(item_names, candidate))")
-    return scores.join(baskets.hint("merge"), "basket_id").withColumn("label", bought)
+    return scores.join(baskets, "basket_id").withColumn("label", bought)
 
 
 def judged_scores(log: DataFrame, lines: DataFrame) -> DataFrame:
     """The log as scored rows, ready for the ranking and metric operators."""
-    return with_outcomes(current_scores(log), item_sets(lines))
+    return with_outcomes(current_scores(log), item_sets(lines_of(lines, log)))
 
 
 def logged_suggestions(
