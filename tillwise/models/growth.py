@@ -1,31 +1,30 @@
 """Growing exact decision trees level by level, for all candidates in the same pass.
 
-A level is one aggregation: for each open node, the rows and weight of either label at each value
-of each feature. While those histograms are small they are summed like any model-sized total.
-Beyond that they are shuffled, and the splits are chosen on the executors.
+A level is one aggregation: for each open node, the rows and weight of either label in each band of
+values of each feature. The number of bands is fixed, so nothing ever holds all the values of a
+large node. Bands that could hide a better cut than those between them are subdivided and measured
+again until none is left, which makes the thresholds those of trying every value.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass, field
 from functools import cache, partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pandas.util import hash_array
 
 from tillwise.models.blocks import Block
-from tillwise.models.histograms import COLUMNS, Rules, best_splits, merge
+from tillwise.models.histograms import COLUMNS, Rules, condense, judge, merge, subdivide
 from tillwise.models.training import Sums, TrainingSet
 
-MAX_COLLECTED_CELLS = 600_000
+# The bands of all features together, and the histogram cells of the nodes that share a pass.
+BANDS = 8192
+CELLS_PER_PASS = 1 << 20
 
-CHOICE_SCHEMA = (
-    "candidate string, node bigint, cells bigint, feature int, threshold double, "
-    "totals array<double>, left array<double>, right array<double>"
-)
+# A further pass cuts up to so many of a node's bands into so many parts each.
+DOUBTS_PER_PASS, PARTS_PER_BAND = 32, 255
 
+Node = tuple[str, int]
 Splits = dict[int, tuple[int, float]]
 Frontier = dict[str, tuple[Splits, list[int]]]
 ColumnReader = Callable[[int], np.ndarray]
@@ -71,80 +70,120 @@ class Grower:
     def __init__(self, training: TrainingSet, rules: Rules):
         self._training, self._rules = training, rules
         self._width = len(training.features)
-        self._bin_count = self._count_bins()
+        self._edges = _band_edges(training)
 
     def grow(self, candidates: list[str], weigh: Weigher | None = None) -> dict[str, Tree]:
         """One tree per candidate. ``weigh`` gives the examples' weights; by default all are 1."""
         counts = self._training.class_counts
         trees = {name: Tree({1: np.tile(counts[name], 2)}) for name in candidates}
-        # No node's histogram has more cells than its parent's, which bounds each level's size.
-        cells = {(name, 0): self._bin_count for name in candidates}
+        # No node's histogram has more cells than its parent's, which bounds each pass's size.
+        cells = {(name, 0): len(self._edges) + self._width for name in candidates}
         for depth in range(self._rules.max_depth):
-            frontier = {
-                name: (tree.splits, nodes)
+            bounds = {
+                (name, node): cells[name, node // 2]
                 for name, tree in trees.items()
-                if (nodes := tree.open_nodes(depth, self._rules.min_split))
+                for node in tree.open_nodes(depth, self._rules.min_split)
             }
-            if not frontier:
-                break
-            bound = sum(cells[name, node // 2] for name in frontier for node in frontier[name][1])
-            for choice in self._choose(partial(_histograms, frontier, self._width, weigh), bound):
-                tree, node = trees[choice["candidate"]], choice["node"]
-                cells[choice["candidate"], node] = choice["cells"]
-                tree.totals[node] = np.array(choice["totals"])
-                if choice["feature"] is not None:
-                    tree.splits[node] = choice["feature"], choice["threshold"]
-                    tree.totals[2 * node] = np.array(choice["left"])
-                    tree.totals[2 * node + 1] = np.array(choice["right"])
+            for histograms in self._measure(trees, weigh, bounds):
+                cells |= {node: len(histogram) for node, histogram in histograms.items()}
+                self._split(trees, weigh, histograms)
         return trees
 
-    def _count_bins(self) -> int:
-        """The number of distinct feature values, counted no further than it matters."""
-        enough = MAX_COLLECTED_CELLS + 1
-        found = self._training.total(
-            lambda block: [("bins", block.bin_feature + 1j * block.bin_value)],
-            lambda parts: np.unique(np.concatenate(parts))[:enough],
-            size=16 * enough,
-        )
-        return len(found.get("bins", ()))
-
-    def _choose(self, measure: Callable[[Block], Sums], cells: int) -> list[dict]:
-        if cells > MAX_COLLECTED_CELLS:
-            return self._choose_on_executors(measure)
-        summed = self._training.total(measure, merge, size=8 * len(COLUMNS) * cells)
-        return [
-            {"candidate": candidate, **split}
-            for candidate, histogram in summed.items()
-            for split in best_splits(histogram, self._width, self._rules)
-        ]
-
-    def _choose_on_executors(self, measure: Callable[[Block], Sums]) -> list[dict]:
-        width, rules, schema = self._width, self._rules, StructType.fromDDL(CHOICE_SCHEMA)
-
-        def cells_of(block: Block) -> Iterator[pa.RecordBatch]:
-            for candidate, histogram in measure(block):
-                named = {"candidate": pa.repeat(candidate, len(histogram))}
-                yield pa.record_batch(named | dict(zip(COLUMNS, histogram.T)))
-
-        def choose(cells: pa.Table) -> pa.Table:
-            named = {"candidate": cells["candidate"][0].as_py()}
-            histogram = merge([np.column_stack([cells[name] for name in COLUMNS])])
-            choices = [named | split for split in best_splits(histogram, width, rules)]
-            return pa.Table.from_pylist(choices, to_arrow_schema(schema))
-
-        layout = ", ".join(["candidate string", *(f"{name} double" for name in COLUMNS)])
-        chosen = (
-            self._training.expand(cells_of, layout)
-            .groupBy("candidate", "slot", "value")
-            .agg(*(F.sum(name).alias(name) for name in COLUMNS[2:]))
-            .withColumn("node", F.floor(F.col("slot") / width))
-            .groupBy("candidate", "node")
-            .applyInArrow(choose, schema)
-        )
-        return chosen.toArrow().to_pylist()
-
-
-def _histograms(frontier: Frontier, width: int, weigh: Weigher | None, block: Block) -> Sums:
+    def _split(
+        self, trees: dict[str, Tree], weigh: Weigher | None, histograms: dict[Node, np.ndarray]
+    ) -> None:
+        """Split these nodes. Subdividing parts a band's two extreme values, so the loop ends."""
+        while histograms:
+            doubts = {}
+            for (name, node), histogram in histograms.items():
+                tree, verdict = trees[name], judge(histogram, self._width, self._rules)
+                tree.totals[node] = verdict.totals
+                if len(verdict.doubts):
+                    doubts[name, node] = np.sort(verdict.doubts[:DOUBTS_PER_PASS])
+                elif split := verdict.split:
+                    tree.splits[node] = split.feature, split.threshold
+                    tree.totals[2 * node], tree.totals[2 * node + 1] = split.left, split.right
+            windows = {node: histograms[node][cells] for node, cells in doubts.items()}
+            bounds = {node: _most_parts(cells) for node, cells in windows.items()}
+            histograms = {
+                node: subdivide(histograms[node], doubts[node], finer)
+                for measured in self._measure(trees, weigh, bounds, windows)
+                for node, finer in measured.items()
+            }
+
+    def _measure(
+        self,
+        trees: dict[str, Tree],
+        weigh: Weigher | None,
+        bounds: dict[Node, int],
+        windows: dict[Node, np.ndarray] | None = None,
+    ) -> Iterator[dict[Node, np.ndarray]]:
+        """The nodes' histograms, or those of their ``windows`` alone, a pass's worth at a time."""
+        for nodes in _passes(bounds):
+            frontier: Frontier = {}
+            for name, node in sorted(nodes):
+                frontier.setdefault(name, (trees[name].splits, []))[1].append(node)
+            measure = partial(_values, frontier, self._width, self._edges, weigh)
+            if windows:
+                measure = partial(_within, {node: windows[node] for node in nodes}, measure)
+            size = 8 * len(COLUMNS) * sum(bounds[node] for node in nodes)
+            histograms = {}
+            for name, cells in self._training.total(partial(_banded, measure), merge, size).items():
+                starts = np.searchsorted(cells[:, 0], np.array(frontier[name][1]) * self._width)
+                for node, own in zip(frontier[name][1], np.split(cells, starts[1:])):
+                    histograms[name, node] = own
+            yield histograms
+
+
+def _band_edges(training: TrainingSet) -> np.ndarray:
+    """Where bands start: a random choice among the distinct values, as feature + 1j * value."""
+
+    def draw(parts: list[np.ndarray]) -> np.ndarray:
+        bins = np.unique(np.concatenate(parts))
+        return np.sort(bins[np.argsort(hash_array(bins))[:BANDS]])
+
+    def of_block(block: Block) -> Sums:
+        yield "edges", draw([block.bin_feature + 1j * block.bin_value])
+
+    return training.total(of_block, draw, size=16 * BANDS).get("edges", np.zeros(0, complex))
+
+
+def _passes(bounds: dict[Node, int]) -> Collection[list[Node]]:
+    """Divide nodes, given with the most cells that each can have, among passes."""
+    passes, total = {}, 0
+    for node, cells in bounds.items():
+        passes.setdefault(total // CELLS_PER_PASS, []).append(node)
+        total += cells
+    return passes.values()
+
+
+def _most_parts(windows: np.ndarray) -> int:
+    return int(np.minimum(windows[:, 4] + windows[:, 5], PARTS_PER_BAND + 1).sum())
+
+
+def _banded(measure: Callable[[Block], Sums], block: Block) -> Sums:
+    return ((candidate, condense(cells)) for candidate, cells in measure(block))
+
+
+def _within(
+    windows: dict[Node, np.ndarray], measure: Callable[[Block], Sums], block: Block
+) -> Sums:
+    """Keep the values inside ``windows``, and give each the number of its part as its band."""
+    for candidate, cells in measure(block):
+        own = np.concatenate([windows[node] for node in sorted(windows) if node[0] == candidate])
+        slot, value = cells[:, 0], cells[:, 2]
+        number = np.searchsorted(own[:, 0] + 1j * own[:, 2], slot + 1j * value, "right") - 1
+        its_slot, _, low, high = own[number, :4].T
+        part = np.floor((value - low) / (high - low) * PARTS_PER_BAND)
+        cells[:, 1] = number * (PARTS_PER_BAND + 1) + part
+        yield candidate, cells[(slot == its_slot) & (low <= value) & (value <= high)]
+
+
+def _values(
+    frontier: Frontier, width: int, edges: np.ndarray, weigh: Weigher | None, block: Block
+) -> Sums:
+    """A cell for each value that each open node has in this block."""
+    bands = np.searchsorted(edges, block.bin_feature + 1j * block.bin_value, "right")
     column = cache(block.column)
     bin_count, rows = len(block.bin_value), block.rows.astype(np.intp)
     bin_and_label = 2 * np.arange(bin_count).repeat(np.diff(block.starts)) + block.label[rows]
@@ -164,5 +203,6 @@ def _histograms(frontier: Frontier, width: int, weigh: Weigher | None, block: Bl
             weights = weights.reshape(-1, 2)[bin_count:]
         cells = np.flatnonzero(counts[:, 0] + counts[:, 1] > 0)
         node, bins = np.divmod(cells, bin_count)
-        place = np.array(nodes)[node] * width + block.bin_feature[bins], block.bin_value[bins]
-        yield candidate, np.column_stack([*place, counts.take(cells, 0), weights.take(cells, 0)])
+        slot, value = np.array(nodes)[node] * width + block.bin_feature[bins], block.bin_value[bins]
+        sums = counts.take(cells, 0), weights.take(cells, 0)
+        yield candidate, np.column_stack([slot, bands[bins], value, value, *sums])

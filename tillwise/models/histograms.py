@@ -1,15 +1,17 @@
 """Label histograms of tree nodes, and the best split that each one allows.
 
-A histogram is an array with the columns below, sorted by the first two. ``slot`` is the node's
-number times the number of features, plus the feature. Absent items have no cell.
+A histogram is an array with the columns below, a cell for each band of values of each feature, in
+rising order. ``slot`` is the node's number times the number of features, plus the feature. ``low``
+and ``high`` are the extreme values that the node has in the band. Absent items have no cell.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-COLUMNS = ("slot", "value", "rows0", "rows1", "weight0", "weight1")
+COLUMNS = ("slot", "band", "low", "high", "rows0", "rows1", "weight0", "weight1")
 
 # Gains this close to the best are tied; the first feature and lowest threshold then win.
 GAIN_TOLERANCE = 1e-12
@@ -40,37 +42,56 @@ class Rules:
     min_leaf: int = 1
 
 
+class Split(NamedTuple):
+    """A cut, with the sums of the last four histogram columns on either side of it."""
+
+    feature: int
+    threshold: float
+    left: np.ndarray
+    right: np.ndarray
+
+
+class Verdict(NamedTuple):
+    """A node's sums and its best ``split`` between cells, if any is allowed.
+
+    That is the exact best split unless there are ``doubts``: the cells within which a better one
+    could lie, the most promising first.
+    """
+
+    totals: np.ndarray
+    split: Split | None
+    doubts: np.ndarray
+
+
 def merge(histograms: list[np.ndarray]) -> np.ndarray:
     """Add histograms up, cell by cell."""
     cells = np.concatenate(histograms)
-    if not len(cells):
-        return cells
     # Complex numbers sort by both parts at once, and a stable sort just merges sorted runs.
-    keys = cells[:, 0] + 1j * cells[:, 1]
-    order = np.argsort(keys, kind="stable")
-    cells, keys = cells.take(order, axis=0), keys[order]
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return np.column_stack([cells[starts, :2], np.add.reduceat(cells[:, 2:], starts)])
+    return condense(cells.take(np.argsort(cells[:, 0] + 1j * cells[:, 1], kind="stable"), axis=0))
 
 
-def best_splits(histogram: np.ndarray, width: int, rules: Rules) -> Iterator[dict]:
-    """Per ``node``: ``cells``, ``totals``, ``feature``, ``threshold``, ``left`` and ``right``.
+def condense(cells: np.ndarray) -> np.ndarray:
+    """Join neighbouring cells of the same slot and band."""
+    is_new = (cells[1:, 0] != cells[:-1, 0]) | (cells[1:, 1] != cells[:-1, 1])
+    if is_new.all():
+        return cells
+    starts = np.flatnonzero(np.append(True, is_new))
+    low, high = np.minimum.reduceat(cells[:, 2], starts), np.maximum.reduceat(cells[:, 3], starts)
+    return np.column_stack([cells[starts, :2], low, high, np.add.reduceat(cells[:, 4:], starts)])
 
-    The feature is ``None`` if no split is allowed. Totals and sides are sums of the last four
-    histogram columns. ``width`` is the number of features.
-    """
-    nodes, features = np.divmod(histogram[:, 0].astype(np.int64), width)
-    starts = np.flatnonzero(np.diff(nodes, prepend=0))
-    for cells in map(slice, starts, [*starts[1:], None]):
-        split = _best_split(features[cells], histogram[cells, 1], histogram[cells, 2:], rules)
-        yield {"node": int(nodes[cells.start]), "cells": len(nodes[cells]), **split}
 
+def subdivide(histogram: np.ndarray, cells: np.ndarray, finer: np.ndarray) -> np.ndarray:
+    """The histogram with some ``cells`` replaced by the ``finer`` ones that they consist of."""
+    both = np.concatenate([np.delete(histogram, cells, axis=0), finer])
+    return both[np.lexsort((both[:, 2], both[:, 0]))]
 
-def _best_split(feature: np.ndarray, value: np.ndarray, sums: np.ndarray, rules: Rules) -> dict:
-    """Try a cut just below every value of one node; absent items are zeros, left of all cuts."""
+
+def judge(histogram: np.ndarray, width: int, rules: Rules) -> Verdict:
+    """Try a cut just below every cell of one node; absent items are zeros, left of all cuts."""
+    feature, (low, high), sums = histogram[:, 0] % width, histogram.T[2:4], histogram.T[4:]
     # Extended precision keeps the sides of a cut exact enough to recognise tied gains.
-    before = np.zeros((4, len(sums) + 1), np.longdouble)
-    np.cumsum(sums.T, axis=1, dtype=np.longdouble, out=before[:, 1:])
+    before = np.zeros((4, len(histogram) + 1), np.longdouble)
+    np.cumsum(sums, axis=1, dtype=np.longdouble, out=before[:, 1:])
     ends = np.searchsorted(feature, feature, side="right")
     # The first feature is a basket column, which covers every row of the node.
     totals = before[:, ends[0]]
@@ -78,15 +99,39 @@ def _best_split(feature: np.ndarray, value: np.ndarray, sums: np.ndarray, rules:
     left, right, totals = (side.astype(float) for side in (totals[:, None] - right, right, totals))
     left[2:] = np.where(left[:2] > 0, np.maximum(left[2:], 0), 0)
 
-    smaller_side = np.minimum(left[0] + left[1], right[0] + right[1])
-    if smaller_side.max() < rules.min_leaf:
-        return {"totals": totals, "feature": None}
     impurity = rules.impurity(*left[2:]) + rules.impurity(*right[2:])
-    impurity[smaller_side < rules.min_leaf] = np.inf
-    best = np.argmax(impurity <= impurity.min() + GAIN_TOLERANCE * totals[2:].sum())
-
-    below = value[best - 1] if feature[best - 1] == feature[best] else 0.0
+    impurity[np.minimum(left[0] + left[1], right[0] + right[1]) < rules.min_leaf] = np.inf
+    tolerance = GAIN_TOLERANCE * totals[2:].sum()
+    tied = impurity.min() + tolerance
+    best = np.argmax(impurity <= tied)
+
+    # A cut within a cell matters if it beats the best outright, or comes earlier and ties with it.
+    wide = np.flatnonzero(high > low)
+    bounds = _least_impurity(left[:, wide], sums[:, wide], right[:, wide], rules)
+    matters = (bounds + tolerance < impurity[best]) | (wide < best) & (bounds <= tied)
+    doubts = wide[matters][np.argsort(bounds[matters])]
+    if impurity[best] == np.inf:
+        return Verdict(totals, None, doubts)
+
+    below = high[best - 1] if feature[best - 1] == feature[best] else 0.0
     # Values have at most two decimals, so rounding gives the midpoint of the exact decimals.
-    threshold = round(100 * (below + value[best])) / 200
-    sides = {"totals": totals, "left": left[:, best].copy(), "right": right[:, best].copy()}
-    return {**sides, "feature": int(feature[best]), "threshold": threshold}
+    threshold = round(100 * (below + low[best])) / 200
+    split = Split(int(feature[best]), threshold, left[:, best].copy(), right[:, best].copy())
+    return Verdict(totals, split, doubts)
+
+
+def _least_impurity(
+    left: np.ndarray, cell: np.ndarray, right: np.ndarray, rules: Rules
+) -> np.ndarray:
+    """A lower bound for the cuts within each cell, given the sides of the cut just below it.
+
+    Impurity is concave in the weight that moves left, so it is least where all or none of each
+    label's weight does.
+    """
+    moves = (cell[2:] * [[zeros], [ones]] for zeros in (0, 1) for ones in (0, 1))
+    corners = [
+        rules.impurity(*(left[2:] + moved)) + rules.impurity(*np.maximum(right[2:] - moved, 0))
+        for moved in moves
+    ]
+    roomiest = np.minimum((left + cell)[:2].sum(axis=0), right[:2].sum(axis=0)) - 1
+    return np.where(roomiest < rules.min_leaf, np.inf, np.min(corners, axis=0))

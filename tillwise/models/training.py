@@ -7,6 +7,7 @@ and only the total is collected. The examples themselves never leave the executo
 import copy
 import math
 import pickle
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -42,14 +43,17 @@ class TrainingSet:
     """Examples merged where equal, packed into blocks and cached; see :func:`training_set`.
 
     The merged examples are checkpointed, so a lost executor only costs repacking its blocks.
-    ``features`` is sorted by name. ``class_counts`` has each candidate's negatives and positives.
+    ``features`` is sorted by name, and ``commonest_first`` has their places by falling frequency.
+    ``class_counts`` has each candidate's negatives and positives.
     """
 
     def __init__(self, examples: DataFrame, basket_features: Sequence[str]):
         rows = materialize(examples.groupBy(*EXAMPLE_COLUMNS, *basket_features).count())
         self.spark = rows.sparkSession
         frequencies = item_frequencies(rows)
-        self.features = sorted([*basket_features, *(ITEM_PREFIX + item for item in frequencies)])
+        ranked = [*basket_features, *(ITEM_PREFIX + item for item, _ in frequencies.most_common())]
+        self.features = sorted(ranked)
+        self.commonest_first = [bisect_left(self.features, name) for name in ranked]
         rows, self._tasks = _resized(rows, frequencies.total())
 
         # With like examples side by side, a block has few masked rows and few distinct items.
@@ -90,16 +94,6 @@ class TrainingSet:
             parts = parts.repartition(count).mapInArrow(merge_task, schema)
         return merge(parts.toArrow().to_batches())
 
-    def expand(
-        self, rows_of: Callable[[Block], Iterable[pa.RecordBatch]], schema: str
-    ) -> DataFrame:
-        """One pass whose output stays distributed, for sums that are too large to collect."""
-
-        def task(batches):
-            return (rows for block in _blocks(batches) for rows in rows_of(block))
-
-        return self._blocks.mapInArrow(task, schema)
-
     def rewrite(self, change: Callable[[Block], Block]) -> None:
         """Cache ``change(block)`` in place of every block, for this user of the set only."""
 
