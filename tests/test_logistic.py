@@ -159,9 +159,11 @@ def test_one_enormous_basket_does_not_stall_convergence(spark):
     assert np.abs((p - y) @ x).max() < 1e-3
 
 
-def test_wide_models_and_many_tasks_give_the_same_weights(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(newton, "MAX_HESSIAN_BYTES", 0)
-    monkeypatch.setattr(descent, "MAX_CURVATURE_BYTES", 0)
+@pytest.mark.parametrize("space", [0, 2000], ids=["no cross terms", "some cross terms"])
+def test_wide_models_and_many_tasks_give_the_same_weights(spark, odd_dir, monkeypatch, space):
+    monkeypatch.setattr(newton, "CURVATURE_BYTES", space)
+    monkeypatch.setattr(descent, "CURVATURE_BYTES", space)
+    monkeypatch.setattr(descent, "GUESS_BYTES", space)
     study, (train, _) = AttachStudy(read_lines(spark, odd_dir), ANCHOR, TARGET), cohort(odd_dir)
     converged = newton.fit(study.train).select("feature", "weight")
     assert_same_rows(converged, named(train, brute_force.converge(train)), margin=1e-6)

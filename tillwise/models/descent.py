@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import PROBABILITY_MARGIN
+from tillwise.models import curvature
 from tillwise.models.blocks import Block
 from tillwise.models.logistic import MODEL_SCHEMA
 from tillwise.models.scaling import Scaling, fit_scalings
@@ -26,6 +27,7 @@ from tillwise.models.training import Examples, Sums, TrainingSet, training_set
 from tillwise.sizing import small_frame
 
 LOSS_SCHEMA = "iteration int, loss double"
+EPOCHS, LEARNING_RATE, L2 = 1000, 0.1, 0.1
 
 # A step is settled once its replay is this close to its guess.
 TOLERANCE = 1e-11
@@ -33,10 +35,10 @@ TOLERANCE = 1e-11
 # Curvature says little about weights this far from the guess, so the replay stops there.
 MAX_DRIFT = 10.0
 
-# A pass measures curvature at 3 to 12 guesses, as many as fit in the target size. A model whose
-# curvature would exceed the maximum takes one plain step per pass instead.
+# A pass measures curvature at 3 to 12 guesses, as many as fit in the target size. The cross terms
+# of the first three, and the guesses of one pass, each get at most the larger size.
 MIN_ANCHORS, MAX_ANCHORS = 3, 12
-TARGET_CURVATURE_BYTES, MAX_CURVATURE_BYTES = 3 << 20, 64 << 20
+TARGET_CURVATURE_BYTES, CURVATURE_BYTES, GUESS_BYTES = 3 << 20, 64 << 20, 64 << 20
 
 # A smooth path is settled within the first passes. One that an outlying basket keeps jolting is
 # not, and later passes then look ahead only a few times as far as they tend to get.
@@ -65,9 +67,9 @@ def in_batches(examples: DataFrame, count: int) -> DataFrame:
 def fit(
     examples: Examples,
     name: str,
-    epochs: int = 1000,
-    learning_rate: float = 0.1,
-    l2: float = 0.1,
+    epochs: int = EPOCHS,
+    learning_rate: float = LEARNING_RATE,
+    l2: float = L2,
     with_losses: bool = False,
 ) -> Descent:
     """Fit the model ``name`` to one candidate's examples, whole or :func:`in_batches`.
@@ -98,9 +100,10 @@ def _walk(
 ) -> np.ndarray:
     """The weights before the first step and after each one. ``schedule`` has each step's batch."""
     sizes = {batch: counts.sum() for batch, counts in training.class_counts.items()}
-    anchor_bytes = 4 * len(sizes) * len(penalty) ** 2
+    core = curvature.choose_core(training, CURVATURE_BYTES // (4 * len(sizes) * MIN_ANCHORS))
+    anchor_bytes = 4 * len(sizes) * curvature.sum_size(core)
     anchor_count = min(max(TARGET_CURVATURE_BYTES // anchor_bytes, MIN_ANCHORS), MAX_ANCHORS)
-    lookahead = MAX_LOOKAHEAD if anchor_count * anchor_bytes <= MAX_CURVATURE_BYTES else 1
+    lookahead = min(GUESS_BYTES // penalty.nbytes + 1, MAX_LOOKAHEAD)
 
     path = np.zeros((len(schedule) + 1, len(penalty)))
     settled = passes = 0
@@ -109,14 +112,15 @@ def _walk(
         batches = schedule[settled : settled + min(promising, lookahead)]
         guess = path[settled : settled + len(batches)].copy()
         anchors = _anchors(len(batches), anchor_count)
-        measure = partial(_gradients, scaling.raw_weights(guess), batches, anchors)
+        measure = partial(_gradients, scaling.raw_weights(guess), batches, anchors, core)
         sums = training.total(measure, size=guess.nbytes + len(anchors) * anchor_bytes)
 
         gradients, curvatures = np.zeros_like(guess), {}
         for batch in set(batches):
             rows = sizes[batch]
             gradients[batches == batch] = scaling.scaled_sums(sums[batch, "gradients"]) / rows
-            curvatures[batch] = scaling.scaled_products(sums[batch, "curvatures"]) / rows
+            means = sums[batch, "curvatures"] / rows
+            curvatures[batch] = [curvature.from_sums(core, mean, scaling) for mean in means]
         nearest = np.searchsorted((anchors[:-1] + anchors[1:]) / 2, np.arange(1, len(batches)))
         corrections = [curvatures[batch][anchor] for batch, anchor in zip(batches[1:], nearest)]
         replay = _replay(guess, gradients, corrections, rate, penalty)
@@ -138,7 +142,7 @@ def _anchors(steps: int, count: int) -> np.ndarray:
 def _replay(
     guess: np.ndarray,
     gradients: np.ndarray,
-    corrections: list[np.ndarray],
+    corrections: list[curvature.Curvature],
     rate: float,
     penalty: np.ndarray,
 ) -> np.ndarray:
@@ -146,16 +150,18 @@ def _replay(
     decay = 1 - rate * penalty
     replay = np.empty((len(guess) + 1, len(penalty)))
     replay[:2] = guess[0], decay * guess[0] - rate * gradients[0]
-    for step, curvature in enumerate(corrections, 1):
+    for step, bend in enumerate(corrections, 1):
         drift = replay[step] - guess[step]
         if drift @ drift > MAX_DRIFT**2:
             replay[step + 1 :] = replay[step]
             break
-        replay[step + 1] = decay * replay[step] - rate * (gradients[step] + curvature @ drift)
+        replay[step + 1] = decay * replay[step] - rate * (gradients[step] + bend.times(drift))
     return replay
 
 
-def _gradients(points: np.ndarray, batches: np.ndarray, anchors: np.ndarray, block: Block) -> Sums:
+def _gradients(
+    points: np.ndarray, batches: np.ndarray, anchors: np.ndarray, core: np.ndarray, block: Block
+) -> Sums:
     """Sums of raw rows by ``p - label`` and by ``p * (1 - p)``, with ``2p - 1 = tanh(z / 2)``."""
     columns, matrix = block.design()
     width = points.shape[1]
@@ -171,11 +177,11 @@ def _gradients(points: np.ndarray, batches: np.ndarray, anchors: np.ndarray, blo
         gradients[:, columns] = total
         yield (batch, "gradients"), gradients
 
-        curvatures = np.zeros((len(anchors), width, width), np.float32)
-        for curvature, point in zip(curvatures, points[anchors][:, columns]):
+        curvatures = np.zeros((len(anchors), curvature.sum_size(core)), np.float32)
+        for sums, point in zip(curvatures, points[anchors][:, columns]):
             spread = np.sqrt(copies * (1 - np.tanh(rows @ point / 2) ** 2)) / 2
             np.multiply(rows, spread[:, None], out=weighted)
-            curvature[np.ix_(columns, columns)] = weighted.T @ weighted
+            sums[:] = curvature.raw_sums(core, columns, weighted)
         yield (batch, "curvatures"), curvatures
 
 

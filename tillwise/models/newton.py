@@ -3,16 +3,18 @@
 Each model minimises its summed log loss plus ``l2`` times half the sum of its squared weights;
 the intercept is free. Basket totals are nearly sums of the item counts, which makes first-order
 methods crawl. Newton's method does not mind. Each of its steps takes one pass over the data to
-find a direction and a cheaper one to choose how far to go.
+find a direction and a cheaper one to choose how far to go. The direction comes from conjugate
+gradients, preconditioned with the :mod:`~tillwise.models.curvature` of that first pass.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from tillwise.models import curvature
 from tillwise.models.blocks import Block
 from tillwise.models.logistic import MODEL_SCHEMA
 from tillwise.models.scaling import Scaling, fit_scalings
@@ -20,6 +22,7 @@ from tillwise.models.training import Examples, Sums, TrainingSet, training_set
 from tillwise.operators.features import BASKET_FEATURES
 from tillwise.sizing import small_frame
 
+L2 = 1.0
 MAX_STEPS = 200
 
 # A step is the last if it moves no weight this far, on the standardised scale or the raw one.
@@ -32,8 +35,9 @@ MAX_REFINEMENTS = 20
 # Changes of the loss below this share of it are lost in rounding.
 LOSS_NOISE = 1e-13
 
-# Hessians larger than this are not formed; each step is then solved by conjugate gradients.
-MAX_HESSIAN_BYTES = 32 << 20
+# The space for all models' cross terms, and the most passes spent on refining one direction.
+CURVATURE_BYTES = 32 << 20
+MAX_TURNS = 100
 
 
 @dataclass
@@ -55,7 +59,7 @@ class _Search:
 
 def fit(
     examples: Examples,
-    l2: float | Mapping[str, float] = 1.0,
+    l2: float | Mapping[str, float] = L2,
     basket_features: Sequence[str] = BASKET_FEATURES,
 ) -> DataFrame:
     """Fit a scaler and a model per candidate. ``l2`` is one strength, or one per candidate."""
@@ -101,22 +105,20 @@ def _newton_steps(
     training: TrainingSet, searches: dict[str, _Search]
 ) -> Iterator[tuple[str, np.ndarray, bool]]:
     """Each model's step, and whether it is so small that the model has converged."""
-    vector_bytes = 8 * (len(training.features) + 1) * len(searches)
-    hessian_bytes = vector_bytes * (len(training.features) + 1)
-    direct = hessian_bytes <= MAX_HESSIAN_BYTES
+    core = curvature.choose_core(training, CURVATURE_BYTES // (8 * len(searches)))
     points = {name: search.scaling.raw_weights(search.weights) for name, search in searches.items()}
-    measure = partial(_derivatives, points, direct)
-    sums = training.total(measure, size=hessian_bytes if direct else vector_bytes)
+    size = 8 * len(searches) * (len(core) + curvature.sum_size(core))
+    sums = training.total(partial(_derivatives, points, core), size=size)
 
-    gradients, steps = {}, {}
+    gradients, solvers = {}, {}
     for name, search in searches.items():
         scaling, penalty = search.scaling, search.penalty
         gradients[name] = scaling.scaled_sums(sums[name, "gradient"]) + penalty * search.weights
-        if direct:
-            hessian = scaling.scaled_products(sums[name, "hessian"]) + np.diag(penalty)
-            steps[name] = -np.linalg.solve(hessian, gradients[name])
-    if not direct:
-        steps = _conjugate_gradients(training, searches, gradients, vector_bytes)
+        measured = curvature.from_sums(core, sums[name, "curvature"], scaling)
+        solvers[name] = partial(measured.solve, penalty=penalty)
+    # Each feature outside the core leaves out one row and column, which take two turns to make up.
+    turns = min(3 * int((~core).sum()), MAX_TURNS)
+    steps = _conjugate_gradients(training, searches, gradients, solvers, turns)
     for name, step in steps.items():
         is_noise = -gradients[name] @ step < sums[name, "loss"] * LOSS_NOISE
         length = np.abs(step * np.maximum(searches[name].scaling.factor, 1)).max()
@@ -147,26 +149,36 @@ def _step_lengths(
 
 
 def _conjugate_gradients(
-    training: TrainingSet, searches: dict[str, _Search], gradients: dict[str, np.ndarray], size: int
+    training: TrainingSet,
+    searches: dict[str, _Search],
+    gradients: dict[str, np.ndarray],
+    solvers: dict[str, Callable[[np.ndarray], np.ndarray]],
+    turns: int,
 ) -> dict[str, np.ndarray]:
-    """Newton steps from Hessian-vector products alone, one pass per product for all models."""
-    steps = {name: np.zeros_like(gradient) for name, gradient in gradients.items()}
+    """Refine the preconditioned steps in at most ``turns`` passes; each result leads downhill."""
     residuals = {name: -gradient for name, gradient in gradients.items()}
-    directions = {name: residual for name, residual in residuals.items() if residual.any()}
-    while directions:
+    first = {name: solvers[name](residual) for name, residual in residuals.items()}
+    fits = {name: residuals[name] @ first[name] for name in first}
+    directions, refined = {name: step for name, step in first.items() if step.any()}, {}
+    for _ in range(turns):
+        if not directions:
+            break
         lines = {name: searches[name].line(direction) for name, direction in directions.items()}
-        for name, raw in training.total(partial(_curvature, lines), size=size).items():
-            search, direction, before = searches[name], directions.pop(name), residuals[name]
+        size = sum(direction.nbytes for direction in directions.values())
+        for name, raw in training.total(partial(_hessian_products, lines), size=size).items():
+            search, direction, before = searches[name], directions.pop(name), fits[name]
             product = search.scaling.scaled_sums(raw) + search.penalty * direction
-            length = before @ before / (direction @ product)
-            steps[name] += length * direction
-            residuals[name] = after = before - length * product
-            if after @ after > 1e-6 * (gradients[name] @ gradients[name]):
-                directions[name] = after + after @ after / (before @ before) * direction
-    return steps
+            length = before / (direction @ product)
+            refined[name] = refined.get(name, 0) + length * direction
+            residuals[name] = residual = residuals[name] - length * product
+            if residual @ residual > 1e-6 * (gradients[name] @ gradients[name]):
+                guess = solvers[name](residual)
+                fits[name] = residual @ guess
+                directions[name] = guess + fits[name] / before * direction
+    return first | refined
 
 
-def _derivatives(points: dict[str, np.ndarray], with_hessian: bool, block: Block) -> Sums:
+def _derivatives(points: dict[str, np.ndarray], core: np.ndarray, block: Block) -> Sums:
     columns, matrix = block.design()
     sign = 1 - 2.0 * block.label
     for name, mask in block.datasets(points):
@@ -178,12 +190,9 @@ def _derivatives(points: dict[str, np.ndarray], with_hessian: bool, block: Block
         gradient = np.zeros(width)
         gradient[columns] = (copies * sign * p_wrong) @ matrix
         yield (name, "gradient"), gradient
-        if with_hessian:
-            weighted = matrix[mask]
-            weighted *= np.sqrt(copies * p_wrong * p_right)[mask, None]
-            hessian = np.zeros((width, width))
-            hessian[np.ix_(columns, columns)] = weighted.T @ weighted
-            yield (name, "hessian"), hessian
+        weighted = matrix[mask]
+        weighted *= np.sqrt(copies * p_wrong * p_right)[mask, None]
+        yield (name, "curvature"), curvature.raw_sums(core, columns, weighted)
 
 
 def _losses_along(lines: dict[str, np.ndarray], grids: dict[str, np.ndarray], block: Block) -> Sums:
@@ -194,7 +203,7 @@ def _losses_along(lines: dict[str, np.ndarray], grids: dict[str, np.ndarray], bl
         yield name, np.array([copies @ _log_loss(start + t * change) for t in grids[name]])
 
 
-def _curvature(lines: dict[str, np.ndarray], block: Block) -> Sums:
+def _hessian_products(lines: dict[str, np.ndarray], block: Block) -> Sums:
     columns, matrix = block.design()
     for name, mask in block.datasets(lines):
         odds, change = lines[name][:, columns] @ matrix.T

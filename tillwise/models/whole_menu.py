@@ -26,11 +26,12 @@ from tillwise.operators.features import (
     ITEM_PREFIX,
     active_features,
 )
-from tillwise.operators.ranking import SCORE_DECIMALS, best_first, by_expected_value, top_k
-from tillwise.sizing import broadcast_if_small, small_frame
+from tillwise.operators.ranking import SCORE_DECIMALS, best_first, top_k
+from tillwise.sizing import small_frame
+from tillwise.workspace import materialize
 
-# Up to this many products the weights travel with each task; a longer menu is scored by a join.
-MAX_MATRIX_MENU = 1500
+# The menu is scored in panels of products whose weights, at most this many, travel with each task.
+PANEL_WEIGHTS = 1 << 20
 
 
 def fit(baskets: DataFrame, menu: Sequence[str]) -> DataFrame:
@@ -63,19 +64,27 @@ def fit(baskets: DataFrame, menu: Sequence[str]) -> DataFrame:
 def suggest(
     model: DataFrame, baskets: DataFrame, prices: DataFrame, menu: Sequence[str], k: int
 ) -> DataFrame:
-    """The ``k`` products of highest expected value that each basket lacks; ties in menu order."""
-    if len(menu) > MAX_MATRIX_MENU:
-        scored = naive_bayes.score(model, offer_examples(baskets, menu), menu)
-        ranked = top_k(by_expected_value(scored, broadcast_if_small(prices)), best_first(menu), k)
-        return ranked.select("basket_id", "rank", "candidate", "p", "score")
-
-    # Products come first, so a feature's place is also that product's place in the menu.
-    features = [*(ITEM_PREFIX + item for item in menu), *FEATURES_WITHOUT_HOUR]
-    known = dict(prices.where(F.array_contains(name_list(menu), F.col("item"))).dropna().collect())
-    price = np.array([known.get(item, 1.0) for item in menu])
-    best = partial(_best_products, _weight_matrix(model, features, menu), price, menu, k)
-    outputs = "rank int, candidate string, p double, score double"
-    return map_blocks(offer_examples(baskets, []), ["basket_id"], features, best, outputs)
+    """The ``k`` products of highest expected value that each basket lacks; ties in menu order.
+
+    Each panel is one pass over the baskets, whose best ``k`` are merged with the best so far.
+    """
+    examples, best = materialize(offer_examples(baskets, [])), None
+    size = max(PANEL_WEIGHTS // (len(menu) + len(FEATURES_WITHOUT_HOUR)), 1)
+    for start in range(0, max(len(menu), 1), size):
+        # The panel comes first, so a feature's place is also that product's place in the panel.
+        panel, items = menu[start : start + size], [*menu[start:], *menu[:start]]
+        features = [*(ITEM_PREFIX + item for item in items), *FEATURES_WITHOUT_HOUR]
+        in_panel = partial(F.array_contains, name_list(panel))
+        known = dict(prices.where(in_panel(F.col("item"))).dropna().collect())
+        price = np.array([known.get(item, 1.0) for item in panel])
+        weights = _weight_matrix(model.where(in_panel(F.col("candidate"))), features, panel)
+
+        rank = partial(_best_products, weights, price, panel, k)
+        outputs = "rank int, candidate string, p double, score double"
+        found = map_blocks(examples, ["basket_id"], features, rank, outputs)
+        found = found.withColumn("label", F.lit(0))
+        best = found if best is None else materialize(top_k(best.union(found), best_first(menu), k))
+    return best.drop("label")
 
 
 def _weight_matrix(model: DataFrame, features: Sequence[str], menu: Sequence[str]) -> np.ndarray:
