@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests import brute_force, made_up
 from tests.comparing import assert_same_rows
 from tillwise.models import cell_search, neighbours
+from tillwise.models.cell_search import search_cell
 from tillwise.queries import families
 
 
@@ -71,6 +72,27 @@ def test_equal_baskets_are_separate_neighbours_and_ties_go_to_the_lower_id(spark
     assert_same_rows(scored.select("p", "last_distance"), [(2 / 3, 1.0)])
 
 
+def test_baskets_that_differ_in_items_only_are_not_all_compared(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TILE_CELLS", 0)
+    monkeypatch.setattr(neighbours, "MIN_CELL_ROWS", 40)
+    met = spark.sparkContext.accumulator(0)
+
+    def counting(search, lane, tile):
+        met.add(len(lane) * len(tile))
+        return search_cell(search, lane, tile)
+
+    monkeypatch.setattr(neighbours, "search_cell", counting)
+    counts = np.random.default_rng(1).integers(1, 30, (3000, 3))
+    rows = [(0, ["Bun", "Pie", "Tea"], own) for own in counts.tolist()]
+    columns = "label int, item_names array<string>, item_counts array<bigint>"
+    train = made_up.examples(spark, rows, columns)
+    scored = neighbours.score(train, train.where("basket_id < 200"))
+
+    third = np.sort(np.linalg.norm(counts[:200, None] - counts, axis=2))[:, 2]
+    assert_same_rows(scored.select("basket_id", "last_distance"), enumerate(third.tolist()))
+    assert 0 < met.value < 0.1 * 200 * 3000
+
+
 def test_few_or_no_training_rows(spark):
     train = made_up.examples(spark, [(1, 1), (5, 0)], "hour int, label int")
     asking = train.where("label = 1").withColumn("candidates", F.lit(["c", "unknown"]))

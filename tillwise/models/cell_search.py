@@ -29,9 +29,10 @@ MARGIN = 1 + 1e-9
 
 
 class Search(NamedTuple):
-    """What all tasks of one join share."""
+    """What all tasks of one join share. Cells are cut on the basket columns and ``cut_items``."""
 
     vocabulary: list[str]
+    cut_items: list[str]
     cells: Boxes
     k: int
     slack: float
@@ -48,7 +49,7 @@ def search_cell(search: Search, lane: pa.Table, tile: pa.Table) -> pa.Table:
     """Add to each row of the lane its nearest rows of the tile, its new bound and its visits."""
     tile = tile.sort_by("basket_id")
     candidates = pc.list_flatten(lane["candidates"]).unique()
-    queries, points = _sides((lane, tile), candidates, search.vocabulary)
+    queries, points = _sides((lane, tile), candidates, search)
     bound, is_home = lane["bound"].to_numpy(), lane["is_home"].to_numpy()
     squared, excess, chosen = _nearest_exactly(search, queries, points, bound)
 
@@ -64,10 +65,8 @@ def search_cell(search: Search, lane: pa.Table, tile: pa.Table) -> pa.Table:
         "neighbour_label": tile["label"].combine_chunks().take(neighbour),
     }
 
-    # A row meets all tiles of its home cell, but only the first sends it on to other cells.
     bound = np.minimum(bound, _kth(squared, queries.serves))
-    travels = is_home & (lane["tile"].to_numpy() == 0)
-    reach = np.where(travels, bound * MARGIN / search.slack**2, -1)
+    reach = np.where(is_home, bound * MARGIN / search.slack**2, -1)
     visits = _visits(search.cells, queries.vectors, reach, lane["cell"].to_numpy())
     return (
         lane.set_column(lane.column_names.index("bound"), "bound", pa.array(bound))
@@ -174,15 +173,17 @@ def _scatter(lists: pa.ChunkedArray, names: pa.Array, values: np.ndarray | bool)
     return matrix[:, :-1]
 
 
-def _sides(
-    tables: tuple[pa.Table, ...], candidates: pa.Array, vocabulary: list[str]
-) -> Iterator[_Side]:
-    """The tables over the same columns: the basket's, and the training items that occur here."""
-    occurring = pa.concat_arrays([pc.list_flatten(rows["item_names"]).unique() for rows in tables])
-    known = pa.array(vocabulary, occurring.type)
-    items = known.filter(pc.is_in(known, occurring))
+def dense_vectors(rows: pa.Table, items: list[str]) -> np.ndarray:
+    """The basket columns of ``rows``, followed by their counts of ``items``."""
+    units, names = pc.list_flatten(rows["item_counts"]).to_numpy(), pa.array(items, pa.utf8())
+    columns = (rows[name].to_numpy() for name in BASKET_FEATURES)
+    return np.column_stack([*columns, _scatter(rows["item_names"], names, units)])
+
+
+def _sides(tables: tuple[pa.Table, ...], candidates: pa.Array, search: Search) -> Iterator[_Side]:
+    """The tables over the same columns: those of the cells, then other training items here."""
+    found = (pc.list_flatten(rows["item_names"]).unique().to_pylist() for rows in tables)
+    others = set().union(*found).intersection(search.vocabulary).difference(search.cut_items)
     for rows in tables:
-        units = pc.list_flatten(rows["item_counts"]).to_numpy()
-        columns = (rows[name].to_numpy() for name in BASKET_FEATURES)
-        vectors = np.column_stack([*columns, _scatter(rows["item_names"], items, units)])
+        vectors = dense_vectors(rows, [*search.cut_items, *sorted(others)])
         yield _Side(vectors, _scatter(rows["candidates"], candidates, True))

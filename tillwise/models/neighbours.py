@@ -2,7 +2,8 @@
 
 1. Of training baskets with equal features only the k with the lowest ids can ever be neighbours,
    so the others are dropped before the shuffle.
-2. The basket columns are cut into cells that hold like numbers of training baskets.
+2. The basket columns and the commonest items' counts are cut into cells that hold like numbers of
+   training baskets.
 3. Every example is searched in its own cell, which bounds how far its neighbours can be.
 4. It is then sent only to the other cells within that bound, and the best k of all win.
 
@@ -18,15 +19,14 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillwise.models.cell_search import FOUND_TYPE, Search, search_cell
+from tillwise.models.cell_search import FOUND_TYPE, Search, dense_vectors, search_cell
 from tillwise.models.regions import CENTS, Boxes
-from tillwise.operators.features import BASKET_FEATURES, item_vocabulary
+from tillwise.operators.features import BASKET_FEATURES, item_frequencies
 from tillwise.sizing import partition_count
 from tillwise.workspace import materialize, materialize_all
 
@@ -37,8 +37,9 @@ VECTOR_COLUMNS = ("candidates", "item_names", "item_counts", *BASKET_FEATURES)
 TILE_CELLS = 1 << 24
 MIN_CELL_ROWS = 2_000
 MAX_CELLS = 1 << 17
-SAMPLES_PER_CELL = 32
+SAMPLES_PER_CELL = 8
 MIN_SAMPLES = 4_000
+CUT_ITEMS = 58
 
 
 def score(
@@ -54,6 +55,16 @@ def score(
     )
 
 
+def scores_by_size(
+    train: DataFrame, examples: DataFrame, keys: Sequence[str], sizes: Sequence[int]
+) -> DataFrame:
+    """``p`` for each ``model_size``, which is a number of neighbours, from a single search."""
+    ranked = _ranked(train, examples, keys, max(sizes), 1.0)
+    sized = ranked.withColumn("model_size", F.explode(F.lit(list(sizes))))
+    groups = sized.where("rank <= model_size").groupBy(*keys, "candidate", "label", "model_size")
+    return groups.agg(F.zeroifnull(F.avg("neighbour_label")).alias("p"))
+
+
 def nearest(
     train: DataFrame,
     examples: DataFrame,
@@ -78,16 +89,25 @@ def _ranked(
     kept = distinct.where(F.col("copy_no") <= k).drop("copy_no")
     points, asking = materialize_all(kept, _vectors(examples, keys))
 
-    vocabulary = item_vocabulary(points)
+    vocabulary = [item for item, _ in item_frequencies(points).most_common()]
+    cut_items = vocabulary[:CUT_ITEMS]
     tile_rows = max(TILE_CELLS // (len(vocabulary) + len(BASKET_FEATURES)), 2 * MIN_CELL_ROWS)
-    cells = _plan_cells(points, tile_rows // 2)
-    cell = _cell(cells)
+    cells = _plan_cells(points, cut_items, tile_rows // 2)
+    cell = _cell(cells, cut_items)
     start = {"cell": cell, "bound": F.lit(math.inf), "is_home": F.lit(True)}
     points, asking = materialize_all(points.withColumn("cell", cell), asking.withColumns(start))
 
-    search = partial(_search_cells, points, Search(vocabulary, cells, k, slack), tile_rows)
+    shared = Search(vocabulary, cut_items, cells, k, slack)
+    search = partial(_search_cells, points, shared, tile_rows)
     at_home = materialize(search(asking))
-    visitors = at_home.withColumn("cell", F.explode("visits")).withColumn("is_home", F.lit(False))
+    # An example meets every tile of its home cell, and travels on by the tightest of their bounds.
+    tightest = Window.partitionBy(*keys, "candidates").orderBy("bound")
+    visitors = (
+        at_home.where(F.size("visits") > 0)
+        .withColumn("tile_no", F.row_number().over(tightest))
+        .where("tile_no = 1")
+        .withColumns({"cell": F.explode("visits"), "is_home": F.lit(False)})
+    )
     found = at_home.unionByName(search(visitors.select(asking.columns)))
 
     closest = Window.partitionBy(*keys, "candidate").orderBy("squared", "excess", "neighbour_id")
@@ -109,22 +129,23 @@ def _vectors(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn("total_value", (F.col("total_value") * CENTS).cast("bigint"))
 
 
-def _plan_cells(points: DataFrame, cell_rows: int) -> Boxes:
-    """Cut the basket columns at the medians of a sample whose size is bounded by the cell count."""
+def _plan_cells(points: DataFrame, items: list[str], cell_rows: int) -> Boxes:
+    """Cut the space at the medians of a sample whose size is bounded by the cell count."""
     count = max(points.count(), 1)
     cores = points.sparkSession.sparkContext.defaultParallelism
     cells = min(max(count / cell_rows, min(4 * cores, count / MIN_CELL_ROWS)), MAX_CELLS)
     share = min(max(cells * SAMPLES_PER_CELL, MIN_SAMPLES) / count, 1.0)
-    sample = points.select(*BASKET_FEATURES).sample(share, seed=0).toArrow()
-    return Boxes(np.column_stack(sample.columns), len(sample) / cells)
+    sample = points.select(*VECTOR_COLUMNS[1:]).sample(share, seed=0).toArrow()
+    return Boxes(dense_vectors(sample, items), len(sample) / cells)
 
 
-def _cell(cells: Boxes) -> Column:
-    @F.pandas_udf("int")
-    def locate(columns: pd.DataFrame) -> pd.Series:
-        return pd.Series(cells.containing(columns.to_numpy(np.int64)))
+def _cell(cells: Boxes, items: list[str]) -> Column:
+    @F.arrow_udf("int")
+    def locate(rows: pa.Array) -> pa.Array:
+        vectors = dense_vectors(pa.Table.from_struct_array(rows), items)
+        return pa.array(cells.containing(vectors), pa.int32())
 
-    return locate(F.struct(*BASKET_FEATURES))
+    return locate(F.struct(*VECTOR_COLUMNS[1:]))
 
 
 def _search_cells(
