@@ -184,8 +184,8 @@ def neighbours(train: Dataset, test: Dataset, k: int = 3) -> list[list[tuple[int
     return found
 
 
-def neighbour_scores(train: Dataset, test: Dataset) -> np.ndarray:
-    return np.array([np.mean([label for *_, label in row] or 0) for row in neighbours(train, test)])
+def neighbour_scores(train: Dataset, test: Dataset, k: int = 3) -> np.ndarray:
+    return np.array([np.mean([y for *_, y in row] or 0) for row in neighbours(train, test, k)])
 
 
 def entropy(share: np.ndarray) -> np.ndarray:
@@ -232,8 +232,8 @@ def leaves(tree: dict, rows: Dataset) -> list[int]:
     return reached
 
 
-def tree_scores(train: Dataset, test: Dataset) -> np.ndarray:
-    tree = grow_tree(train)
+def tree_scores(train: Dataset, test: Dataset, depth: int = 10) -> np.ndarray:
+    tree = grow_tree(train, depth=depth)
     return np.array([train.y[tree[leaf][2]].mean() for leaf in leaves(tree, test)])
 
 
@@ -274,9 +274,11 @@ FAMILIES = {
 }
 
 
-def trial_ranks(data_dir: str, scorer, priced=True, leak_free=False, with_hour=True) -> list[int]:
+def trial_ranks(
+    data_dir: str, scorer, priced=True, leak_free=False, with_hour=True, sides=split
+) -> list[int]:
     """The rank of the held-out candidate in every trial, ranking each trial on its own."""
-    (train, test), candidates = split(read_baskets(data_dir)), read_candidates(data_dir)
+    (train, test), candidates = sides(read_baskets(data_dir)), read_candidates(data_dir)
     trials = [(b, c) for b in test for c in candidates if c in b.items and len(b.items) > 1]
     offers = defaultdict(list)
     for place, candidate in enumerate(candidates):

@@ -2,6 +2,7 @@
 
 import gzip
 import logging
+import re
 from datetime import datetime
 from decimal import Decimal
 
@@ -10,15 +11,18 @@ from pyspark.errors import SparkRuntimeException
 
 from tests import made_up
 from tests.comparing import assert_same_rows
-from tillwise.queries import exports
+from tillwise.plans import prepare
+from tillwise.queries import exports, streams
 from tillwise.sources.exports import (
     HEADER,
     TYPED_COLUMNS,
+    numbered,
     parse_records,
     read_csv_lines,
     read_exports,
 )
 from tillwise.sources.stored import Table
+from tillwise.workspace import materialize
 
 
 def parsed(spark, texts):
@@ -46,7 +50,7 @@ def test_files_are_numbered_in_reading_order_across_splits(spark, settings, tmp_
     (tmp_path / "notes.txt").write_text("not an export")
     records = [(name, text) for name in ("a.csv", "b.csv.gz", "till 3.csv") for text in texts]
     expected = [(number, *record) for number, record in enumerate(records, 1)]
-    assert_same_rows(read_exports(spark, str(tmp_path)), expected)
+    assert_same_rows(numbered(read_exports(spark, str(tmp_path))), expected)
 
 
 def test_a_refused_file_is_reported_and_loads_once_it_is_repaired(spark, tmp_path, caplog):
@@ -65,6 +69,67 @@ def test_a_refused_file_is_reported_and_loads_once_it_is_repaired(spark, tmp_pat
     assert_same_rows(loaded, zip(["Tea", "Tea", "Pie", "Jam"]))
 
 
+@pytest.fixture
+def untidy_folder(tmp_path) -> str:
+    """Exports in any case and depth, two with one base name, and a file that is no export."""
+    records = {
+        "a.csv": "1,,Tea,2",
+        "B.CSV": "2,,Pie,3",
+        "sub folder/c+d.Csv.GZ": "3,,Jam,1",
+        "till=1/day.csv": "4,,Bun,1",
+        "till=2/day.csv": "5,,Ale,1\n5,,Ale,1,50",
+        "old/e.csv.bak": "6,,Fig,1",
+    }
+    for name, record in records.items():
+        path, content = tmp_path / "in 1" / name, f"{HEADER}\n{record}\n".encode()
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(gzip.compress(content) if name.endswith("GZ") else content)
+    return str(tmp_path / "in 1")
+
+
+def test_every_file_is_loaded_or_reported(spark, untidy_folder, tmp_path, caplog):
+    loaded = exports.csv_load(spark, untidy_folder, f"{tmp_path}/out").select("file_name", "item")
+    names = ["a.csv", "B.CSV", "sub folder/c+d.Csv.GZ", "till=1/day.csv"]
+    assert_same_rows(loaded, zip(names, ["Tea", "Pie", "Jam", "Bun"]))
+    assert_same_rows(Table(spark, f"{tmp_path}/out/ignored_files").read(), [("old/e.csv.bak",)])
+    assert [record.getMessage().split(" (")[0] for record in caplog.records] == [
+        "ignored old/e.csv.bak",
+        "refused till=2/day.csv",
+    ]
+
+    statuses = dict.fromkeys(names, "loaded")
+    statuses |= {"till=2/day.csv": "refused", "old/e.csv.bak": "ignored"}
+    report = exports.csv_file_report(spark, untidy_folder).select("file_name", "status")
+    assert_same_rows(report, statuses.items())
+    bad = exports.csv_bad_records(spark, untidy_folder)
+    assert_same_rows(bad, [(11, "till=2/day.csv", "5,,Ale,1,50", "shape")])
+
+
+def test_a_stream_loads_or_reports_every_file_too(spark, untidy_folder, tmp_path):
+    loaded = streams.stream_csv_load(spark, untidy_folder, f"{tmp_path}/out")
+    assert_same_rows(loaded.select("item"), zip(["Tea", "Pie", "Jam", "Bun", "Ale"]))
+    assert_same_rows(Table(spark, f"{tmp_path}/out/ignored_files").read(), [("old/e.csv.bak",)])
+    quarantined = spark.read.parquet(f"{tmp_path}/out/quarantine").select("file_name")
+    assert_same_rows(quarantined, [("till=2/day.csv",)])
+
+
+def test_many_refused_files_make_one_error_and_no_copy_of_the_text(
+    spark, tmp_path, caplog, monkeypatch
+):
+    for number in range(12):
+        (tmp_path / f"{number}.csv").write_text("cut short")
+    kept_columns = set()
+
+    def watch(frame):
+        kept_columns.update(frame.columns)
+        return materialize(frame)
+
+    monkeypatch.setattr("tillwise.sources.exports.materialize", watch)
+    assert exports.csv_load(spark, str(tmp_path)).isEmpty()
+    assert len(caplog.records) == 1 and "12 in all" in caplog.text
+    assert "item" in kept_columns and "raw_line" not in kept_columns
+
+
 def test_any_csv_is_read_by_its_headings(spark, tmp_path):
     path = tmp_path / "sales.csv"
     path.write_text(
@@ -79,8 +144,33 @@ def test_any_csv_is_read_by_its_headings(spark, tmp_path):
     assert_same_rows(read_csv_lines(spark, str(path), {"price": "gross.price"}), expected)
 
 
-def test_a_malformed_time_fails_the_plain_reader(spark, tmp_path):
-    path = tmp_path / "sales.csv"
-    path.write_text(f"{HEADER}\n1,yesterday,Tea,2\n")
-    with pytest.raises(SparkRuntimeException, match="malformed ts: yesterday"):
+@pytest.mark.parametrize(
+    ("column", "value"),
+    [
+        ("ts", "yesterday"),
+        ("ts", "2024"),
+        ("ts", "2024-02-30 10:00:00"),
+        ("ts", "2024-02-05 10:00:00+09:00"),
+        ("price", "4.505"),
+        ("basket_id", "R-7"),
+    ],
+)
+def test_a_value_that_would_be_altered_fails_the_plain_reader(spark, tmp_path, column, value):
+    path, record = tmp_path / "sales.csv", dict.fromkeys(TYPED_COLUMNS, "") | {column: value}
+    path.write_text(f"{HEADER}\n{','.join(record.values())}\n")
+    with pytest.raises(SparkRuntimeException, match=re.escape(f"malformed {column}: {value}")):
         read_csv_lines(spark, str(path))
+
+
+def test_another_tills_export_has_text_ids_line_numbers_and_line_breaks(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "x.csv").write_text(
+        f"line_no,{HEADER}\n"
+        '9,R 7,2024-03-09 10:00:00,"Hot\nPie ",4.500\n'
+        '2,R 7,2024-03-10 02:30:00,"",1\n'
+        "3,other,,,1\n"
+    )
+    for _ in range(2):
+        features = prepare.store_foreign_features(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    found = features.select("basket_id", "item_names", "total_value", "ts")
+    assert_same_rows(found, [("R 7", ["Hot\nPie "], Decimal("5.5"), made_up.SKIPPED_HOUR)])

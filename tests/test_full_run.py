@@ -80,3 +80,17 @@ def test_command_line(spark, odd_dir, export_folder, tmp_path, capsys):
     assert "naive_bayes" in capsys.readouterr().out
     report = Table(spark, f"{tmp_path}/upsell/report").read()
     assert_same_rows(report.select("k", "hit_rate"), [(3, 1.0)] * 3)
+
+
+def test_command_line_passes_settings_on_and_lists_folders(spark, odd_dir, tmp_path, capsys):
+    for steps in ("3", "7"):
+        settings = ["--steps", steps, "--test-percent", "50", "--seed", "1"]
+        cli.main(["attach", "--input", odd_dir, "--output", str(tmp_path), *settings])
+    sizes = Table(spark, f"{tmp_path}/report").read().first()
+    assert sizes.n_test - sizes.n_train in (0, 1)
+
+    capsys.readouterr()
+    cli.main(["folders", f"{tmp_path}/loss_curve"])
+    listed = (line.split("\t") for line in capsys.readouterr().out.splitlines())
+    rows = {kind: spark.read.parquet(path).count() for kind, path in listed}
+    assert rows == {"parts": 7, "expirable": 3}

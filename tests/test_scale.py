@@ -1,5 +1,7 @@
 """The shape of the plans, and the paths that only very large inputs would otherwise take."""
 
+import re
+
 import pytest
 from hypothesis import given
 from hypothesis import settings as search_settings
@@ -45,8 +47,7 @@ def test_filters_and_column_choices_reach_the_scan(spark, odd_dir, capsys):
 def test_results_are_the_same_when_nothing_is_small(spark, odd_dir, settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(sizing, "MAX_ID_RANGES", 1)
-    monkeypatch.setattr(whole_menu, "MAX_MATRIX_MENU", 0)
+    monkeypatch.setattr(whole_menu, "PANEL_WEIGHTS", 200)
     monkeypatch.setattr(linear, "PANEL_SIZE", 3)
     monkeypatch.setattr(cooccurrence, "MAX_MATRIX_WIDTH", 4)
     assert_matches_sql(upsell.upsell_top3(spark, odd_dir), upsell_sql.UPSELL_TOP3, odd_dir)
@@ -54,10 +55,40 @@ def test_results_are_the_same_when_nothing_is_small(spark, odd_dir, settings, mo
     assert_matches_sql(menu, upsell_sql.WHOLE_MENU_UPSELL, odd_dir)
     pairs = receipts.attach_rates_all_pairs(spark, odd_dir)
     assert_matches_sql(pairs, receipts_sql.ATTACH_RATES_ALL_PAIRS, odd_dir)
+    assert_matches_sql(receipts.anchor_cohort(spark, odd_dir), receipts_sql.ANCHOR_COHORT, odd_dir)
     refreshed = changes.basket_table_refresh(spark, odd_dir)
     assert_matches_sql(refreshed, changes_sql.BASKET_TABLE_REFRESH, odd_dir)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, sizing.MAX_BROADCAST_ROWS])
+@pytest.mark.parametrize("name", ["attach_dataset", "outside_top3"])
+def test_lines_are_narrowed_before_baskets_are_assembled(
+    spark, odd_dir, monkeypatch, name, broadcast_rows
+):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", broadcast_rows)
+    plan = all_queries()[name](spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+    below_assembly = plan[re.search(r"collect_list\(|collect_set\(item", plan).start() :]
+    (join,) = re.findall("Join LeftSemi.*", below_assembly)
+    # Either way the lines of a huge basket do not meet in one task.
+    assert ("strategy=broadcast" if broadcast_rows else "salt") in join
+
+
+def test_a_lookup_is_computed_once_and_judged_by_its_bytes(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 1000)
+    runs = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        runs.add(1)
+        return batches
+
+    for length, is_broadcast in ((10, True), (1000, False)):
+        row = spark.range(0, 1, 1, 1).selectExpr(f"sequence(1, {length}) AS entries")
+        lookup = sizing.broadcast_if_small(row.mapInArrow(counted, row.schema))
+        assert ("broadcast" in lookup._jdf.queryExecution().analyzed().toString()) == is_broadcast
+        assert lookup.count() == 1
+    assert runs.value == 2
+
+
 def test_collecting_too_much_fails_instead_of_cutting_short(spark):
     with pytest.raises(ValueError, match="more than 3 things"):
         sizing.collect_bounded(spark.range(4), 3, "things")

@@ -35,10 +35,43 @@ def test_trees_and_their_scores(spark, data_dir):
     assert_same_rows(families.tree_scores(spark, data_dir), expected)
 
 
-def test_splits_chosen_on_executors_are_the_same(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(growth, "MAX_COLLECTED_CELLS", 0)
-    monkeypatch.setattr(training, "MIN_TASK_ENTRIES", 100)
-    assert_same_rows(trees.fit(read_holdout(spark, odd_dir).train), expected_nodes(odd_dir), 0, 0)
+@pytest.mark.parametrize(("bands", "parts"), [(0, 255), (25, 3)])
+def test_coarse_bands_and_many_passes_give_the_same_trees(
+    spark, odd_dir, monkeypatch, bands, parts
+):
+    monkeypatch.setattr(growth, "BANDS", bands)
+    monkeypatch.setattr(growth, "PARTS_PER_BAND", parts)
+    monkeypatch.setattr(growth, "DOUBTS_PER_PASS", 8)
+    monkeypatch.setattr(growth, "CELLS_PER_PASS", 500)
+    monkeypatch.setattr(training, "MIN_TASK_ENTRIES", 400)
+    errors = [
+        (candidate, number, *tree[:2])
+        for candidate, train, _ in brute_force.candidate_datasets(odd_dir)
+        for number, tree in enumerate(brute_force.boost(train, 4), 1)
+    ]
+    with training.training_set(read_holdout(spark, odd_dir).train) as examples:
+        assert_same_rows(trees.fit(examples), expected_nodes(odd_dir), 0, 0)
+        assert_same_rows(boosting.tree_errors(boosting.fit(examples, trees=4)), errors)
+
+
+def test_rules_state_the_tightest_bounds_of_each_leaf(spark, data_dir):
+    expected = []
+    for candidate, train, test in brute_force.candidate_datasets(data_dir):
+        tree = brute_force.grow_tree(train)
+        reached = np.array(brute_force.leaves(tree, test))
+        for leaf, (column, _, members) in tree.items():
+            # A later cut on the same side of a feature is always the tighter one.
+            path = [leaf >> up for up in reversed(range(leaf.bit_length() - 1))]
+            bounds = {(train.names[tree[n // 2][0]], n % 2 == 0): tree[n // 2][1] for n in path}
+            rule = " AND ".join(
+                f"{name} {'<=' if is_upper else '>'} {float(cut) / 100:.3f}"
+                for (name, is_upper), cut in sorted(bounds.items())
+            )
+            tested = test.y[reached == leaf]
+            rates = train.y[members].mean(), len(tested), tested.mean() if len(tested) else None
+            if column is None:
+                expected.append((candidate, leaf, rule or "TRUE", len(members), *rates))
+    assert_same_rows(families.tree_rules(spark, data_dir), expected)
 
 
 def test_leaves_that_favour_the_same_class_keep_their_rates(spark):

@@ -3,20 +3,26 @@
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.hits import LIST_LENGTHS
-from tillwise.plans import addon, attach, comparison, full_run, upsell
+from tillwise.plans import addon, attach, comparison, deployment, full_run, tuning, upsell
+from tillwise.plans.families import ALGORITHMS
+from tillwise.plans.settings import Settings
 from tillwise.queries import ANCHOR, TARGET
 from tillwise.queries.catalog import all_queries
 from tillwise.session import start_session
 from tillwise.sources.exports import read_csv_lines
-from tillwise.sources.stored import store
-from tillwise.sources.tables import has_table, read_candidates, read_lines
+from tillwise.sources.stored import Table, store
+from tillwise.sources.tables import has_table, read_candidates, read_lines, read_table
+from tillwise.workspace import FALLBACK_VARIABLE
 
 RANKING_JOBS = {"addon": addon, "upsell": upsell, "compare": comparison}
+JOBS = {"run": full_run, "attach": attach, **RANKING_JOBS, "tune": tuning, "deploy": deployment}
 SHOWN_ROWS = 40
 
 
@@ -27,8 +33,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:32}{query.__doc__}")
         return
+    if options.command == "folders":
+        _print_folders(Table(start_session(), options.table), options.keep_versions)
+        return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)
+    if options.output:
+        # Executors write the results there, so they can all reach it.
+        os.environ.setdefault(FALLBACK_VARIABLE, f"{options.output}/.work")
     _run(start_session(), options).show(SHOWN_ROWS, truncate=60)
 
 
@@ -40,15 +52,40 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
             return query(spark, source, output)
         result = query(spark, source)
         return store(result, f"{output}/{options.name}") if output else result
-    if options.command == "attach":
-        lines = _lines(spark, source)
-        return attach.run(lines, options.anchor, options.target, output, options.leak_free)
+    if options.command == "suggest":
+        upseller = deployment.load(spark, options.models, options.algorithm)
+        answers = upseller.suggest_for_carts(read_table(spark, source, "open_carts"))
+        return store(answers, f"{output}/suggestions")
+    return _run_job(spark, options)
+
+
+def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    command, source, output = options.command, options.input, options.output
+    settings = Settings(**{field.name: getattr(options, field.name) for field in fields(Settings)})
+    if options.tuned:
+        settings = tuning.chosen_settings(spark, options.tuned, settings)
+    if command == "attach":
+        question = _lines(spark, options), options.anchor, options.target
+        return attach.run(*question, output, options.leak_free, settings)
 
     candidates = _candidates(spark, source, options.candidates)
-    if options.command == "run":
-        return full_run.run(spark, source, output, candidates, options.anchor, options.target)
-    job = RANKING_JOBS[options.command]
-    return job.run(_lines(spark, source), candidates, output, options.k, options.leak_free)
+    if command == "run":
+        question = candidates, options.anchor, options.target
+        return full_run.run(spark, source, output, *question, settings)
+    lines = _lines(spark, options)
+    if command == "tune":
+        return tuning.run(lines, candidates, output, options.k, settings)
+    ranking = candidates, output, options.k, options.leak_free, settings
+    if command == "deploy":
+        return deployment.run(lines, read_table(spark, source, "open_carts"), *ranking)
+    return RANKING_JOBS[command].run(lines, *ranking)
+
+
+def _print_folders(table: Table, keep_versions: int) -> None:
+    folders = {**table.live_folders(), "expirable": table.unused_folders(keep_versions)}
+    for kind, paths in folders.items():
+        for path in paths:
+            print(f"{kind}\t{path}")
 
 
 def _candidates(spark: SparkSession, source: str, named: list[str] | None) -> list[str]:
@@ -59,8 +96,10 @@ def _candidates(spark: SparkSession, source: str, named: list[str] | None) -> li
     return read_candidates(spark, source)
 
 
-def _lines(spark: SparkSession, source: str) -> DataFrame:
-    return read_csv_lines(spark, source) if source.endswith(".csv") else read_lines(spark, source)
+def _lines(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.input.lower().endswith((".csv", ".csv.gz")):
+        return read_csv_lines(spark, options.input, None, options.text_ids, options.line_breaks)
+    return read_lines(spark, options.input)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -73,21 +112,44 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--input", required=True, help="folder of input tables")
     query.add_argument("--output", help="folder for the tables that the query stores")
 
-    for name, job in {"run": full_run, "attach": attach, **RANKING_JOBS}.items():
-        command = commands.add_parser(name, help=job.__doc__.splitlines()[0])
-        source = "folder of CSV exports" if name == "run" else "folder of tables, or a .csv path"
-        command.add_argument("--input", required=True, help=source)
-        command.add_argument("--output", required=True, help="folder for the results")
-        if name in ("run", "attach"):
-            command.add_argument("--anchor", default=ANCHOR, help="the item that baskets hold")
-            command.add_argument("--target", default=TARGET, help="the item to predict")
-        if name != "attach":
-            listed = "add-ons in tie-break order; by default the input's addon_candidates table"
-            command.add_argument("--candidates", nargs="+", help=listed)
-        if name in RANKING_JOBS:
-            lengths = "the numbers of suggestions to judge"
-            command.add_argument("--k", type=int, nargs="+", default=LIST_LENGTHS, help=lengths)
-        if name != "run":
-            leak = "leave the predicted item out of the basket totals too"
-            command.add_argument("--leak-free", action="store_true", help=leak)
+    folders = commands.add_parser("folders", help="List a table's live and expirable folders.")
+    folders.add_argument("table", help="path of a stored table")
+    folders.add_argument("--keep-versions", type=int, default=1, help="versions to keep readable")
+
+    suggest = commands.add_parser("suggest", help="Answer carts with a deployed model family.")
+    suggest.add_argument("--input", required=True, help="folder with the table open_carts")
+    suggest.add_argument("--output", required=True, help="folder for the suggestions")
+    suggest.add_argument("--models", required=True, help="output folder of a deploy command")
+    suggest.add_argument("--algorithm", choices=ALGORITHMS, help="by default the winner")
+
+    for name, job in JOBS.items():
+        _add_job_options(commands.add_parser(name, help=job.__doc__.splitlines()[0]), name)
     return parser
+
+
+def _add_job_options(command: argparse.ArgumentParser, name: str) -> None:
+    source = "folder of CSV exports" if name == "run" else "folder of tables, or a .csv path"
+    command.add_argument("--input", required=True, help=source)
+    command.add_argument("--output", required=True, help="folder for the results")
+    if name in ("run", "attach"):
+        command.add_argument("--anchor", default=ANCHOR, help="the item that baskets hold")
+        command.add_argument("--target", default=TARGET, help="the item to predict")
+    else:
+        lengths = "the numbers of suggestions to judge"
+        command.add_argument("--k", type=int, nargs="+", default=LIST_LENGTHS, help=lengths)
+    if name != "attach":
+        listed = "add-ons in tie-break order; by default the input's addon_candidates table"
+        command.add_argument("--candidates", nargs="+", help=listed)
+    if name not in ("run", "tune"):
+        leak = "leave the predicted item out of the basket totals too"
+        command.add_argument("--leak-free", action="store_true", help=leak)
+    if name != "run":
+        command.add_argument("--text-ids", action="store_true", help="the CSV has ids as text")
+        command.add_argument("--line-breaks", action="store_true", help="CSV fields span lines")
+
+    group = command.add_argument_group("split and model settings")
+    group.add_argument("--tuned", help="output folder of a tune command, whose sizes then apply")
+    for field in fields(Settings):
+        flag, meaning = f"--{field.name.replace('_', '-')}", field.metadata["meaning"]
+        described = f"{meaning} (default {field.default})"
+        group.add_argument(flag, type=field.type, default=field.default, help=described)

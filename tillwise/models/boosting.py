@@ -24,6 +24,7 @@ MODEL_SCHEMA = (
     "candidate string, round_no int, error double, alpha double, "
     "node int, feature string, threshold double, vote int"
 )
+TREES, DEPTH, LEARNING_RATE = 50, 3, 1.0
 
 # Shares are rounded to this many places before they are compared with one half.
 DECIMALS = 12
@@ -36,7 +37,7 @@ Reweightings = dict[str, list[tuple[Splits, np.ndarray]]]
 
 
 def fit(
-    examples: Examples, trees: int = 50, depth: int = 3, learning_rate: float = 1.0
+    examples: Examples, trees: int = TREES, depth: int = DEPTH, learning_rate: float = LEARNING_RATE
 ) -> DataFrame:
     """Boost up to ``trees`` trees per candidate, and return one row per node of each kept tree.
 
@@ -53,6 +54,11 @@ def fit(
     return small_frame(training.spark, rows, MODEL_SCHEMA)
 
 
+def first_trees(model: DataFrame, trees: int) -> DataFrame:
+    """The model that stopping after that many ``trees`` would have given."""
+    return model.where(F.col("round_no") <= trees)
+
+
 def tree_errors(model: DataFrame) -> DataFrame:
     """The weighted ``error`` and the vote weight ``alpha`` of every kept tree."""
     roots = model.where("round_no > 0 AND node = 1")

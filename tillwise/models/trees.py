@@ -59,6 +59,31 @@ def fit_binned(examples: DataFrame, bins: int, rules: Rules = RULES) -> DataFram
     return model.withColumn("threshold", threshold)
 
 
+def top_levels(model: DataFrame, depth: int) -> DataFrame:
+    """The trees that growing to ``depth`` only would have given."""
+    is_split = F.col("depth") < depth
+    cuts = {name: F.when(is_split, F.col(name)) for name in ("feature", "threshold")}
+    return model.where(F.col("depth") <= depth).withColumns(cuts)
+
+
+def leaf_rules(model: DataFrame) -> DataFrame:
+    """Each leaf with the ``rule`` that leads to it: the tightest bounds on each feature."""
+    above = F.shiftright(F.col("step"), 1).alias("above")
+    leaves = model.where("feature IS NULL").select("candidate", "node", "depth", "n_rows", "p")
+    path = F.expr("explode(transform(sequence(0, depth), up -> shiftright(node, up))) AS step")
+    cuts = model.selectExpr("candidate", "node AS above", "feature", "threshold")
+    steps = leaves.select("*", path).select("*", above, F.expr("step % 2 = 0 AS is_upper"))
+
+    leaf, tightest = ["candidate", "node", "n_rows", "p"], "if(is_upper, min({0}), max({0}))"
+    bounds = steps.join(cuts, ["candidate", "above"], "left").groupBy(*leaf, "feature", "is_upper")
+    bound = tightest.format("CAST(threshold AS decimal(38,3))")
+    conditions = bounds.agg(F.expr(f"feature || if(is_upper, ' <= ', ' > ') || {bound} AS text"))
+    in_order = F.sort_array(F.collect_list(F.struct("feature", "is_upper", "text")))["text"]
+    rule = F.coalesce(F.nullif(F.array_join(in_order, " AND "), F.lit("")), F.lit("TRUE"))
+    rules = conditions.groupBy(leaf).agg(rule.alias("rule"))
+    return rules.select("candidate", "node", "rule", "n_rows", "p")
+
+
 def score(model: DataFrame, examples: DataFrame, keys: Sequence[str] = ("basket_id",)) -> DataFrame:
     """Each example's leaf ``node`` and its rate ``p``; null and 0 where there is no tree."""
     features, trees = collect_trees(model, "p", ["candidate"])

@@ -11,13 +11,14 @@ from tillwise.operators.features import FEATURES_WITHOUT_HOUR
 from tillwise.operators.hits import LIST_LENGTHS, hit_rates
 from tillwise.operators.ranking import SUGGESTIONS, best_first, by_probability, top_k
 from tillwise.plans.holdout import Holdout, with_basket_items
+from tillwise.plans.settings import Settings
 from tillwise.session import side_by_side
 from tillwise.sources.stored import store_all
 
 
-def train(holdout: Holdout) -> DataFrame:
+def train(holdout: Holdout, l2: float = newton.L2) -> DataFrame:
     """A scaler and a converged logistic model per candidate. The hour is not a feature."""
-    return newton.fit(holdout.train, basket_features=FEATURES_WITHOUT_HOUR)
+    return newton.fit(holdout.train, l2, FEATURES_WITHOUT_HOUR)
 
 
 def recommend(
@@ -44,10 +45,11 @@ def run(
     folder: str,
     ks: Sequence[int] = LIST_LENGTHS,
     leak_free: bool = False,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Train and store the models, their largest weights and an example; return the ``report``."""
-    split = Holdout.of(lines, candidates, leak_free)
-    model, holdout = side_by_side(lambda: train(split), split.prepare_tests)
+    split = Holdout.of(lines, candidates, leak_free, settings.held_out)
+    model, holdout = side_by_side(lambda: train(split, settings.l2), split.prepare_tests)
     basket = holdout.first_plain_basket
     results = {
         "report": evaluate(model, holdout, ks),

@@ -15,13 +15,14 @@ from tillwise.operators import metrics
 from tillwise.operators.baskets import assemble_baskets, in_baskets
 from tillwise.operators.datasets import attach_examples, hide_item, pair_cohorts
 from tillwise.operators.features import fit_scalers, standardize
-from tillwise.operators.lines import keep_items
+from tillwise.operators.lines import cohort_lines, keep_items
 from tillwise.operators.splits import (
     held_out_side,
     label_balance,
     train_side,
     with_stratified_split,
 )
+from tillwise.plans.settings import Settings
 from tillwise.session import side_by_side
 from tillwise.sizing import small_frame
 from tillwise.sources.stored import store, store_all
@@ -30,14 +31,17 @@ from tillwise.workspace import materialize
 PENALTIES = (1, 10, 100, 1000, 10_000)
 
 
-def split_cohort(lines: DataFrame, anchor: str, target: str) -> DataFrame:
+def split_cohort(
+    lines: DataFrame, anchor: str, target: str, settings: Settings = Settings()
+) -> DataFrame:
     """``label`` and ``split`` of the anchor's baskets, read from the two items' lines alone."""
     item = F.col("item")
     baskets = in_baskets(keep_items(lines, [anchor, target])).groupBy("basket_id").agg(
         F.bool_or(item == anchor).alias("held"),
         F.bool_or(item == target).cast("int").alias("label"),
     )
-    return with_stratified_split(baskets.where("held").drop("held"))
+    cohort = baskets.where("held").drop("held")
+    return with_stratified_split(cohort, test_percent=settings.test_percent, seed=settings.seed)
 
 
 @dataclass(frozen=True)
@@ -48,16 +52,17 @@ class AttachStudy:
     anchor: str
     target: str
     leak_free: bool = False
+    settings: Settings = Settings()
 
     @property
     def examples(self) -> DataFrame:
-        baskets = assemble_baskets(self.lines)
+        baskets = assemble_baskets(cohort_lines(self.lines, self.anchor))
         return attach_examples(baskets, self.anchor, self.target, self.leak_free)
 
     @cached_property
     def split(self) -> DataFrame:
         """The examples with their side, computed once."""
-        sides = split_cohort(self.lines, self.anchor, self.target).select("basket_id", "split")
+        sides = split_cohort(self.lines, self.anchor, self.target, self.settings).drop("label")
         return materialize(self.examples.join(sides.hint("merge"), "basket_id"))
 
     @property
@@ -76,10 +81,11 @@ class AttachStudy:
 
     def fit_both(self, with_losses: bool = False) -> tuple[descent.Descent, DataFrame]:
         """Fit by gradient descent and to convergence, at the same time and from one cache."""
+        steps = self.settings.steps, self.settings.learning_rate, self.settings.descent_l2
         with training_set(self.train) as training:
             stepped, converged = side_by_side(
-                lambda: descent.fit(training, self.target, with_losses=with_losses),
-                lambda: newton.fit(training),
+                lambda: descent.fit(training, self.target, *steps, with_losses),
+                lambda: newton.fit(training, self.settings.l2),
             )
         return stepped, converged
 
@@ -96,13 +102,18 @@ class AttachStudy:
 
 
 def run(
-    lines: DataFrame, anchor: str, target: str, folder: str, leak_free: bool = False
+    lines: DataFrame,
+    anchor: str,
+    target: str,
+    folder: str,
+    leak_free: bool = False,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Fit both logistic models, store them with their diagnostics, and return the ``report``.
 
     The report compares them with the majority baseline on the test baskets.
     """
-    study = AttachStudy(lines, anchor, target, leak_free)
+    study = AttachStudy(lines, anchor, target, leak_free, settings)
     stepped, converged = study.fit_both(with_losses=True)
     predicted = materialize(study.predictions(gradient_descent=stepped.model, converged=converged))
     results = {
@@ -148,7 +159,8 @@ def study_pairs(lines: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
     Baskets are assembled once, and the models of all pairs are fitted in the same passes.
     """
     pairs = [(anchor, target) for anchor, target in pairs if anchor != target]
-    cohorts = materialize(pair_cohorts(assemble_baskets(lines), pairs))
+    baskets = assemble_baskets(cohort_lines(lines, *(anchor for anchor, _ in pairs)))
+    cohorts = materialize(pair_cohorts(baskets, pairs))
     split = materialize(with_stratified_split(cohorts, ["pair"]))
     variants = {
         f"{number} {leak_free}": (number, *pair, leak_free)

@@ -7,6 +7,7 @@ get new versions, so half-written output is never read.
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.profiles import profile_lines
 from tillwise.plans import addon, attach, ingest, prepare, upsell
+from tillwise.plans.settings import Settings
 from tillwise.sizing import small_frame
-from tillwise.sources.exports import read_exports
 from tillwise.sources.files import Location
 from tillwise.sources.stored import Table, store
 
@@ -39,38 +40,39 @@ def run(
     candidates: Sequence[str],
     anchor: str,
     target: str,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Run the stages that have not finished, and return one summary row for each of the seven."""
-    settings = {
+    question = {
         "input_folder": input_folder.rstrip("/"),
         "candidates": list(candidates),
         "anchor": anchor,
         "target": target,
     }
-    _claim(spark, output_folder, settings)
+    _claim(spark, output_folder, question | asdict(settings))
 
     def lines() -> DataFrame:
         loaded = Table(spark, f"{output_folder}/1_load/lines").read()
         return loaded.withColumnRenamed("record_no", "line_no")
 
     stages = (
-        Stage("load", lambda folder: ingest.load(read_exports(spark, input_folder), folder)),
+        Stage("load", lambda folder: ingest.load(spark, input_folder, folder)),
         Stage("profile", lambda folder: store(profile_lines(lines()), f"{folder}/profile")),
         Stage("baskets", lambda folder: prepare.store_baskets(lines(), folder)),
         Stage("features", lambda folder: prepare.store_features(lines(), folder)),
         Stage(
             "attach",
-            lambda folder: attach.run(lines(), anchor, target, folder),
+            lambda folder: attach.run(lines(), anchor, target, folder, settings=settings),
             "if(model = 'gradient_descent', accuracy, NULL)",
         ),
         Stage(
             "addon",
-            lambda folder: addon.run(lines(), candidates, folder),
+            lambda folder: addon.run(lines(), candidates, folder, settings=settings),
             "if(k = 3, hit_rate, NULL)",
         ),
         Stage(
             "upsell",
-            lambda folder: upsell.run(lines(), candidates, folder),
+            lambda folder: upsell.run(lines(), candidates, folder, settings=settings),
             "if(k = 3 AND method = 'naive_bayes', hit_rate, NULL)",
         ),
     )

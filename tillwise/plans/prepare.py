@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.baskets import (
@@ -13,7 +13,10 @@ from tillwise.operators.baskets import (
     with_items,
 )
 from tillwise.operators.features import BASKET_FEATURES, count_columns, item_vocabulary
+from tillwise.operators.splits import with_split
+from tillwise.plans.settings import Settings
 from tillwise.sizing import small_frame
+from tillwise.sources.exports import read_csv_lines
 from tillwise.sources.stored import store, store_all
 
 log = logging.getLogger(__name__)
@@ -36,6 +39,20 @@ def store_features(lines: DataFrame, folder: str) -> DataFrame:
     return features
 
 
+def store_foreign_features(
+    spark: SparkSession, source: str, folder: str, settings: Settings = Settings()
+) -> DataFrame:
+    """Replace the table ``features``, with each basket's ``split``, from another till's export.
+
+    Its CSV files have a ``line_no`` heading beside the usual ones, any text as receipt id, and
+    perhaps line breaks in quoted names. A malformed time or price fails the job.
+    """
+    lines = read_csv_lines(spark, source, {"line_no": "line_no"}, text_ids=True, line_breaks=True)
+    baskets = with_split(with_items(assemble_baskets(lines)), settings.test_percent, settings.seed)
+    columns = ["basket_id", "split", "item_names", "item_counts", *SUMMARY_COLUMNS]
+    return store(baskets.select(columns), f"{folder}/features")
+
+
 def store_count_matrix(lines: DataFrame, folder: str) -> DataFrame:
     """Replace the dense table ``matrix`` and its legend of items, ``matrix_columns``."""
     named = in_baskets(lines).dropna(subset="item")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.models import logistic
+from tillwise.operators.combinations import addon_rules
 from tillwise.plans import addon
 from tillwise.plans.holdout import with_basket_items
 from tillwise.queries.datasets import read_holdout
@@ -50,3 +51,8 @@ def addon_example(spark: SparkSession, data_dir: str) -> DataFrame:
     basket = materialize(holdout.first_plain_basket)
     suggestions = addon.recommend(addon.train(holdout), basket, holdout.candidates)
     return with_basket_items(suggestions, basket)
+
+
+def addon_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every frequent combination of items that goes with an add-on, with confidence and lift."""
+    return addon_rules(read_lines(spark, data_dir), read_candidates(spark, data_dir))
