@@ -51,7 +51,7 @@ def test_no_overlap_is_lost_when_the_benchmark_is_taken_in_parts(spark):
     )
     expected = []
     for text in texts:
-        tilings = [(n, exhaustive_tiles(item.split(), text.split(), 4)) for n, item in enumerate(items)]
+        tilings = enumerate(exhaustive_tiles(item.split(), text.split(), 4) for item in items)
         shares = [
             (sum(tile[2] for tile in tiles) / len(items[n].split()), n, tiles)
             for n, tiles in tilings

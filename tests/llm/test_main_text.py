@@ -20,7 +20,7 @@ STORY_TEXT = "Title\nThe story, told at some length so that it outweighs the res
 SINGLE_PAGES = {
     "": "",
     "bare  &lt;text&gt; &#233;&#xE9; a < b &amp;amp;": "bare <text> éé a < b &amp;",
-    "<P>one<B>two<BR>three\n<p title='a>b'>fo<i>u</i>r</b></span><hr>five": "onetwo three\nfour\nfive",
+    "<P>one<B>two<BR>three\n<p title='a>b'>fo<i>u</i>r</b></span><hr>5": "onetwo three\nfour\n5",
     "<title>t</title><script>'</p><p>x'</script><!-- <p>c --><style>p{}</style><p>y<p": "y",
     "<ul><li>a<li>b<ol><li>c</ol></ul><table><tr><td>d<td>e<tr><td>f</table>": "a\nb\nc\nd\ne\nf",
     "<p>a<span hidden>x</span><svg><text>x</text></svg><span class=ad>x</span>b": "ab",
@@ -73,8 +73,9 @@ def test_an_unlabelled_template_goes_on_its_own_host_only(spark):
 
 
 def test_importances_follow_the_entropies(spark):
-    htmls = [f"<div class=a><h2>same</h2><p>{own}</p><h3>{pair}</h3>" for own, pair in zip("wxyz", "ppqq")]
-    pages = small_frame(spark, [(0, "http://example.org", html) for html in htmls], SCHEMAS["pages"])
+    htmls = [f"<div class=a><h2>same</h2><p>{a}</p><h3>{b}</h3>" for a, b in zip("wxyz", "ppqq")]
+    rows = [(0, "http://example.org", html) for html in htmls]
+    pages = small_frame(spark, rows, SCHEMAS["pages"])
     tree = {row.node: row for row in style_trees(pages, min_importance=0.4).collect()}
     found = [tree[element.node] for element in PageTree(htmls[0]).elements]
     assert [row.importance for row in found] == pytest.approx([0.405, 0.45, 0, 1, 0.5])

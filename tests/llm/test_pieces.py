@@ -65,5 +65,6 @@ def test_documents_and_odd_texts_survive_the_round_trip(spark, sample_dir, model
 
 def test_what_the_model_loses_is_reported(spark, model_file):
     assert by_id(pieces.encode(texts_frame(spark, ["a▁b"]), model_file), "round_trip") == [False]
-    lists = small_frame(spark, enumerate([None, [], [1, None, 2], [258]]), "doc_id int, ids array<int>")
+    odd_ids = [None, [], [1, None, 2], [258]]
+    lists = small_frame(spark, enumerate(odd_ids), "doc_id int, ids array<int>")
     assert by_id(pieces.decode(lists, model_file), "text") == ["", "", "", "�"]

@@ -44,8 +44,9 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_rest(spark, sample_dir, tm
         if doc.doc_id in good and doc.n_chars > 2000 and not any(i in doc.text for i in items)
     ]
     # Deliberately corrupted, foreign, copied and leaking texts, made up for this test.
+    shouted = [text.upper().replace(" ", "!! ") for text in clean[:9]]
     planted = {
-        "quality": [clean[0].upper().replace(" ", "!! ")],
+        "quality": shouted[:1],
         "language": [clean[1].translate({code: code + 975 for code in range(97, 123)})],
         "near_duplicates": [clean[2], clean[2], f"{clean[3]} And one more."],
         "decontamination": [f"{clean[4][:900]}\n{items[0]}\n{clean[5][:900]}"],
@@ -54,6 +55,8 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_rest(spark, sample_dir, tm
     ids = iter(range(1000, 2000))
     cases = {stage: {next(ids): text for text in texts} for stage, texts in planted.items()}
     extra = [row for case in cases.values() for row in case.items()] + [(3000, None), (None, "")]
+    extra += enumerate(shouted[1:], 4000)
+    tables["labels"] += [(doc_id, 0, 0) for doc_id in range(4000, 4008)]
     tables["documents"] += [(*row, None, None, None) for row in extra]
 
     folder = write_tables(spark, tmp_path, **tables)

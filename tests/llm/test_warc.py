@@ -74,8 +74,8 @@ def test_keys_put_the_host_first_and_reversed(spark):
 
 
 def test_a_lookup_reads_only_the_blocks_that_can_hold_its_keys(spark, tmp_path):
-    hot, rare = "http://hot.example.com/", "http://site7.example.org/7"
-    rows = [(f"http://site{n % 9}.example.org/{n}" if n % 3 else hot, "f", n, 1) for n in range(600)]
+    hot, rare = "http://hot.example.com/", "http://s7.example.org/7"
+    rows = [(f"http://s{n % 9}.example.org/{n}" if n % 3 else hot, "f", n, 1) for n in range(600)]
     captures = small_frame(spark, rows, capture_index.CAPTURE)
     capture_index.write(captures, str(tmp_path), block_lines=8, shard_lines=50)
 

@@ -38,7 +38,8 @@ def extract(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> DataFra
     host, template = spare_name(), spare_name()
     noisy = style_trees(pages, min_importance).where("noisy")
     templates = noisy.groupBy(F.col("host").alias(host)).agg(F.collect_list("node").alias(template))
-    joined = pages.withColumn(host, host_of("url")).join(broadcast_if_small(templates), host, "left")
+    hosted = pages.withColumn(host, host_of("url"))
+    joined = hosted.join(broadcast_if_small(templates), host, "left")
 
     def clean(rows: pa.StructArray) -> list[list[str]]:
         pairs = zip(rows.field("html").to_pylist(), rows.field("noisy").to_pylist())
