@@ -38,7 +38,7 @@ SINGLE_PAGES = {
 
 @pytest.mark.parametrize("html, text", SINGLE_PAGES.items(), ids=range(len(SINGLE_PAGES)))
 def test_a_page_on_its_own(html, text):
-    assert article_text(PageTree(html), ()) == text
+    assert article_text(PageTree(html), (), {}) == text
 
 
 def test_sample_pages_give_exactly_their_articles(spark, sample_dir):
@@ -72,6 +72,18 @@ def test_an_unlabelled_template_goes_on_its_own_host_only(spark):
     assert found == [(n, text, len(text), "old") for n, text in enumerate(expected)]
 
 
+def test_the_site_tells_a_short_article_from_unlabelled_comments_and_adverts(spark):
+    rng, rows, expected = random.Random(2), [], []
+    for host, heading in (("a.example.org", "h1"), ("b.example.org", "h2")):
+        for length in (400, 300, 3, 500):
+            title, body = prose(rng, 3), prose(rng, length)
+            story = f"<div class=q><{heading}>{title}</{heading}><p>{body}</div>"
+            html = f"<div class=p>{prose(rng, 9)}</div>{story}<div class=r><p>{prose(rng, 60)}"
+            rows.append((len(rows), f"http://{host}/", html))
+            expected.append(f"{title}\n{body}")
+    assert by_id(extract(small_frame(spark, rows, SCHEMAS["pages"])), "text", "page_id") == expected
+
+
 def test_importances_follow_the_entropies(spark):
     htmls = [f"<div class=a><h2>same</h2><p>{a}</p><h3>{b}</h3>" for a, b in zip("wxyz", "ppqq")]
     rows = [(0, "http://example.org", html) for html in htmls]

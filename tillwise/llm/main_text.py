@@ -3,11 +3,11 @@
 Branches that the host's style tree finds unimportant are removed from every page. Entropy cannot
 see furniture whose text changes from page to page, such as adverts and reader comments, nor any on
 a host with a single page. So branches that the markup itself calls furniture, and boxes that hold
-little but links, count as unimportant too. The article is the branch around the headline in what
-remains.
+little but links, count as unimportant too. In what remains, the article is the smallest branch
+around the headline that carries a good share of the text, on this page or throughout the site.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,11 +20,11 @@ from tillwise.sizing import broadcast_if_small
 
 MAX_LINK_SHARE = 0.7
 
-# The box around the headline is the article once it holds this share of the remaining text.
+# The box around the headline is the article once it has this share of the page or the site.
 MIN_ARTICLE_SHARE = 0.25
 
-# Without a headline, the article is the innermost box that holds this share.
-DOMINANT_SHARE = 0.9
+# Without a headline, the article is the innermost box that has one of these shares.
+DOMINANT_ON_PAGE, DOMINANT_ON_SITE = 0.9, 0.6
 
 
 def extract(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
@@ -36,25 +36,33 @@ def extract(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> DataFra
     has copies of it.
     """
     host, template = spare_name(), spare_name()
-    noisy = style_trees(pages, min_importance).where("noisy")
-    templates = noisy.groupBy(F.col("host").alias(host)).agg(F.collect_list("node").alias(template))
+    trees = style_trees(pages, min_importance)
+    weighty = F.when(F.col("share") >= MIN_ARTICLE_SHARE, F.struct("node", "share"))
+    summary = F.struct(
+        F.collect_list(F.when(F.col("noisy"), F.col("node"))).alias("noisy"),
+        F.map_from_entries(F.collect_list(weighty)).alias("shares"),
+    )
+    templates = trees.groupBy(F.col("host").alias(host)).agg(summary.alias(template))
     hosted = pages.withColumn(host, host_of("url"))
     joined = hosted.join(broadcast_if_small(templates), host, "left")
 
     def clean(rows: pa.StructArray) -> list[list[str]]:
-        pairs = zip(rows.field("html").to_pylist(), rows.field("noisy").to_pylist())
-        return [[article_text(PageTree(html), set(nodes or ())) for html, nodes in pairs]]
+        texts = [
+            article_text(PageTree(html), set(noisy or ()), dict(shares or ()))
+            for html, noisy, shares in zip(*(field.to_pylist() for field in rows.flatten()))
+        ]
+        return [texts]
 
-    source = F.struct(text_of("html").alias("html"), F.col(template).alias("noisy"))
+    source = F.struct(text_of("html").alias("html"), f"{template}.noisy", f"{template}.shares")
     extracted = annotate(joined, source, clean, "text string").drop(host, template)
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def article_text(page: PageTree, noisy: Collection[int]) -> str:
-    """The page's article, given the ``noisy`` nodes of its host's style tree."""
+def article_text(page: PageTree, noisy: Collection[int], shares: Mapping[int, float]) -> str:
+    """The page's article, given the ``noisy`` nodes and larger ``shares`` of its host's tree."""
     blocks = _without_link_boxes(page, _without(page, page.blocks, _furniture(page)))
     blocks = _without(page, blocks, _template(page, noisy)) or blocks
-    inside = _within(page, [_article(page, blocks)])
+    inside = _within(page, [_article(page, blocks, shares)])
     return "\n".join(block.text for block in blocks if inside[block.element])
 
 
@@ -101,26 +109,44 @@ def _without_link_boxes(page: PageTree, blocks: list[Block]) -> list[Block]:
     return _without(page, blocks, menus)
 
 
-def _article(page: PageTree, blocks: list[Block]) -> int:
+def _article(page: PageTree, blocks: list[Block], shares: Mapping[int, float]) -> int:
     """The element that holds the article."""
     elements = page.elements
     sizes = _sizes(page, (block for block in blocks if elements[block.element].tag != "h1"))
+    if not sizes[0]:
+        return 0
+    on_page = [size / sizes[0] for size in sizes]
+    on_site = [shares.get(element.node, 0) if size else 0 for element, size in zip(elements, sizes)]
+
     headlines = [block.element for block in blocks if elements[block.element].tag == "h1"]
-    if headlines:
-        number = min(headlines, key=lambda headline: not elements[headline].in_article)
-        while elements[number].in_article and elements[number].tag not in ("article", "main"):
-            number = elements[number].parent
-        while not elements[number].in_article and sizes[number] < MIN_ARTICLE_SHARE * sizes[0]:
-            number = elements[number].parent
-        if elements[number].in_article or len(headlines) == 1:
-            return number
-    marked = [number for number, element in enumerate(elements) if element.in_article]
-    largest = max(marked, key=sizes.__getitem__, default=0)
-    if largest and sizes[largest] >= MIN_ARTICLE_SHARE * sizes[0]:
-        return largest
-    sizes = _sizes(page, blocks)
-    boxes = (number for number, element in enumerate(elements) if element.tag in ("body", "div"))
-    return max(number for number in boxes if sizes[number] >= DOMINANT_SHARE * sizes[0])
+    marked = [number for number in headlines if elements[number].in_article]
+    if marked:
+        return next(n for n in _upward(page, marked[0]) if elements[n].tag in ("article", "main"))
+    if len(headlines) == 1:
+        around = _upward(page, headlines[0])
+        return next(n for n in around if max(on_page[n], on_site[n]) >= MIN_ARTICLE_SHARE)
+
+    # Text that lies directly in a box belongs with the boxes beside it.
+    direct = {_box(page, block.element) for block in blocks}
+    article = 0
+    for number, element in enumerate(elements):
+        if element.tag in ("article", "main") and on_page[number] > 0.5:
+            article = number
+        elif element.parent == article and element.tag in BOXES and article not in direct:
+            if on_page[number] >= DOMINANT_ON_PAGE or on_site[number] >= DOMINANT_ON_SITE:
+                article = number
+    return article
+
+
+def _upward(page: PageTree, number: int) -> Iterator[int]:
+    """An element and then all that enclose it."""
+    while number >= 0:
+        yield number
+        number = page.elements[number].parent
+
+
+def _box(page: PageTree, number: int) -> int:
+    return next((n for n in _upward(page, number) if page.elements[n].tag in BOXES), 0)
 
 
 def _sizes(page: PageTree, blocks: Iterable[Block]) -> list[int]:

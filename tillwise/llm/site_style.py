@@ -41,10 +41,11 @@ def host_of(column: str) -> Column:
 
 
 def style_trees(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
-    """The nodes of each host's tree: ``host``, ``node``, ``importance`` and ``noisy``.
+    """The nodes of each host's tree: ``host``, ``node``, ``importance``, ``noisy`` and ``share``.
 
-    A node is noisy if it and all below it are less important than ``min_importance``. Nodes
-    without any text below them are left out, and pages without a host are in no tree.
+    A node is noisy if it and all below it are less important than ``min_importance``. Its share is
+    the text below it, weighted by content importance, relative to that of the host's mean page.
+    Nodes without any text below them are left out, and pages without a host are in no tree.
     """
     sites = pages.select(host_of("url").alias("host"), text_of("html").alias("html"))
     counts = _observations(sites.where("host != ''"))
@@ -57,9 +58,8 @@ def style_trees(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> Dat
             F.sum(F.when(is_layout, seen)).alias("pages"),
             F.count_if(is_layout).alias("layouts"),
             F.sum(F.when(is_layout, seen * F.ln(seen))).alias("layout_repeats"),
-            F.try_divide(
-                F.sum(seen * F.col("length") * F.ln(seen)), F.sum(seen * F.col("length"))
-            ).alias("text_repeats"),
+            F.sum(seen * F.col("length")).alias("text"),
+            F.sum(seen * F.col("length") * F.ln(seen)).alias("text_repeats"),
         )
     )
     totals = nodes.where("parent IS NULL").select("host", F.col("pages").alias("host_pages"))
@@ -69,10 +69,11 @@ def style_trees(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> Dat
         *place,
         "pages",
         "layouts",
+        "text",
         (1 - F.col("layout_repeats") / seen / base).alias("presentation"),
-        (1 - F.col("text_repeats") / base).alias("content"),
+        (1 - F.try_divide("text_repeats", "text") / base).alias("content"),
     )
-    layout = Layout("host string, node bigint, importance double, noisy boolean")
+    layout = Layout("host string, node bigint, importance double, noisy boolean, share double")
     return rated.groupBy("host").applyInArrow(
         lambda tree: layout.table_of_rows(_combine(tree.to_pylist(), min_importance)), layout.struct
     )
@@ -120,16 +121,20 @@ def _combine(nodes: list[dict], min_importance: float) -> list[tuple]:
     for node in top_down:
         top_down.extend(children[node["node"]])
 
-    below, rows = defaultdict(list), []
+    below, mass, rows = defaultdict(list), Counter(), []
     for node in reversed(top_down):
         parts = below[node["node"]]
         inherited = ATTENUATION ** node["layouts"] if parts else 1
-        if node["content"] is not None:
+        if node["text"]:
             parts.append((node["pages"], node["content"], node["content"] < min_importance))
+            mass[node["node"]] += node["text"] * node["content"]
         if parts:
             mean = sum(pages * value for pages, value, _ in parts) / sum(p for p, _, _ in parts)
             importance = (1 - inherited) * node["presentation"] + inherited * mean
             noisy = importance < min_importance and all(noisy for _, _, noisy in parts)
             below[node["parent"]].append((node["pages"], importance, noisy))
-            rows.append((node["host"], node["node"], importance, noisy))
-    return rows
+            mass[node["parent"]] += mass[node["node"]]
+            per_page = mass[node["node"]] / node["pages"]
+            rows.append((node["host"], node["node"], importance, noisy, per_page))
+    mean_page = max(mass[None] / top_down[0]["pages"], 1)
+    return [(*row, per_page / mean_page) for *row, per_page in rows]
