@@ -1,10 +1,11 @@
-"""The whole pipeline on planted cases, and every query on empty tables."""
+"""The whole pipeline on planted cases, and the queries on empty tables and against SQL."""
 
 import pytest
 
 import corpus_pipeline
+from tests.comparing import assert_matches_sql
 from tests.llm.corpus import SCHEMAS, write_tables
-from tillwise.llm import queries
+from tillwise.llm import queries, queries_sql
 
 QUERIES = [
     queries.document_languages,
@@ -31,6 +32,12 @@ def test_empty_tables_give_empty_results(spark, no_rows_dir, query):
     assert query(spark, no_rows_dir).collect() == []
 
 
+@pytest.mark.parametrize("name", ["nearest_vectors", "archived_pages"])
+def test_query_matches_its_statement(spark, sample_dir, name):
+    result = getattr(queries, name)(spark, sample_dir)
+    assert_matches_sql(result, getattr(queries_sql, name.upper()), sample_dir)
+
+
 def test_each_stage_drops_its_own_cases_and_keeps_the_rest(spark, sample_dir, tmp_path):
     tables = {
         name: queries.read(spark, sample_dir, name).collect()
