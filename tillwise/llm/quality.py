@@ -62,8 +62,8 @@ def fit(
 
     The model is fitted on a sample, in the order of a hash of the id: at most ``max_examples``
     documents, and no more once they hold ``max_indicators`` n-grams in all. Null ids and other
-    labels are ignored and repeated rows count once. If there is one class only, every text gets
-    that class; without examples every text scores 0.5.
+    labels are ignored, and of rows that share an id the first text in sort order counts. If there
+    is one class only, every text gets that class; without examples every text scores 0.5.
     """
     drawn = (
         labels.select("doc_id", "label")
@@ -74,7 +74,8 @@ def fit(
         .orderBy("draw", "label")
         .limit(max_examples)
     )
-    examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").distinct()
+    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    examples = labelled.groupBy(drawn.columns).agg(F.min("text").alias("text"))
     described = annotate(
         examples, text_of("text"), lambda texts: [to_lists(*indicators(texts))], "grams array<int>"
     )
@@ -95,7 +96,7 @@ def fit(
         yield layout.batch([used], [ratios[used]], [weights[used].astype(np.float32)], [intercept])
 
     sample = described.select("draw", "label", "grams").repartition(1)
-    ordered = sample.sortWithinPartitions("draw", "label", "grams")
+    ordered = sample.sortWithinPartitions("draw", "label")
     solved = ordered.mapInArrow(solve, layout.struct).toArrow()
     ratios, weights = np.zeros((2, 1 << FEATURE_BITS), np.float32)
     used, _ = from_lists(solved["features"])

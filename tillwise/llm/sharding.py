@@ -52,8 +52,8 @@ def place(
     owners = F.split(F.lit(",".join(numbers[name] for name in fill_table(names, size))), ",")
     slots = rows.sparkSession.range(0, 1, 1, 1).select(F.posexplode(owners).alias("slot", "owner"))
     table = slots.select("slot", F.get(F.lit(names), F.col("owner").cast("int")).alias("shard"))
-    slotted = rows.drop("shard").withColumn("slot", F.pmod(F.xxhash64(*keys), size).cast("int"))
-    return slotted.join(F.broadcast(table), "slot", "left")
+    slotted = rows.withColumn("slot", F.pmod(F.xxhash64(*keys), size).cast("int")).drop("shard")
+    return slotted.join(F.broadcast(table), "slot", "left").select(slotted["*"], "shard")
 
 
 def write(placed: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
