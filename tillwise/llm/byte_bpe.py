@@ -1,59 +1,77 @@
 """Token ids from a vocabulary file of the tokenizers library."""
 
 import json
+import re
+import string
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
-from tillwise.llm.batches import from_lists, offsets
-from tillwise.llm.unit_cache import UnitCache
+from tillwise.llm.batches import from_lists
+from tillwise.llm.unit_cache import UnitCache, utf8
 
-UNITS_AT_ONCE = 2048
-
-# The pre-tokenizer settings under which no token reaches across the start of a word.
+# The pre-tokenizer settings under which no token reaches across the edge of a word.
 WORD_SPLITTING = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 
+# Latin letters after at most one space, which that pre-tokenizer leaves in one piece.
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
 
 class TextEncoder:
     """Gives the ids that the library gives for each whole text, without special tokens added.
 
     A byte-level tokenizer treats each word with its leading space alone, so the library is asked
-    once for each distinct word. Other tokenizers are given whole texts.
+    only for words that it was not given lately. Other tokenizers are given whole texts.
     """
 
     def __init__(self, vocabulary: bytes):
         self._tokenizer = tokenizer = Tokenizer.from_buffer(vocabulary)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter = tokenizer.pre_tokenizer
-        added = tokenizer.get_added_tokens_decoder().values()
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+        in_added = set("".join(token.content for token in added))
         self._by_word = (
             tokenizer.normalizer is None
             and splitter is not None
             and WORD_SPLITTING.items() <= json.loads(splitter.__getstate__()).items()
-            and not any(token.rstrip or " " in token.content for token in added)
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+            and in_added.isdisjoint(" \n")
         )
+        self._is_mark = np.isin(np.arange(256), list(map(ord, set(string.punctuation) - in_added)))
         self._cache = UnitCache(self._encode_units)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the texts' bounds among them."""
-        raw = texts.cast(pa.large_binary()).to_pylist()
-        data, bounds = np.frombuffer(b"".join(raw), np.uint8), offsets(list(map(len, raw)))
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            # A space is a safe place to cut after visible ASCII, or before an ASCII letter.
-            before, after = data[:-2], data[2:] | 0x20
-            clear = (before > 0x20) & (before < 0x7F) | (after >= ord("a")) & (after <= ord("z"))
-            is_cut[1:-2] = (data[1:-1] == 0x20) & clear
-        is_cut[bounds] = True
-        ids, id_bounds = from_lists(self._cache.encode(data, np.flatnonzero(is_cut), bounds))
+        data, bounds = utf8(texts.to_pylist())
+        is_cut = self._word_edges(data) if self._by_word else np.zeros(len(data), bool)
+        ids, id_bounds = from_lists(self._cache.encode(data, is_cut, bounds))
         return np.insert(ids, id_bounds[1:], end_id), id_bounds + np.arange(len(id_bounds))
 
-    def _encode_units(self, units: list[bytes]) -> list[list[int]]:
-        ids = []
-        for start in range(0, len(units), UNITS_AT_ONCE):
-            texts = [unit.decode() for unit in units[start : start + UNITS_AT_ONCE]]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            ids.extend(encoding.ids for encoding in encodings)
-        return ids
+    def _word_edges(self, data: np.ndarray) -> np.ndarray:
+        """Places where the pre-tokenizer cuts too, and where neither side affects the other."""
+        is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+        is_line_end = data == ord("\n")
+        # The last byte of visible ASCII, or of a two-byte character from U+00C0 on.
+        is_visible = (data > 0x20) & (data < 0x7F)
+        is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+
+        is_cut = np.zeros(len(data), bool)
+        is_cut[1:] = is_visible[:-1] & ((data[1:] == ord(" ")) | is_line_end[1:])
+        is_cut[1:] |= is_letter[:-1] & self._is_mark.take(data[1:])
+        is_cut[2:] |= is_visible[:-2] & is_line_end[1:-1] & is_letter[2:]
+        return is_cut
+
+    def _encode_units(self, units: list[str]) -> list[list[int]]:
+        """Plain words go straight to the library's merge model, which takes half the time."""
+        tokenizer, merge = self._tokenizer, self._tokenizer.model.tokenize
+        spell = normalizers.ByteLevel().normalize_str
+        plain = [self._by_word and PLAIN_WORD.fullmatch(unit) for unit in units]
+        spelled = iter(spell("\0".join(compress(units, plain))).split(spell("\0")))
+        return [
+            [token.id for token in merge(next(spelled))]
+            if is_plain
+            else tokenizer.encode(unit, add_special_tokens=False).ids
+            for unit, is_plain in zip(units, plain)
+        ]

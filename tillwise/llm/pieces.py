@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tillwise.llm.batches import annotate, offsets, text_of
-from tillwise.llm.unit_cache import SLICE_BYTES, UnitCache
+from tillwise.llm.batches import annotate, text_of
+from tillwise.llm.unit_cache import SLICE_BYTES, UnitCache, utf8
 from tillwise.llm.viterbi import Segmenter
 from tillwise.llm.workers import per_worker
 
 SPACE_MARK = "▁"
-PAIR_BITS = 22
 
 
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
@@ -75,17 +74,14 @@ class PieceCodec:
         scores = {piece: self._model.get_score(number) for piece, number in self._ids.items()}
         # A merge model stores whole-numbered ranks where a unigram model has log probabilities.
         self._segmenter = Segmenter(scores, all(map(float.is_integer, scores.values())))
-        self._cache = UnitCache(lambda units: map(self._encode_unit, units))
-        self._joined = np.zeros(1 << PAIR_BITS, bool)
-        self._joined[_pair_slots(_codes("\0".join(self._ids)))] = True
+        self._cache = UnitCache(lambda units: list(map(self._encode_unit, units)))
+        # A cut is safe before the first byte of a character, unless some piece has the two bytes.
+        self._is_cut = np.arange(1 << 16) & 0xC0 != 0x80
+        self._is_cut[_byte_pairs(utf8(["\0".join(self._ids)])[0])] = False
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        normal = [self._model.normalize(text) for text in texts.to_pylist()]
-        codes, bounds = _codes("".join(normal)), offsets([len(text) for text in normal])
-        is_cut = np.ones(len(codes) + 1, bool)
-        is_cut[1:-1] = ~self._joined[_pair_slots(codes)]
-        is_cut[bounds] = True
-        return self._cache.encode(codes, np.flatnonzero(is_cut), bounds)
+        data, bounds = utf8([self._model.normalize(text) for text in texts.to_pylist()])
+        return self._cache.encode(data, self._is_cut.take(_byte_pairs(data)), bounds)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         bounds = pc.subtract(ids.offsets, ids.offsets[0])
@@ -94,9 +90,9 @@ class PieceCodec:
         texts = [raw.decode(errors="replace").removeprefix(self._prefix) for raw in joined]
         return pa.array(texts, pa.string())
 
-    def _encode_unit(self, unit: bytes) -> list[int]:
+    def _encode_unit(self, unit: str) -> list[int]:
         ids = []
-        for piece in self._segmenter.pieces(unit.decode("utf-32-le")):
+        for piece in self._segmenter.pieces(unit):
             if piece in self._ids:
                 ids.append(self._ids[piece])
             elif self._byte_ids:
@@ -110,10 +106,6 @@ def _shared_codec(spark: SparkSession, model_file: str) -> Callable[[], PieceCod
     return per_worker(spark, PieceCodec, Path(model_file).read_bytes())
 
 
-def _codes(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), "<u4")
-
-
-def _pair_slots(codes: np.ndarray) -> np.ndarray:
-    """A hash of each two neighbouring characters. A collision only makes a unit longer."""
-    return ((codes[:-1] * 0x10FFFF + codes[1:]) * 0x9E3779B1) >> (32 - PAIR_BITS)
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    """Each byte with the one before it, as one number."""
+    return np.roll(data, 1).astype(np.uint16) << 8 | data

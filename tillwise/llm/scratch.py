@@ -21,19 +21,19 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = output_folder(spark, None)
+        self.folder = output_folder(spark, None)
         self._numbers = itertools.count()
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *error) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self.folder)
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
     def table(self, frame: DataFrame) -> DataFrame:
         """Write ``frame`` and read it back, releasing the shuffle files that led to it."""
-        path, conf = f"{self._folder}/{next(self._numbers)}", self._spark.conf
+        path, conf = f"{self.folder}/{next(self._numbers)}", self._spark.conf
         earlier = conf.get(RELEASE_SHUFFLES)
         conf.set(RELEASE_SHUFFLES, "true")
         try:

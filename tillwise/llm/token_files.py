@@ -18,18 +18,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import Layout, offsets, slices, text_of, to_lists
+from tillwise.llm.batches import Layout, from_lists, offsets, slices, text_of, to_lists
 from tillwise.llm.byte_bpe import TextEncoder
 from tillwise.llm.files import Folder
 from tillwise.llm.huffman import BLOCK_TOKENS, CanonicalCode, code_lengths
+from tillwise.llm.scratch import Scratch
 from tillwise.llm.unit_cache import SLICE_BYTES
 from tillwise.llm.workers import per_worker
-from tillwise.operators.ordering import BAND, running_totals
 from tillwise.sizing import partition_count
-from tillwise.workspace import materialize
 
 CODE_FILE = "code.bin"
 MAGIC = b"HUF1"
@@ -45,47 +44,36 @@ def write(
     vocabulary_file: str,
     end_id: int = 0,
     max_bits: int = 18,
-    tokens_per_shard: int = 1 << 25,
+    shards: int | None = None,
 ) -> None:
     """Tokenize the whole texts of ``docs`` (doc_id, text) and write them to a new folder.
 
     Every row becomes a document that ends in ``end_id``; a null or empty text has that id alone.
     Rows with the same id are ordered by a hash of their text, and those without one come last.
-    The texts are tokenized once to count and once to write, which costs less than storing the ids
-    in between. A retried task writes the same file again.
+    By default there is a shard for each shuffle partition. The code is known only once all texts
+    are tokenized, so plain ids wait in the shared folder until then. A retried task writes the
+    same file again.
     """
-    spark = docs.sparkSession
+    spark, shards = docs.sparkSession, shards or partition_count(docs)
     folder = Folder(spark, path, new=True)
     encoder = per_worker(spark, TextEncoder, Path(vocabulary_file).read_bytes())
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_of("text").alias("text"))
-
-    counts = _count_ids(texts, encoder, end_id)
-    lengths = code_lengths(counts, max_bits)
-    with folder.create(CODE_FILE) as stream:
-        stream.write(lengths.tobytes())
-
-    layout = Layout(f"{BAND} int, file string, offset bigint, length bigint, n_tokens bigint")
-
-    def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is None:
-            return
-        shard, code, segments = TaskContext.get().partitionId(), CanonicalCode(lengths), []
-        with folder.create(name := f"tokens-{shard:07d}.huf") as stream:
-            for batch in chain([first], batches):
-                for part in slices(batch["text"], SLICE_BYTES):
-                    ids, bounds = encoder().encode(batch["text"][part], end_id)
-                    segment = _pack(code, batch["doc_id"][part], ids, bounds)
-                    segments.append((shard, name, stream.tell(), len(segment), len(ids)))
-                    stream.write(segment)
-        yield layout.batch_of_rows(segments)
-
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    shards = max(partition_count(texts), int(counts.sum()) // tokens_per_shard)
     ordered = texts.repartitionByRange(shards, *order).sortWithinPartitions(*order)
-    segments = materialize(ordered.mapInArrow(write_shard, layout.struct))
-    placed = running_totals(segments, [], ["offset"], {"end": F.col("n_tokens")})
-    start = (F.col("end") - F.col("n_tokens")).alias("start")
-    placed.select("file", "offset", "length", start, "n_tokens").write.parquet(f"{path}/segments")
+
+    with Scratch(spark) as scratch:
+        plain = Folder(spark, f"{scratch.folder}/ids")
+        uses = scratch.table(_tokenize(ordered, plain, encoder, end_id))
+        totals = uses.groupBy("id").agg(F.sum("uses").alias("uses")).toArrow()
+        counts = np.bincount(totals["id"].to_numpy(), totals["uses"].to_numpy(), 1)
+        lengths = code_lengths(counts.astype(np.int64), max_bits)
+        with folder.create(CODE_FILE) as stream:
+            stream.write(lengths.tobytes())
+
+        sizes = uses.groupBy("shard").agg(F.sum("uses").alias("n_tokens"))
+        start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
+        starts = sizes.select("shard", start.alias("start")).repartition(shards)
+        _compress(starts, plain, folder, lengths).write.parquet(f"{path}/segments")
 
 
 def read(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
@@ -112,26 +100,50 @@ def read(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
     return spread.sortWithinPartitions("start").mapInArrow(read_segments, layout.struct)
 
 
-def _count_ids(texts: DataFrame, encoder: Callable[[], TextEncoder], end_id: int) -> np.ndarray:
-    """How often each id occurs in the corpus. Each task sends one row per id at most."""
-    layout = Layout("id int, uses bigint")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(0, np.int64)
-        for batch in batches:
-            for part in slices(batch["text"], SLICE_BYTES):
-                ids, _ = encoder().encode(batch["text"][part], end_id)
-                more = np.bincount(ids, minlength=len(counts))
-                more[: len(counts)] += counts
-                counts = more
-        yield layout.batch(np.flatnonzero(counts), counts[counts > 0])
-
-    partial = texts.select("text").mapInArrow(count, layout.struct)
-    totals = partial.groupBy("id").agg(F.sum("uses").alias("uses")).toArrow()
-    ids = totals["id"].to_numpy()
-    counts = np.zeros(ids.max(initial=0) + 1, np.int64)
-    counts[ids] = totals["uses"].to_numpy()
-    return counts
+def _tokenize(
+    ordered: DataFrame, plain: Folder, encoder: Callable[[], TextEncoder], end_id: int
+) -> DataFrame:
+    """Store each partition's ids as an Arrow stream, and give its ``uses`` of each ``id``."""
+    stored = Layout("doc_id bigint, ids array<int>")
+    counted = Layout("shard int, id int, uses bigint")
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, counts = TaskContext.get().partitionId(), np.zeros(0, np.int64)
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with (
+            plain.create(str(shard)) as stream,
+            pa.ipc.new_stream(stream, stored.arrow, options=options) as writer,
+        ):
+            for batch in batches:
+                for part in slices(batch["text"], SLICE_BYTES):
+                    ids, bounds = encoder().encode(batch["text"][part], end_id)
+                    writer.write(stored.batch(batch["doc_id"][part], to_lists(ids, bounds)))
+                    earlier, counts = counts, np.bincount(ids, minlength=len(counts))
+                    counts[: len(earlier)] += earlier
+        used = np.flatnonzero(counts)
+        yield counted.batch(pa.repeat(shard, len(used)), used, counts[used])
+
+    return ordered.withColumn("text", text_of("text")).mapInArrow(tokenize, counted.struct)
+
+
+def _compress(starts: DataFrame, plain: Folder, folder: Folder, lengths: np.ndarray) -> DataFrame:
+    """Turn the stored ids of each (shard, start) into its file, and list the segments."""
+    layout = Layout("file string, offset bigint, length bigint, start bigint, n_tokens bigint")
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code = CanonicalCode(lengths)
+        for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+            name, start, segments = f"tokens-{row['shard']:07d}.huf", row["start"], []
+            with plain.open(str(row["shard"])) as source, folder.create(name) as stream:
+                for documents in pa.ipc.open_stream(source):
+                    ids, bounds = from_lists(documents["ids"])
+                    segment = _pack(code, documents["doc_id"], ids, bounds)
+                    segments.append((name, stream.tell(), len(segment), start, len(ids)))
+                    stream.write(segment)
+                    start += len(ids)
+            yield layout.batch_of_rows(segments)
+
+    return starts.mapInArrow(compress, layout.struct)
 
 
 def _pack(code: CanonicalCode, doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> bytes:

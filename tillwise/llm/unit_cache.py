@@ -1,44 +1,93 @@
-"""Tokenizing texts by their repeating units, so that each distinct word is worked out once."""
+"""Tokenizing texts by their repeating units, so that a frequent word is worked out only once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from tillwise.llm.batches import offsets, to_lists
+from tillwise.llm.batches import offsets, ranges, to_lists
+from tillwise.llm.hashing import mix
 
 # Texts are tokenized in larger slices than usual, because each distinct unit costs a lookup.
 SLICE_BYTES = 1 << 20
 
-MAX_BYTES = 48 << 20
-ENTRY_BYTES = 130
+# About 80 MB when full. A key is a unit's bytes and its length; longer units are not kept.
+SLOT_BITS = 21
+KEY_BYTES = 24
+MAX_IDS = 6 << 20
+
+
+def utf8(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and the texts' bounds among them."""
+    raw = [text.encode() for text in texts]
+    return np.frombuffer(b"".join(raw), np.uint8), offsets(list(map(len, raw)))
 
 
 class UnitCache:
-    """The ids of recently seen units, which are stretches of text that no token reaches out of."""
+    """The ids of recently seen units, which are stretches of text that no token reaches out of.
+
+    Each unit has one slot, which it takes over from any other. Keys are compared in full, so a hit
+    is always right. ``encode`` gives the ids of each of the units that are missing.
+    """
 
-    def __init__(self, encode: Callable[[list[bytes]], Iterable[list[int]]]):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
         self._encode = encode
-        self._ids: dict[bytes, bytes] = {}
-        self._size = 0
-
-    def encode(self, data: np.ndarray, cuts: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
-        """The ids of the texts between ``bounds``; ``cuts`` are those and all unit edges."""
-        edges = pa.py_buffer(cuts.astype(np.int64) * data.itemsize)
-        buffers = [None, edges, pa.py_buffer(data)]
-        units = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        packed = self._look_up(units.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        known = to_lists(np.frombuffer(b"".join(packed), np.int32), offsets(sizes))
-        ids = known.take(units.indices)
+        self._keys = np.zeros((1 << SLOT_BITS, KEY_BYTES // 8), np.uint64)
+        self._starts = np.zeros(1 << SLOT_BITS, np.uint32)
+        self._sizes = np.zeros(1 << SLOT_BITS, np.uint8)
+        self._ids, self._used = np.zeros(MAX_IDS, np.int32), 0
+
+    def encode(self, data: np.ndarray, is_cut: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+        """The ids of the texts between ``bounds``. ``is_cut`` marks the bytes that start a unit."""
+        edges = np.append(is_cut, True)
+        edges[bounds] = True
+        cuts = np.flatnonzero(edges)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        units = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
+        ids = self._look_up(units.dictionary).take(units.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
 
-    def _look_up(self, units: list[bytes]) -> list[bytes]:
-        if self._size > MAX_BYTES:
-            self._ids, self._size = {}, 0
-        packed = list(map(self._ids.get, units))
-        missing = [number for number, ids in enumerate(packed) if ids is None]
-        for number, ids in zip(missing, self._encode([units[number] for number in missing])):
-            packed[number] = self._ids[units[number]] = np.array(ids, np.int32).tobytes()
-            self._size += len(units[number]) + len(packed[number]) + ENTRY_BYTES
-        return packed
+    def _look_up(self, units: pa.LargeStringArray) -> pa.ListArray:
+        keys, fits = _keys(units)
+        slots = mix(mix(mix(keys[:, 0]) + keys[:, 1]) + keys[:, 2]) >> (64 - SLOT_BITS)
+        slots = slots.view(np.int64)
+        is_known = fits & (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        known, missing = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        encoded = self._encode(units.take(missing).to_numpy(False).tolist())
+
+        sizes = self._sizes[slots].astype(np.int64)
+        sizes[missing] = np.fromiter(map(len, encoded), np.int64)
+        ids, from_cache = np.empty(sizes.sum(), np.int32), np.repeat(is_known, sizes)
+        ids[from_cache] = self._ids[ranges(self._starts[slots[known]], sizes[known])]
+        ids[~from_cache] = np.fromiter(chain.from_iterable(encoded), np.int32)
+
+        bounds, fitting = offsets(sizes), missing[fits[missing]]
+        taken, firsts = np.unique(slots[fitting], return_index=True)
+        kept = fitting[firsts]
+        self._remember(taken, keys[kept], ids[ranges(bounds[kept], sizes[kept])], sizes[kept])
+        return to_lists(ids, bounds)
+
+    def _remember(
+        self, slots: np.ndarray, keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray
+    ) -> None:
+        if self._used + len(ids) > MAX_IDS:
+            self._keys[:], self._used = 0, 0
+            return
+        self._keys[slots], self._sizes[slots] = keys, sizes
+        self._starts[slots] = self._used + offsets(sizes)[:-1]
+        self._ids[self._used : self._used + len(ids)] = ids
+        self._used += len(ids)
+
+
+def _keys(units: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """Each unit's bytes padded with zeros and followed by its length, and whether it fits."""
+    _, edges, content = units.buffers()
+    bounds = np.frombuffer(edges, np.int64, len(units) + 1)
+    padded = np.frombuffer(content.to_pybytes() + bytes(KEY_BYTES), np.uint8)
+    lengths = np.minimum(np.diff(bounds), KEY_BYTES).astype(np.uint8)
+    keys = sliding_window_view(padded, KEY_BYTES)[bounds[:-1]]
+    keys *= np.arange(KEY_BYTES, dtype=np.uint8) < lengths[:, None]
+    keys[:, -1] = lengths
+    return keys.view(np.uint64), lengths < KEY_BYTES
