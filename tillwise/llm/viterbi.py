@@ -46,7 +46,8 @@ class Segmenter:
             latest, surviving = _Boundary(position, -math.inf, "", None), []
             for start, begun in window:
                 piece = begun + character
-                if not begun or piece in self._scores:
+                # No step scores above 0, so a start that is already behind cannot win.
+                if start.score > latest.score and (not begun or piece in self._scores):
                     score = start.score + self._step(start.piece, piece)
                     if score > latest.score:
                         latest.score, latest.piece, latest.previous = score, piece, start
