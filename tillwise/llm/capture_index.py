@@ -89,7 +89,7 @@ def look_up(wanted: DataFrame, path: str) -> DataFrame:
     """Each capture (url, file, offset, length) whose key is that of a ``url`` in ``wanted``.
 
     A capture is returned once however often it is asked for. Only the list of shards, which is
-    checked against ``MAX_SHARDS``, passes through the driver.
+    checked against ``MAX_SHARDS``, is collected.
     """
     spark = wanted.sparkSession
     folder, listed = Folder(spark, path), spark.read.parquet(f"{path}/shards")

@@ -20,7 +20,7 @@ def tokenizer_file(name: str) -> str:
 
 
 class Folder:
-    """A folder that the driver resolves with Spark's settings and that tasks open with PyArrow."""
+    """A folder that is resolved with Spark's settings and that tasks open with PyArrow."""
 
     def __init__(self, spark: SparkSession, path: str, new: bool = False):
         location = spark._jvm.org.apache.hadoop.fs.Path(path)

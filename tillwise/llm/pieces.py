@@ -3,7 +3,7 @@
 The ids are those that the SentencePiece library gives. The library only reads the model file and
 normalizes the text; the segmentation is done by ``viterbi.Segmenter``. All paths converge between
 two characters that stand side by side in no piece, so the stretches between such places can be
-remembered. The model file need only exist on the driver.
+remembered. The model file need only exist on Spark's driver.
 """
 
 from collections.abc import Callable
