@@ -27,7 +27,7 @@ def test_a_stopped_run_resumes_and_reports_every_stage(spark, export_folder, tmp
     def run():
         return full_run.run(spark, str(export_folder), output, made_up.CANDIDATES, ANCHOR, TARGET)
 
-    def stop_midway(lines, candidates, folder):
+    def stop_midway(lines, candidates, folder, settings):
         Table(spark, f"{folder}/report").replace(spark.range(1))
         raise ConnectionError
 

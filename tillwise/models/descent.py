@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import PROBABILITY_MARGIN
-from tillwise.models import curvature
 from tillwise.models.blocks import Block
+from tillwise.models.curvature import Curvature, choose_core, from_sums, raw_sums, sum_size
 from tillwise.models.logistic import MODEL_SCHEMA
 from tillwise.models.scaling import Scaling, fit_scalings
 from tillwise.models.training import Examples, Sums, TrainingSet, training_set
@@ -100,8 +100,8 @@ def _walk(
 ) -> np.ndarray:
     """The weights before the first step and after each one. ``schedule`` has each step's batch."""
     sizes = {batch: counts.sum() for batch, counts in training.class_counts.items()}
-    core = curvature.choose_core(training, CURVATURE_BYTES // (4 * len(sizes) * MIN_ANCHORS))
-    anchor_bytes = 4 * len(sizes) * curvature.sum_size(core)
+    core = choose_core(training, CURVATURE_BYTES // (4 * len(sizes) * MIN_ANCHORS))
+    anchor_bytes = 4 * len(sizes) * sum_size(core)
     anchor_count = min(max(TARGET_CURVATURE_BYTES // anchor_bytes, MIN_ANCHORS), MAX_ANCHORS)
     lookahead = min(GUESS_BYTES // penalty.nbytes + 1, MAX_LOOKAHEAD)
 
@@ -120,7 +120,7 @@ def _walk(
             rows = sizes[batch]
             gradients[batches == batch] = scaling.scaled_sums(sums[batch, "gradients"]) / rows
             means = sums[batch, "curvatures"] / rows
-            curvatures[batch] = [curvature.from_sums(core, mean, scaling) for mean in means]
+            curvatures[batch] = [from_sums(core, mean, scaling) for mean in means]
         nearest = np.searchsorted((anchors[:-1] + anchors[1:]) / 2, np.arange(1, len(batches)))
         corrections = [curvatures[batch][anchor] for batch, anchor in zip(batches[1:], nearest)]
         replay = _replay(guess, gradients, corrections, rate, penalty)
@@ -142,7 +142,7 @@ def _anchors(steps: int, count: int) -> np.ndarray:
 def _replay(
     guess: np.ndarray,
     gradients: np.ndarray,
-    corrections: list[curvature.Curvature],
+    corrections: list[Curvature],
     rate: float,
     penalty: np.ndarray,
 ) -> np.ndarray:
@@ -177,11 +177,11 @@ def _gradients(
         gradients[:, columns] = total
         yield (batch, "gradients"), gradients
 
-        curvatures = np.zeros((len(anchors), curvature.sum_size(core)), np.float32)
+        curvatures = np.zeros((len(anchors), sum_size(core)), np.float32)
         for sums, point in zip(curvatures, points[anchors][:, columns]):
             spread = np.sqrt(copies * (1 - np.tanh(rows @ point / 2) ** 2)) / 2
             np.multiply(rows, spread[:, None], out=weighted)
-            sums[:] = curvature.raw_sums(core, columns, weighted)
+            sums[:] = raw_sums(core, columns, weighted)
         yield (batch, "curvatures"), curvatures
 
 

@@ -14,8 +14,8 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tillwise.models import curvature
 from tillwise.models.blocks import Block
+from tillwise.models.curvature import choose_core, from_sums, raw_sums, sum_size
 from tillwise.models.logistic import MODEL_SCHEMA
 from tillwise.models.scaling import Scaling, fit_scalings
 from tillwise.models.training import Examples, Sums, TrainingSet, training_set
@@ -105,16 +105,16 @@ def _newton_steps(
     training: TrainingSet, searches: dict[str, _Search]
 ) -> Iterator[tuple[str, np.ndarray, bool]]:
     """Each model's step, and whether it is so small that the model has converged."""
-    core = curvature.choose_core(training, CURVATURE_BYTES // (8 * len(searches)))
+    core = choose_core(training, CURVATURE_BYTES // (8 * len(searches)))
     points = {name: search.scaling.raw_weights(search.weights) for name, search in searches.items()}
-    size = 8 * len(searches) * (len(core) + curvature.sum_size(core))
+    size = 8 * len(searches) * (len(core) + sum_size(core))
     sums = training.total(partial(_derivatives, points, core), size=size)
 
     gradients, solvers = {}, {}
     for name, search in searches.items():
         scaling, penalty = search.scaling, search.penalty
         gradients[name] = scaling.scaled_sums(sums[name, "gradient"]) + penalty * search.weights
-        measured = curvature.from_sums(core, sums[name, "curvature"], scaling)
+        measured = from_sums(core, sums[name, "curvature"], scaling)
         solvers[name] = partial(measured.solve, penalty=penalty)
     # Each feature outside the core leaves out one row and column, which take two turns to make up.
     turns = min(3 * int((~core).sum()), MAX_TURNS)
@@ -192,7 +192,7 @@ def _derivatives(points: dict[str, np.ndarray], core: np.ndarray, block: Block)
         yield (name, "gradient"), gradient
         weighted = matrix[mask]
         weighted *= np.sqrt(copies * p_wrong * p_right)[mask, None]
-        yield (name, "curvature"), curvature.raw_sums(core, columns, weighted)
+        yield (name, "curvature"), raw_sums(core, columns, weighted)
 
 
 def _losses_along(lines: dict[str, np.ndarray], grids: dict[str, np.ndarray], block: Block) -> Sums:

@@ -144,7 +144,9 @@ class Table:
         changes = self._net_changes(manifest, by_key)
         written = changes.where("NOT _deleted").select(rows.columns)
         untouched = rows.join(changes, manifest["key"], "left_anti").select(rows.columns)
-        return untouched.unionByName(only.apply(written) if only and not by_key else written)
+        written = only.apply(written) if only and not by_key else written
+        # Spark 4.1 can fail to join a union whose two sides are both partitioned by the join's key.
+        return untouched.unionByName(written.hint("rebalance"))
 
     def _net_changes(self, manifest: dict, only: IdFilter | None = None) -> DataFrame:
         changes = self._scan(manifest, "changes", only)
