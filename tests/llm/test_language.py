@@ -62,3 +62,11 @@ def test_held_out_and_unnumbered_documents_teach_nothing(spark, tmp_path):
     rows = [(5, "abc abc", "xx", None, None), (None, "def def", "yy", None, None)]
     result = queries.document_languages(spark, write_tables(spark, tmp_path, documents=rows))
     assert set(result.collect()) == {(5, True, "und", 0), (None, False, "und", 0)}
+
+
+def test_a_full_filter_keeps_the_most_frequent_grams(spark, monkeypatch):
+    monkeypatch.setattr(language, "GRAMS_PER_LANGUAGE", 200)
+    rows = [("xx", "often " * 500 + prose(random.Random(5), 500, "abcdghijk"))]
+    filters = language.fit(small_frame(spark, rows, "lang string, text string"))
+    assert 150 < filters.slots.sum() / language.PROBES <= 200
+    assert by_id(language.identify(texts_frame(spark, ["Often!"]), filters), "score") == [1]

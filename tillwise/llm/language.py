@@ -7,6 +7,7 @@ the hits that the filter's false-positive rate explains have been taken off.
 """
 
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,6 +31,7 @@ SPACE = ord(" ")
 SLOT_BITS = 20
 PROBES = 3
 GRAMS_PER_LANGUAGE = 50_000
+LEVELS_PER_OCTAVE = 32
 
 # Quotations and boilerplate put nearly every n-gram into every language. A language contains one
 # only if it uses it at least this often, relative to the language that uses it most.
@@ -67,7 +69,7 @@ def fit(examples: DataFrame, texts_per_language: int = 10_000) -> LanguageFilter
 
     Each language is learned from a sample of about ``texts_per_language`` whole texts, drawn by
     their hash; repeated texts count once. At most ``GRAMS_PER_LANGUAGE`` hashes for each of at
-    most ``MAX_LANGUAGES`` languages reach the driver.
+    most ``MAX_LANGUAGES`` languages are collected.
     """
     labelled = examples.select("lang", text_of("text").alias("text")).dropna()
     sizes = collect_bounded(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages")
@@ -129,15 +131,29 @@ def _typical_grams(sample: DataFrame) -> DataFrame:
     counts = materialize(partial.groupBy("language", "gram").agg(F.sum("uses").alias("uses")))
     totals = counts.groupBy("language").agg(F.sum("uses").alias("total"))
     rate = F.col("uses") / F.col("total")
-    by_use = Window.partitionBy("language").orderBy(F.desc("uses"), "gram")
-    return (
+    # A coarse scale of frequency, on which a part of the hash spreads out ties.
+    level = F.floor(LEVELS_PER_OCTAVE * F.log2(F.col("uses") + F.pmod("gram", 64) / 64))
+    typical = materialize(
         counts.join(F.broadcast(totals), "language")
         .withColumn("relative", rate / F.max(rate).over(Window.partitionBy("gram")))
         .where(F.col("relative") >= MIN_RELATIVE_RATE)
-        .withColumn("place", F.row_number().over(by_use))
-        .where(F.col("place") <= GRAMS_PER_LANGUAGE)
-        .select("language", "gram")
+        .select("language", "gram", level.alias("level"))
     )
+    cut_offs = small_frame(sample.sparkSession, _cut_offs(typical), "language int, cut_off bigint")
+    kept = typical.join(F.broadcast(cut_offs), "language").where("level >= cut_off")
+    return kept.select("language", "gram")
+
+
+def _cut_offs(typical: DataFrame) -> list[tuple[int, int]]:
+    """The lowest level that fits in each language's filter, from a histogram of its n-grams."""
+    histogram = typical.groupBy("level", "language").count()
+    levels = collect_bounded(histogram, 64 * LEVELS_PER_OCTAVE * MAX_LANGUAGES, "levels")
+    taken, lowest = Counter(), {}
+    for level, language, grams in sorted(levels, reverse=True):
+        taken[language] += grams
+        if taken[language] <= GRAMS_PER_LANGUAGE:
+            lowest[language] = level
+    return list(lowest.items())
 
 
 def _letter_code(character: str) -> int:
