@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tillwise.llm.batches import Layout, from_lists, run_bounds, slices, to_lists
 from tillwise.llm.hashing import gram_hashes, word_hashes
+from tillwise.sizing import partition_count
 
 BLOCK_BYTES = 2 << 20
 BUCKET_BYTES = 4 << 20
@@ -38,7 +39,7 @@ def in_blocks(texts: DataFrame) -> DataFrame:
 
 def shared_shingles(blocks: DataFrame, width: int, buckets: int) -> DataFrame:
     """Lists of each ``block``'s ``shingles`` that occur in several ``texts``, with that number."""
-    asked = Layout(f"bucket bigint, block bigint, {_COUNTS}")
+    asked = Layout(f"bucket int, block bigint, {_COUNTS}")
     answered = Layout(f"block bigint, {_COUNTS}")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +64,8 @@ def shared_shingles(blocks: DataFrame, width: int, buckets: int) -> DataFrame:
         return answered.table(block[bounds[:-1]], *lists)
 
     requests = blocks.select("block", "text").mapInArrow(ask, asked.struct)
-    return requests.groupBy("bucket").applyInArrow(answer, answered.struct)
+    dealt = requests.repartitionById(partition_count(blocks), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(answer, answered.struct)
 
 
 def weigh(
