@@ -12,6 +12,8 @@ from tillwise.llm.batches import Layout, from_lists
 # Allows for rounding, so that a similarity exactly at the threshold counts.
 SLACK = 1e-9
 
+NARROWEST_TILE = 1 / 32
+
 
 def verified_links(
     sides: DataFrame, vectors: DataFrame, threshold: float, tile_shingles: int
@@ -19,20 +21,27 @@ def verified_links(
     """Links (a, b) between labels that connect all that the similar pairs of each group connect.
 
     ``sides`` has ``group``, ``node``, its ``label`` and ``size``, and ``probe``; the pairs of a
-    group are its probes against its other rows. Both are cut into chunks of about
+    group are its probes against its other rows. Both are cut into chunks of up to about
     ``tile_shingles``, and a task takes one chunk of each. It emits only links that join two labels
     not yet joined, so never more links than it has rows.
     """
     probe = F.col("probe")
 
-    def chunks(side: Column) -> Column:
-        return F.ceil(F.sum(F.when(side, F.col("size"))) / tile_shingles)
+    def shingles(side: Column) -> Column:
+        return F.sum(F.when(side, F.col("size")))
+
+    def chunks(side: Column, size: Column | int) -> Column:
+        return F.least(F.ceil(shingles(side) / size), F.count_if(side))
 
-    grids = sides.groupBy("group").agg(chunks(probe).alias("rows"), chunks(~probe).alias("columns"))
+    # Few probes are cheap to copy, so what they face is spread over more and narrower tiles.
+    width = F.least(shingles(probe) + tile_shingles * NARROWEST_TILE, F.lit(tile_shingles))
+    grids = sides.groupBy("group").agg(
+        chunks(probe, tile_shingles).alias("rows"), chunks(~probe, width).alias("columns")
+    )
     own = F.pmod(F.xxhash64("node"), F.when(probe, F.col("rows")).otherwise(F.col("columns")))
     facing = F.when(probe, F.col("columns")).otherwise(F.col("rows"))
     dealt = (
-        sides.join(grids.dropna(), "group")
+        sides.join(grids.where("rows > 0 AND columns > 0"), "group")
         .withColumn("other", F.explode(F.sequence(F.lit(0), facing - 1)))
         .withColumn("tile", F.when(probe, F.array(own, "other")).otherwise(F.array("other", own)))
         .select("group", "tile", "node", "label", "probe")
