@@ -75,9 +75,13 @@ def condense(cells: np.ndarray) -> np.ndarray:
     is_new = (cells[1:, 0] != cells[:-1, 0]) | (cells[1:, 1] != cells[:-1, 1])
     if is_new.all():
         return cells
-    starts = np.flatnonzero(np.append(True, is_new))
-    low, high = np.minimum.reduceat(cells[:, 2], starts), np.maximum.reduceat(cells[:, 3], starts)
-    return np.column_stack([cells[starts, :2], low, high, np.add.reduceat(cells[:, 4:], starts)])
+    groups = np.append(0, np.cumsum(is_new))
+    joined = cells.take(np.append(0, np.flatnonzero(is_new) + 1), axis=0)
+    np.minimum.at(joined[:, 2], groups, cells[:, 2])
+    np.maximum.at(joined[:, 3], groups, cells[:, 3])
+    for column in range(4, len(COLUMNS)):
+        joined[:, column] = np.bincount(groups, cells[:, column])
+    return joined
 
 
 def subdivide(histogram: np.ndarray, cells: np.ndarray, finer: np.ndarray) -> np.ndarray:
@@ -128,6 +132,8 @@ def _least_impurity(
     Impurity is concave in the weight that moves left, so it is least where all or none of each
     label's weight does.
     """
+    if not cell.size:
+        return np.zeros(0)
     moves = (cell[2:] * [[zeros], [ones]] for zeros in (0, 1) for ones in (0, 1))
     corners = [
         rules.impurity(*(left[2:] + moved)) + rules.impurity(*np.maximum(right[2:] - moved, 0))

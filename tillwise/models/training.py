@@ -5,6 +5,7 @@ and only the total is collected. The examples themselves never leave the executo
 """
 
 import copy
+import gc
 import math
 import pickle
 from bisect import bisect_left
@@ -177,4 +178,8 @@ def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator:
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    # A worker collects garbage after every task, and walking its loaded modules would take a fifth
+    # of a short pass.
+    if not gc.get_freeze_count():
+        gc.freeze()
     return (Block(*fields) for fields in _decode(batches))
