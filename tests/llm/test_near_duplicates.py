@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, texts_frame, words
-from tillwise.llm import near_duplicates, queries
+from tillwise.llm import hot_keys, near_duplicates, queries
 from tillwise.llm.components import components
 from tillwise.llm.scratch import Scratch
 from tillwise.llm.weighted_minhash import samples
@@ -62,7 +62,8 @@ def test_components_of_chains_and_stars_spread_over_many_tasks(spark):
     assert not Location(spark, file).exists()
 
 
-def test_classes_equal_those_of_comparing_every_pair(spark, sample_dir):
+def test_classes_equal_those_of_comparing_every_pair(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(hot_keys, "MIN_HOT_ROWS", 3)
     rng, texts = random.Random(2), by_id(queries.read(spark, sample_dir, "documents"), "text")
     for _ in range(3):
         family = [words(rng, 150)]

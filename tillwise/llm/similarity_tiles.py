@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.batches import Layout, from_lists
+from tillwise.llm.hot_keys import salted_join
+from tillwise.llm.scratch import Scratch
 
 # Allows for rounding, so that a similarity exactly at the threshold counts.
 SLACK = 1e-9
@@ -16,7 +18,7 @@ NARROWEST_TILE = 1 / 32
 
 
 def verified_links(
-    sides: DataFrame, vectors: DataFrame, threshold: float, tile_shingles: int
+    sides: DataFrame, vectors: DataFrame, threshold: float, tile_shingles: int, scratch: Scratch
 ) -> DataFrame:
     """Links (a, b) between labels that connect all that the similar pairs of each group connect.
 
@@ -25,7 +27,7 @@ def verified_links(
     ``tile_shingles``, and a task takes one chunk of each. It emits only links that join two labels
     not yet joined, so never more links than it has rows.
     """
-    probe = F.col("probe")
+    sides, probe = scratch.table(sides), F.col("probe")
 
     def shingles(side: Column) -> Column:
         return F.sum(F.when(side, F.col("size")))
@@ -36,17 +38,23 @@ def verified_links(
     # Few probes are cheap to copy, so what they face is spread over more and narrower tiles.
     width = F.least(shingles(probe) + tile_shingles * NARROWEST_TILE, F.lit(tile_shingles))
     grids = sides.groupBy("group").agg(
-        chunks(probe, tile_shingles).alias("rows"), chunks(~probe, width).alias("columns")
+        chunks(probe, tile_shingles).alias("rows"),
+        chunks(~probe, width).alias("columns"),
+        F.count("*").alias("members"),
     )
+    grids = scratch.table(grids.where("rows > 0 AND columns > 0"))
+    placed = salted_join(sides, grids, "group", grids.select("group", "members"))
     own = F.pmod(F.xxhash64("node"), F.when(probe, F.col("rows")).otherwise(F.col("columns")))
     facing = F.when(probe, F.col("columns")).otherwise(F.col("rows"))
-    dealt = (
-        sides.join(grids.where("rows > 0 AND columns > 0"), "group")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), facing - 1)))
+    seats = (
+        placed.withColumn("other", F.explode(F.sequence(F.lit(0), facing - 1)))
         .withColumn("tile", F.when(probe, F.array(own, "other")).otherwise(F.array("other", own)))
         .select("group", "tile", "node", "label", "probe")
-        .join(vectors.select("node", "shingles", "weights", "shared_weight", "own_weight"), "node")
     )
+    # The centre of a large group sits in every one of its tiles.
+    demand = placed.where(probe).groupBy("node").agg(F.sum("columns").alias("tiles"))
+    weighted = vectors.select("node", "shingles", "weights", "shared_weight", "own_weight")
+    dealt = salted_join(seats, weighted, "node", demand, spread=F.xxhash64("group", "tile"))
     layout = Layout("a bigint, b bigint")
     find = partial(_spanning_links, threshold - SLACK)
     return dealt.groupBy("group", "tile").applyInArrow(

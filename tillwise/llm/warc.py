@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillwise.llm import capture_index, warc_records
 from tillwise.llm.batches import Layout, slices, spans
 from tillwise.llm.files import Folder
+from tillwise.llm.hot_keys import salted_join
 from tillwise.llm.scratch import Scratch
 from tillwise.sizing import partition_count
 
@@ -107,9 +108,10 @@ def _plan_records(pages: DataFrame, min_bytes: int, archive: str, scratch: Scrat
 
     heads = scratch.table(large.drop("payload").withColumn("row", F.monotonically_increasing_id()))
     first = F.min(F.struct(*order, "row", response_id)).alias("original")
-    repeated = heads.groupBy("content").agg(first, F.count("*").alias("copies")).where("copies > 1")
+    contents = heads.groupBy("content").agg(first, F.count("*").alias("copies"))
+    repeated = scratch.table(contents.where("copies > 1"))
     revisits = (
-        heads.join(scratch.table(repeated), "content")
+        salted_join(heads, repeated, "content", repeated.select("content", "copies"))
         .where("row != original.row")
         .withColumn("record_id", _record_id(archive, F.col("row").cast("string")))
         .drop("content", "row", "copies")
