@@ -33,6 +33,16 @@ SINGLE_PAGES = {
     f"<div><div>buy this</div><div>{STORY}</div><div><p>first!</div></div>": STORY_TEXT,
     "<article><header><h1><a href=/>T</a></h1></header><p>see <a href=/>this</a>": "T\nsee this",
     "<div>" * 5000 + "deep": "deep",
+    "<blockquote>x" * 20_000: "\n".join("x" * 20_000),
+    f"&#{'9' * 5000}; &#{'0' * 5000}65; &#{'0' * 5000};": "\ufffd A \ufffd",
+    "<div class='page has-sidebar'><h2>T</h2><p>text</p><div class=sidebar>x</div>": "T\ntext",
+    "<article class='post tag-social category-ads'><h2>T</h2><p>text": "T\ntext",
+    f"<div class=with-comments>{STORY}</div><div class=comments>{'long ' * 99}": STORY_TEXT,
+    "<form id=page><article><h2>T</h2><p>text</article></form>": "T\ntext",
+    f"<article>{STORY}<h2 id=social-history>Social history</h2>": f"{STORY_TEXT}\nSocial history",
+    f"<article>{STORY}<section><article><p>first!</article></section></article>": STORY_TEXT,
+    f"<article><article>{STORY}</article></article>": STORY_TEXT,
+    f"<article>{STORY}<ol class=commentlist><li>x</ol><div role=dialog>x</div>": STORY_TEXT,
 }
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.batches import annotate, spare_name, text_of
+from tillwise.llm.hot_keys import salted_join
 from tillwise.llm.page_tree import BOXES, FURNITURE, FURNITURE_WORDS, Block, PageTree
 from tillwise.llm.site_style import MIN_IMPORTANCE, host_of, style_trees
 from tillwise.sizing import broadcast_if_small
@@ -44,7 +45,8 @@ def extract(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> DataFra
     )
     templates = trees.groupBy(F.col("host").alias(host)).agg(summary.alias(template))
     hosted = pages.withColumn(host, host_of("url"))
-    joined = hosted.join(broadcast_if_small(templates), host, "left")
+    sizes = hosted.groupBy(host).count()
+    joined = salted_join(hosted, templates, host, sizes, "left", prepare=broadcast_if_small)
 
     def clean(rows: pa.StructArray) -> list[list[str]]:
         texts = [
@@ -82,10 +84,12 @@ def _furniture(page: PageTree) -> list[int]:
     """Branches that the markup names as furniture, unless they wrap the article itself."""
     sizes = _sizes(page, page.blocks)
     has_main, has_headline = _holding(page, ("main",)), _holding(page, ("h1",))
-    found = []
+    has_article = _holding(page, ("article",))
+    found = _replies(page, has_headline) if has_article[0] > 1 else []
     for number, element in enumerate(page.elements):
         is_header = element.tag == "header" or "header" in element.names
-        named = not FURNITURE_WORDS.isdisjoint(element.names) or element.tag == "form"
+        named = not FURNITURE_WORDS.isdisjoint(element.names)
+        named = named or element.tag == "form" and not has_article[number]
         named = named or is_header and not (element.in_article and has_headline[number])
         wraps = has_main[number] or has_headline[number] and 2 * sizes[number] > sizes[0]
         if element.tag in FURNITURE or named and not wraps:
@@ -93,6 +97,13 @@ def _furniture(page: PageTree) -> list[int]:
     return found
 
 
+def _replies(page: PageTree, has_headline: list[int]) -> list[int]:
+    """Articles within the one that has the headline, which is how HTML marks reader comments."""
+    articles = [number for number, element in enumerate(page.elements) if element.tag == "article"]
+    in_story = _within(page, [number for number in articles if has_headline[number]])
+    return [n for n in articles if in_story[n] and not has_headline[n]]
+
+
 def _without_link_boxes(page: PageTree, blocks: list[Block]) -> list[Block]:
     """Drop menus from the inside out, so that they do not count against the boxes around them."""
     sizes, linked, menus = [0] * len(page.elements), [0.0] * len(page.elements), []
@@ -127,7 +138,8 @@ def _article(page: PageTree, blocks: list[Block], shares: Mapping[int, float]) -
         return next(n for n in around if max(on_page[n], on_site[n]) >= MIN_ARTICLE_SHARE)
 
     # Text that lies directly in a box belongs with the boxes beside it.
-    direct = {_box(page, block.element) for block in blocks}
+    boxes = _boxes(page)
+    direct = {boxes[block.element] for block in blocks}
     article = 0
     for number, element in enumerate(elements):
         if element.tag in ("article", "main") and on_page[number] > 0.5:
@@ -145,8 +157,12 @@ def _upward(page: PageTree, number: int) -> Iterator[int]:
         number = page.elements[number].parent
 
 
-def _box(page: PageTree, number: int) -> int:
-    return next((n for n in _upward(page, number) if page.elements[n].tag in BOXES), 0)
+def _boxes(page: PageTree) -> list[int]:
+    """For each element, the innermost box that it is or lies in; the root if there is none."""
+    boxes = [0]
+    for number, element in enumerate(page.elements[1:], 1):
+        boxes.append(number if element.tag in BOXES else boxes[element.parent])
+    return boxes
 
 
 def _sizes(page: PageTree, blocks: Iterable[Block]) -> list[int]:

@@ -33,12 +33,18 @@ IMPLIED_ENDS = {
 
 # Words by which authors name page furniture in class, id and role attributes.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies footer masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies reply share "
-    "sidebar social sponsor sponsored subscribe toolbar".split()
+    "ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner "
+    "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
+    "cookies dialog disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice "
+    "pager pagination popup promo related replies reply respond share sidebar signup social "
+    "sponsor sponsored subscribe toolbar".split()
 )
 
+# First words of names that say what a page has or is about, not what the element is, as in
+# "has-sidebar" and "category-social".
+QUALIFIERS = frozenset("category has no tag topic with without".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
     r"|(script|style|title|textarea|iframe|noscript)(?=[\s>]).*?(?:</\1\s*>|\Z)"
@@ -48,6 +54,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"([^\s=/]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|\S*))?")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -91,7 +98,7 @@ class PageTree:
     def _text(self, text: str) -> None:
         _, _, linked, hidden = self._open[-1]
         if not hidden:
-            self._pending.append(unescape(text))
+            self._pending.append(_decode(text) if "&" in text else text)
             self._linked += len(self._pending[-1].strip()) if linked else 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -109,7 +116,7 @@ class PageTree:
             return
 
         _, element, linked, hidden = self._open[-1]
-        names, invisible = _describe(attributes) if attributes else ((), False)
+        names, invisible = _describe(tag, attributes) if attributes else ((), False)
         if is_block:
             element = self._add_element(element, tag, names)
         elif tag in UNSHOWN or not FURNITURE_WORDS.isdisjoint(names) and not self._in_code():
@@ -153,9 +160,22 @@ class PageTree:
             self._pending, self._linked = [], 0
 
 
-def _describe(attributes: str) -> tuple[tuple[str, ...], bool]:
-    """The words of an element's class, id and role, and whether it is hidden from readers."""
+def _decode(text: str) -> str:
+    """Decode references. Eight digits are past all of Unicode, and Python refuses thousands."""
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text))
+
+
+def _describe(tag: str, attributes: str) -> tuple[tuple[str, ...], bool]:
+    """The words of an element's class, id and role, and whether it is hidden from readers.
+
+    A heading's id is left out, because it repeats the heading's text for links to point at.
+    """
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    naming = " ".join([values[name] for name in ("class", "id", "role") if name in values])
+    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = []
+    for name in " ".join([values[key] for key in naming if key in values]).split():
+        words = [word.lower() for word in _WORD.findall(name)]
+        if len(words) < 2 or words[0] not in QUALIFIERS:
+            names.extend(words)
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return tuple(map(str.lower, _WORD.findall(naming))), hidden
+    return tuple(names), hidden
