@@ -14,7 +14,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, prose, texts_frame, words
 from tillwise.llm import hot_keys, near_duplicates, queries
 from tillwise.llm.components import components
 from tillwise.llm.scratch import Scratch
-from tillwise.llm.weighted_minhash import samples
+from tillwise.llm.weighted_minhash import Sampler
 from tillwise.sizing import small_frame
 from tillwise.sources.files import Location
 
@@ -44,11 +44,12 @@ def edited(rng, original, edits):
     return changed
 
 
-def test_samples_agree_as_often_as_the_weighted_jaccard_similarity():
-    rng = np.random.default_rng(1)
-    elements, a = rng.integers(0, 1 << 63, 300), rng.uniform(1, 20, 300)
-    b = np.where(np.arange(300) < 260, a * rng.uniform(0.5, 1.5, 300), 0)
-    agreement = (samples(elements, a, 5000) == samples(elements[:260], b[:260], 5000)).mean()
+@pytest.mark.parametrize("size, shared", [(3, 2), (300, 260), (30_000, 26_000)])
+def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(size, shared):
+    rng, samples = np.random.default_rng(1), Sampler(5000, b"seed").samples
+    elements, a = rng.integers(0, 1 << 63, size), rng.uniform(1, 20, size)
+    b = np.where(np.arange(size) < shared, a * rng.uniform(0.5, 1.5, size), 0)
+    agreement = (samples(elements, a) == samples(elements[:shared], b[:shared])).mean()
     assert agreement == pytest.approx(np.minimum(a, b).sum() / np.maximum(a, b).sum(), abs=0.02)
 
 

@@ -1,40 +1,53 @@
 """Improved consistent weighted sampling (Ioffe, 2010), and its bands.
 
 Two weighted sets draw the same sample with a probability equal to their weighted Jaccard
-similarity. The random numbers of each element and sample come from the element's hash.
+similarity. That takes three random numbers for each element and sample. They are drawn once into
+three pools, and separate bits of an element's hash say where its run starts in each pool.
 """
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tillwise.llm.hashing import GOLDEN, mix
 
-ELEMENTS_AT_ONCE = 128
-
-
-def samples(elements: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """``count`` samples of a non-empty set, each a hash of an element and its weight level."""
-    elements = elements.view(np.uint64)
-    seeds = (np.arange(1, 3 * count + 1, dtype=np.uint64) * GOLDEN).reshape(3, count, 1)
-    log_weights, every = np.log(weights).astype(np.float32), np.arange(count)
-    lowest, chosen = np.full(count, np.inf, np.float32), np.zeros(count, np.uint64)
-    for start in range(0, len(elements), ELEMENTS_AT_ONCE):
-        part = slice(start, start + ELEMENTS_AT_ONCE)
-        bits = (mix(seeds + elements[part]).view(np.uint32) >> 9).view(np.int32)
-        uniform = (bits.astype(np.float32) + 0.5) * 2.0**-23
-        r, c = -np.log(uniform[:2, :, 0::2] * uniform[:2, :, 1::2])
-        beta = uniform[2, :, 0::2]
-        level = np.floor(log_weights[part] / r + beta)
-        log_a = np.log(c) - r * (level - beta + 1)
-
-        best = log_a.argmin(axis=1)
-        drawn = elements[part][best] + level[every, best].astype(np.int64).view(np.uint64) * GOLDEN
-        chosen = np.where(log_a[every, best] < lowest, drawn, chosen)
-        lowest = np.minimum(lowest, log_a[every, best])
-    return chosen
-
-
-def band_keys(elements: np.ndarray, weights: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """One key per band, which two sets share if all ``rows`` samples of that band agree."""
-    drawn = samples(elements, weights, bands * rows)
-    placed = mix(mix(drawn) + np.arange(bands * rows, dtype=np.uint64))
-    return placed.reshape(bands, rows).sum(axis=1).view(np.int64)
+POOL_BITS = 20
+ELEMENTS_AT_ONCE = 256
+
+
+class Sampler:
+    """Draws ``count`` samples of weighted sets. Samplers with equal seeds draw alike."""
+
+    def __init__(self, count: int, seed: bytes):
+        rng, size = np.random.default_rng(list(seed)), (1 << POOL_BITS) + count - 1
+
+        def runs(pool: np.ndarray) -> np.ndarray:
+            return sliding_window_view(pool.astype(np.float32), count)
+
+        self.count = count
+        self._r = runs(rng.gamma(2, size=size))
+        self._log_c = runs(np.log(rng.gamma(2, size=size)))
+        self._beta = runs(rng.random(size))
+
+    def samples(self, elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The samples of a non-empty set, each a hash of an element and its weight level."""
+        elements, every = elements.view(np.uint64), np.arange(self.count)
+        fields = POOL_BITS * np.arange(3)[:, None]
+        starts = (mix(elements).view(np.int64) >> fields) & ((1 << POOL_BITS) - 1)
+        log_weights = np.log(weights).astype(np.float32)[:, None]
+        lowest, chosen = np.full(self.count, np.inf, np.float32), np.zeros(self.count, np.uint64)
+        for start in range(0, len(elements), ELEMENTS_AT_ONCE):
+            part = slice(start, start + ELEMENTS_AT_ONCE)
+            r, beta = self._r[starts[0, part]], self._beta[starts[1, part]]
+            level = np.floor(log_weights[part] / r + beta)
+            log_a = self._log_c[starts[2, part]] - r * (level - beta + 1)
+
+            best = log_a.argmin(axis=0)
+            least, levels = log_a[best, every], level[best, every].astype(np.int64)
+            drawn = elements[part][best] + levels.view(np.uint64) * GOLDEN
+            chosen, lowest = np.where(least < lowest, drawn, chosen), np.minimum(lowest, least)
+        return chosen
+
+    def band_keys(self, elements: np.ndarray, weights: np.ndarray, bands: int) -> np.ndarray:
+        """One key per band, which two sets share if all samples of that band agree."""
+        placed = mix(mix(self.samples(elements, weights)) + np.arange(self.count, dtype=np.uint64))
+        return placed.reshape(bands, -1).sum(axis=1).view(np.int64)
