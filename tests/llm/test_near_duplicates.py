@@ -64,7 +64,7 @@ def test_components_of_chains_and_stars_spread_over_many_tasks(spark):
 
 
 def test_classes_equal_those_of_comparing_every_pair(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(hot_keys, "MIN_HOT_ROWS", 3)
+    monkeypatch.setattr(hot_keys, "ROWS_PER_SALT", 3)
     rng, texts = random.Random(2), by_id(queries.read(spark, sample_dir, "documents"), "text")
     for _ in range(3):
         family = [words(rng, 150)]

@@ -1,6 +1,7 @@
 """Looking rows up by a key that a large share of them may have in common."""
 
 from collections.abc import Callable
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,10 @@ from tillwise.sizing import partition_count
 
 # A key that is not among the busiest holds under a thousandth of the rows.
 HOT_KEYS = 1000
-MIN_HOT_ROWS = 1000
+ROWS_PER_SALT = 256
+
+# Salts reach partitions by hash, so it takes several for each partition to fill them evenly.
+SALTS_PER_PARTITION = 8
 
 
 def salted_join(
@@ -29,12 +33,20 @@ def salted_join(
     that they come from, which also parts rows that are equal in every column. Only those keys'
     entries in ``table`` are copied, and ``prepare`` sees the table with the copies.
     """
-    name, size = counts.columns
-    busiest = counts.where(F.col(size) >= MIN_HOT_ROWS).orderBy(F.desc(size), name).take(HOT_KEYS)
-    is_hot = F.isnull(key) | F.col(key).isin([row[name] for row in busiest])
-    salt, salts = spare_name(), F.when(is_hot, partition_count(rows)).otherwise(1)
-
+    salt, salts = spare_name(), _salt_counts(F.col(key), counts)
     source = F.spark_partition_id() if spread is None else spread
     dealt = rows.withColumn(salt, F.pmod(source, salts).cast("int"))
     copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(prepare(copied), [key, salt], how).drop(salt)
+
+
+def _salt_counts(key: Column, counts: DataFrame) -> Column:
+    """How many salts each row's key has. At most ``HOT_KEYS`` keys are collected to say so."""
+    crowded = counts.toDF("key", "size").where(F.col("size") >= ROWS_PER_SALT)
+    busiest = crowded.orderBy(F.desc("size"), "key").take(HOT_KEYS)
+    most, salts = SALTS_PER_PARTITION * partition_count(counts), F.lit(1)
+    for doublings, alike in groupby(busiest, lambda row: (row.size // ROWS_PER_SALT).bit_length()):
+        keys = [row.key for row in alike]
+        is_listed = key.isin(keys) | key.isNull() if None in keys else key.isin(keys)
+        salts = F.when(is_listed, min(1 << doublings, most)).otherwise(salts)
+    return salts
