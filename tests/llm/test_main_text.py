@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import SCHEMAS, by_id, prose
-from tillwise.llm import queries
+from tillwise import sizing
+from tillwise.llm import queries, site_style
 from tillwise.llm.main_text import article_text, extract
 from tillwise.llm.page_tree import PageTree
 from tillwise.llm.site_style import style_trees
@@ -102,3 +103,37 @@ def test_importances_follow_the_entropies(spark):
     found = [tree[element.node] for element in PageTree(htmls[0]).elements]
     assert [row.importance for row in found] == pytest.approx([0.405, 0.45, 0, 1, 0.5])
     assert [row.noisy for row in found] == [False, False, True, False, False]
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_small_sections_of_a_large_host_lose_their_templates(spark, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
+    rng, box = random.Random(3), "<p>Follow us.<p>Thanks."
+    boxes = [f"<div class=k>{box}"] * 12 + ["<div class=m>" * 3000 + box] * 2 + [""] * 3000
+    bodies = [prose(rng, 9) for _ in boxes]
+    rows = [
+        (n, f"https://example.org/{n}", f"<article><div class=s>Welcome.</div><p>{body}</p>{end}")
+        for n, (body, end) in enumerate(zip(bodies, boxes))
+    ]
+    assert by_id(extract(small_frame(spark, rows, SCHEMAS["pages"])), "text", "page_id") == bodies
+
+
+def test_every_node_is_rated_alike_however_the_tree_is_divided(spark, monkeypatch):
+    rng = random.Random(4)
+
+    def box(depth):
+        inner = "".join(box(depth - 1) for _ in range(rng.randint(0, 2) if depth else 0))
+        text = rng.choice(["same", "same", "same", prose(rng, 2)])
+        return f"<div class={rng.choice('aaaaabbc')}>{inner or text}</div>"
+
+    rows = [(n, f"http://{'ab'[n % 9 == 0]}.example.org", box(5)) for n in range(500)]
+    pages, found = small_frame(spark, rows, SCHEMAS["pages"]), []
+    for ratio in (1000, 4):
+        monkeypatch.setattr(site_style, "TIER_RATIO", ratio)
+        found.append(sorted(style_trees(pages).collect()))
+    whole, divided = found
+    nodes = {(url, element.node) for _, url, html in rows for element in PageTree(html).elements}
+    assert len(whole) == len(nodes)
+    for one, other in zip(whole, divided, strict=True):
+        assert one[:2] == other[:2] and one[2:] == pytest.approx(other[2:])

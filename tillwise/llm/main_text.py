@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.batches import annotate, spare_name, text_of
 from tillwise.llm.hot_keys import salted_join
 from tillwise.llm.page_tree import BOXES, FURNITURE, FURNITURE_WORDS, Block, PageTree
-from tillwise.llm.site_style import MIN_IMPORTANCE, host_of, style_trees
+from tillwise.llm.site_style import MIN_IMPORTANCE, host_of, page_key, templates
 from tillwise.sizing import broadcast_if_small
 
 MAX_LINK_SHARE = 0.7
@@ -36,27 +36,23 @@ def extract(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> DataFra
     ``url`` has no host are judged by their markup alone. A page is never emptied because its host
     has copies of it.
     """
-    host, template = spare_name(), spare_name()
-    trees = style_trees(pages, min_importance)
-    weighty = F.when(F.col("share") >= MIN_ARTICLE_SHARE, F.struct("node", "share"))
-    summary = F.struct(
-        F.collect_list(F.when(F.col("noisy"), F.col("node"))).alias("noisy"),
-        F.map_from_entries(F.collect_list(weighty)).alias("shares"),
-    )
-    templates = trees.groupBy(F.col("host").alias(host)).agg(summary.alias(template))
-    hosted = pages.withColumn(host, host_of("url"))
-    sizes = hosted.groupBy(host).count()
-    joined = salted_join(hosted, templates, host, sizes, "left", prepare=broadcast_if_small)
+    joined, key, common, rare = pages, spare_name(), spare_name(), spare_name()
+    by_host, by_page = templates(pages, min_importance, MIN_ARTICLE_SHARE)
+    for value, table, name in ((host_of("url"), by_host, common), (page_key(), by_page, rare)):
+        keyed, table = joined.withColumn(key, value), table.toDF(key, name)
+        sizes = pages.groupBy(value).count()
+        joined = salted_join(keyed, table, key, sizes, "left", prepare=broadcast_if_small).drop(key)
 
     def clean(rows: pa.StructArray) -> list[list[str]]:
-        texts = [
-            article_text(PageTree(html), set(noisy or ()), dict(shares or ()))
-            for html, noisy, shares in zip(*(field.to_pylist() for field in rows.flatten()))
-        ]
+        texts = []
+        for html, *parts in zip(*(field.to_pylist() for field in rows.flatten())):
+            noisy = {node for part in parts if part for node in part["noisy"]}
+            shares = dict(entry for part in parts if part for entry in part["shares"])
+            texts.append(article_text(PageTree(html), noisy, shares))
         return [texts]
 
-    source = F.struct(text_of("html").alias("html"), f"{template}.noisy", f"{template}.shares")
-    extracted = annotate(joined, source, clean, "text string").drop(host, template)
+    source = F.struct(text_of("html").alias("html"), common, rare)
+    extracted = annotate(joined, source, clean, "text string").drop(common, rare)
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

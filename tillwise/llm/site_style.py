@@ -9,9 +9,13 @@ pages that have a node, with logarithms to base m:
 
 A node seen on one page only has importance 1. Templates look and read alike on every page, so
 their importance is near 0. Counting is done by partial aggregates, so a large host is no burden.
+
+Every node is rated, however few pages have it. A node is on no more pages than its parent, so a
+tree falls into tiers by the order of magnitude of that number. Tiers are rated from the rarest up,
+each connected piece on its own, which takes a few passes however wide or deep the tree is.
 """
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,17 +24,25 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillwise.llm.batches import Layout, slices, text_of
+from tillwise.llm.components import components
+from tillwise.llm.hot_keys import salted_join
 from tillwise.llm.page_tree import PageTree
+from tillwise.llm.scratch import Scratch
+from tillwise.sizing import broadcast_if_small, small_frame
 from tillwise.workspace import materialize
 
 # How much of a node's importance comes from below it, for each layout that it has.
 ATTENUATION = 0.9
 MIN_IMPORTANCE = 0.5
 
-# What fewer of a host's pages have is not its template. That also bounds a host's tree, at 200
-# times the nodes of its mean page.
-MIN_PAGE_SHARE = 0.005
+# Page counts within a tier differ by less than this factor, so a piece has at most this many times
+# the nodes of its mean page. It divides the work and never changes the result.
+TIER_RATIO = 256
 
+_RATED = (
+    "host string, node bigint, parent bigint, pages bigint, importance double, noisy boolean, "
+    "mass double"
+)
 _DIGITS = b"0123456789"
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
@@ -40,6 +52,12 @@ def host_of(column: str) -> Column:
     return F.lower(F.regexp_extract(text_of(column), _HOST, 1))
 
 
+def page_key() -> Column:
+    """A fingerprint that only pages with the same host and ``html`` share."""
+    page = F.concat_ws("/", host_of("url"), text_of("html"))
+    return F.substring(F.unhex(F.sha2(page, 256)), 1, 16)
+
+
 def style_trees(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
     """The nodes of each host's tree: ``host``, ``node``, ``importance``, ``noisy`` and ``share``.
 
@@ -47,25 +65,81 @@ def style_trees(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> Dat
     the text below it, weighted by content importance, relative to that of the host's mean page.
     Nodes without any text below them are left out, and pages without a host are in no tree.
     """
-    sites = pages.select(host_of("url").alias("host"), text_of("html").alias("html"))
-    counts = _observations(sites.where("host != ''"))
+    with Scratch(pages.sparkSession) as scratch:
+        return materialize(_trees(_observations(pages), min_importance, scratch).drop("common"))
+
+
+def templates(
+    pages: DataFrame, min_importance: float, min_share: float
+) -> tuple[DataFrame, DataFrame]:
+    """All ``noisy`` nodes and ``shares`` from ``min_share`` up, as (key, template) in two tables.
+
+    The first has the nodes that are common on each host, which cannot be many. The second has all
+    others, by the :func:`page_key` of the pages that they are on. So no row grows with its host.
+    """
+    weighty = F.col("share") >= min_share
+    template = F.struct(
+        F.collect_set(F.when(F.col("noisy"), F.col("node"))).alias("noisy"),
+        F.collect_set(F.when(weighty, F.struct("node", "share"))).alias("shares"),
+    )
+    template = template.withField("shares", F.map_from_entries(template["shares"]))
+    with Scratch(pages.sparkSession) as scratch:
+        observed = scratch.table(_observations(pages))
+        trees = _trees(observed, min_importance, scratch)
+        marked = scratch.table(trees.where(F.col("noisy") | weighty))
+        holders = observed.where("length = 0").select("host", "node", "holders")
+        rare = holders.join(marked.where("NOT common"), ["host", "node"])
+        by_host = marked.where("common").groupBy("host")
+        by_page = rare.withColumn("page", F.explode("holders")).groupBy("page")
+        return tuple(materialize(by.agg(template.alias("template"))) for by in (by_host, by_page))
+
+
+def _trees(observed: DataFrame, min_importance: float, scratch: Scratch) -> DataFrame:
+    """The rows of :func:`style_trees`, and whether each node is ``common`` on its host."""
+    nodes, layout = _in_pieces(_entropies(observed), scratch), Layout(_RATED)
+    rated = small_frame(observed.sparkSession, [], _RATED)
+    for (tier,) in sorted(nodes.select("tier").distinct().collect()):
+        below = rated.groupBy("host", F.col("parent").alias("node")).agg(
+            F.sum("pages").alias("below_pages"),
+            (F.sum(F.col("pages") * F.col("importance")) / F.sum("pages")).alias("below_mean"),
+            F.bool_and("noisy").alias("below_noisy"),
+            F.sum("mass").alias("below_mass"),
+        )
+        ready = nodes.where(F.col("tier") == tier).join(below, ["host", "node"], "left")
+        combined = ready.groupBy("host", "piece").applyInArrow(
+            lambda piece: layout.table_of_rows(_combine(piece.to_pylist(), min_importance)),
+            layout.struct,
+        )
+        rated = rated.union(scratch.table(combined))
+
+    per_page = F.col("mass") / F.col("pages")
+    hosts = rated.where("parent IS NULL").select("host", "pages", F.greatest(per_page, F.lit(1)))
+    hosts, sizes = hosts.toDF("host", "host_pages", "mean_page"), rated.groupBy("host").count()
+    return salted_join(rated, hosts, "host", sizes, prepare=broadcast_if_small).select(
+        "host",
+        "node",
+        "importance",
+        "noisy",
+        (per_page / F.col("mean_page")).alias("share"),
+        (F.col("pages") * TIER_RATIO > F.col("host_pages")).alias("common"),
+    )
+
+
+def _entropies(observed: DataFrame) -> DataFrame:
+    """Each node with its own ``presentation`` and ``content`` importance."""
     place = ["host", "node", "parent"]
-    features = counts.groupBy(*place, "length", "feature").agg(F.sum("pages").alias("pages"))
+    features = observed.groupBy(*place, "length", "feature").agg(F.sum("pages").alias("pages"))
 
     is_layout, seen = F.col("length") == 0, F.col("pages")
-    nodes = materialize(
-        features.groupBy(*place).agg(
-            F.sum(F.when(is_layout, seen)).alias("pages"),
-            F.count_if(is_layout).alias("layouts"),
-            F.sum(F.when(is_layout, seen * F.ln(seen))).alias("layout_repeats"),
-            F.sum(seen * F.col("length")).alias("text"),
-            F.sum(seen * F.col("length") * F.ln(seen)).alias("text_repeats"),
-        )
+    nodes = features.groupBy(*place).agg(
+        F.sum(F.when(is_layout, seen)).alias("pages"),
+        F.count_if(is_layout).alias("layouts"),
+        F.sum(F.when(is_layout, seen * F.ln(seen))).alias("layout_repeats"),
+        F.sum(seen * F.col("length")).alias("text"),
+        F.sum(seen * F.col("length") * F.ln(seen)).alias("text_repeats"),
     )
-    totals = nodes.where("parent IS NULL").select("host", F.col("pages").alias("host_pages"))
     base = F.ln(F.greatest(seen, F.lit(2)))
-    rated = nodes.join(totals, "host").where(seen >= MIN_PAGE_SHARE * F.col("host_pages"))
-    rated = rated.select(
+    return nodes.select(
         *place,
         "pages",
         "layouts",
@@ -73,27 +147,42 @@ def style_trees(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> Dat
         (1 - F.col("layout_repeats") / seen / base).alias("presentation"),
         (1 - F.try_divide("text_repeats", "text") / base).alias("content"),
     )
-    layout = Layout("host string, node bigint, importance double, noisy boolean, share double")
-    return rated.groupBy("host").applyInArrow(
-        lambda tree: layout.table_of_rows(_combine(tree.to_pylist(), min_importance)), layout.struct
-    )
 
 
-def _observations(sites: DataFrame) -> DataFrame:
-    """On how many pages each node has each layout (length 0) and each block of text."""
+def _in_pieces(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add each node's ``tier``, and a ``piece`` that it shares with a parent in the same tier."""
+    ends = {"a": F.xxhash64("host", "node", "tier"), "b": F.xxhash64("host", "parent", "tier")}
+    tier = F.floor(F.log(float(TIER_RATIO), "pages"))
+    tiered = scratch.table(nodes.withColumn("tier", tier).withColumns(ends))
+    parents, children = tiered.select(F.col("a").alias("b")), tiered.groupBy("b").count()
+    links = salted_join(tiered.select("a", "b"), parents, "b", children).select("a", "b")
+    pieces = components(links, scratch).select(F.col("node").alias("a"), "root")
+    placed = tiered.join(pieces, "a", "left").withColumn("piece", F.coalesce("root", "a"))
+    return scratch.table(placed.drop("a", "b", "root"))
+
+
+def _observations(pages: DataFrame) -> DataFrame:
+    """On how many pages each node has each layout (length 0) and each block of text.
+
+    A layout's ``holders`` are the keys of those pages.
+    """
     layout = Layout(
-        "host string, node bigint, parent bigint, length int, feature bigint, pages bigint"
+        "host string, node bigint, parent bigint, length int, feature bigint, pages bigint, "
+        "holders array<binary>"
     )
 
     def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["html"], 4 << 20):
-                counts = Counter()
-                for host, html in zip(*batch[part].to_pydict().values()):
-                    counts.update(_features(host, PageTree(html)))
-                yield layout.batch(*zip(*counts), list(counts.values()))
+                seen = defaultdict(list)
+                for host, html, key in zip(*batch[part].to_pydict().values()):
+                    for feature in _features(host, PageTree(html)):
+                        seen[feature].append(key)
+                holders = [None if length else keys for (*_, length, _), keys in seen.items()]
+                yield layout.batch(*zip(*seen), list(map(len, seen.values())), holders)
 
-    return sites.mapInArrow(observe, layout.struct)
+    sites = pages.select(host_of("url"), text_of("html"), page_key()).toDF("host", "html", "key")
+    return sites.where("host != ''").mapInArrow(observe, layout.struct)
 
 
 def _features(host: str, page: PageTree) -> set[tuple]:
@@ -113,17 +202,23 @@ def _features(host: str, page: PageTree) -> set[tuple]:
 
 
 def _combine(nodes: list[dict], min_importance: float) -> list[tuple]:
-    """Composite importances of one host's nodes, from the leaves up."""
-    children = defaultdict(list)
+    """Composite importances of a piece's nodes, from the leaves up.
+
+    Each node comes with the summary of its children in rarer tiers, if it has any.
+    """
+    children, own = defaultdict(list), {node["node"] for node in nodes}
     for node in nodes:
         children[node["parent"]].append(node)
-    top_down = list(children[None])
+    top_down = [node for node in nodes if node["parent"] not in own]
     for node in top_down:
         top_down.extend(children[node["node"]])
 
-    below, mass, rows = defaultdict(list), Counter(), []
+    below, mass, rows = defaultdict(list), defaultdict(float), []
     for node in reversed(top_down):
         parts = below[node["node"]]
+        if node["below_pages"]:
+            parts.append((node["below_pages"], node["below_mean"], node["below_noisy"]))
+            mass[node["node"]] += node["below_mass"]
         inherited = ATTENUATION ** node["layouts"] if parts else 1
         if node["text"]:
             parts.append((node["pages"], node["content"], node["content"] < min_importance))
@@ -134,7 +229,6 @@ def _combine(nodes: list[dict], min_importance: float) -> list[tuple]:
             noisy = importance < min_importance and all(noisy for _, _, noisy in parts)
             below[node["parent"]].append((node["pages"], importance, noisy))
             mass[node["parent"]] += mass[node["node"]]
-            per_page = mass[node["node"]] / node["pages"]
-            rows.append((node["host"], node["node"], importance, noisy, per_page))
-    mean_page = max(mass[None] / top_down[0]["pages"], 1)
-    return [(*row, per_page / mean_page) for *row, per_page in rows]
+            place = node["host"], node["node"], node["parent"]
+            rows.append((*place, node["pages"], importance, noisy, mass[node["node"]]))
+    return rows
