@@ -70,3 +70,14 @@ def test_a_full_filter_keeps_the_most_frequent_grams(spark, monkeypatch):
     filters = language.fit(small_frame(spark, rows, "lang string, text string"))
     assert 150 < filters.slots.sum() / language.PROBES <= 200
     assert by_id(language.identify(texts_frame(spark, ["Often!"]), filters), "score") == [1]
+
+
+@pytest.mark.parametrize("quota", [100, 30], ids=["all texts", "a sample"])
+def test_copies_of_one_text_do_not_shrink_the_sample(spark, quota):
+    rng = random.Random(6)
+    rows = [("xx", prose(rng, 20)) for _ in range(100)]
+    plain, copied = (
+        language.fit(small_frame(spark, examples, "lang string, text string"), quota)
+        for examples in (rows, rows + rows[:1] * 10_000)
+    )
+    assert plain.slots.any() and np.array_equal(plain.slots, copied.slots)

@@ -72,11 +72,14 @@ def fit(examples: DataFrame, texts_per_language: int = 10_000) -> LanguageFilter
     most ``MAX_LANGUAGES`` languages are collected.
     """
     labelled = examples.select("lang", text_of("text").alias("text")).dropna()
-    sizes = collect_bounded(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages")
+    counted = labelled.groupBy("lang").agg(
+        F.count("*").alias("count"), F.count_distinct(F.xxhash64("text")).alias("texts")
+    )
+    sizes = collect_bounded(counted, MAX_LANGUAGES, "languages")
     sizes.sort(key=lambda row: (-row["count"], row["lang"]))
     quotas = small_frame(
         examples.sparkSession,
-        [(lang, number, texts_per_language / size) for number, (lang, size) in enumerate(sizes)],
+        [(row.lang, number, texts_per_language / row.texts) for number, row in enumerate(sizes)],
         "lang string, language int, fraction double",
     )
     sample = (
@@ -94,7 +97,7 @@ def fit(examples: DataFrame, texts_per_language: int = 10_000) -> LanguageFilter
         taken = np.unique(np.concatenate(_probes(grams[numbers == number])))
         slots[number // 8, taken] |= 1 << number % 8
         fill[number] = len(taken) / slots.shape[1]
-    return LanguageFilters([lang for lang, _ in sizes], slots, fill**PROBES)
+    return LanguageFilters([row.lang for row in sizes], slots, fill**PROBES)
 
 
 def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
