@@ -5,8 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_TEXTS
-from tillwise.llm import sharding
+from tests.llm.corpus import ODD_TEXTS, write_tables
+from tillwise.llm import queries, sharding
 from tillwise.sizing import small_frame
 
 
@@ -48,3 +48,14 @@ def test_every_row_goes_to_the_owner_of_its_slot(spark, tmp_path):
     sharding.write(placed, str(tmp_path / "shards"))
     stored = spark.read.parquet(str(tmp_path / "shards")).select(placed.columns)
     assert Counter(stored.collect()) == Counter(placed.collect())
+
+
+def test_documents_are_read_back_from_the_folders_of_their_shards(spark, tmp_path):
+    texts = [*enumerate(ODD_TEXTS), (None, "a"), *[(3, "again")] * 20]
+    folder = write_tables(spark, tmp_path, documents=[(*row, None, None, None) for row in texts])
+    docs, stored = queries.read(spark, folder, "documents"), queries.document_shards(spark, folder)
+    placed = sharding.place(docs, ["doc_id"], sharding.numbered(queries.SHARDS))
+    assert stored.columns == placed.columns
+    assert Counter(stored.collect()) == Counter(placed.collect())
+    files = stored.select("shard", F.input_file_name()).collect()
+    assert all(f"/shard={shard}/" in file for shard, file in files)

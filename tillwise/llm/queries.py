@@ -108,9 +108,12 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     return warc.fetch(pages, folder, with_html=False).drop("url")
 
 
-def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the shard that its id places it in."""
-    return sharding.place(read(spark, data_dir, "documents"), ["doc_id"], sharding.numbered(SHARDS))
+def document_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every document to the shard that its id places it in, and return the rows read back."""
+    docs, folder = read(spark, data_dir, "documents"), output_folder(spark, output_dir)
+    placed = sharding.place(docs, ["doc_id"], sharding.numbered(SHARDS))
+    sharding.write(placed, folder)
+    return spark.read.schema(placed.schema).parquet(folder)
 
 
 def _fold(folds: int) -> Column:
