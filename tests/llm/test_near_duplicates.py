@@ -26,14 +26,16 @@ def classes_of_every_pair(texts):
         uses[text] = Counter(tuple(own[i : i + 5]) for i in range(max(len(own) - 4, bool(own))))
     holders = Counter(shingle for own in uses.values() for shingle in own)
     rarity = {s: 1 + math.log((1 + len(uses)) / (1 + n)) for s, n in holders.items()}
-    weights = {t: {s: (1 + math.log(n)) * rarity[s] for s, n in uses[t].items()} for t in uses}
-    totals = {text: sum(own.values()) for text, own in weights.items()}
+    tf = {text: {s: 1 + math.log(n) for s, n in own.items()} for text, own in uses.items()}
+    tf_idf = {text: {s: w * rarity[s] for s, w in own.items()} for text, own in tf.items()}
     labels = {text: texts.index(text) for text in uses}
-    for a, b in combinations(uses, 2):
-        common = sum(min(weights[a][s], weights[b][s]) for s in uses[a].keys() & uses[b].keys())
-        if common and common / (totals[a] + totals[b] - common) >= 0.8:
-            low, high = sorted((labels[a], labels[b]))
-            labels = {text: low if label == high else label for text, label in labels.items()}
+    for weights in (tf_idf, tf):
+        totals = {text: sum(own.values()) for text, own in weights.items()}
+        for a, b in combinations(uses, 2):
+            common = sum(min(weights[a][s], weights[b][s]) for s in uses[a].keys() & uses[b].keys())
+            if common and common / (totals[a] + totals[b] - common) >= 0.8:
+                low, high = sorted((labels[a], labels[b]))
+                labels = {text: low if label == high else label for text, label in labels.items()}
     return [labels[text] for text in texts]
 
 
@@ -83,6 +85,16 @@ def test_classes_equal_those_of_comparing_every_pair(spark, sample_dir, monkeypa
     assert len(set(expected)) < len(set(texts)) - 60
 
 
+def test_near_copies_are_found_however_large_their_group(spark):
+    # Edited copies and texts with a common opening, made up for this test.
+    rng = random.Random(4)
+    original, opening = words(rng, 200), prose(rng, 150)
+    copies = [" ".join(edited(rng, original, 1 + number % 4)) for number in range(400)]
+    others = [f"{opening} {prose(rng, 50)}" for _ in range(200)]
+    found = near_duplicates.classify(texts_frame(spark, [" ".join(original), *copies, *others]))
+    assert by_id(found, "class_id") == [0] * 401 + list(range(401, 601))
+
+
 def test_one_row_of_each_class_stays_whatever_its_ids(spark):
     rng = random.Random(3)
     first, second, third = (prose(rng, 200) for _ in range(3))

@@ -70,10 +70,10 @@ def shared_shingles(blocks: DataFrame, width: int, buckets: int) -> DataFrame:
 
 def weigh(
     texts: pa.Array, answers: pa.Table, width: int, corpus_size: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each text of a block: its sorted shingles, their weights, and which ones are shared.
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each text of a block: its sorted shingles, their TF and IDF, and which ones are shared.
 
-    A weight is (1 + ln uses) · (1 + ln((1 + texts) / (1 + texts with the shingle))).
+    TF is 1 + ln uses, and IDF is 1 + ln((1 + texts) / (1 + texts with the shingle)).
     """
     known, firsts = np.unique(from_lists(answers["shingles"])[0], return_index=True)
     totals = np.append(from_lists(answers["texts"])[0][firsts], 1)
@@ -82,7 +82,7 @@ def weigh(
         places = np.searchsorted(known, shingles)
         holders = np.where(known[places] == shingles, totals[places], 1)
         rarity = 1 + np.log((1 + corpus_size) / (1 + holders))
-        yield shingles, (1 + np.log(uses)) * rarity, holders > 1
+        yield shingles, 1 + np.log(uses), rarity, holders > 1
 
 
 def shingle_counts(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
