@@ -4,6 +4,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,6 +94,20 @@ def test_baskets_that_differ_in_items_only_are_not_all_compared(spark, monkeypat
     assert 0 < met.value < 0.1 * 200 * 3000
 
 
+def test_a_neighbour_travels_once_however_many_candidates_it_serves(spark):
+    rows = made_up.examples(spark, [(hour, 0) for hour in range(20)], "hour int, label int")
+    train = rows.withColumn("candidates", F.lit(list("abcdef")))
+    found = neighbours._matches(train, train, ["basket_id"], 5, 1.0)
+    assert [len(row.neighbour_id) for row in found.collect()] == [5] * 20
+
+
+def test_the_rows_of_an_example_stay_together_across_batches():
+    numbers = [[1, 1], [1], [], [1, 2, 3], [3, 4], [5]]
+    batches = [pa.record_batch({"example_no": pa.array(own, pa.int64())}) for own in numbers]
+    cut = [rows["example_no"].to_pylist() for rows in neighbours._whole_examples(batches)]
+    assert cut == [[1, 1, 1, 1, 2], [3, 3], [4, 5]]
+
+
 def test_few_or_no_training_rows(spark):
     train = made_up.examples(spark, [(1, 1), (5, 0)], "hour int, label int")
     asking = train.where("label = 1").withColumn("candidates", F.lit(["c", "unknown"]))
