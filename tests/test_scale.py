@@ -17,6 +17,7 @@ from tillwise.operators.baskets import assemble_baskets, extend_baskets
 from tillwise.operators.splits import with_stratified_split
 from tillwise.queries import changes, changes_sql, receipts, receipts_sql, upsell, upsell_sql
 from tillwise.queries.catalog import all_queries
+from tillwise.queries.datasets import read_holdout
 from tillwise.sources.tables import read_lines
 
 
@@ -44,6 +45,13 @@ def test_filters_and_column_choices_reach_the_scan(spark, odd_dir, capsys):
     assert "GreaterThanOrEqual(line_no,5), LessThanOrEqual(line_no,9)" in plan
 
 
+def test_trials_are_sorted_by_basket_first(spark, odd_dir, capsys):
+    columns = "algorithm string, basket_id bigint, held_out string, candidate string, score double"
+    scored = sizing.small_frame(spark, [("knn", 1, "Tea", "Tea", 0.5)] * 2, columns)
+    ranks = read_holdout(spark, odd_dir, leak_free=True).trial_ranks(scored, ["algorithm"])
+    assert "windowspecdefinition(basket_id" in plan_of(ranks, capsys)
+
+
 def test_results_are_the_same_when_nothing_is_small(spark, odd_dir, settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
