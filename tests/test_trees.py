@@ -54,6 +54,27 @@ def test_coarse_bands_and_many_passes_give_the_same_trees(
         assert_same_rows(boosting.tree_errors(boosting.fit(examples, trees=4)), errors)
 
 
+def test_routing_skips_the_branches_that_no_example_reaches():
+    splits, columns = {1: (0, 5.0), 2: (1, 0.5), 3: (2, 0.5)}, {0: np.ones(2), 1: np.arange(2)}
+    assert growth.route(splits, columns.__getitem__, 2).tolist() == [4, 5]
+
+
+def test_tasks_share_few_values_and_a_common_value_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(training, "MAX_TASK_ENTRIES", 500)
+    rows = [(n % 100 if n < 1000 else -1, n, n % 2, ["Tea"], [1]) for n in range(3000)]
+    items = "item_names array<string>, item_counts array<bigint>"
+    columns = f"total_value int, hour int, label int, {items}"
+
+    def sizes(block):
+        yield "sizes", np.array([[len(block.label), (block.bin_feature == value).sum()]])
+
+    with training.training_set(made_up.examples(spark, rows, columns), by_value=True) as examples:
+        value = examples.features.index("total_value")
+        lengths, values = examples.total(sizes, np.concatenate)["sizes"].T
+    assert lengths.sum() == 3000 and lengths.max() < 1000
+    assert values.sum() < 101 + len(values)
+
+
 def test_rules_state_the_tightest_bounds_of_each_leaf(spark, data_dir):
     expected = []
     for candidate, train, test in brute_force.candidate_datasets(data_dir):
