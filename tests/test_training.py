@@ -8,7 +8,7 @@ import pytest
 from tests import made_up
 from tests.comparing import assert_same_rows
 from tillwise.models import training, trees
-from tillwise.models.histograms import Rules, gini
+from tillwise.models.histograms import Rules, gini, judge, shortlist
 
 
 @pytest.fixture
@@ -46,3 +46,15 @@ def test_histograms_stay_on_the_executors(examples, in_many_tasks):
     model, sizes = in_many_tasks(lambda: trees.fit(examples, Rules(gini, 2)))
     assert_same_rows(model, expected, 0, 0)
     assert sum(sizes) < 200_000
+
+
+@pytest.mark.parametrize("band_width", [0, 1])
+def test_a_shortlist_gives_the_verdict_of_the_whole_histogram(band_width):
+    rng, low, rules = np.random.default_rng(2), 2.0 * np.arange(3000), Rules(gini, 1)
+    rows = rng.integers(1, 9, (3000, 2)) + np.outer(low > 2000, [0, 3])
+    whole = np.column_stack([np.ones(3000), low, low, low + band_width, rows, rows / 7])
+    short = shortlist(whole, 1, rules)
+    expected, found = judge(whole, 1, rules), judge(short, 1, rules)
+    assert len(short) < 200 and found.split[:2] == expected.split[:2]
+    assert found.split.left == pytest.approx(expected.split.left, rel=1e-14)
+    assert short[np.sort(found.doubts)].tolist() == whole[np.sort(expected.doubts)].tolist()
