@@ -7,7 +7,7 @@ import pytest
 
 from tests import made_up
 from tests.comparing import assert_same_rows
-from tillwise.models import training, trees
+from tillwise.models import boosting, training, trees
 from tillwise.models.histograms import Rules, gini, judge, shortlist
 
 
@@ -58,3 +58,10 @@ def test_a_shortlist_gives_the_verdict_of_the_whole_histogram(band_width):
     assert len(short) < 200 and found.split[:2] == expected.split[:2]
     assert found.split.left == pytest.approx(expected.split.left, rel=1e-14)
     assert short[np.sort(found.doubts)].tolist() == whole[np.sort(expected.doubts)].tolist()
+
+
+def test_boosting_collects_little_and_keeps_its_errors(examples, in_many_tasks):
+    expected = boosting.fit(examples, trees=2, depth=2)
+    model, sizes = in_many_tasks(lambda: boosting.fit(examples, trees=2, depth=2))
+    assert_same_rows(boosting.tree_errors(model), boosting.tree_errors(expected))
+    assert sum(sizes) < 200_000
