@@ -7,7 +7,7 @@ import pytest
 
 from tests import made_up
 from tests.comparing import assert_same_rows
-from tillwise.models import boosting, training, trees
+from tillwise.models import boosting, growth, training, trees
 from tillwise.models.histograms import Rules, gini, judge, shortlist
 
 
@@ -65,3 +65,12 @@ def test_boosting_collects_little_and_keeps_its_errors(examples, in_many_tasks):
     model, sizes = in_many_tasks(lambda: boosting.fit(examples, trees=2, depth=2))
     assert_same_rows(boosting.tree_errors(model), boosting.tree_errors(expected))
     assert sum(sizes) < 200_000
+
+
+def test_boosted_scores_stay_when_shortlists_are_subdivided(examples, in_many_tasks, monkeypatch):
+    expected = boosting.fit(examples, trees=2, depth=1)
+    monkeypatch.setattr(growth, "BANDS", 1000)
+    monkeypatch.setattr(training, "MAX_COLLECTED_BYTES", 0)
+    model, sizes = in_many_tasks(lambda: boosting.fit(examples, trees=2, depth=1))
+    assert_same_rows(boosting.score(model, examples), boosting.score(expected, examples))
+    assert max(sizes) < 50_000
