@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force, made_up
 from tests.comparing import assert_same_rows
-from tillwise.models import cell_search, neighbours
+from tillwise.models import cell_search, neighbours, regions
 from tillwise.models.cell_search import search_cell
 from tillwise.queries import families
 
@@ -108,6 +108,15 @@ def test_the_rows_of_an_example_stay_together_across_batches():
     assert cut == [[1, 1, 1, 1, 2], [3, 3], [4, 5]]
 
 
+def test_single_precision_is_trusted_only_where_it_is_exact():
+    vectors = np.random.default_rng(2).integers(0, 400, (50, 12))
+    vectors[:, regions.VALUE_AXIS], vectors[-1, 0] = 10**9, 5000
+    counts, plain = regions.CountDistances(vectors, vectors), np.arange(49)
+    assert counts.are_exact(plain, plain) and not counts.are_exact(plain, np.arange(50))
+    expected = ((vectors[plain, None] - vectors[plain]) ** 2).sum(axis=2)
+    assert counts.between(plain, plain).tolist() == expected.tolist()
+
+
 def test_few_or_no_training_rows(spark):
     train = made_up.examples(spark, [(1, 1), (5, 0)], "hour int, label int")
     asking = train.where("label = 1").withColumn("candidates", F.lit(["c", "unknown"]))
