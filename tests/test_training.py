@@ -7,7 +7,7 @@ import pytest
 
 from tests import made_up
 from tests.comparing import assert_same_rows
-from tillwise.models import boosting, growth, training, trees
+from tillwise.models import boosting, descent, growth, training, trees
 from tillwise.models.histograms import Rules, gini, judge, shortlist
 
 
@@ -74,3 +74,12 @@ def test_boosted_scores_stay_when_shortlists_are_subdivided(examples, in_many_ta
     model, sizes = in_many_tasks(lambda: boosting.fit(examples, trees=2, depth=1))
     assert_same_rows(boosting.score(model, examples), boosting.score(expected, examples))
     assert max(sizes) < 50_000
+
+
+def test_mini_batch_gradients_are_collected_once_not_per_task(examples, in_many_tasks):
+    menu = examples.selectExpr("* EXCEPT (item_names)", "array(string(basket_id % 41)) item_names")
+    batches = descent.in_batches(menu, 10)
+    expected = descent.fit(batches, "c", epochs=2).model
+    model, sizes = in_many_tasks(lambda: descent.fit(batches, "c", epochs=2).model)
+    assert_same_rows(model.select("feature", "weight"), expected.select("feature", "weight"))
+    assert max(sizes) < 1_500_000
