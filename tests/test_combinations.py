@@ -4,6 +4,7 @@ from collections import defaultdict
 
 from tests import brute_force
 from tests.comparing import assert_same_rows
+from tillwise.operators import combinations
 from tillwise.queries import addons
 
 
@@ -31,3 +32,19 @@ def test_every_frequent_combination_is_found_with_its_counts(spark, data_dir):
 
 def test_a_few_baskets_give_no_combination(spark, untrained_dir):
     assert addons.addon_combinations(spark, untrained_dir).isEmpty()
+
+
+def test_baskets_with_the_same_items_are_mined_as_one_row(spark, monkeypatch):
+    kept, materialize = [], combinations.materialize
+
+    def watch(frame):
+        kept.append(materialize(frame))
+        return kept[-1]
+
+    monkeypatch.setattr(combinations, "materialize", watch)
+    items = "explode(array('Bun', 'Dip', 'Tea')) item"
+    lines = spark.range(500).selectExpr("id basket_id", "id line_no", "timestamp(NULL) ts", items)
+    sets = (["Bun"], ["Tea"], ["Bun", "Tea"])
+    expected = [("Dip", names, 500, 500, 1.0, 1.0) for names in sets]
+    assert_same_rows(combinations.addon_rules(lines, ["Dip"]), expected)
+    assert max(frame.count() for frame in kept) == 3

@@ -1,14 +1,14 @@
 """Upsell rules that need no model: frequent combinations of items that go with an add-on."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.items import held
 from tillwise.operators.baskets import item_sets, with_items
-from tillwise.sizing import partition_count
+from tillwise.sizing import broadcast_if_small
 from tillwise.workspace import materialize
 
 
@@ -21,14 +21,10 @@ def addon_rules(
     ``n_set`` baskets hold ``item_names`` and ``n_both`` of them the candidate too. ``confidence``
     is their ratio, and ``lift`` is that over the candidate's share of all baskets.
     """
-    baskets = materialize(with_items(item_sets(lines)).select("item_names"))
-    total = baskets.count()
-    needed = max(min_baskets, -(-total // one_in))
-    # The miner takes a share and rounds it up to a count, so aim between two counts.
-    share = min((needed - 0.5) / max(total, 1), 1.0)
-    miner = FPGrowth(itemsCol="item_names", minSupport=share, numPartitions=partition_count(lines))
-    found = miner.fit(baskets.where(F.lit(total >= needed))).freqItemsets
-    sets = materialize(found.select(F.sort_array("items").alias("item_names"), "freq"))
+    contents = with_items(item_sets(lines)).groupBy(F.sort_array("item_names").alias("rest"))
+    baskets = materialize(contents.agg(F.count("*").alias("copies")))
+    total = baskets.agg(F.sum("copies")).first()[0] or 0
+    sets = _frequent_sets(baskets, max(min_baskets, -(-total // one_in)))
 
     together = sets.withColumn("candidate", F.explode(held(candidates))).select(
         "candidate", F.array_remove("item_names", F.col("candidate")).alias("item_names"), "freq"
@@ -42,3 +38,33 @@ def addon_rules(
         .withColumns({"confidence": confidence, "lift": confidence * total / F.col("n_candidate")})
         .select("candidate", "item_names", "n_set", "n_both", "confidence", "lift")
     )
+
+
+def _frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
+    """Every sorted set of ``item_names`` that ``needed`` baskets hold, with their number ``freq``.
+
+    Sets grow by one item a round. A *tail* is a frequent set with the ``rest`` of a basket after
+    it, and stands for ``copies`` baskets. Tails are shuffled by their whole content and counted
+    where they lie, so the baskets of a popular item never meet in one task.
+    """
+    tails = baskets.withColumn("item_names", F.array().cast("array<string>"))
+    longer, found = F.array_append("item_names", F.col("item")).alias("item_names"), []
+    while True:
+        steps = tails.select("item_names", F.explode("rest").alias("item"), "copies")
+        counts = steps.groupBy("item_names", "item").agg(F.sum("copies").alias("freq"))
+        frequent = materialize(counts.where(F.col("freq") >= needed))
+        found.append(frequent.select(longer, "freq"))
+        if frequent.isEmpty():
+            return reduce(DataFrame.union, found)
+
+        # An item that is rare beside a set is rare beside all that grow from it.
+        followers = frequent.groupBy("item_names").agg(F.collect_list("item").alias("followers"))
+        grown = (
+            tails.join(broadcast_if_small(followers.where("size(followers) > 1")), "item_names")
+            .withColumn("rest", F.expr("filter(rest, item -> array_contains(followers, item))"))
+            .select("*", F.posexplode("rest").alias("place", "item"))
+            .where("place < size(rest) - 1")
+            .select(longer, F.expr("slice(rest, place + 2, size(rest)) AS rest"), "copies")
+        )
+        merged = grown.groupBy("item_names", "rest").agg(F.sum("copies").alias("copies"))
+        tails = materialize(merged)
