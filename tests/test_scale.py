@@ -14,7 +14,7 @@ from tillwise import sizing
 from tillwise.models import linear, whole_menu
 from tillwise.operators import cooccurrence, ordering
 from tillwise.operators.baskets import assemble_baskets, extend_baskets
-from tillwise.operators.splits import with_stratified_split
+from tillwise.operators.splits import with_stratified_cutoffs, with_stratified_split
 from tillwise.queries import changes, changes_sql, receipts, receipts_sql, upsell, upsell_sql
 from tillwise.queries.catalog import all_queries
 from tillwise.queries.datasets import read_holdout
@@ -137,3 +137,11 @@ def test_stratified_splits_are_exact_and_keep_the_label_ratio(spark, labels, per
     assert sorted(row.basket_id for row in rows) == list(range(len(labels)))
     assert len(tests) == -(-len(labels) * percent // 100)
     assert abs(sum(tests) - len(tests) * sum(labels) / len(labels)) <= 0.5
+
+
+def test_cutoffs_give_the_stratified_split_without_sorting_the_rows(spark, capsys):
+    rows = [(n, int(n % 7 == 0), size) for size in (1, 2, 9, 200) for n in range(size)]
+    labelled = sizing.small_frame(spark, rows, "basket_id long, label int, pair int")
+    split = with_stratified_cutoffs(labelled, ["pair"])
+    assert "Window" not in plan_of(split, capsys)
+    assert_same_rows(split, with_stratified_split(labelled, ["pair"]))

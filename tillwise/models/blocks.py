@@ -48,6 +48,11 @@ class Block(NamedTuple):
         values[holders] = self.bin_value[first:last].repeat(np.diff(starts))
         return values
 
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """Each example's weighted sum of features. The last weight is the intercept."""
+        terms = (weights[self.bin_feature] * self.bin_value).repeat(np.diff(self.starts))
+        return np.bincount(self.rows, terms, len(self.label)) + weights[-1]
+
     def design(self) -> tuple[np.ndarray, np.ndarray]:
         """The features that occur here, and their dense matrix. The last, -1, is always 1."""
         present, place = np.unique(self.bin_feature, return_inverse=True)

@@ -196,9 +196,8 @@ def _derivatives(points: dict[str, np.ndarray], core: np.ndarray, block: Block)
 
 
 def _losses_along(lines: dict[str, np.ndarray], grids: dict[str, np.ndarray], block: Block) -> Sums:
-    columns, matrix = block.design()
     for name, mask in block.datasets(lines):
-        start, change = (lines[name][:, columns] @ matrix.T * (1 - 2 * block.label))[:, mask]
+        start, change = ((block.times(own) * (1 - 2 * block.label))[mask] for own in lines[name])
         copies = block.copies[mask]
         yield name, np.array([copies @ _log_loss(start + t * change) for t in grids[name]])
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.draws import SEED, TEST_PERCENT, draw, draw_number, is_test, side
 from tillwise.operators.ordering import BAND, band_count, running_totals
+from tillwise.sizing import broadcast_if_small
 from tillwise.workspace import materialize
 
 
@@ -44,6 +45,19 @@ def with_stratified_split(
     return drawn.select(*labelled.columns, side(chosen).alias("split"))
 
 
+def with_stratified_cutoffs(labelled: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The default :func:`with_stratified_split`, for wide rows in few groups; it reads them twice.
+
+    Only the ids are sorted. The last test draw of each group and label then tells every row's side
+    where the row lies. A basket may occur once per group.
+    """
+    strata, place = [*by, "label"], F.struct(draw().alias("draw"), "basket_id")
+    tests = held_out_side(with_stratified_split(labelled.select(*strata, "basket_id"), by))
+    cutoffs = broadcast_if_small(tests.groupBy(strata).agg(F.max(place).alias("_cutoff")))
+    split = side(place <= F.col("_cutoff")).alias("split")
+    return labelled.join(cutoffs, strata, "left").select(*labelled.columns, split)
+
+
 def train_side(frame: DataFrame) -> DataFrame:
     """The rows to learn from."""
     return frame.where(F.col("split") == "train")

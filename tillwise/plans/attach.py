@@ -20,6 +20,7 @@ from tillwise.operators.splits import (
     held_out_side,
     label_balance,
     train_side,
+    with_stratified_cutoffs,
     with_stratified_split,
 )
 from tillwise.plans.settings import Settings
@@ -160,8 +161,8 @@ def study_pairs(lines: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
     """
     pairs = [(anchor, target) for anchor, target in pairs if anchor != target]
     baskets = assemble_baskets(cohort_lines(lines, *(anchor for anchor, _ in pairs)))
-    cohorts = materialize(pair_cohorts(baskets, pairs))
-    split = materialize(with_stratified_split(cohorts, ["pair"]))
+    cohorts = pair_cohorts(materialize(baskets.drop("ts", "ts_line_no")), pairs)
+    split = with_stratified_cutoffs(cohorts, ["pair"])
     variants = {
         f"{number} {leak_free}": (number, *pair, leak_free)
         for number, pair in enumerate(pairs)
