@@ -76,6 +76,15 @@ def test_boosted_scores_stay_when_shortlists_are_subdivided(examples, in_many_ta
     assert max(sizes) < 50_000
 
 
+def test_subdivided_bands_stay_on_the_executors(examples, in_many_tasks, monkeypatch):
+    expected = trees.fit(examples, Rules(gini, 2))
+    monkeypatch.setattr(growth, "BANDS", 40)
+    monkeypatch.setattr(training, "MAX_COLLECTED_BYTES", 0)
+    model, sizes = in_many_tasks(lambda: trees.fit(examples, Rules(gini, 2)))
+    assert_same_rows(model, expected, 0, 0)
+    assert sum(sizes) < 50_000
+
+
 def test_mini_batch_gradients_are_collected_once_not_per_task(examples, in_many_tasks):
     menu = examples.selectExpr("* EXCEPT (item_names)", "array(string(basket_id % 41)) item_names")
     batches = descent.in_batches(menu, 10)
