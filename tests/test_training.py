@@ -85,6 +85,15 @@ def test_subdivided_bands_stay_on_the_executors(examples, in_many_tasks, monkeyp
     assert sum(sizes) < 50_000
 
 
+def test_boosting_collects_little_when_all_cuts_tie(examples, in_many_tasks):
+    even = examples.selectExpr("* EXCEPT (label)", "explode(array(0, 0, 1)) AS label")
+    model, sizes = in_many_tasks(lambda: boosting.fit(even, trees=1, depth=2))
+    cuts = model.where("feature IS NOT NULL").select("node", "feature", "threshold")
+    assert_same_rows(cuts, [(1, "total_value", 0.005), (3, "total_value", 0.015)], 0, 0)
+    assert_same_rows(boosting.tree_errors(model), [("c", 1, 1 / 3, np.log(2))])
+    assert sum(sizes) < 200_000
+
+
 def test_mini_batch_gradients_are_collected_once_not_per_task(examples, in_many_tasks):
     menu = examples.selectExpr("* EXCEPT (item_names)", "array(string(basket_id % 41)) item_names")
     batches = descent.in_batches(menu, 10)

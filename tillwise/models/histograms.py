@@ -111,16 +111,20 @@ def _cuts(histogram: np.ndarray, width: int, rules: Rules) -> tuple[np.ndarray,
 def shortlist(histogram: np.ndarray, width: int, rules: Rules) -> np.ndarray:
     """The few cells that :func:`judge` needs to reach the same split as from the whole histogram.
 
-    Cells stay as they are if a cut below or within them could tie with the best. Each run of other
+    Cells stay as they are if a cut below or within them could be the one taken. Each run of other
     cells becomes one, at its highest value, and features without a contender go, except the first.
     """
     totals, left, right, impurity = _cuts(histogram, width, rules)
     (slot, _, low, high), sums = histogram.T[:4], histogram.T[4:]
-    tied = impurity.min() + 2 * GAIN_TOLERANCE * totals[2:].sum()
-    wide = np.flatnonzero(high > low)
+    tolerance = GAIN_TOLERANCE * totals[2:].sum()
+    wide, least = np.flatnonzero(high > low), impurity.copy()
     inside = _least_impurity(left[:, wide], sums[:, wide], right[:, wide], rules)
-    impurity[wide] = np.minimum(impurity[wide], inside)
-    contends = (impurity <= tied) & (impurity < np.inf)
+    least[wide] = np.minimum(least[wide], inside)
+    contends = (least <= impurity.min() + 2 * tolerance) & (least < np.inf)
+    # Ties go to the first cut, so if that surely ties with the best, no later one can win.
+    first = contends.argmax()
+    if impurity[first] <= least.min() + tolerance / 2:
+        contends[first + 1 :] = False
 
     starts = np.flatnonzero(np.append(True, contends[1:] | contends[:-1] | (np.diff(slot) != 0)))
     cells = histogram[starts]
