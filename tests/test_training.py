@@ -94,6 +94,15 @@ def test_boosting_collects_little_when_all_cuts_tie(examples, in_many_tasks):
     assert sum(sizes) < 200_000
 
 
+def test_boosted_scores_need_few_cells_of_subdivided_bands(examples, in_many_tasks, monkeypatch):
+    expected = boosting.fit(examples, trees=3, depth=1)
+    monkeypatch.setattr(growth, "BANDS", 40)
+    monkeypatch.setattr(training, "MAX_COLLECTED_BYTES", 0)
+    model, sizes = in_many_tasks(lambda: boosting.fit(examples, trees=3, depth=1))
+    assert_same_rows(boosting.score(model, examples), boosting.score(expected, examples))
+    assert sum(sizes) < 100_000
+
+
 def test_mini_batch_gradients_are_collected_once_not_per_task(examples, in_many_tasks):
     menu = examples.selectExpr("* EXCEPT (item_names)", "array(string(basket_id % 41)) item_names")
     batches = descent.in_batches(menu, 10)
