@@ -103,6 +103,31 @@ def test_boosted_scores_need_few_cells_of_subdivided_bands(examples, in_many_tas
     assert sum(sizes) < 100_000
 
 
+@pytest.mark.parametrize(("room", "passes", "size"), [(1 << 20, 4, 100_000), (9000, 6, 200_000)])
+def test_doubtful_bands_are_not_collected_over_and_over(
+    examples, in_many_tasks, monkeypatch, room, passes, size
+):
+    even = examples.selectExpr("* EXCEPT (label)", "explode(array(0, 0, 1)) AS label")
+    expected = boosting.fit(even, trees=1, depth=1)
+    # No cut gains anything, so any of the bands could hide a better one.
+    monkeypatch.setattr(growth, "BANDS", 1000)
+    monkeypatch.setattr(growth, "CELLS_PER_PASS", room)
+    monkeypatch.setattr(training, "MAX_COLLECTED_BYTES", 0)
+    model, sizes = in_many_tasks(lambda: boosting.fit(even, trees=1, depth=1))
+    assert_same_rows(model, expected)
+    assert_same_rows(boosting.score(model, examples), boosting.score(expected, examples))
+    assert sum(sizes) < size and len(sizes) <= passes
+
+
+def test_tied_cuts_leave_the_shortlist_while_a_band_is_in_doubt():
+    low, rows, rules = 2.0 * np.arange(3000), np.tile([4, 2], (3000, 1)), Rules(gini, 1)
+    whole = np.column_stack([np.ones(3000), low, low, low + (low == 4000), rows, rows / 7])
+    short = shortlist(whole, 1, rules)
+    expected, found = judge(whole, 1, rules), judge(short, 1, rules)
+    assert len(short) < 20 and found.split[:2] == expected.split[:2]
+    assert short[found.doubts].tolist() == whole[expected.doubts].tolist() == [whole[2000].tolist()]
+
+
 def test_mini_batch_gradients_are_collected_once_not_per_task(examples, in_many_tasks):
     menu = examples.selectExpr("* EXCEPT (item_names)", "array(string(basket_id % 41)) item_names")
     batches = descent.in_batches(menu, 10)

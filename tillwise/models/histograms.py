@@ -16,6 +16,9 @@ COLUMNS = ("slot", "band", "low", "high", "rows0", "rows1", "weight0", "weight1"
 # Gains this close to the best are tied; the first feature and lowest threshold then win.
 GAIN_TOLERANCE = 1e-12
 
+# The band of a cell that stands for a run of cells whose cuts cannot win.
+RULED_OUT = -1
+
 
 def entropy(negative: np.ndarray, positive: np.ndarray) -> np.ndarray:
     """Entropy in bits, times the weight that it applies to."""
@@ -105,6 +108,7 @@ def _cuts(histogram: np.ndarray, width: int, rules: Rules) -> tuple[np.ndarray,
 
     impurity = rules.impurity(*left[2:]) + rules.impurity(*right[2:])
     impurity[np.minimum(left[0] + left[1], right[0] + right[1]) < rules.min_leaf] = np.inf
+    impurity[histogram[:, 1] == RULED_OUT] = np.inf
     return totals, left, right, impurity
 
 
@@ -120,14 +124,17 @@ def shortlist(histogram: np.ndarray, width: int, rules: Rules) -> np.ndarray:
     wide, least = np.flatnonzero(high > low), impurity.copy()
     inside = _least_impurity(left[:, wide], sums[:, wide], right[:, wide], rules)
     least[wide] = np.minimum(least[wide], inside)
-    contends = (least <= impurity.min() + 2 * tolerance) & (least < np.inf)
-    # Ties go to the first cut, so if that surely ties with the best, no later one can win.
+    # Ties go to the first cut, so a contender has to beat every cut before it.
+    best_before = np.minimum.accumulate(np.append(np.inf, impurity[:-1]))
+    contends = (least <= impurity.min() + 2 * tolerance) & (least < best_before)
+    # If the first contender surely ties with the best, no later one can win.
     first = contends.argmax()
     if impurity[first] <= least.min() + tolerance / 2:
         contends[first + 1 :] = False
 
     starts = np.flatnonzero(np.append(True, contends[1:] | contends[:-1] | (np.diff(slot) != 0)))
     cells = histogram[starts]
+    cells[~contends[starts], 1] = RULED_OUT
     cells[:, 3] = np.maximum.reduceat(high, starts)
     cells[:, 2] = np.where(contends[starts], cells[:, 2], cells[:, 3])
     cells[:, 4:] = np.add.reduceat(sums, starts, axis=1, dtype=np.longdouble).T
